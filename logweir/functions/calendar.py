@@ -1,0 +1,48 @@
+"""UTC calendar arithmetic that gives the same answer under any session time zone."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SECOND = 1
+MINUTE = 60
+HOUR = 3_600
+DAY = 86_400
+
+
+def as_utc(moment: datetime) -> datetime:
+    """The same instant in UTC. A time without a zone is taken to be UTC already."""
+    return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
+
+
+def instant(moment: datetime) -> Column:
+    """A timestamp literal, which Spark can push down to the scan."""
+    return F.lit(as_utc(moment))
+
+
+def start_of(time: Column | str, seconds: int) -> Column:
+    """The start of the epoch-aligned slot of the given length that holds `time`."""
+    epoch = F.unix_seconds(time)
+    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+
+
+def utc_date_sql(column: str) -> str:
+    """SQL for the UTC date of a timestamp column, as table definitions store it."""
+    return f"date_from_unix_date(int(floor(unix_seconds(`{column}`) / {DAY})))"
+
+
+def month_key_sql(column: str) -> str:
+    """SQL for the UTC month of a timestamp column as the number yyyyMM."""
+    day = utc_date_sql(column)
+    return f"year({day}) * 100 + month({day})"
+
+
+def utc_date(column: str) -> Column:
+    """The UTC date of a timestamp column."""
+    return F.expr(utc_date_sql(column))
+
+
+def utc_month_start(column: str) -> Column:
+    """The first day of the UTC month of a timestamp column."""
+    return F.trunc(utc_date(column), "month")

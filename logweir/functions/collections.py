@@ -1,0 +1,20 @@
+"""Reading the maps and lists of log rows."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def counter(counters: Column | str, name: str) -> Column:
+    """One entry of a counter map. Servers leave zero counters out, so a missing one is 0."""
+    return F.zeroifnull(F.try_element_at(counters, F.lit(name)))
+
+
+def list_text(items: Column | str, null_text: str | None = None) -> Column:
+    """A list joined by commas; '' for a null list. Null elements are skipped unless spelled."""
+    column = F.col(items) if isinstance(items, str) else items
+    return or_empty(F.array_join(column.cast("array<string>"), ",", null_text))
+
+
+def or_empty(text: Column | str) -> Column:
+    """The text, or '' if it is null."""
+    return F.coalesce(text, F.lit(""))

@@ -1,0 +1,19 @@
+"""Exact integer arithmetic for results that must not depend on floating-point error."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def wide(number: Column) -> Column:
+    """A whole number with 38 digits of room, so products of 64-bit values cannot overflow."""
+    return number.cast("decimal(38,0)")
+
+
+def int_div(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division toward zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def finite(number: Column) -> Column:
+    """The number, or null if it is NaN or infinite."""
+    return F.when(F.abs(number) < float("inf"), number)
