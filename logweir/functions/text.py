@@ -27,12 +27,20 @@ def _wildcard_regex(pattern: str, any_text: str, any_character: str) -> str:
     return r"(?s)\A" + "".join(wildcards.get(char) or _quoted(char) for char in pattern) + r"\z"
 
 
-def matches_glob(path: Column, pattern: str) -> Column:
+def matches_glob(column: str, pattern: str) -> Column:
     """Whether a path fits a pattern in which `*` is any text and `?` any one character."""
-    fixed_start = re.split(r"[*?]", pattern)[0]
+    if pattern == "*":
+        return F.lit(True)
+    path, fixed_start = F.col(column), re.split(r"[*?]", pattern)[0]
     return path.startswith(fixed_start) & path.rlike(_wildcard_regex(pattern, "*", "?"))
 
 
+def percent_decoded(path: Column) -> Column:
+    """A path from a URI with its %XX escapes resolved. A plus sign stays what it is."""
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)
+
+
 def like_any_case(text: Column, pattern: str) -> Column:
     """LIKE with `%` and `_` that ignores ASCII case only; `ilike` would fold all of Unicode."""
     return text.rlike("(?i)" + _wildcard_regex(pattern, "%", "_"))

@@ -77,7 +77,7 @@ REJECTED_MESSAGES = TableSpec(
 def parse_routed(
     messages: DataFrame, routes: Mapping[str, Route], schemas: Mapping[int, Mapping] = SCHEMAS
 ) -> DataFrame:
-    """Decode messages. One is also rejected if its topic has no table or that refuses its schema."""
+    """Decode messages, and reject those whose topic has no table that takes their schema."""
     used = {key: schemas[key] for route in routes.values() for key in route.schema_ids}
     topic, schema_id = F.col("topic"), F.col(SCHEMA_ID)
     problems = [(~topic.isin(list(routes)), "the topic has no table")] + [

@@ -83,21 +83,20 @@ def parse_news(items: DataFrame) -> DataFrame:
 
 def parse_requests(lines: DataFrame) -> DataFrame:
     """A line that is no request is rejected; one with an unreadable time is kept without it."""
-    line = F.col("line_text")
-    # One match yields all fields. Only the last may contain ']' and a space side by side.
-    joined = F.when(line.rlike(ACCESS_LINE), F.regexp_replace(line, ACCESS_LINE, "$1 ]$2 ]$3 ]$4 ]$5 ]$6"))
+    # One match yields all groups, joined by " ]", which none but the last can contain.
+    joined = F.regexp_replace("line_text", rf"{ACCESS_LINE}|\A.*", "$1 ]$2 ]$3 ]$4 ]$5 ]$6")
+    split = compute_once(lines, _fields=F.split(joined, r" \]", 6))
     ip, time, method, url, status, browser = (F.get("_fields", index) for index in range(6))
-    return compute_once(lines, _fields=F.split(joined, r" \]", 6)).withColumns(
-        {
-            "ip": ip,
-            "logged_at": parse_access_log_time(time),
-            "http_method": method,
-            "url": url,
-            "status_code": status.cast("int"),
-            "browser": browser,
-            ERROR: F.when(F.col("_fields").isNull(), "the line is not in Combined Log Format"),
-        }
-    ).drop("_fields")
+    request = {
+        "ip": ip,
+        "logged_at": parse_access_log_time(time),
+        "http_method": method,
+        "url": url,
+        "status_code": F.when(ip != "", status.cast("int")),
+        "browser": browser,
+        ERROR: F.when(ip == "", "the line is not in Combined Log Format"),
+    }
+    return split.withColumns(request).drop("_fields")
 
 
 STOCK_QUEUE = FileQueue("stock/*.csv", STOCK, parse_trades)
@@ -115,7 +114,8 @@ def ingest_stock(
     follow: bool = False,
 ) -> StreamingQuery:
     """Load each new CSV file of trades once, in any order, and set bad lines aside."""
-    return STOCK_QUEUE.matching(pattern).start(watch_lines(spark, source), target, progress, follow)
+    lines = watch_lines(spark, source, pattern)
+    return STOCK_QUEUE.matching(pattern).start(lines, target, progress, follow)
 
 
 def ingest_news(
@@ -127,7 +127,7 @@ def ingest_news(
     follow: bool = False,
 ) -> StreamingQuery:
     """Load each new Parquet drop of news items once, in any order."""
-    drops = watch_parquet(spark, source, schemas.NEWS_DROP)
+    drops = watch_parquet(spark, source, schemas.NEWS_DROP, pattern)
     return NEWS_QUEUE.matching(pattern).start(drops, target, progress, follow)
 
 
@@ -140,7 +140,7 @@ def ingest_parameters(
     follow: bool = False,
 ) -> StreamingQuery:
     """Load CSV files of financial parameters in name order, and set bad lines aside."""
-    lines = watch_lines(spark, source)
+    lines = watch_lines(spark, source, pattern)
     return PARAMETER_QUEUE.matching(pattern).start(lines, target, progress, follow)
 
 
@@ -153,7 +153,7 @@ def ingest_access_logs(
     follow: bool = False,
 ) -> StreamingQuery:
     """Load web access logs in name order into a typed table of requests."""
-    lines = watch_lines(spark, source)
+    lines = watch_lines(spark, source, pattern)
     return ACCESS_LOG_QUEUE.matching(pattern).start(lines, target, progress, follow)
 
 
@@ -167,7 +167,7 @@ def audit_ordered_queues(captured: DataFrame, patterns: Mapping[str, str]) -> Da
     queue = F.coalesce(*(F.when(path.startswith(f"{name}/"), name) for name in patterns))
     fits = F.coalesce(
         *(
-            F.when(F.col("queue_name") == name, matches_glob(path, pattern))
+            F.when(F.col("queue_name") == name, matches_glob("file_path", pattern))
             for name, pattern in patterns.items()
         )
     )
@@ -178,9 +178,8 @@ def audit_ordered_queues(captured: DataFrame, patterns: Mapping[str, str]) -> Da
         .withColumn("queue_name", queue)
     )
     polls = uploads.groupBy("queue_name", "poll_no").agg(F.max(F.when(fits, path)).alias("last"))
-    earlier_polls = (
-        Window.partitionBy("queue_name").orderBy("poll_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    poll_order = Window.partitionBy("queue_name").orderBy("poll_no")
+    earlier_polls = poll_order.rowsBetween(Window.unboundedPreceding, -1)
     marks = polls.withColumn("high_mark", F.max("last").over(earlier_polls))
     first_poll = F.min("poll_no").over(Window.partitionBy("file_path"))
     outcome = (

@@ -24,7 +24,9 @@ ROUTES = TableSpec(
 )
 
 
-def fill_visits(spark: SparkSession, target: str, count: int, start: int = 0, seed: int = 0) -> Table:
+def fill_visits(
+    spark: SparkSession, target: str, count: int, start: int = 0, seed: int = 0
+) -> Table:
     """Append `count` random visits with ids from `start`. The same seed gives the same rows."""
     user_id = F.col("id")
     name_no = draw(user_id, seed, "name", USER_NAMES)

@@ -10,7 +10,7 @@ from logweir.functions.calendar import month_key_sql, utc_date_sql
 from logweir.functions.collections import or_empty
 from logweir.operators.binding import ERROR, accepted, rejected
 from logweir.sources.csv_records import parse_typed_csv
-from logweir.sources.topics import Subscription, as_json_messages, broker_options, subscribe
+from logweir.sources.topics import Subscription, as_json_messages, broker_sink, subscribe
 from logweir.streaming.consumer import rewind, stop_consumer
 from logweir.streaming.topics import LOADED_POSITIONS, start_topic_load
 from logweir.streaming.views import View
@@ -84,16 +84,11 @@ def ingest_readings(
     also sent there, at least once.
     """
     tables = ReadingTables.at(spark, target)
-    broker = broker_options(source)
-
-    def publish(parsed: DataFrame) -> DataFrame:
-        letters = as_dead_letters(parsed)
-        if broker:
-            letters.write.format("kafka").options(**broker).save()
-        return letters
-
     messages = subscribe(spark, source, Subscription([TOPIC]))
-    views = [View(tables.readings, accepted), View(tables.outbox, publish)]
+    views = [
+        View(tables.readings, accepted),
+        View(tables.outbox, as_dead_letters, forward=broker_sink(source)),
+    ]
     return start_topic_load(messages, parse_readings, views, tables.positions, progress, follow)
 
 

@@ -39,7 +39,9 @@ def join_students(visits: DataFrame, students: DataFrame) -> DataFrame:
     return join_unique(visits, _by_user_id(students), "user_id")
 
 
-def student_names(spark: SparkSession, source: str, lifetime_seconds: float) -> RefreshingDictionary:
+def student_names(
+    spark: SparkSession, source: str, lifetime_seconds: float
+) -> RefreshingDictionary:
     """A dictionary of names that reloads from a JDBC URL or a Parquet export."""
 
     def load() -> DataFrame:

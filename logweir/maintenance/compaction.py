@@ -7,7 +7,9 @@ from logweir.tables.versions import Folder
 SMALL_FILE_BYTES = 16 * 2**20
 
 
-def _worth_rewriting(folders: list[Folder], small_file_bytes: int, min_inserts: int) -> list[Folder]:
+def _worth_rewriting(
+    folders: list[Folder], small_file_bytes: int, min_inserts: int
+) -> list[Folder]:
     small = [
         folder for folder in folders if folder.size_bytes < folder.file_total * small_file_bytes
     ]
@@ -32,6 +34,4 @@ def compact(
         for folders in table.partitions.values()
         for folder in _worth_rewriting(folders, small_file_bytes, min_inserts)
     ]
-    if chosen:
-        rows = table.read(folders=chosen)
-        table.rewrite(chosen, reducer.fold(rows) if reducer else rows)
+    table.rewrite(chosen, reducer.fold if reducer else None)

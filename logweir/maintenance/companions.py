@@ -1,4 +1,4 @@
-"""Side tables, such as indexes and sorted copies, that are derived from a table folder by folder."""
+"""Side tables, such as indexes and sorted copies, derived from a table folder by folder."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace

@@ -1,12 +1,15 @@
 """Measuring a table's files and columns, in the listings that the storage reports read."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.text import percent_decoded
+from logweir.maintenance import footers
 from logweir.plans.scratch import cached
+from logweir.plans.shipping import ship_with_tasks
 from logweir.sources import schemas
 from logweir.storage import escape_glob
 from logweir.tables.spec import Spread, TableSpec, no_rows
@@ -23,10 +26,6 @@ COLUMN_LISTING = TableSpec(
     order_by=("partition_name", "col_name"),
 )
 
-_FOOTER = """
-    path string, length bigint, row_total bigint, marks bigint, col_name string, null_total bigint,
-    data_compressed_bytes bigint, data_uncompressed_bytes bigint"""
-
 
 @dataclass(frozen=True)
 class Inventory:
@@ -34,56 +33,14 @@ class Inventory:
     columns: Table
 
 
-def _footer_reader() -> Callable[[Iterator], Iterator]:
-    """The task that reads footers. As a closure it travels whole, so executors need no install."""
-
-    def read_footers(batches):
-        from urllib.parse import quote
-
-        import pyarrow as pa
-        import pyarrow.fs
-        import pyarrow.parquet as pq
-
-        def null_total(parquet, name, chunks):
-            statistics = [chunk.statistics if chunk.path_in_schema == name else None for chunk in chunks]
-            if all(known is not None and known.has_null_count for known in statistics):
-                return sum(known.null_count for known in statistics)
-            return sum(batch[0].null_count for batch in parquet.iter_batches(columns=[name]))
-
-        def measure(path, length):
-            uri = quote(path, safe="/:@").replace("s3a://", "s3://")
-            system, inner_path = pyarrow.fs.FileSystem.from_uri(uri)
-            with pq.ParquetFile(inner_path, filesystem=system) as parquet:
-                footer = parquet.metadata
-                groups = [footer.row_group(at) for at in range(footer.num_row_groups)]
-                stored = [group.column(at) for group in groups for at in range(group.num_columns)]
-                for name in parquet.schema_arrow.names:
-                    chunks = [c for c in stored if f"{c.path_in_schema}.".startswith(f"{name}.")]
-                    yield {
-                        "path": path,
-                        "length": length,
-                        "row_total": footer.num_rows,
-                        "marks": footer.num_row_groups,
-                        "col_name": name,
-                        "null_total": null_total(parquet, name, chunks),
-                        "data_compressed_bytes": sum(c.total_compressed_size for c in chunks),
-                        "data_uncompressed_bytes": sum(c.total_uncompressed_size for c in chunks),
-                    }
-
-        for batch in batches:
-            if rows := [row for file in batch.to_pylist() for row in measure(**file)]:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    return read_footers
-
-
 def _measure_files(table: Table) -> DataFrame:
-    """One row per data file and stored column. Tasks read the footers, and data only if they must."""
+    """One row per data file and stored column, from footers that the tasks read."""
     folders = [escape_glob(table.location_of(folder)) for folder in table.folders]
     if not folders:
-        return no_rows(table.spark, _FOOTER)
+        return no_rows(table.spark, footers.FOOTER_COLUMNS)
     files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-    return files.select("path", "length").mapInArrow(_footer_reader(), _FOOTER)
+    ship_with_tasks(footers)
+    return files.select("path", "length").mapInArrow(footers.read_footers, footers.FOOTER_COLUMNS)
 
 
 def take_inventory(table: Table, destination: str, host: str = "local") -> Inventory:
@@ -98,9 +55,11 @@ def take_inventory(table: Table, destination: str, host: str = "local") -> Inven
         "host": F.lit(host),
         "db_name": F.lit(db_name),
         "table_name": F.lit(table_name),
-        "partition_name": F.url_decode(F.replace(partition, F.lit("+"), F.lit("%2B"))),
+        "partition_name": percent_decoded(partition),
     }
-    sizes = [F.sum(name).alias(name) for name in ("data_compressed_bytes", "data_uncompressed_bytes")]
+    sizes = [
+        F.sum(name).alias(name) for name in ("data_compressed_bytes", "data_uncompressed_bytes")
+    ]
     inventory = Inventory(
         Table.create(table.spark, f"{destination}/files", FILE_LISTING, "replace"),
         Table.create(table.spark, f"{destination}/columns", COLUMN_LISTING, "replace"),
@@ -124,3 +83,11 @@ def take_inventory(table: Table, destination: str, host: str = "local") -> Inven
         )
         append_together([(inventory.files, files), (inventory.columns, columns)])
     return inventory
+
+
+def list_unused_folders(table: Table, volumes: Sequence[str] = ()) -> list[str]:
+    """The folders that a table no longer uses, for storage cleanup to remove.
+
+    `volumes` names tier locations to search besides those that still hold rows.
+    """
+    return table.unused_folders(volumes)

@@ -23,7 +23,6 @@ def expire(table: Table, column: str, retention: timedelta, as_of: datetime) ->
         table.commit(drop=table.partition_folders(days))
     else:
         expired = F.col(column) <= F.lit(cutoff.date() if is_date else cutoff)
-        if affected := table.folders_with(expired, table.folders):
-            survivors = table.read(folders=affected).where(~expired | F.col(column).isNull())
-            table.rewrite(affected, survivors)
+        survives = ~expired | F.col(column).isNull()
+        table.rewrite(table.folders_with(expired, table.folders), lambda rows: rows.where(survives))
     table.purge()

@@ -6,6 +6,7 @@ summary are always read. So a lookup returns what a search of the whole table wo
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,8 +43,7 @@ class ValueSetIndex(_FileIndex):
     def __init__(self, table: Table, location: str, column: str, max_values: int = 100):
         self._column, self._max_values = column, max_values
         self._values = f"{column}_values"
-        value_type = table.spec.schema[column].dataType.simpleString()
-        spec = TableSpec(f"source_file string, {self._values} array<{value_type}>")
+        spec = TableSpec(f"source_file string, {self._values} array<{table.spec.types[column]}>")
         super().__init__(table, location, spec)
 
     def _derive(self, rows: DataFrame) -> DataFrame:
@@ -89,10 +89,12 @@ class TokenIndex(_FileIndex):
 
     @classmethod
     def _mask(cls, token_hash: Column) -> Column:
-        one = F.lit(1).cast("bigint")
-        positions = (F.shiftright(token_hash, 6 * n).bitwiseAND(63) for n in range(cls.BITS_PER_TOKEN))
-        bits = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
-        return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+        """A token's bits in its word. Each is placed by six of the hash's low bits."""
+        mask = F.lit(0).cast("bigint")
+        for draw in range(cls.BITS_PER_TOKEN):
+            place = F.shiftright(token_hash, 6 * draw).bitwiseAND(63).cast("int")
+            mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+        return mask
 
     def _derive(self, rows: DataFrame) -> DataFrame:
         hashes = (
@@ -115,7 +117,7 @@ class TokenIndex(_FileIndex):
         deepest = self._word_no(token_hash, F.lit(self.MAX_DEPTH))
         words = [F.shiftright(deepest, levels) for levels in range(self.MAX_DEPTH + 1)]
         # Spark hands Parquet a long IN list as one range, but these equalities one by one.
-        in_word = reduce(lambda either, other: either | other, (F.col("word_no") == w for w in words))
+        in_word = reduce(or_, (F.col("word_no") == word for word in words))
         mask = self._mask(token_hash)
         admits = in_word & (F.col(self._bits).bitwiseAND(mask) == mask)
         return self._read_admitted(admits).where(matches)

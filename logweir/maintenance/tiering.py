@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from logweir.functions.calendar import instant
 from logweir.plans.concurrency import run_together
+from logweir.plans.settings import prunable_timestamps
 from logweir.storage import Storage
 from logweir.tables.table import Table
-from logweir.tables.versions import Folder
-from logweir.tables.writer import prunable_timestamps
+from logweir.tables.versions import Folder, by_volume
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,6 @@ class TieredTable:
                 ranges[tier.location] = old_enough & young_enough
         return ranges
 
-    def _by_location(self) -> dict[str | None, list[Folder]]:
-        located: dict[str | None, list[Folder]] = {}
-        for folder in self.table.folders:
-            located.setdefault(folder.volume, []).append(folder)
-        return located
-
     def _stage(self, rows: DataFrame, as_of: datetime) -> list[Folder]:
         writes = [
             partial(self.table.stage, rows.where(belongs), volume=location)
@@ -79,7 +73,7 @@ class TieredTable:
         belonging = self._belonging(as_of)
         searches = [
             partial(self.table.folders_with, ~belonging.get(location, F.lit(False)), folders)
-            for location, folders in self._by_location().items()
+            for location, folders in by_volume(self.table.folders).items()
         ]
         if misplaced := list(chain.from_iterable(run_together(self.table.spark, searches))):
             moved = self._stage(self.table.read(folders=misplaced), as_of)
@@ -92,7 +86,7 @@ class TieredTable:
             self.table.read(folders=folders).withColumn(
                 "tier", F.lit(names.get(location)).cast("string")
             )
-            for location, folders in (self._by_location() or {None: []}).items()
+            for location, folders in (by_volume(self.table.folders) or {None: []}).items()
         ]
         return reduce(DataFrame.union, tagged)
 

@@ -26,6 +26,13 @@ def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _settle(walks: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Write a step's walks. Return the ended ones, the open ones and the number of those."""
+    stored = materialize(walks, "walks")
+    walking = stored.where("status IS NULL")
+    return stored.where("status IS NOT NULL"), walking, walking.count()
+
+
 def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     """For each node of a table that is unique on `node`, its `root`, `hops` and `status`.
 
@@ -43,14 +50,12 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
         F.lit(0).cast("bigint").alias("hops"),
         F.when(F.col(parent).isNull(), ROOTED).alias("status"),
     )
-    is_open = F.col("status").isNull()
-    step = materialize(start, "walks")
-    ended, walking = step.where(~is_open), step.where(is_open)
-    open_before, open_now = None, walking.count()
+    ended, walking, open_now = _settle(start)
+    open_before = None
     while open_now not in (0, open_before):
-        step = materialize(_jump(walking, ended.union(walking)), "walks")
-        ended, walking = ended.union(step.where(~is_open)), step.where(is_open)
-        open_before, open_now = open_now, walking.count()
+        open_before = open_now
+        newly_ended, walking, open_now = _settle(_jump(walking, ended.union(walking)))
+        ended = ended.union(newly_ended)
 
     looped = walking.select("node", F.lit(LOOPED).alias("status"))
     walks = ended.drop("next").unionByName(looped, allowMissingColumns=True)

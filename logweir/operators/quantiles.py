@@ -4,63 +4,96 @@ Spark's `percentile` keeps every distinct value of a group in one task's memory.
 pass counts values in narrow bands, which shows the few bands that hold a wanted rank. Further
 passes look only inside those, until single values are left. Every pass aggregates on the map
 side, and no task ever ranks more than `max_cells` counts of one band.
+
+A cell is a range of one group's values: from `low` to `high`, with `weight` values inside it,
+`below` values under it, and `n` values in the whole group.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import int_div
 from logweir.plans.scratch import materialize
 
 # Bands grow by about 3 percent each, so all 64-bit values fall into fewer than 2,800 of them.
-_BANDS_PER_E_FOLD = 32
-
+_BAND = "int(signum(value) * floor(log1p(abs(double(value))) * 32))"
 
-def _position(level: Fraction) -> tuple[Column, Column]:
-    """The zero-based rank at or below level * (n - 1), and the fraction beyond it."""
-    scaled = (F.col("n") - 1) * level.numerator
-    return int_div(scaled, level.denominator), scaled % level.denominator / level.denominator
+# Up to this many cells are broadcast. Beyond it the values are shuffled by group and band.
+BROADCAST_CELLS = 200_000
 
 
-def _neighbour_ranks(level: Fraction) -> tuple[Column, Column]:
-    rank, beyond = _position(level)
-    return rank, rank + (beyond > 0).cast("bigint")
+def _neighbour_ranks(level: Fraction) -> tuple[str, str]:
+    """SQL for the zero-based ranks on either side of the position level * (n - 1)."""
+    scaled, parts = f"(n - 1) * {level.numerator}", level.denominator
+    return f"({scaled}) div {parts}", f"({scaled} + {parts - 1}) div {parts}"
 
 
-def _holds(rank: Column) -> Column:
-    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("weight"))
+def _holds(rank: str) -> str:
+    return f"{rank} BETWEEN below AND below + weight - 1"
 
 
-def _cell_measures() -> list[Column]:
-    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("weight")]
+def _interpolated(level: Fraction) -> str:
+    """SQL that aggregates a group's single-value cells into a quantile."""
+    ranks = _neighbour_ranks(level)
+    lower, upper = (f"double(max(if({_holds(rank)}, low, NULL)))" for rank in ranks)
+    beyond = f"(max(n) - 1) * {level.numerator} % {level.denominator} / {level.denominator}"
+    return f"{lower} + ({upper} - {lower}) * ({beyond})"
 
 
-def _cells_with_ranks(cells: DataFrame, wanted: Column) -> DataFrame:
-    """Number the cells of each enclosing range, and keep those that hold a wanted rank."""
-    running = Window.partitionBy("group", "offset").orderBy("low")
-    below = F.col("offset") + F.sum("weight").over(running) - F.col("weight")
-    numbered = cells.select("group", "band", "n", "low", "high", "weight", below.alias("below"))
-    return numbered.where(wanted)
-
+def _count_cells(values: GroupedData) -> DataFrame:
+    return values.agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("weight")
+    )
 
-def _is_crowded(max_cells: int) -> Column:
-    return (F.col("weight") > max_cells) & (F.col("high") - F.col("low") >= max_cells)
 
+@dataclass(frozen=True)
+class _RankSearch:
+    """Narrows down the values at some ranks. `values` has the `keys`, `value` and `band`."""
+
+    values: DataFrame
+    keys: Sequence[str]
+    ranks: Sequence[str]
+    max_cells: int
+
+    @property
+    def _is_crowded(self) -> str:
+        return f"weight > {self.max_cells} AND high - low >= {self.max_cells}"
+
+    def _wanted(self, cells: DataFrame) -> DataFrame:
+        """Rank the cells from the `base` of their enclosing cell, and keep those with a rank."""
+        running = Window.partitionBy(*self.keys, "base").orderBy("low")
+        below = F.sum("weight").over(running) + F.expr("base - weight")
+        kept = cells.withColumn("below", below).where(" OR ".join(map(_holds, self.ranks)))
+        return kept.select(*self.keys, "band", "n", "low", "high", "weight", "below")
+
+    def _bands(self) -> DataFrame:
+        bands = _count_cells(self.values.groupBy(*self.keys, "band"))
+        group_size = F.sum("weight").over(Window.partitionBy(*self.keys))
+        return self._wanted(bands.withColumns({"n": group_size, "base": F.lit(0)}))
+
+    def _subdivide(self, cells: DataFrame) -> DataFrame:
+        """Split each cell into single values, or into equal steps if it may hold too many."""
+        same_group = [f"v.`{key}` <=> c.`{key}`" for key in self.keys]
+        inside = " AND ".join([*same_group, "v.band = c.band", "value BETWEEN low AND high"])
+        step = f"if({self._is_crowded}, (high - low) div {self.max_cells} + 1, 1)"
+        placed = (
+            self.values.alias("v")
+            .join(cells.alias("c"), F.expr(inside))
+            .selectExpr("v.*", "n", "below AS base", f"(value - low) div {step} AS part")
+        )
+        return self._wanted(_count_cells(placed.groupBy(*self.keys, "band", "n", "base", "part")))
 
-def _subdivide(values: DataFrame, ranges: DataFrame, wanted: Column, max_cells: int) -> DataFrame:
-    """Split each range into single values, or into equal steps if it may hold too many."""
-    step = F.when(_is_crowded(max_cells), int_div(F.col("high") - F.col("low"), max_cells) + 1)
-    inside = values.join(ranges, ["group", "band"]).where(
-        F.col("value").between(F.col("low"), F.col("high"))
-    )
-    cell = int_div(F.col("value") - F.col("low"), step.otherwise(1))
-    cells = inside.groupBy("group", "band", "n", F.col("below").alias("offset"), cell)
-    return _cells_with_ranks(cells.agg(*_cell_measures()), wanted)
+    def single_values(self) -> DataFrame:
+        """The cells, each of one value, that hold the ranks."""
+        cells, crowded = self._bands(), True
+        while crowded:
+            stored = materialize(cells, "quantile-cells")
+            total, crowded = stored.selectExpr("count(*)", f"any({self._is_crowded})").first()
+            cells = self._subdivide(F.broadcast(stored) if total <= BROADCAST_CELLS else stored)
+        return cells
 
 
 def exact_quantiles(
@@ -75,44 +108,22 @@ def exact_quantiles(
     Level p of n sorted values is interpolated linearly at the zero-based position p(n - 1).
     Nulls are ignored. `rows` is read at least twice and must not change in between.
     """
-    if max_cells < 2:
-        raise ValueError("max_cells must be at least 2")
     exact_levels = {name: Fraction(str(level)) for name, level in levels.items()}
     if not all(0 <= level <= 1 for level in exact_levels.values()):
         raise ValueError("quantile levels lie between 0 and 1")
-    ends = [Fraction(0), Fraction(1)]
-    ranks = [rank for level in (*ends, *exact_levels.values()) for rank in _neighbour_ranks(level)]
-    wanted = reduce(or_, map(_holds, ranks))
-
-    value = F.col(column).cast("bigint")
-    band = F.floor(F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_E_FOLD)
-    values = rows.where(value.isNotNull()).select(
-        F.struct(*keys).alias("group"),
-        value.alias("value"),
-        F.when(value < 0, -band).otherwise(band).alias("band"),
-    )
-    bands = values.groupBy("group", "band").agg(*_cell_measures())
-    bands = bands.withColumns(
-        {"n": F.sum("weight").over(Window.partitionBy("group")), "offset": F.lit(0)}
+    if max_cells < 2:
+        raise ValueError("max_cells must be at least 2")
+    values = (
+        rows.select(*keys, F.col(column).cast("bigint").alias("value"))
+        .where("value IS NOT NULL")
+        .withColumn("band", F.expr(_BAND))
     )
-    ranges = materialize(_cells_with_ranks(bands, wanted), "quantile-ranges")
-    while not ranges.where(_is_crowded(max_cells)).isEmpty():
-        ranges = materialize(_subdivide(values, ranges, wanted, max_cells), "quantile-ranges")
-
-    def interpolated(level: Fraction) -> Column:
-        lower, upper = (
-            F.max(F.when(_holds(rank), F.col("low"))).cast("double")
-            for rank in _neighbour_ranks(level)
-        )
-        return lower + (upper - lower) * _position(level)[1]
-
-    singles = _subdivide(values, ranges, wanted, max_cells)
-    result = singles.groupBy("group", "n").agg(
-        F.min("low").alias("min"),
-        *(interpolated(level).alias(name) for name, level in exact_levels.items()),
-        F.max("low").alias("max"),
+    ranks = [rank for level in exact_levels.values() for rank in _neighbour_ranks(level)]
+    singles = _RankSearch(values, keys, ["0", *ranks, "n - 1"], max_cells).single_values()
+    quantiles = [F.expr(_interpolated(level)).alias(name) for name, level in exact_levels.items()]
+    return singles.groupBy(*keys).agg(
+        F.min("low").alias("min"), *quantiles, F.max("low").alias("max")
     )
-    return result.select("group.*", "min", *levels, "max")
 
 
 def timing_quantile(rows: DataFrame, keys: Sequence[str], column: str, level: float) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.plans.settings import session_setting
 from logweir.storage import OwnFolders, Storage, escape_glob
 
 
@@ -45,7 +46,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several jobs read them. Lost blocks are recomputed from the lineage."""
-    rows.persist()
+    # Without this a small cached batch would keep all of the session's shuffle partitions.
+    resizable = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with session_setting(rows.sparkSession, resizable, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

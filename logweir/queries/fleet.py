@@ -152,7 +152,8 @@ FROM {_kind_sql("gauges")} WHERE metric LIKE '%Connection' GROUP BY 1, 2
 """
 
 _SERVER_MESSAGES = f"""(
-    FROM {_kind_sql("text_log")} WHERE thread_name = 'server-main' AND logger_name = 'Application')"""
+    FROM {_kind_sql("text_log")}
+    WHERE thread_name = 'server-main' AND logger_name = 'Application')"""
 
 
 def restart_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +205,39 @@ SELECT * EXCLUDE (event_time),
            AS duration_s
 FROM {_kind_sql("ingest_log")} ORDER BY processing_start_time DESC NULLS LAST
 """
+
+
+def host_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each start of a host, whether a shutdown or a crash came before it, and the time between."""
+    return fleet.downtimes(_telemetry(spark, data_dir))
+
+
+HOST_DOWNTIME_SQL = f"""
+WITH lifecycle AS (
+    SELECT DISTINCT host, event_time, contains(message, 'Starting') AS is_start
+    FROM {_SERVER_MESSAGES} WHERE regexp_matches(message, 'Starting|Shutting')
+)
+SELECT host, event_time AS started_at,
+       CASE lag(is_start) OVER life WHEN true THEN 'crash' WHEN false THEN 'shutdown'
+            ELSE 'unknown' END AS ending,
+       if(ending = 'shutdown', date_diff('second', lag(event_time) OVER life, event_time), NULL)
+           AS downtime_s
+FROM lifecycle WINDOW life AS (PARTITION BY host ORDER BY event_time, is_start) QUALIFY is_start
+"""
+
+
+def merge_write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes the fleet wrote to each table for every byte that was inserted."""
+    return fleet.write_amplification(_telemetry(spark, data_dir))
+
+
+MERGE_WRITE_AMPLIFICATION_SQL = f"""
+SELECT coalesce(db_name, '') AS db_name, coalesce(table_name, '') AS table_name,
+       coalesce(sum(size_in_bytes) FILTER (event_type = 'NewPart'), 0)::BIGINT AS inserted_bytes,
+       coalesce(sum(size_in_bytes) FILTER (event_type = 'MergeParts'), 0)::BIGINT AS merged_bytes,
+       coalesce(sum(size_in_bytes) FILTER (event_type = 'DownloadPart'), 0)::BIGINT
+           AS replicated_bytes,
+       sum(size_in_bytes) / nullif(inserted_bytes, 0) AS amplification
+FROM {_kind_sql("part_log")} WHERE event_type IN ('NewPart', 'MergeParts', 'DownloadPart')
+GROUP BY 1, 2
+"""

@@ -9,16 +9,19 @@ from logweir.maintenance.sorted_copy import SortedCopy
 from logweir.plans.scratch import scratch_folder
 from logweir.sources import schemas
 from logweir.sources.feeds import read_feed
-from logweir.tables.spec import TableSpec
+from logweir.tables.spec import Spread, TableSpec
 from logweir.tables.table import Table
 
-QUERY_LOG_BY_DAY = TableSpec(schemas.QUERY_LOG, order_by=("event_time",), partition_by="event_date")
+QUERY_LOG_BY_DAY = TableSpec(
+    schemas.QUERY_LOG, order_by=("event_time",), partition_by="event_date", spread=Spread.AS_IS
+)
 
 NEWS_BY_DAY = TableSpec(
     f"{schemas.NEWS_ITEMS}, update_date date",
     order_by=("update_time",),
     partition_by="update_date",
     derived={"update_date": "date_from_unix_date(try_cast(floor(update_time / 86400) AS int))"},
+    spread=Spread.AS_IS,
 )
 
 _HAS_TOKEN = r"list_contains(regexp_extract_all(body, '[A-Za-z0-9\x{80}-\x{10FFFF}]+'), 'zarquel')"

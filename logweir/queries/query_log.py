@@ -273,3 +273,53 @@ GROUP BY ALL HAVING host_count >= 2
 def query_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and expected durations of the runs since 2024-06-01, learned from earlier ones."""
     return duration_model.expected_durations(_log(spark, data_dir), date(2024, 6, 1))
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most statements, and memory, that each host had in flight at once in each hour."""
+    return load.concurrency_peaks(_log(spark, data_dir))
+
+
+PEAK_CONCURRENCY_SQL = """
+WITH runs AS (
+    SELECT host, memory_usage, event_time_microseconds AS ended,
+           ended - to_milliseconds(query_duration_ms) AS started
+    FROM (SELECT DISTINCT * FROM query_log WHERE log_type <> 'QueryStart' AND query_duration_ms > 0)
+), levels AS (
+    SELECT s.host, s.started, starts, count(*) AS in_flight, sum(memory_usage) AS memory
+    FROM (SELECT host, started, count(*) AS starts FROM runs GROUP BY ALL) s
+    JOIN runs r ON r.host = s.host AND r.started <= s.started AND s.started < r.ended
+    GROUP BY ALL
+)
+SELECT host, date_trunc('hour', started) AS hour_start, sum(starts)::BIGINT AS started_runs,
+       max(in_flight) AS peak_runs, max(memory)::BIGINT AS peak_memory
+FROM levels GROUP BY ALL
+"""
+
+
+def cache_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each host read per day came from its cache instead of object storage."""
+    return load.cache_use(_log(spark, data_dir))
+
+
+CACHE_HIT_RATIO_SQL = f"""
+SELECT host, event_date,
+       sum({counter_sql("CachedReadBufferReadFromCacheBytes")})::BIGINT AS cache_bytes,
+       sum({counter_sql("CachedReadBufferReadFromSourceBytes")})::BIGINT AS storage_bytes,
+       cache_bytes / nullif(cache_bytes + storage_bytes, 0) AS hit_ratio
+FROM query_log WHERE log_type = 'QueryFinish' GROUP BY host, event_date
+"""
+
+
+def unfinished_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that started over an hour ago and never logged an end."""
+    return statements.lost_runs(_log(spark, data_dir), AS_OF)
+
+
+UNFINISHED_STATEMENTS_SQL = """
+SELECT query_id, host, initial_query_start_time, min(event_time_microseconds) AS started_at,
+       min(normalized_query_hash) AS normalized_query_hash
+FROM query_log ANTI JOIN (FROM query_log WHERE log_type <> 'QueryStart')
+    USING (query_id, host, initial_query_start_time)
+GROUP BY ALL HAVING started_at <= TIMESTAMP '2024-06-03 17:00:00'
+"""

@@ -123,3 +123,19 @@ SELECT shard_name, db_name, table_name, partition_name, count(*) AS replica_coun
        min(held) AS min_rows, max(held) AS max_rows, first(host ORDER BY held, host) AS lagging_host
 FROM held GROUP BY ALL HAVING min_rows <> max_rows
 """
+
+
+def replica_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the finished selects of each shard were spread over its replicas."""
+    log = read_feed(spark, data_dir, "query_log")
+    return storage.replica_balance(log, _parts(spark, data_dir))
+
+
+REPLICA_LOAD_BALANCE_SQL = """
+SELECT shard_name, host, count(*) OVER shard AS replica_count, count(query_id) AS select_count,
+       coalesce(sum(read_rows), 0)::BIGINT AS read_rows,
+       select_count / nullif(sum(count(query_id)) OVER shard, 0) AS select_share
+FROM (SELECT DISTINCT shard_name, host FROM storage_parts)
+LEFT JOIN (FROM query_log WHERE log_type = 'QueryFinish' AND query_kind = 'Select') USING (host)
+GROUP BY shard_name, host WINDOW shard AS (PARTITION BY shard_name)
+"""

@@ -10,6 +10,7 @@ from logweir.jobs.visits import UNKNOWN_NAME
 from logweir.plans.scratch import scratch_folder
 from logweir.queries.common import drain
 from logweir.queries.sql_parts import INTEGER_PATTERN, UTC_TIME_PATTERN, loose_field_sql
+from logweir.reports.topics import delivery_gaps
 from logweir.sources.feeds import feed_location, read_feed
 from logweir.sources.topics import POSITION
 from logweir.tables.table import Table
@@ -85,7 +86,8 @@ def users_avro_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_router_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the 'datagen_' topics with the table it was routed to and its values."""
-    target = drain(audience.route_topics, spark, data_dir, "topic_messages", pattern="(?s)datagen_.*")
+    pattern = "(?s)datagen_.*"
+    target = drain(audience.route_topics, spark, data_dir, "topic_messages", pattern=pattern)
 
     def stored(name: str) -> DataFrame:
         return Table.open(spark, f"{target}/{name}").read().withColumn("target_name", F.lit(name))
@@ -103,3 +105,22 @@ def pageviews_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page views and viewers by each user's current region, from two Avro topics."""
     messages = read_feed(spark, data_dir, "topic_messages")
     return audience.daily_views_by_region(messages, UNKNOWN_NAME)
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered messages and missing offsets in each partition of each topic."""
+    return delivery_gaps(read_feed(spark, data_dir, "topic_messages"))
+
+
+TOPIC_OFFSET_GAPS_SQL = """
+WITH steps AS (
+    SELECT *, msg_offset - lag(msg_offset) OVER (PARTITION BY topic, partition_no
+                                                 ORDER BY msg_offset) AS step
+    FROM topic_messages
+)
+SELECT topic, partition_no, count(DISTINCT msg_offset) AS message_count,
+       count(*) FILTER (step = 0) AS redeliveries, count(*) FILTER (step > 1) AS gap_count,
+       max(msg_offset) - min(msg_offset) + 1 - message_count AS missing_offsets,
+       greatest(max(step) - 1, 0) AS longest_gap
+FROM steps GROUP BY topic, partition_no
+"""

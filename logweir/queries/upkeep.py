@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.calendar import month_key_sql, utc_date_sql
 from logweir.jobs.page_hits import HITS_BY_TIME
-from logweir.maintenance.backup import back_up_partition
+from logweir.maintenance.backup import back_up_partition, restore_partition
 from logweir.maintenance.compaction import compact
 from logweir.maintenance.inventory import take_inventory
 from logweir.maintenance.retention import expire
@@ -91,7 +91,7 @@ def _hit_tiers(folder: str, **seconds: int) -> list[Tier]:
 
 
 def tier_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page hits and the tier they lie in, after those aged 20 seconds have moved to cold storage."""
+    """Page hits and their tier, after those aged 20 seconds have moved to cold storage."""
     folder = scratch_folder(spark, "tiers")
     table = Table.create(spark, f"{folder}/default", HITS_BY_TIME)
     table.append(read_feed(spark, data_dir, "page_hits"))
@@ -172,3 +172,18 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("data_compressed_bytes").alias("compressed_bytes"),
         F.col("data_uncompressed_bytes").alias("uncompressed_bytes"),
     )
+
+
+def restore_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored page hits after one day was backed up, dropped and restored."""
+    folder = scratch_folder(spark, "restore")
+    table = Table.create(spark, f"{folder}/page_hits", HITS_BY_DAY)
+    table.append(read_feed(spark, data_dir, "page_hits"))
+    backup = back_up_partition(table, "2024-06-01", f"{folder}/backup")
+    table.commit(drop=table.partition_folders(["2024-06-01"]))
+    table.purge()
+    restore_partition(table, backup)
+    return table.read()
+
+
+RESTORE_FROM_BACKUP_SQL = "SELECT *, inserted_at::DATE AS partition_date FROM page_hits"

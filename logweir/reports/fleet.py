@@ -5,18 +5,31 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import MINUTE, instant, start_of
+from logweir.functions.calendar import HOUR, MINUTE, instant, start_of
 from logweir.functions.collections import list_text, or_empty
 from logweir.functions.numbers import finite
 from logweir.functions.readable import duration_text, size_text
 from logweir.operators.nearby import counts_around
 from logweir.operators.ranking import rows_at_greatest
+from logweir.operators.running import over_earlier_rows
+from logweir.plans.ranges import sort_evenly
 from logweir.reports.log_rows import ago, is_failure
 
 # The advised size of an insert. Smaller ones create files faster than a host can merge them.
 MIN_INSERT_ROWS = 10_000
 MAX_INSERT_ROWS = 500_000
 
+# The words by which a server's own messages tell that it starts or shuts down.
+START_WORD = "Starting"
+SHUTDOWN_WORD = "Shutting"
+
+# The events that write a data file, and the column that sums the bytes of each.
+WRITE_EVENTS = {
+    "NewPart": "inserted_bytes",
+    "MergeParts": "merged_bytes",
+    "DownloadPart": "replicated_bytes",
+}
+
 
 def rows_of_kind(telemetry: DataFrame, kind: str) -> DataFrame:
     """The `host`, `event_time` and fields of one kind. The other kinds' columns are not read."""
@@ -121,10 +134,8 @@ def merge_forecast(telemetry: DataFrame, table: str | None = None) -> DataFrame:
     if table is not None:
         merges = merges.where(F.col("table_name") == table)
     remaining = finite(F.try_divide("elapsed", "progress") - F.col("elapsed"))
-    in_order = merges.withColumn("eta_seconds", remaining).orderBy(
-        F.asc_nulls_last("eta_seconds"), "host", "result_part_name"
-    )
-    return in_order.select(
+    estimated = merges.withColumn("eta_seconds", remaining)
+    return sort_evenly(estimated, F.asc_nulls_last("eta_seconds")).select(
         "host",
         "db_name",
         "table_name",
@@ -162,9 +173,9 @@ def open_connections(telemetry: DataFrame) -> DataFrame:
 def restarts(telemetry: DataFrame, since: datetime) -> DataFrame:
     """The start and shutdown messages of all hosts after a time, newest first."""
     message = F.col("message")
-    wanted = message.contains("Starting") | message.contains("Shutting")
+    wanted = message.contains(START_WORD) | message.contains(SHUTDOWN_WORD)
     events = _server_messages(telemetry).where(wanted & (F.col("event_time") > instant(since)))
-    return events.select("host", "event_time", "message").orderBy(F.desc("event_time"), "host")
+    return sort_evenly(events.select("host", "event_time", "message"), F.desc("event_time"))
 
 
 def failures_around_starts(
@@ -172,9 +183,10 @@ def failures_around_starts(
 ) -> DataFrame:
     """For each start of a host, its failed statements just before and after, and their top code."""
     start = ["host", "event_time"]
-    starting = _server_messages(telemetry).where(F.col("message").contains("Starting"))
+    starting = _server_messages(telemetry).where(F.col("message").contains(START_WORD))
     starts = starting.select(start).distinct()
-    per_code = counts_around(starts, log.where(is_failure()), *start, "exception_code", span_seconds)
+    failed = log.where(is_failure())
+    per_code = counts_around(starts, failed, *start, "exception_code", span_seconds)
     failures = F.col("before") + F.col("after")
     commonest_first = F.when(failures > 0, F.struct(-failures, "exception_code"))
     every_start = per_code.unionByName(starts, allowMissingColumns=True)
@@ -190,4 +202,45 @@ def ingested_files(telemetry: DataFrame) -> DataFrame:
     started, ended = F.col("processing_start_time"), F.col("processing_end_time")
     files = rows_of_kind(telemetry, "ingest_log").drop("event_time")
     timed = files.withColumn("duration_s", F.unix_seconds(ended) - F.unix_seconds(started))
-    return timed.orderBy(started.desc_nulls_last(), "host", "file_name")
+    return sort_evenly(timed, started.desc_nulls_last())
+
+
+def downtimes(telemetry: DataFrame) -> DataFrame:
+    """For each start of a host, how its previous run ended and how long it was down.
+
+    The `ending` is 'shutdown', 'crash' if the start follows another start, or 'unknown' for the
+    first event in the log. A shutdown in the same instant as a start is taken to precede it.
+    """
+    message = F.col("message")
+    starting, stopping = message.contains(START_WORD), message.contains(SHUTDOWN_WORD)
+    lifecycle = _server_messages(telemetry).where(starting | stopping)
+    events = lifecycle.select("host", "event_time", starting.alias("is_start")).distinct()
+    in_sequence = events.withColumn(
+        "sequence", F.unix_micros("event_time") * 2 + F.col("is_start").cast("int")
+    )
+    event = F.struct("event_time", "is_start")
+    linked = over_earlier_rows(in_sequence, ["host"], "sequence", HOUR * 10**6, F.max, last=event)
+    stopped_at = F.when(~F.col("last.is_start"), F.col("last.event_time"))
+    ending = F.when(F.col("last.is_start"), "crash").when(stopped_at.isNotNull(), "shutdown")
+    return linked.where("is_start").select(
+        "host",
+        F.col("event_time").alias("started_at"),
+        ending.otherwise("unknown").alias("ending"),
+        (F.unix_seconds("event_time") - F.unix_seconds(stopped_at)).alias("downtime_s"),
+    )
+
+
+def write_amplification(telemetry: DataFrame) -> DataFrame:
+    """Per table, the bytes written by inserts, merges and replication, and their ratio.
+
+    A high `amplification` means that inserts are too small and merges do the real work.
+    """
+    events = rows_of_kind(telemetry, "part_log").where(F.col("event_type").isin(*WRITE_EVENTS))
+    names = [or_empty(name).alias(name) for name in ("db_name", "table_name")]
+    size = F.zeroifnull("size_in_bytes")
+    written = [
+        F.sum(F.when(F.col("event_type") == event, size).otherwise(0)).alias(name)
+        for event, name in WRITE_EVENTS.items()
+    ]
+    ratio = F.try_divide(sum(map(F.col, WRITE_EVENTS.values())), "inserted_bytes")
+    return events.groupBy(names).agg(*written).withColumn("amplification", ratio)

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from logweir.functions.calendar import HOUR, MINUTE, as_utc, instant, start_of
 from logweir.functions.text import collapse_whitespace, contains_any_case
 from logweir.operators.quantiles import exact_quantiles, timing_quantile
+from logweir.operators.running import over_earlier_rows
 from logweir.operators.sketches import approx_distinct_count
 from logweir.operators.sparkbar import sparkbars
 from logweir.operators.totals import with_total_group
 from logweir.plans.sizing import with_known_size
 from logweir.reports.log_rows import (
+    BYTES_FROM_CACHE,
+    BYTES_FROM_STORAGE,
+    ROW_IDENTITY,
     SERVICE_ACCOUNTS,
     ago,
     hour_start,
+    is_end,
     is_failure,
     is_finished,
     is_finished_select,
@@ -45,6 +50,8 @@ LEVELS = {"p50": 0.5, "p90": 0.9}
 # An approximate quantile is off by at most one part in this many of the group's ranks.
 QUANTILE_ACCURACY = 1_000
 
+SAMPLE_CHARACTERS = 100
+
 _HOUR = ["is_total", "hour_start"]
 _SHAPE = "normalized_query_hash"
 
@@ -79,12 +86,12 @@ def hourly_load(
         F.count("*").alias("query_count"),
         F.rint(F.count("*") / HOUR).cast("bigint").alias("qps"),
     )
-    amounts = selects.unpivot(_HOUR, measures, "measure", "amount")
+    amounts = selects.select(*_HOUR, F.posexplode(F.array(measures)).alias("measure", "amount"))
     quantiles = exact_quantiles(amounts, [*_HOUR, "measure"], "amount", LEVELS)
 
     figures = [F.max(name).alias(name) for name in volume.columns[len(_HOUR) :]] + [
-        F.max(F.when(F.col("measure") == measure, F.col(figure))).alias(f"{measure}_{figure}")
-        for measure in measures
+        F.expr(f"max(if(measure = {index}, `{figure}`, NULL)) AS {measure}_{figure}")
+        for index, measure in enumerate(measures)
         for figure in ("min", *LEVELS, "max")
     ]
     both = volume.unionByName(quantiles, allowMissingColumns=True)
@@ -121,8 +128,8 @@ def latency_trends(
 ) -> DataFrame:
     """Bar charts of 10-minute p90 latency and call volume for the busiest statement shapes.
 
-    Shapes whose median p90 is at most `trivial_ms` are left out. Statement texts stay out of all
-    shuffles: only the shapes that make the list get a sample, and only they are charted.
+    Shapes whose median p90 is at most `trivial_ms` are left out. Only the shapes that make the
+    list are charted and get a sample from their last slot, so texts stay out of the large shuffles.
     """
     first_day = as_utc(as_of).date() - timedelta(days=days_back)
     taken = log.where(
@@ -132,17 +139,21 @@ def latency_trends(
     slots = timing_quantile(slotted, [_SHAPE, "slot"], "query_duration_ms", 0.9)
     slots = with_known_size(slots, "latency-slots")
     shapes = slots.groupBy(_SHAPE).agg(
-        F.sum("row_total").alias("log_rows"), F.median("quantile").alias("median_p90")
+        F.sum("row_total").alias("log_rows"),
+        F.median("quantile").alias("median_p90"),
+        F.max("slot").alias("last_slot"),
     )
     ranking = [F.desc("log_rows"), F.asc(_SHAPE)]
-    busiest = F.broadcast(shapes.where(F.col("median_p90") > trivial_ms).orderBy(ranking).limit(count))
+    non_trivial = shapes.where(F.col("median_p90") > trivial_ms)
+    busiest = F.broadcast(non_trivial.orderBy(ranking).limit(count))
 
     bars = {"latency_bar": "quantile", "count_bar": "row_total"}
     charts = sparkbars(slots.join(busiest, _SHAPE), busiest.columns, "slot", bars, width)
-    samples = taken.join(busiest, _SHAPE).groupBy(busiest.columns).agg(
-        collapse_whitespace(F.min("query_text")).substr(1, 100).alias("sample_text")
+    last_runs = slotted.join(busiest, _SHAPE).where(F.col("slot") >= F.col("last_slot"))
+    samples = last_runs.groupBy(busiest.columns).agg(
+        collapse_whitespace(F.min("query_text")).substr(1, SAMPLE_CHARACTERS).alias("sample_text")
     )
-    return charts.join(samples, busiest.columns).orderBy(ranking)
+    return charts.join(samples, busiest.columns).drop("last_slot").orderBy(ranking).limit(count)
 
 
 def kinds_per_hour(
@@ -172,7 +183,7 @@ def insert_batch_sizes(
     id_lookback: timedelta = timedelta(hours=5),
     lookback: timedelta = timedelta(hours=10),
 ) -> DataFrame:
-    """Per hour, how often the statement with a recent id ran and failed, and its mean rows written."""
+    """Hourly log rows, failures and mean rows written of the statement behind a recent id."""
     time = F.col("event_time")
     with_id = log.where((F.col("query_id") == F.lit(query_id)) & (time > ago(as_of, id_lookback)))
     statement = with_id.agg(F.min("query_text")).scalar()
@@ -184,3 +195,42 @@ def insert_batch_sizes(
         F.avg(written).alias("avg_rows_per_insert"),
     )
     return hours.orderBy("hour_start")
+
+
+def concurrency_peaks(log: DataFrame) -> DataFrame:
+    """Per host and hour, the most statements that were running when one started, and their memory.
+
+    Polls of the running statements miss short peaks, so this rebuilds them from each run's end and
+    duration. Copies of a row count once. The memory adds up the runs' own peaks, so it is an upper
+    bound.
+    """
+    runs = log.where(is_end() & (F.col("query_duration_ms") > 0))
+    distinct = runs.select(*ROW_IDENTITY, "query_duration_ms", "memory_usage").distinct()
+    sign = F.col("sign")
+    lead_time = F.when(sign == 1, F.col("query_duration_ms") * 1000).otherwise(0)
+    moment = (F.unix_micros("event_time_microseconds") - lead_time).alias("micros")
+    edges = distinct.withColumn("sign", F.explode(F.lit([1, -1])))
+    changes = edges.groupBy("host", moment).agg(
+        F.count_if(sign == 1).alias("starts"),
+        F.sum(sign).alias("runs"),
+        F.sum(sign * F.col("memory_usage")).alias("memory"),
+    )
+    before = {"runs_before": F.col("runs"), "memory_before": F.col("memory")}
+    levels = over_earlier_rows(changes, ["host"], "micros", MINUTE * 10**6, F.sum, **before)
+    at_starts = levels.where("starts > 0").withColumn("event_time", F.timestamp_micros("micros"))
+    return at_starts.groupBy("host", hour_start()).agg(
+        F.sum("starts").alias("started_runs"),
+        F.max(F.zeroifnull("runs_before") + F.col("runs")).alias("peak_runs"),
+        F.max(F.zeroifnull("memory_before") + F.col("memory")).alias("peak_memory"),
+    )
+
+
+def cache_use(log: DataFrame) -> DataFrame:
+    """Per host and day, the bytes that statements got from the disk cache and from storage."""
+    days = log.where(is_finished()).groupBy("host", "event_date")
+    totals = days.agg(
+        F.sum(profile_counter(BYTES_FROM_CACHE)).alias("cache_bytes"),
+        F.sum(profile_counter(BYTES_FROM_STORAGE)).alias("storage_bytes"),
+    )
+    all_bytes = F.col("cache_bytes") + F.col("storage_bytes")
+    return totals.withColumn("hit_ratio", F.try_divide("cache_bytes", all_bytes))

@@ -12,6 +12,17 @@ from logweir.functions.collections import counter
 MONITORING_ACCOUNT = "monitoring-internal"
 SERVICE_ACCOUNTS = (MONITORING_ACCOUNT, "operator-internal")
 
+# Rows that agree in these columns are copies of one another.
+ROW_IDENTITY = ("query_id", "host", "log_type", "event_time_microseconds")
+
+# The counters of bytes that a statement read from the disk cache and from object storage.
+BYTES_FROM_CACHE = "CachedReadBufferReadFromCacheBytes"
+BYTES_FROM_STORAGE = "CachedReadBufferReadFromSourceBytes"
+
+
+def is_end() -> Column:
+    return F.col("log_type") != "QueryStart"
+
 
 def is_finished() -> Column:
     return F.col("log_type") == "QueryFinish"
@@ -36,7 +47,3 @@ def profile_counter(name: str) -> Column:
 def ago(as_of: datetime, span: timedelta) -> Column:
     """The instant `span` before `as_of`."""
     return instant(as_utc(as_of) - span)
-
-
-# Rows that agree in these columns are copies of one another.
-ROW_IDENTITY = ("query_id", "host", "log_type", "event_time_microseconds")

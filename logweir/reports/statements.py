@@ -12,10 +12,14 @@ from logweir.functions.collections import list_text
 from logweir.functions.readable import quantity_text, size_text
 from logweir.functions.text import contains_any_case, fingerprint, like_any_case, statement_shape
 from logweir.operators.ranking import top_places
+from logweir.plans.ranges import sort_evenly
 from logweir.reports.log_rows import (
+    BYTES_FROM_CACHE,
+    BYTES_FROM_STORAGE,
     MONITORING_ACCOUNT,
     ROW_IDENTITY,
     ago,
+    is_end,
     is_failure,
     is_finished,
     is_finished_select,
@@ -24,8 +28,8 @@ from logweir.reports.log_rows import (
 
 
 def _latest(runs: DataFrame, count: int) -> DataFrame:
-    newest_first = [F.desc("initial_query_start_time"), F.desc("event_time_microseconds")]
-    return top_places(runs, count, *newest_first, "query_id", "host")
+    ties = [F.desc("event_time_microseconds"), "query_id", "host"]
+    return top_places(runs, count, "initial_query_start_time", *ties)
 
 
 def _duration_text() -> Column:
@@ -41,7 +45,8 @@ def latest_query_id(log: DataFrame) -> str | None:
 def latest_scans(log: DataFrame, tables: Sequence[str], count: int = 2) -> DataFrame:
     """Marks, rows and duration of the latest selects that read one of the tables and no other."""
     table = F.get("table_names", 0)
-    scans = log.where(is_finished_select() & (F.size("table_names") == 1) & table.isin(list(tables)))
+    on_one_of_them = (F.size("table_names") == 1) & table.isin(list(tables))
+    scans = log.where(is_finished_select() & on_one_of_them)
     latest = _latest(scans, count).withColumn("selected_rows", profile_counter("SelectedRows"))
     return latest.select(
         "place",
@@ -78,7 +83,7 @@ def memory_per_statement(
     totals = selects.groupBy(keys).agg(
         F.count("*").alias("query_count"), F.sum("memory_usage").alias("memory_total")
     )
-    return totals.orderBy(F.desc("memory_total"), F.xxhash64(*keys))
+    return sort_evenly(totals, F.desc("memory_total"))
 
 
 def runs_of_shape(log: DataFrame, shape_hash: int) -> DataFrame:
@@ -93,17 +98,17 @@ def runs_of_shape(log: DataFrame, shape_hash: int) -> DataFrame:
         "query_duration_ms",
         "result_rows",
         profile_counter("OSCPUWaitMicroseconds").alias("cpu_wait_us"),
-        profile_counter("CachedReadBufferReadFromCacheBytes").alias("read_from_cache"),
-        profile_counter("CachedReadBufferReadFromSourceBytes").alias("read_from_storage"),
+        profile_counter(BYTES_FROM_CACHE).alias("read_from_cache"),
+        profile_counter(BYTES_FROM_STORAGE).alias("read_from_storage"),
     )
     texts = {name: size_text(name) for name in ("read_from_cache", "read_from_storage")}
-    return runs.orderBy("event_time_microseconds", "query_id", "host").withColumns(texts)
+    return sort_evenly(runs, "event_time_microseconds").withColumns(texts)
 
 
 def heaviest_rows(log: DataFrame, count: int = 10) -> DataFrame:
     """The log rows with the highest memory use, with their user and system CPU time."""
-    order = [F.desc("memory_usage"), F.desc("event_time_microseconds")]
-    return top_places(log, count, *order, "query_id", "host", "log_type").select(
+    ties = [F.desc("event_time_microseconds"), "query_id", "host", "log_type"]
+    return top_places(log, count, "memory_usage", *ties).select(
         "place",
         "log_type",
         "event_time",
@@ -169,8 +174,7 @@ def fan_out_costs(log: DataFrame) -> DataFrame:
     """
     statement = ["initial_query_id", "initial_query_start_time"]
     measures = ["read_rows", "memory_usage", "query_duration_ms", is_failure().alias("failed")]
-    ends = log.where(F.col("log_type") != "QueryStart")
-    runs = ends.select(*ROW_IDENTITY, *statement, *measures).distinct()
+    runs = log.where(is_end()).select(*ROW_IDENTITY, *statement, *measures).distinct()
     per_host = runs.groupBy(*statement, "host").agg(
         F.count("*").alias("runs"),
         F.count_if("failed").alias("failed"),
@@ -189,3 +193,19 @@ def fan_out_costs(log: DataFrame) -> DataFrame:
         slowest["host"].alias("slowest_host"),
     )
     return costs.where(F.col("host_count") >= 2)
+
+
+def lost_runs(
+    log: DataFrame, as_of: datetime, patience: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Runs that started at least `patience` ago and never logged an end, as a crash leaves them.
+
+    Clients reuse ids, so a run is told by its id, its host and the start of the client's statement.
+    """
+    runs = log.groupBy("query_id", "host", "initial_query_start_time").agg(
+        F.min("event_time_microseconds").alias("started_at"),
+        F.min("normalized_query_hash").alias("normalized_query_hash"),
+        F.bool_or(is_end()).alias("has_ended"),
+    )
+    overdue = F.col("started_at") <= ago(as_of, patience)
+    return runs.where(overdue & ~F.col("has_ended")).drop("has_ended")

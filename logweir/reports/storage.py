@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.readable import size_text
-from logweir.reports.log_rows import is_finished
+from logweir.reports.log_rows import is_finished, is_finished_select
 
 
 def _is_active() -> Column:
@@ -120,3 +120,22 @@ def replica_mismatches(parts: DataFrame) -> DataFrame:
         lagging["host"].alias("lagging_host"),
     )
     return compared.where(F.col("min_rows") != F.col("max_rows"))
+
+
+def replica_balance(log: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each replica's share of its shard's finished selects, to see whether reads are balanced.
+
+    The file listing tells which hosts are replicas, so one that served nothing still has its row.
+    """
+    selects = log.where(is_finished_select()).groupBy("host")
+    served = selects.agg(F.count("*").alias("select_count"), F.sum("read_rows").alias("read_rows"))
+    replicas = parts.select("shard_name", "host").distinct().join(served, "host", "left").fillna(0)
+    shard = Window.partitionBy("shard_name")
+    return replicas.select(
+        "shard_name",
+        "host",
+        F.count("*").over(shard).alias("replica_count"),
+        "select_count",
+        "read_rows",
+        F.try_divide("select_count", F.sum("select_count").over(shard)).alias("select_share"),
+    )

@@ -8,8 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets adaptive execution size the partitions of a cached micro-batch.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The shuffle bytes per task, and so per written file, that adaptive execution aims for.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site per column expression dominates the planning of small batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

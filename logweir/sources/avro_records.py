@@ -1,111 +1,54 @@
-"""Strict decoding of schema-framed Avro messages with built-in expressions.
+"""Strict decoding of schema-framed Avro messages.
 
 A message is a zero byte, a 4-byte big-endian schema id and one Avro binary record. Spark's
 `from_avro` is an optional module, takes one schema per call, and accepts leftover bytes and
-invalid UTF-8. This decoder reads a mix of schemas in one pass inside generated JVM code.
+invalid UTF-8. Here a vectorized Arrow function finds the fields for a mix of schemas in one pass,
+and built-in functions cut them out and check them.
 
-It covers flat records of long, int, string and bytes fields, each optionally in a union with null.
-On the wire such a record is a series of slots: a variable-length number, which for string and
-bytes is followed by that many bytes. A union is a slot that tells whether the next one is there.
+Records are flat, with long, int, string and bytes fields, each optionally in a union with null.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from itertools import zip_longest
+from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.binding import ERROR, first_problem
 from logweir.plans.barriers import compute_once
+from logweir.plans.shipping import ship_with_tasks
+from logweir.sources import avro_wire
+from logweir.sources.avro_wire import WireField, locate_fields
 
 SCHEMA_ID = "schema_id"
 
 _HEADER_BYTES = 5
-
-# In hexadecimal: bytes with the top bit set, then one without; the tenth can hold one bit only.
-_VARINT = "^(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
-
-# Per slot type, SQL for its value and for its validity, over the slot's number and bytes.
-_SLOT_TYPES = {
-    "long": ("{number}", "true"),
-    "int": ("try_cast({number} AS int)", "try_cast({number} AS int) IS NOT NULL"),
-    "string": ("string({bytes})", "is_valid_utf8(string({bytes}))"),
-    "bytes": ("{bytes}", "true"),
-    "union": ("{number}", "{number} IN (0, 1)"),
-}
-
-
-@dataclass(frozen=True)
-class _Slot:
-    kind: str
-    field: str | None = None
-    branch: int | None = None
-    """If set, the slot is there only when the union slot before it holds this number."""
-
-
-def _slots(schema: Mapping) -> Iterator[_Slot]:
-    for field in schema["fields"]:
-        kind, branch = field["type"], None
-        if isinstance(kind, list) and len(kind) == 2 and "null" in kind:
-            yield _Slot("union")
-            branch = 1 - kind.index("null")
-            kind = kind[branch]
-        if kind not in ("long", "int", "string", "bytes"):
-            raise TypeError(f"field {field['name']} has the unsupported type {field['type']}")
-        yield _Slot(kind, field["name"], branch)
-
-
-def _by_schema(choices: Mapping[int, str], otherwise: str = "NULL") -> str:
-    if not choices:
-        return otherwise
-    branches = " ".join(f"WHEN {schema_id} THEN {sql}" for schema_id, sql in choices.items())
-    return f"CASE {SCHEMA_ID} {branches} ELSE {otherwise} END"
-
-
-def _read_slot(rows: DataFrame, payload: str, index: int, slots: Mapping[int, _Slot]) -> DataFrame:
-    """Read the slot at `_at` and move on. `_at` turns null for good if the slot is unreadable."""
-    number, content = f"_number{index}", f"_bytes{index}"
-    is_there = _by_schema(
-        {
-            schema_id: "true" if slot.branch is None else f"_number{index - 1} = {slot.branch}"
-            for schema_id, slot in slots.items()
-        },
-        "false",
-    )
-    length = _by_schema(
-        {
-            schema_id: f"if({number} BETWEEN 0 AND length({payload}), int({number}), NULL)"
-            for schema_id, slot in slots.items()
-            if slot.kind in ("string", "bytes")
-        },
-        "0",
-    )
-    is_valid = _by_schema(
-        {
-            schema_id: _SLOT_TYPES[slot.kind][1].format(number=number, bytes=content)
-            for schema_id, slot in slots.items()
-        }
-    )
-    seven_bit_groups = " | ".join(
-        f"if(_width > {byte}, "
-        f"shiftleft(bigint(conv(substring(_hex, {2 * byte + 1}, 2), 16, 10)) & 127, {7 * byte}), 0)"
-        for byte in range(10)
-    )
-    steps = [
-        {"_hex": f"if({is_there}, hex(substring({payload}, _at, 10)), NULL)"},
-        {"_width": f"int(length(regexp_extract(_hex, '{_VARINT}', 0)) / 2)"},
-        {"_zigzag": f"if(_width > 0, {seven_bit_groups}, NULL)"},
-        {number: "shiftrightunsigned(_zigzag, 1) ^ -(_zigzag & 1)"},
-        {content: f"substring({payload}, _at + _width, {length})"},
-        {
-            "_at": f"CASE WHEN _hex IS NULL THEN _at "
-            f"WHEN _width > 0 AND {is_valid} THEN _at + _width + {length} END"
-        },
-    ]
-    for step in steps:
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    return rows
+_NUMBER_TYPES = ("long", "int")
+_SIZED_TYPES = ("string", "bytes")
+
+
+def _type_and_branch(field: Mapping) -> tuple[str, int | None]:
+    """A field's type and, if it is in a union with null, its place in that union."""
+    declared, branch = field["type"], None
+    if isinstance(declared, list) and len(declared) == 2 and "null" in declared:
+        branch = 1 - declared.index("null")
+        declared = declared[branch]
+    if declared not in _NUMBER_TYPES + _SIZED_TYPES:
+        raise TypeError(f"field {field['name']} has the unsupported type {field['type']}")
+    return declared, branch
+
+
+def _layouts(schemas: Mapping[int, Mapping]) -> tuple[dict[int, list[WireField]], dict[str, str]]:
+    """How each schema's records are written, and the type of each field name."""
+    layouts: dict[int, list[WireField]] = {schema_id: [] for schema_id in schemas}
+    types: dict[str, str] = {}
+    for schema_id, schema in schemas.items():
+        for field in schema["fields"]:
+            avro_type, branch = _type_and_branch(field)
+            if types.setdefault(field["name"], avro_type) != avro_type:
+                raise TypeError(f"the schemas disagree on the type of field {field['name']}")
+            layouts[schema_id].append(WireField(field["name"], avro_type in _SIZED_TYPES, branch))
+    return layouts, types
 
 
 def _framed_schema_id(payload: str) -> Column:
@@ -113,41 +56,43 @@ def _framed_schema_id(payload: str) -> Column:
     return F.when(header.rlike("^00.{8}$"), F.conv(header, 16, 10).cast("bigint"))
 
 
+def _value(name: str, avro_type: str) -> Column:
+    """A located field as a Spark value; null if it is absent or not valid for its type."""
+    field = F.col("_located")[f"field_{name}"]
+    if avro_type in _NUMBER_TYPES:
+        return field["number"].try_cast(avro_type)
+    content = F.substring("_record", field["offset"] + 1, field["number"].cast("int"))
+    return F.try_validate_utf8(content.cast("string")) if avro_type == "string" else content
+
+
 def parse_framed_avro(rows: DataFrame, payload: str, schemas: Mapping[int, Mapping]) -> DataFrame:
     """Add SCHEMA_ID, the fields of all schemas and ERROR, read from the binary column `payload`.
 
     `schemas` maps each id to a record schema, as parsed from its JSON. A field is null in
     messages whose schema lacks it, and has no meaning in those with an error.
     """
-    layouts = [list(_slots(schema)) for schema in schemas.values()]
-    decoded = rows.withColumns(
-        {SCHEMA_ID: _framed_schema_id(payload), "_at": F.lit(_HEADER_BYTES + 1)}
-    )
-    fields: dict[str, dict[int, str]] = {}
-    kinds: dict[str, str] = {}
-    for index, across in enumerate(zip_longest(*layouts)):
-        slots = {key: slot for key, slot in zip(schemas, across, strict=True) if slot}
-        decoded = _read_slot(decoded, payload, index, slots)
-        for schema_id, slot in slots.items():
-            if slot.field is None:
-                continue
-            if kinds.setdefault(slot.field, slot.kind) != slot.kind:
-                raise TypeError(f"the schemas disagree on the type of field {slot.field}")
-            value = _SLOT_TYPES[slot.kind][0]
-            fields.setdefault(slot.field, {})[schema_id] = value.format(
-                number=f"_number{index}", bytes=f"_bytes{index}"
-            )
-
-    at, end = F.col("_at"), F.length(payload) + 1
-    problem = first_problem(
-        [
-            (F.col(payload).isNull(), "the message is null"),
-            (F.col(SCHEMA_ID).isNull(), "the message has no schema header"),
-            (~F.col(SCHEMA_ID).isin(*schemas), "the schema id is unknown"),
-            (at.isNull() | (at > end), "the record is cut short or has an invalid field"),
-            (at < end, "bytes are left over after the record"),
-        ]
-    )
-    values = {name: F.expr(_by_schema(choices)) for name, choices in fields.items()}
-    finished = compute_once(decoded, **values, **{ERROR: problem})
-    return finished.select(*rows.columns, SCHEMA_ID, *values, ERROR)
+    layouts, types = _layouts(schemas)
+    places = (f"field_{name} struct<number: bigint, offset: int>" for name in sorted(types))
+    ship_with_tasks(avro_wire)
+
+    @F.arrow_udf(", ".join(["left_over bigint", *places]))
+    def locate(schema_ids: pa.Array, records: pa.Array) -> pa.Array:
+        return locate_fields(schema_ids, records, layouts)
+
+    record = F.substr(payload, F.lit(_HEADER_BYTES + 1))
+    framed = rows.withColumns({SCHEMA_ID: _framed_schema_id(payload), "_record": record})
+    located = compute_once(framed, _located=locate(SCHEMA_ID, "_record"))
+    decoded = located.withColumns({name: _value(name, kind) for name, kind in types.items()})
+
+    left_over = F.col("_located.left_over")
+    problems = [
+        (F.col(payload).isNull(), "the message is null"),
+        (F.col(SCHEMA_ID).isNull(), "the message has no schema header"),
+        (~F.col(SCHEMA_ID).isin(*schemas), "the schema id is unknown"),
+        (left_over.isNull(), "the record is cut short or malformed"),
+        (left_over > 0, "bytes are left over after the record"),
+    ]
+    for name, kind in types.items():
+        unreadable = F.expr(f"_located.field_{name} IS NOT NULL AND `{name}` IS NULL")
+        problems.append((unreadable, f"{name} is no valid {kind}"))
+    return decoded.select(*rows.columns, SCHEMA_ID, *types, first_problem(problems).alias(ERROR))

@@ -13,8 +13,11 @@ from logweir.operators.binding import ERROR, first_problem
 from logweir.plans.barriers import compute_once
 from logweir.tables.spec import parse_columns
 
-# A field is wholly double-quoted, with inner quotes doubled, or has no quote at all.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# A field and its comma. It is wholly double-quoted, with inner quotes doubled, or has no quote at
+# all. The one group holds what is between the outer quotes.
+_QUOTED_CONTENT = r'(?<=")(?:[^"]++|"")*+(?=")'
+_BARE_CONTENT = r'(?<!")[^",]*+(?!")'
+_FIELD = rf'"?+({_QUOTED_CONTENT}|{_BARE_CONTENT})"?+,'
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -66,22 +69,19 @@ def parse_text_csv(rows: DataFrame, record: str, names: list[str]) -> DataFrame:
     Quoting follows RFC 4180. Fields are unquoted and otherwise unchanged: spaces and the word
     NULL stay, and an empty field is ''.
     """
-    line = F.col(record)
-    # \G makes each field start where the last one ended, so the scan stops at broken quoting.
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    split = rows.withColumn("_fields", written)
-    fully_read = F.octet_length(F.array_join("_fields", ",")) == F.octet_length(line)
+    terminated = F.concat(record, F.lit(","))
+    fields = F.when(~F.col(record).contains('"'), F.split(record, ",")).when(
+        terminated.rlike(rf"\A(?:{_FIELD})++\z"), F.regexp_extract_all(terminated, F.lit(_FIELD), 1)
+    )
+    split = rows.withColumn("_fields", fields)
     problems = [
-        (line.isNull(), "the record is null"),
-        (~fully_read, "the record has broken quoting"),
+        (F.col(record).isNull(), "the record is null"),
+        (F.col("_fields").isNull(), "the record has broken quoting"),
         _wrong_count(len(names)),
     ]
     checked = compute_once(split, **{ERROR: first_problem(problems)})
-
-    def unquoted(index: int) -> Column:
-        field = f"get(_fields, {index})"
-        inner = f"substring({field}, 2, length({field}) - 2)"
-        return F.expr(f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
-
-    values = {name: unquoted(index) for index, name in enumerate(names)}
-    return checked.withColumns(values).drop("_fields")
+    values = [
+        f"""replace(get(_fields, {index}), '""', '"') AS `{name}`"""
+        for index, name in enumerate(names)
+    ]
+    return checked.selectExpr("*", *values).drop("_fields")

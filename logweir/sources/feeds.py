@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from logweir.sources import schemas
 from logweir.storage import Storage, escape_glob
 
-# A backlog is worked off in micro-batches of about this size, so one batch fits the cluster's cache.
+# A backlog is worked off in micro-batches of about this size, which a cluster can cache.
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 

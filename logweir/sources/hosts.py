@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.operators.joins import join_unique
 from logweir.storage import Storage, escape_glob
 from logweir.tables.spec import no_rows
 from logweir.tables.writer import sorted_write
@@ -53,7 +54,7 @@ def read_hosts(
         paths = map(escape_glob, set(folders.values()))
         rows = spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
         located = rows.withColumn("_folder", F.substring_index("_metadata.file_path", "/", depth))
-        return located.join(hosts, "_folder").drop("_folder")
+        return join_unique(located, hosts, "_folder").drop("_folder")
 
     scans = [scan(depth, folders) for depth, folders in by_depth.items()]
     return reduce(DataFrame.union, scans) if scans else no_rows(spark, f"{columns}, host string")

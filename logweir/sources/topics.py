@@ -4,7 +4,7 @@ A source is either 'kafka://host:port[,host:port]' or the location of a capture.
 columns of `schemas.TOPIC_MESSAGES`. The broker needs Spark's Kafka connector on the class path.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,14 +42,14 @@ class Subscription:
         return {"subscribePattern": self.pattern}
 
 
-def broker_options(location: str) -> dict[str, str] | None:
+def _broker_options(location: str) -> dict[str, str] | None:
     """The connection options of a 'kafka://' location; None for any other."""
     if not location.startswith(KAFKA_SCHEME):
         return None
     return {"kafka.bootstrap.servers": location.removeprefix(KAFKA_SCHEME)}
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def _from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns under the names that the jobs use."""
     return records.select(
         "topic",
@@ -63,16 +63,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def subscribe(spark: SparkSession, source: str, subscription: Subscription) -> DataFrame:
     """A stream of the subscribed topics' messages, from the earliest offset on."""
-    broker = broker_options(source)
+    broker = _broker_options(source)
     if broker is None:
         return follow_parquet(spark, source, schemas.TOPIC_MESSAGES).where(subscription.condition())
-    reader = spark.readStream.format("kafka").options(
+    records = spark.readStream.load(
+        format="kafka",
         **broker,
         **subscription.kafka_options(),
         startingOffsets="earliest",
         maxOffsetsPerTrigger=BATCH_MESSAGES,
     )
-    return from_kafka_records(reader.load())
+    return _from_kafka_records(records)
 
 
 def as_json_messages(rows: DataFrame, topic: str, key: Sequence[str]) -> DataFrame:
@@ -82,3 +83,11 @@ def as_json_messages(rows: DataFrame, topic: str, key: Sequence[str]) -> DataFra
         F.to_json(F.struct(*key)).alias("key"),
         F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("value"),
     )
+
+
+def broker_sink(location: str) -> Callable[[DataFrame], None] | None:
+    """What sends such messages to the broker at a location; None if it is not a broker."""
+    broker = _broker_options(location)
+    if broker is None:
+        return None
+    return lambda messages: messages.write.save(format="kafka", **broker)

@@ -84,9 +84,10 @@ class FileQueue:
 
         def apply_batch(batch: DataFrame, ticket: Ticket) -> None:
             if not tables.log.has_applied(ticket):
-                self._load(batch, tables, ticket, ticket.sequence + 1 if poll_no is None else poll_no)
+                number = ticket.sequence + 1 if poll_no is None else poll_no
+                self._load(batch, tables, ticket, number)
 
-        matching = files.where(matches_glob(F.col("file_path"), self.pattern))
+        matching = files.where(matches_glob("file_path", self.pattern))
         return consume(matching, apply_batch, progress, follow)
 
     def _admit(self, batch: DataFrame, log: Table) -> DataFrame:

@@ -31,12 +31,14 @@ class View:
         reducer: if set, the selected rows are folded to one partial state per key. There is no
             watermark, so a late row just adds another state to its old key.
         feeds: views whose new rows are the rows that this view appends.
+        forward: an outside sink, such as a topic, that also gets the rows, at least once.
     """
 
     target: Table
     select: Callable[[DataFrame], DataFrame] | None = None
     reducer: Reducer | None = None
     feeds: Sequence["View"] = ()
+    forward: Callable[[DataFrame], None] | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         selected = self.select(rows) if self.select else rows
@@ -48,7 +50,7 @@ def _outputs(
 ) -> Iterator[tuple[View, DataFrame]]:
     for view in views:
         output = view.apply(rows)
-        if view.feeds:
+        if view.feeds or view.forward:
             output = caches.enter_context(cached(output))
         yield view, output
         yield from _outputs(output, view.feeds, caches)
@@ -66,6 +68,9 @@ def feed_views(rows: DataFrame, views: Sequence[View], ticket: Ticket | None = N
         if len(views) > 1:
             rows = caches.enter_context(cached(rows))
         outputs = list(_outputs(rows, views, caches))
+        for view, output in outputs:
+            if view.forward and not view.target.has_applied(ticket):
+                view.forward(output)
         append_together([(view.target, output) for view, output in outputs], ticket)
     for view, _ in outputs:
         keep_tidy(view.target, view.reducer)

@@ -57,7 +57,8 @@ class KeyedTable:
         if spec.partition_by is None or not folders:
             return folders
         partition = F.expr(spec.derived.get(spec.partition_by, spec.partition_by))
-        touched = rows.agg(F.collect_set(F.struct(partition.cast("string")))).first()[0]
+        keys = rows.select([F.col(key).cast(spec.types[key]) for key in self.reducer.keys])
+        touched = keys.agg(F.collect_set(F.struct(partition.cast("string")))).first()[0]
         return self.table.partition_folders(value for (value,) in touched)
 
     def merge(self, rows: DataFrame, ticket: Ticket | None = None) -> None:
@@ -67,7 +68,14 @@ class KeyedTable:
         touched = self.folders_touched_by(rows)
         stored = self.stored(touched)
         states = self.reducer.lift(rows).select(stored.columns).union(stored)
-        self.table.rewrite(touched, self.reducer.fold(states), ticket, folded=True)
+        self._fold_into(touched, states, ticket)
+
+    def _fold_into(
+        self, replaced: Sequence[Folder], states: DataFrame, ticket: Ticket | None = None
+    ) -> None:
+        """Put folded states in the place of some folders, switching after the complete write."""
+        staged = self.table.stage(self.reducer.fold(states))
+        self.table.commit([folder._replace(folded=True) for folder in staged], replaced, ticket)
 
     def _split_folders(self) -> tuple[list[Folder], list[Folder]]:
         """The folders of the partitions that hold each key once, and those of the others."""
@@ -80,7 +88,7 @@ class KeyedTable:
         """Fold the stored states to one row per key. Cancelled and deleted keys stay."""
         _, unfolded = self._split_folders()
         if unfolded:
-            self.table.rewrite(unfolded, self.reducer.fold(self.stored(unfolded)), folded=True)
+            self._fold_into(unfolded, self.stored(unfolded))
 
     def states(self) -> DataFrame:
         """One state per key. Partitions that are folded already are read without a shuffle."""

@@ -26,7 +26,7 @@ class Spread(StrEnum):
     """How the rows of one write are distributed over files. Every file is sorted."""
 
     AS_IS = "as_is"
-    """No shuffle: each task sorts what it holds. Partitioned writes are spread by size instead."""
+    """No shuffle: each task sorts what it holds. Suits input that spans few partitions."""
 
     BY_SIZE = "by_size"
     """Few, evenly sized files. Small inputs are gathered and a hot partition is split."""
@@ -46,7 +46,8 @@ class TableSpec:
         derived: columns that are computed from the others when a row is written.
         aliases: columns that are computed on read, when asked for, and never stored.
         checks: per column, a condition that its converted value must meet on insert.
-        spread: how a write is distributed over files.
+        spread: how an insert is distributed over files. By default that is by size if the table
+            is partitioned, and as is if not.
         codec: the Parquet compression codec.
     """
 
@@ -56,13 +57,18 @@ class TableSpec:
     derived: Mapping[str, str] = field(default_factory=dict)
     aliases: Mapping[str, str] = field(default_factory=dict)
     checks: Mapping[str, str] = field(default_factory=dict)
-    spread: Spread = Spread.AS_IS
+    spread: Spread | None = None
     codec: str = "zstd"
 
     @property
     def schema(self) -> StructType:
         return parse_columns(self.columns)
 
+    @property
+    def types(self) -> dict[str, str]:
+        """Each column's type in DDL."""
+        return {column.name: column.dataType.simpleString() for column in self.schema}
+
     @property
     def input_schema(self) -> StructType:
         """The columns that a writer supplies."""
@@ -79,5 +85,5 @@ class TableSpec:
 
     @classmethod
     def from_json(cls, stored: dict) -> "TableSpec":
-        typed = {"order_by": tuple(stored["order_by"]), "spread": Spread(stored["spread"])}
-        return cls(**{**stored, **typed})
+        spread = stored["spread"] and Spread(stored["spread"])
+        return cls(**{**stored, "order_by": tuple(stored["order_by"]), "spread": spread})

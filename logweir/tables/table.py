@@ -1,7 +1,7 @@
 """A stored table: create it, append to it, swap folders in it and read it back."""
 
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from itertools import groupby
@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.plans.concurrency import run_together
+from logweir.plans.settings import prunable_timestamps
 from logweir.storage import OwnFolders, Storage, escape_glob
 from logweir.tables.spec import Spread, TableSpec, no_rows
-from logweir.tables.versions import Folder, Ticket, Version, VersionLog
-from logweir.tables.writer import prunable_timestamps, sorted_write
+from logweir.tables.versions import Folder, Ticket, Version, VersionLog, by_partition, by_volume
+from logweir.tables.writer import sorted_write
 
 # Folder levels above the partition. A table cannot have columns of these names.
 WRITE_ID = "write_id"
@@ -88,10 +89,7 @@ class Table:
     @property
     def partitions(self) -> dict[str | None, list[Folder]]:
         """The folders by partition value. A table without partitions has the one key None."""
-        partitions: dict[str | None, list[Folder]] = {}
-        for folder in self.folders:
-            partitions.setdefault(folder.partition, []).append(folder)
-        return partitions
+        return by_partition(self.folders)
 
     def partition_folders(self, values: Iterable[object]) -> list[Folder]:
         """The folders of the partitions with the given values."""
@@ -150,28 +148,32 @@ class Table:
     def stage(
         self,
         rows: DataFrame,
-        insert_no: Column | None = None,
+        insert_no: str | None = None,
         volume: str | None = None,
         spread: Spread | None = None,
     ) -> list[Folder]:
         """Write rows, bound by column name, to new folders that do not count until committed."""
         spec = self.spec
-        levels = _folder_levels(spec)[1:]
-        spread = spread or spec.spread
-        if spread is Spread.AS_IS and spec.partition_by:
-            spread = Spread.BY_SIZE
+        usual_spread = Spread.BY_SIZE if spec.partition_by else Spread.AS_IS
         values = [
-            F.expr(spec.derived.get(column.name, f"`{column.name}`"))
-            .cast(column.dataType)
-            .alias(column.name)
-            for column in spec.schema
+            f"CAST({spec.derived.get(name, f'`{name}`')} AS {data_type}) AS `{name}`"
+            for name, data_type in spec.types.items()
         ]
-        number = F.lit(0) if insert_no is None else insert_no
-        bound = rows.select(*values, number.cast("bigint").alias(INSERT_NO))
-
         volume = volume and self._storage.qualify(volume)
         write = self._own.new(self._root(volume), f"{WRITE_ID}=")
-        sorted_write(bound, write, spec.order_by, levels, spread, spec.codec)
+        levels = _folder_levels(spec)[1:]
+        if insert_no:
+            values.append(f"bigint(zeroifnull(`{insert_no}`)) AS {INSERT_NO}")
+        sorted_write(
+            rows.selectExpr(values),
+            write,
+            spec.order_by,
+            partition_by=levels if insert_no else levels[1:],
+            spread=spread or spec.spread or usual_spread,
+            codec=spec.codec,
+            static_partitions=None if insert_no else {INSERT_NO: 0},
+        )
+
         name = write.rpartition("/")[2]
         return [
             Folder(f"{name}/{path}", volume, *self._storage.measure(f"{write}/{path}"))
@@ -217,22 +219,24 @@ class Table:
 
         Each insert gets its own files and its own commit, but the input is read only once.
         """
-        staged = self.stage(rows, F.zeroifnull(insert_no))
+        staged = self.stage(rows, insert_no)
         in_order = sorted(staged, key=lambda folder: folder.insert_no)
         for _, insert in groupby(in_order, key=lambda folder: folder.insert_no):
             self.commit(add=list(insert))
 
     def rewrite(
-        self,
-        folders: Sequence[Folder],
-        rows: DataFrame,
-        ticket: Ticket | None = None,
-        folded: bool = False,
+        self, folders: Sequence[Folder], change: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Put rows in the place of some folders, switching only after the complete write."""
-        spread = Spread.BY_SIZE if self.spec.spread is Spread.AS_IS else None
-        staged = [folder._replace(folded=folded) for folder in self.stage(rows, spread=spread)]
-        self.commit(add=staged, drop=folders, ticket=ticket)
+        """Write the rows of some folders anew as few files, each on the volume it came from.
+
+        The table switches to the new files only after the complete write.
+        """
+        spread = Spread.BY_KEY_RANGE if self.spec.spread is Spread.BY_KEY_RANGE else Spread.BY_SIZE
+        staged = []
+        for volume, stored in by_volume(folders).items():
+            rows = self.read(folders=stored)
+            staged += self.stage(change(rows) if change else rows, volume=volume, spread=spread)
+        self.commit(add=staged, drop=folders)
 
     def truncate(self) -> None:
         """Empty the table and keep its definition."""

@@ -6,7 +6,7 @@ and a job that stops half way leaves the table as it was.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -51,6 +51,21 @@ class Folder(NamedTuple):
         return next(iter(self._values[2:]), None)
 
 
+def _grouped(folders: Iterable[Folder], attribute: str) -> dict[str | None, list[Folder]]:
+    groups: dict[str | None, list[Folder]] = {}
+    for folder in folders:
+        groups.setdefault(getattr(folder, attribute), []).append(folder)
+    return groups
+
+
+def by_partition(folders: Iterable[Folder]) -> dict[str | None, list[Folder]]:
+    return _grouped(folders, "partition")
+
+
+def by_volume(folders: Iterable[Folder]) -> dict[str | None, list[Folder]]:
+    return _grouped(folders, "volume")
+
+
 class Ticket(NamedTuple):
     """Names one write of one writer, so that a repeated attempt can be recognized."""
 

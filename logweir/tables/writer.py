@@ -1,40 +1,23 @@
 """The sorted, partitioned, compressed Parquet write behind every table."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
+from logweir.plans.ranges import partition_evenly
+from logweir.plans.settings import prunable_timestamps
 from logweir.tables.spec import Spread
 
-_TIMESTAMP_FORMAT = "spark.sql.parquet.outputTimestampType"
-
-
-@contextmanager
-def prunable_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Write timestamps as integers. Spark's default format has no statistics to skip files by."""
-    previous = spark.conf.get(_TIMESTAMP_FORMAT)
-    spark.conf.set(_TIMESTAMP_FORMAT, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(_TIMESTAMP_FORMAT, previous)
-
 
 def _distribute(
-    rows: DataFrame, folders: Sequence[str], order_by: Sequence[str], spread: Spread
+    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], spread: Spread
 ) -> DataFrame:
     if spread is Spread.AS_IS:
         return rows
-    if spread is Spread.BY_SIZE or not order_by:
-        return rows.hint("rebalance", *folders)
-    # A range cannot end inside a key, so a hot key needs a tie-breaker to span several tasks.
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    scalars = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
-    salted = rows.withColumn("_tie_breaker", F.xxhash64(F.spark_partition_id(), *scalars))
-    return salted.repartitionByRange(*folders, *order_by, "_tie_breaker").drop("_tie_breaker")
+    if spread is Spread.BY_KEY_RANGE and order_by:
+        return partition_evenly(rows, *partition_by, *order_by)
+    return rows.hint("rebalance", *partition_by)
 
 
 def sorted_write(
@@ -44,10 +27,15 @@ def sorted_write(
     partition_by: Sequence[str] = (),
     spread: Spread = Spread.BY_SIZE,
     codec: str = "zstd",
+    static_partitions: Mapping[str, int] | None = None,
 ) -> None:
-    """Write rows to a location that does not exist yet, each file sorted by `order_by`."""
-    arranged = _distribute(rows, partition_by, order_by, spread)
+    """Write rows to a location that does not exist yet, each file sorted by `order_by`.
+
+    `static_partitions` are folder levels above `partition_by` that all rows share.
+    """
+    static = {name: F.lit(value) for name, value in (static_partitions or {}).items()}
+    arranged = _distribute(rows, partition_by, order_by, spread).withColumns(static)
     if order_by:
         arranged = arranged.sortWithinPartitions(*partition_by, *order_by)
     with prunable_timestamps(rows.sparkSession):
-        arranged.write.parquet(location, partitionBy=list(partition_by), compression=codec)
+        arranged.write.parquet(location, partitionBy=[*static, *partition_by], compression=codec)

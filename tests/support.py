@@ -1,19 +1,25 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from logweir.sources import schemas
 from logweir.tables.spec import parse_columns
+from logweir.tables.table import Table
 
 
 def at(text: str) -> datetime:
@@ -84,6 +90,42 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def assert_files_sorted(table: Table) -> None:
+    """Every data file is in the order of the table's sort key, nulls first."""
+    files = table.read().inputFiles()
+    assert files
+    for file in files:
+        keys = tuples(pq.ParquetFile(file).read(columns=list(table.spec.order_by)))
+        assert keys == sorted(keys, key=lambda key: [(value is not None, value) for value in key])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stop_before_commit(location_ending: str = "") -> Iterator[None]:
+    """Expect the enclosed job to stop just before it commits to a table."""
+    commit = Table.commit
+
+    def stop_or_commit(table: Table, *arguments, **named) -> None:
+        if table.location.endswith(location_ending):
+            raise Stopped("stopped on purpose")
+        commit(table, *arguments, **named)
+
+    with (
+        patch.object(Table, "commit", stop_or_commit),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"),
+    ):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, inside this process, over the feeds of a data folder."""
     with duckdb.connect() as connection:
@@ -93,7 +135,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if name in sql and path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _type_name(data_type: pa.DataType) -> str:
