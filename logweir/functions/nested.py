@@ -1,4 +1,4 @@
-"""Reading the maps and lists of log rows."""
+"""Reading the maps, lists and optional texts of log rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

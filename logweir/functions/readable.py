@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import DAY, HOUR, MINUTE
-from logweir.functions.numbers import int_div
+from logweir.functions.arithmetic import int_div
+from logweir.functions.utc import DAY, HOUR, MINUTE
 
 # Unit suffixes in ascending order; each is 1,024 or 1,000 times the one before.
 SIZE_UNITS = (" B", " KiB", " MiB", " GiB", " TiB", " PiB", " EiB")

@@ -9,8 +9,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every ASCII character that is neither a letter nor a digit separates tokens.
-TOKEN_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A token is a run of ASCII letters, ASCII digits and non-ASCII characters.
+TOKEN = r"[\p{Alnum}\P{ASCII}]++"
 
 # The literals of an SQL statement, and what a list of them has become once they are masked.
 STRING_LITERAL = r"(?s)(?:'(?:[^'\\]++|\\.)*+')++"
@@ -52,13 +52,13 @@ def contains_any_case(text: Column, word: str) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """The runs of ASCII letters, ASCII digits and non-ASCII characters in a text."""
-    return F.array_remove(F.split(text, TOKEN_SEPARATORS), "")
+    """The tokens of a text, in order."""
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
 def has_token(text: Column, token: str) -> Column:
     """Whether the text holds exactly this token. Only texts that contain it get split."""
-    if not token or re.search(TOKEN_SEPARATORS, token):
+    if not token or any(char.isascii() and not char.isalnum() for char in token):
         raise ValueError(f"{token!r} is not a single token")
     return text.contains(token) & F.array_contains(tokens(text), token)
 

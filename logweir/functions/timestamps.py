@@ -4,6 +4,8 @@ Each format is checked by a pattern, rearranged to ISO 8601 with an explicit zon
 which refuses dates that do not exist and ignores the session time zone.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ def _fits(text: Column, pattern: str) -> Column:
 
 
 def _month_number(name: Column) -> Column:
-    return F.find_in_set(F.lower(name), F.lit(",".join(MONTHS).lower())).cast("string")
+    small = F.translate(name, ascii_uppercase, ascii_lowercase)
+    return F.find_in_set(small, F.lit(",".join(MONTHS).lower())).cast("string")
 
 
 def _iso_from_named_month(text: Column) -> Column:

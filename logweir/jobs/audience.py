@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.calendar import utc_date
+from logweir.functions.utc import utc_date
 from logweir.operators.binding import ERROR, accepted, first_problem, rejected
 from logweir.operators.reducers import LatestWins
 from logweir.sources.avro_records import SCHEMA_ID, parse_framed_avro

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.calendar import utc_month_start
+from logweir.functions.utc import utc_month_start
 from logweir.operators.binding import bind_by_name
 from logweir.operators.reducers import Totals
 from logweir.sources import schemas

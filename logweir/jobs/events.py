@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import SECOND, start_of, utc_date_sql
+from logweir.functions.utc import SECOND, start_of, utc_date_sql
 from logweir.operators.binding import bind_by_name
 from logweir.sources import schemas
 from logweir.sources.feeds import read_parquet

@@ -13,7 +13,7 @@ from logweir.plans.barriers import compute_once
 from logweir.sources import schemas
 from logweir.sources.csv_records import parse_text_csv, parse_typed_csv
 from logweir.sources.folders import watch_lines, watch_parquet
-from logweir.streaming.file_queue import FileQueue
+from logweir.streaming.file_queue import FileQueue, QueueRules
 from logweir.tables.spec import TableSpec
 
 STOCK = TableSpec("file_path string, trade_time timestamp, volume int", order_by=("trade_time",))
@@ -99,10 +99,12 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     return split.withColumns(request).drop("_fields")
 
 
-STOCK_QUEUE = FileQueue("stock/*.csv", STOCK, parse_trades)
-NEWS_QUEUE = FileQueue("news_2024050*.parquet", NEWS, parse_news, quarantine=False)
-PARAMETER_QUEUE = FileQueue("params/meta_*_std_*.csv", PARAMETERS, parse_parameters, ordered=True)
-ACCESS_LOG_QUEUE = FileQueue("logs/*.log", REQUESTS, parse_requests, ordered=True, quarantine=False)
+STOCK_QUEUE = QueueRules("stock/*.csv", STOCK, parse_trades)
+NEWS_QUEUE = QueueRules("news_2024050*.parquet", NEWS, parse_news, quarantine=False)
+PARAMETER_QUEUE = QueueRules("params/meta_*_std_*.csv", PARAMETERS, parse_parameters, ordered=True)
+ACCESS_LOG_QUEUE = QueueRules(
+    "logs/*.log", REQUESTS, parse_requests, ordered=True, quarantine=False
+)
 
 
 def ingest_stock(
@@ -115,7 +117,7 @@ def ingest_stock(
 ) -> StreamingQuery:
     """Load each new CSV file of trades once, in any order, and set bad lines aside."""
     lines = watch_lines(spark, source, pattern)
-    return STOCK_QUEUE.matching(pattern).start(lines, target, progress, follow)
+    return FileQueue(STOCK_QUEUE.matching(pattern), lines, target).start(progress, follow)
 
 
 def ingest_news(
@@ -128,7 +130,7 @@ def ingest_news(
 ) -> StreamingQuery:
     """Load each new Parquet drop of news items once, in any order."""
     drops = watch_parquet(spark, source, schemas.NEWS_DROP, pattern)
-    return NEWS_QUEUE.matching(pattern).start(drops, target, progress, follow)
+    return FileQueue(NEWS_QUEUE.matching(pattern), drops, target).start(progress, follow)
 
 
 def ingest_parameters(
@@ -141,7 +143,7 @@ def ingest_parameters(
 ) -> StreamingQuery:
     """Load CSV files of financial parameters in name order, and set bad lines aside."""
     lines = watch_lines(spark, source, pattern)
-    return PARAMETER_QUEUE.matching(pattern).start(lines, target, progress, follow)
+    return FileQueue(PARAMETER_QUEUE.matching(pattern), lines, target).start(progress, follow)
 
 
 def ingest_access_logs(
@@ -154,7 +156,7 @@ def ingest_access_logs(
 ) -> StreamingQuery:
     """Load web access logs in name order into a typed table of requests."""
     lines = watch_lines(spark, source, pattern)
-    return ACCESS_LOG_QUEUE.matching(pattern).start(lines, target, progress, follow)
+    return FileQueue(ACCESS_LOG_QUEUE.matching(pattern), lines, target).start(progress, follow)
 
 
 def audit_ordered_queues(captured: DataFrame, patterns: Mapping[str, str]) -> DataFrame:

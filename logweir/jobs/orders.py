@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators.reducers import LatestWins
 from logweir.sources import schemas
-from logweir.sources.feeds import follow_parquet, read_parquet
+from logweir.sources.feeds import WHOLE_BACKLOG, follow_parquet, read_parquet
 from logweir.streaming.upserts import start_upserts
 from logweir.tables.keyed import DEFAULT_BUCKETS, KeyedTable
 from logweir.tables.versions import Ticket
@@ -61,8 +61,8 @@ def mirror_orders(
     """Load the snapshot, then apply inserts, updates and deletes as they arrive in any order."""
     orders = orders_table(spark, target, buckets)
     load_snapshot(orders, read_parquet(spark, source, schemas.ORDER_CHANGES))
-    changes = _as_states(follow_parquet(spark, source, schemas.ORDER_CHANGES), *CHANGE_OPS)
-    return start_upserts(changes, orders, progress, follow, merge_on_read)
+    feed = follow_parquet(spark, source, schemas.ORDER_CHANGES, WHOLE_BACKLOG)
+    return start_upserts(_as_states(feed, *CHANGE_OPS), orders, progress, follow, merge_on_read)
 
 
 def merge_backlog(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.calendar import instant
+from logweir.functions.utc import instant
 from logweir.operators.reducers import LatestWins
 from logweir.sources import schemas
-from logweir.sources.feeds import follow_parquet
+from logweir.sources.feeds import WHOLE_BACKLOG, follow_parquet
 from logweir.streaming.consumer import consume
 from logweir.streaming.upserts import start_upserts
 from logweir.streaming.views import View, feed_views, start_views
@@ -57,7 +57,7 @@ def upsert_hits(
     merge_on_read: bool = False,
 ) -> StreamingQuery:
     """Keep one row per page up to date from upserts that arrive out of order."""
-    hits = follow_parquet(spark, source, schemas.PAGE_HITS)
+    hits = follow_parquet(spark, source, schemas.PAGE_HITS, WHOLE_BACKLOG)
     totals = page_totals_table(spark, target, buckets)
     return start_upserts(hits, totals, progress, follow, merge_on_read)
 

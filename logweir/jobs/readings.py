@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.calendar import month_key_sql, utc_date_sql
-from logweir.functions.collections import or_empty
+from logweir.functions.nested import or_empty
+from logweir.functions.utc import month_key_sql, utc_date_sql
 from logweir.operators.binding import ERROR, accepted, rejected
 from logweir.sources.csv_records import parse_typed_csv
 from logweir.sources.topics import Subscription, as_json_messages, broker_sink, subscribe

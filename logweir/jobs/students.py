@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.functions.calendar import SECOND, start_of, utc_date_sql
+from logweir.functions.utc import SECOND, start_of, utc_date_sql
 from logweir.operators.binding import unsigned
 from logweir.sources import schemas
 from logweir.sources.relational import read_snapshot

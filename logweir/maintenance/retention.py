@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from logweir.functions.calendar import as_utc
+from logweir.functions.utc import as_utc
 from logweir.tables.table import Table
 
 

@@ -97,18 +97,22 @@ class TokenIndex(_FileIndex):
         return mask
 
     def _derive(self, rows: DataFrame) -> DataFrame:
+        # A number stands in for the file's long name. Files that shared it would share a filter.
+        file_no = F.xxhash64(*_FILE).alias("file_no")
+        names = rows.select(*_FILE).distinct().select("*", file_no)
         hashes = (
-            rows.select(*_FILE, F.explode(tokens(self._text)).alias("token"))
-            .select(*_FILE, F.xxhash64("token").alias("hash"))
+            rows.select(file_no, self._text)
+            .select("file_no", F.explode(tokens(self._text)).alias("token"))
+            .select("file_no", F.xxhash64("token").alias("hash"))
             .distinct()
         )
-        words_needed = F.count("*").over(Window.partitionBy(*_FILE)) / self.TOKENS_PER_WORD
+        words_needed = F.count("*").over(Window.partitionBy("file_no")) / self.TOKENS_PER_WORD
         depth = F.least(F.ceil(F.log2(F.greatest(words_needed, F.lit(1)))), F.lit(self.MAX_DEPTH))
         placed = hashes.withColumn("word_no", self._word_no(F.col("hash"), depth.cast("int")))
-        words = placed.groupBy(*_FILE, "word_no").agg(
+        words = placed.groupBy("file_no", "word_no").agg(
             F.bit_or(self._mask(F.col("hash"))).alias(self._bits)
         )
-        return words.withColumnRenamed(DATA_FILE, "source_file")
+        return words.join(names, "file_no").withColumnRenamed(DATA_FILE, "source_file")
 
     def lookup(self, token: str) -> DataFrame:
         """The rows that hold exactly this token."""

@@ -9,7 +9,7 @@ from itertools import chain, zip_longest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import instant
+from logweir.functions.utc import instant
 from logweir.plans.concurrency import run_together
 from logweir.plans.settings import prunable_timestamps
 from logweir.storage import Storage

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import int_div
+from logweir.functions.arithmetic import int_div
 
 
 def counts_around(

@@ -76,8 +76,8 @@ class _RankSearch:
 
     def _subdivide(self, cells: DataFrame) -> DataFrame:
         """Split each cell into single values, or into equal steps if it may hold too many."""
-        same_group = [f"v.`{key}` <=> c.`{key}`" for key in self.keys]
-        inside = " AND ".join([*same_group, "v.band = c.band", "value BETWEEN low AND high"])
+        same_band = [f"v.`{key}` <=> c.`{key}`" for key in (*self.keys, "band")]
+        inside = " AND ".join([*same_band, "value BETWEEN low AND high"])
         step = f"if({self._is_crowded}, (high - low) div {self.max_cells} + 1, 1)"
         placed = (
             self.values.alias("v")

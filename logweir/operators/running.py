@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import int_div
+from logweir.functions.arithmetic import int_div
 
 
 def over_earlier_rows(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import int_div, wide
+from logweir.functions.arithmetic import int_div, wide
 
 # Bar heights from lowest to highest, U+2581 to U+2588.
 BARS = "▁▂▃▄▅▆▇█"

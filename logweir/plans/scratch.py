@@ -45,12 +45,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` while several jobs read them. Lost blocks are recomputed from the lineage."""
+    """Compute `rows` once for several jobs to read. Lost blocks are rebuilt from the lineage."""
     # Without this a small cached batch would keep all of the session's shuffle partitions.
     resizable = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
     with session_setting(rows.sparkSession, resizable, "true"):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

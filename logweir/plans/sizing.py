@@ -1,14 +1,52 @@
 """Size checks that decide whether the small side of a join may be broadcast."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweir.plans.scratch import materialize
 
+# How many times the session's threshold, which Spark applies to compressed files, the rows of a
+# broadcast may take once they are unpacked.
+UNPACKED_ALLOWANCE = 4
+
+# An estimate under this share of the threshold leaves enough room to go unmeasured.
+_NEGLIGIBLE_SHARE = 1 / 32
+
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+
+
+def _estimate_and_threshold(rows: DataFrame) -> tuple[int, int]:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(estimate), settings.autoBroadcastJoinThreshold()
+
+
+def _is_negligible(rows: DataFrame) -> bool:
+    estimate, threshold = _estimate_and_threshold(rows)
+    return estimate <= threshold * _NEGLIGIBLE_SHARE
+
+
+def _unpacked_bytes(rows: DataFrame) -> int:
+    lengths = (
+        F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
+        for column in rows.schema
+        if not isinstance(column.dataType, _FIXED_WIDTH)
+    )
+    slots = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
+    return rows.agg(F.zeroifnull(F.sum(sum(lengths, slots)))).first()[0]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether `rows` is small enough to be sent to every executor.
+
+    The optimizer's estimate must be within the session's broadcast threshold. That alone proves
+    little, as a few megabytes of Parquet can hold ten million rows, so they are measured too.
+    """
+    estimate, threshold = _estimate_and_threshold(rows)
+    if estimate > threshold:
+        return False
+    return _is_negligible(rows) or _unpacked_bytes(rows) <= threshold * UNPACKED_ALLOWANCE
 
 
 def with_known_size(summary: DataFrame, label: str) -> DataFrame:
@@ -18,4 +56,4 @@ def with_known_size(summary: DataFrame, label: str) -> DataFrame:
     before it learns that the summary is tiny. Once written, the summary is broadcast if it
     really is small and shuffled if it is not.
     """
-    return summary if fits_broadcast(summary) else materialize(summary, label)
+    return summary if _is_negligible(summary) else materialize(summary, label)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import finite
+from logweir.functions.arithmetic import finite
 from logweir.jobs import events, fills, messages, page_hits, students
 from logweir.operators.binding import unsigned
 from logweir.plans.scratch import scratch_folder

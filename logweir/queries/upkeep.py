@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import month_key_sql, utc_date_sql
+from logweir.functions.utc import month_key_sql, utc_date_sql
 from logweir.jobs.page_hits import HITS_BY_TIME
 from logweir.maintenance.backup import back_up_partition, restore_partition
 from logweir.maintenance.compaction import compact

@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import HOUR, MINUTE, instant, start_of
-from logweir.functions.collections import list_text, or_empty
-from logweir.functions.numbers import finite
+from logweir.functions.arithmetic import finite
+from logweir.functions.nested import list_text, or_empty
 from logweir.functions.readable import duration_text, size_text
+from logweir.functions.utc import HOUR, MINUTE, instant, start_of
 from logweir.operators.nearby import counts_around
 from logweir.operators.ranking import rows_at_greatest
 from logweir.operators.running import over_earlier_rows

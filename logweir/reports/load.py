@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import HOUR, MINUTE, as_utc, instant, start_of
 from logweir.functions.text import collapse_whitespace, contains_any_case
+from logweir.functions.utc import HOUR, MINUTE, as_utc, instant, start_of
 from logweir.operators.quantiles import exact_quantiles, timing_quantile
 from logweir.operators.running import over_earlier_rows
 from logweir.operators.sketches import approx_distinct_count
@@ -138,6 +138,7 @@ def latency_trends(
     slotted = taken.withColumn("slot", F.unix_seconds(start_of("event_time", 10 * MINUTE)))
     slots = timing_quantile(slotted, [_SHAPE, "slot"], "query_duration_ms", 0.9)
     slots = with_known_size(slots, "latency-slots")
+    # A shape has at most 144 slots a day, so its median is taken over a bounded set.
     shapes = slots.groupBy(_SHAPE).agg(
         F.sum("row_total").alias("log_rows"),
         F.median("quantile").alias("median_p90"),
@@ -148,12 +149,13 @@ def latency_trends(
     busiest = F.broadcast(non_trivial.orderBy(ranking).limit(count))
 
     bars = {"latency_bar": "quantile", "count_bar": "row_total"}
-    charts = sparkbars(slots.join(busiest, _SHAPE), busiest.columns, "slot", bars, width)
+    charts = sparkbars(slots.join(busiest, _SHAPE), [_SHAPE], "slot", bars, width)
     last_runs = slotted.join(busiest, _SHAPE).where(F.col("slot") >= F.col("last_slot"))
     samples = last_runs.groupBy(busiest.columns).agg(
         collapse_whitespace(F.min("query_text")).substr(1, SAMPLE_CHARACTERS).alias("sample_text")
     )
-    return charts.join(samples, busiest.columns).drop("last_slot").orderBy(ranking).limit(count)
+    trends = samples.join(charts, _SHAPE).orderBy(ranking).limit(count)
+    return trends.select(_SHAPE, "log_rows", "median_p90", *bars, "sample_text")
 
 
 def kinds_per_hour(

@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import HOUR, as_utc, instant, start_of
-from logweir.functions.collections import counter
+from logweir.functions.nested import counter
+from logweir.functions.utc import HOUR, as_utc, instant, start_of
 
 # Accounts of the fleet's own tooling, whose statements say nothing about user load.
 MONITORING_ACCOUNT = "monitoring-internal"

@@ -7,10 +7,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import as_utc
-from logweir.functions.collections import list_text
+from logweir.functions.nested import list_text
 from logweir.functions.readable import quantity_text, size_text
 from logweir.functions.text import contains_any_case, fingerprint, like_any_case, statement_shape
+from logweir.functions.utc import as_utc
 from logweir.operators.ranking import top_places
 from logweir.plans.ranges import sort_evenly
 from logweir.reports.log_rows import (

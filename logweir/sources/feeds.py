@@ -9,6 +9,9 @@ from logweir.storage import Storage, escape_glob
 # A backlog is worked off in micro-batches of about this size, which a cluster can cache.
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+# For jobs that cache nothing but rewrite stored rows with every batch.
+WHOLE_BACKLOG = 2**62
+
 
 def feed_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps a feed: one Parquet file, or a folder of them."""

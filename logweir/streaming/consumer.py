@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.storage import Storage
 from logweir.tables.versions import Ticket
 
+DEFAULT_PACE_SECONDS = 10
+
 _START = "start-"
 
 
@@ -28,7 +30,7 @@ def consume(
     apply_batch: Callable[[DataFrame, Ticket], None],
     progress: str,
     follow: bool = False,
-    every_seconds: float = 1,
+    every_seconds: float = DEFAULT_PACE_SECONDS,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start handing micro-batches to `apply_batch`, resuming from the `progress` location.

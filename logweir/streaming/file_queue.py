@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.calendar import instant
 from logweir.functions.text import matches_glob
+from logweir.functions.utc import instant
 from logweir.operators.binding import ERROR, accepted, rejected
 from logweir.operators.joins import join_unique
 from logweir.plans.scratch import cached
+from logweir.plans.sizing import fits_broadcast
 from logweir.streaming.consumer import consume
 from logweir.streaming.views import keep_tidy
 from logweir.tables.loading import REJECTED_LINES
@@ -20,6 +21,7 @@ from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table, append_together
 from logweir.tables.versions import Ticket
 
+# The two times enclose the reading and parsing of the poll's files.
 FILE_LOG = TableSpec(
     """file_path string, poll_no int, rows_processed bigint, rows_rejected bigint, status string,
     processing_start_time timestamp, processing_end_time timestamp""",
@@ -37,8 +39,8 @@ class QueueTables:
 
 
 @dataclass(frozen=True)
-class FileQueue:
-    """The rules of one queue.
+class QueueRules:
+    """Which files a queue takes and what it makes of them.
 
     Attributes:
         pattern: the paths to take, with `*` for any text.
@@ -55,8 +57,8 @@ class FileQueue:
     ordered: bool = False
     quarantine: bool = True
 
-    def matching(self, pattern: str) -> "FileQueue":
-        """The same queue for other paths."""
+    def matching(self, pattern: str) -> "QueueRules":
+        """The same rules for other paths."""
         return replace(self, pattern=pattern)
 
     def tables(self, spark: SparkSession, target: str) -> QueueTables:
@@ -68,51 +70,58 @@ class FileQueue:
         rejects = table("rejects", REJECTED_LINES) if self.quarantine else None
         return QueueTables(table("rows", self.spec), table("log", FILE_LOG), rejects)
 
+
+class FileQueue:
+    """Loads a stream of rows that carry their `file_path`. One micro-batch is one poll.
+
+    The log decides what is new, so even a lost checkpoint loads no file twice. It is committed
+    last, so a batch that is repeated after a stop admits the same files again.
+    """
+
+    def __init__(self, rules: QueueRules, files: DataFrame, target: str):
+        self.tables = rules.tables(files.sparkSession, target)
+        self._ordered = rules.ordered
+        columns = list(dict.fromkeys(["file_path", *rules.spec.input_schema.names, ERROR]))
+        if rules.quarantine:
+            columns.append(F.when(F.col(ERROR).isNotNull(), F.col("line_text")).alias("line_text"))
+        matching = files.where(matches_glob("file_path", rules.pattern))
+        self._parsed = rules.parse(matching).select(columns)
+
     def start(
-        self,
-        files: DataFrame,
-        target: str,
-        progress: str,
-        follow: bool = False,
-        poll_no: int | None = None,
+        self, progress: str, follow: bool = False, poll_no: int | None = None
     ) -> StreamingQuery:
-        """Load a stream of rows that carry their `file_path`. One micro-batch is one poll.
-
-        The log counts polls from 1, unless a scheduler that runs one at a time gives its `poll_no`.
-        """
-        tables = self.tables(files.sparkSession, target)
+        """Start polling. The log counts polls from 1, unless a scheduler gives its `poll_no`."""
 
         def apply_batch(batch: DataFrame, ticket: Ticket) -> None:
-            if not tables.log.has_applied(ticket):
-                number = ticket.sequence + 1 if poll_no is None else poll_no
-                self._load(batch, tables, ticket, number)
+            if not self.tables.log.has_applied(ticket):
+                self._load(batch, ticket, ticket.sequence + 1 if poll_no is None else poll_no)
 
-        matching = files.where(matches_glob("file_path", self.pattern))
-        return consume(matching, apply_batch, progress, follow)
+        return consume(self._parsed, apply_batch, progress, follow)
 
-    def _admit(self, batch: DataFrame, log: Table) -> DataFrame:
-        """The log decides what is new, so even a lost checkpoint loads no file twice."""
-        if not log.folders:
+    def _admit(self, batch: DataFrame) -> DataFrame:
+        if not self.tables.log.folders:
             return batch
-        loaded = log.read().select("file_path")
-        if self.ordered:
+        loaded = self.tables.log.read().select("file_path")
+        if self._ordered:
             return batch.where(F.col("file_path") > loaded.agg(F.max("file_path")).first()[0])
+        if not fits_broadcast(loaded):
+            # Known paths seldom come again, so comparing names first spares the rows a shuffle.
+            names = batch.select("file_path").distinct()
+            if loaded.join(names, "file_path", "left_semi").isEmpty():
+                return batch
         return join_unique(batch, loaded, "file_path", "left_anti")
 
-    def _load(self, batch: DataFrame, tables: QueueTables, ticket: Ticket, poll_no: int) -> None:
-        """The log is committed last, so a repeated batch admits the same files again."""
-        started = datetime.now(UTC)
-        needed = dict.fromkeys(["file_path", *self.spec.input_schema.names, ERROR])
-        raw = [F.when(F.col(ERROR).isNotNull(), F.col("line_text")).alias("line_text")]
-        parsed = self.parse(self._admit(batch, tables.log))
-        with cached(parsed.select(*needed, *(raw if tables.rejects else ()))) as rows:
+    def _load(self, batch: DataFrame, ticket: Ticket, poll_no: int) -> None:
+        tables, started = self.tables, datetime.now(UTC)
+        with cached(batch):
+            ended = max(started, datetime.now(UTC))
+            rows = self._admit(batch)
             inserts = [(tables.rows, accepted(rows))]
             if tables.rejects:
                 inserts.append((tables.rejects, rejected(rows)))
+            inserts.append((tables.log, _log_entries(rows, poll_no, started, ended)))
             append_together(inserts, ticket)
-            ended = max(started, datetime.now(UTC))
-            tables.log.append(_log_entries(rows, poll_no, started, ended), ticket)
-        for table in filter(None, (tables.rows, tables.rejects, tables.log)):
+        for table, _ in inserts:
             keep_tidy(table)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.maintenance.compaction import compact
 from logweir.operators.reducers import Reducer
 from logweir.plans.scratch import cached
-from logweir.streaming.consumer import consume
+from logweir.streaming.consumer import DEFAULT_PACE_SECONDS, consume
 from logweir.tables.table import Table, append_together
 from logweir.tables.versions import Ticket
 
@@ -81,7 +81,7 @@ def start_views(
     views: Sequence[View],
     progress: str,
     follow: bool = False,
-    every_seconds: float = 1,
+    every_seconds: float = DEFAULT_PACE_SECONDS,
 ) -> StreamingQuery:
     """Feed the views from a stream. The stream's own rows are not stored."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.reducers import Reducer
-from logweir.tables.spec import TableSpec
+from logweir.tables.spec import Spread, TableSpec
 from logweir.tables.table import Table
 from logweir.tables.versions import Folder, Ticket
 
@@ -31,15 +31,19 @@ class KeyedTable:
         cls, spark: SparkSession, location: str, columns: str, reducer: Reducer, buckets: int
     ) -> "KeyedTable":
         """A table partitioned by a hash of the key. One that exists keeps its own buckets."""
+        # The bucket uses the hash by which Spark shuffles the fold, so with few buckets the folded
+        # rows are written from where they are.
         spec = TableSpec(
             f"{columns}, bucket int",
             order_by=reducer.keys,
             partition_by="bucket",
-            derived={"bucket": f"pmod(xxhash64({', '.join(reducer.keys)}), {buckets})"},
+            derived={"bucket": f"pmod(hash({', '.join(reducer.keys)}), {buckets})"},
+            spread=Spread.AS_IS if buckets <= DEFAULT_BUCKETS else Spread.BY_SIZE,
         )
         return cls(Table.create(spark, location, spec, if_exists="keep"), reducer)
 
     def append(self, rows: DataFrame, ticket: Ticket | None = None) -> None:
+        """Insert the rows as one partial state per key."""
         self.table.append(self.reducer.fold(self.reducer.lift(rows)), ticket)
 
     def append_each(self, rows: DataFrame, insert_no: str) -> None:

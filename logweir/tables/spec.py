@@ -1,6 +1,6 @@
 """What a table holds and how Spark lays its rows out in files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
 from functools import cache
@@ -45,7 +45,7 @@ class TableSpec:
         partition_by: the column whose values get folders of their own.
         derived: columns that are computed from the others when a row is written.
         aliases: columns that are computed on read, when asked for, and never stored.
-        checks: per column, a condition that its converted value must meet on insert.
+        checks: per column, a condition that its converted value must meet.
         spread: how an insert is distributed over files. By default that is by size if the table
             is partitioned, and as is if not.
         codec: the Parquet compression codec.
@@ -80,6 +80,23 @@ class TableSpec:
         if unknown := mentioned - set(self.schema.names):
             raise ValueError(f"the table has no column named {', '.join(sorted(unknown))}")
 
+    def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Rows in the stored shape, bound by name. One that breaks a constraint fails the job."""
+        types, names = self.types, self.input_schema.names
+        typed = rows.selectExpr(*(f"CAST(`{name}` AS {types[name]})" for name in names), *keep)
+        stored = typed.selectExpr(
+            *(
+                f"CAST({self.derived.get(name, f'`{name}`')} AS {data_type}) AS `{name}`"
+                for name, data_type in types.items()
+            ),
+            *keep,
+        )
+        not_null = [f"`{column.name}` IS NOT NULL" for column in self.schema if not column.nullable]
+        for condition in (*not_null, *self.checks.values()):
+            holds = F.expr(f"({condition}) IS NOT FALSE")
+            stored = stored.where(F.assert_true(holds, f"a row breaks {condition}").isNull())
+        return stored
+
     def to_json(self) -> dict:
         return asdict(self)
 

@@ -1,10 +1,12 @@
 """A stored table: create it, append to it, swap folders in it and read it back."""
 
+import posixpath
 import time
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +34,6 @@ def _folder_levels(spec: TableSpec) -> list[str]:
     return [WRITE_ID, INSERT_NO, *filter(None, [spec.partition_by])]
 
 
-def _folder_glob(levels: Iterable[str]) -> str:
-    return "/".join(f"{level}=*" for level in levels)
-
-
 class Table:
     """Parquet folders at a local or object-store location, changed by one writer at a time."""
 
@@ -58,9 +56,9 @@ class Table:
         table = cls(spark, location)
         existing = table._log.latest()
         if existing is None:
-            table._log.publish(Version(1, spec))
+            table._log.publish(Version(1, uuid.uuid4().hex[:12], spec))
         elif if_exists == "replace":
-            table._publish(existing, Version(existing.number + 1, spec))
+            table._publish(existing, Version(existing.number + 1, existing.table_id, spec))
         elif if_exists != "keep":
             raise FileExistsError(f"there already is a table at {location}")
         return table
@@ -104,6 +102,11 @@ class Table:
         keys = {row[FOLDER_KEY] for row in found.collect()}
         return [folder for folder in folders if folder.key in keys]
 
+    @property
+    def _write_prefix(self) -> str:
+        """Marks the table's own folders on a volume that it shares with others."""
+        return f"{WRITE_ID}={self._current().table_id}-"
+
     def _root(self, volume: str | None) -> str:
         return volume or f"{self.location}/data"
 
@@ -155,17 +158,13 @@ class Table:
         """Write rows, bound by column name, to new folders that do not count until committed."""
         spec = self.spec
         usual_spread = Spread.BY_SIZE if spec.partition_by else Spread.AS_IS
-        values = [
-            f"CAST({spec.derived.get(name, f'`{name}`')} AS {data_type}) AS `{name}`"
-            for name, data_type in spec.types.items()
-        ]
         volume = volume and self._storage.qualify(volume)
-        write = self._own.new(self._root(volume), f"{WRITE_ID}=")
+        write = self._own.new(self._root(volume), self._write_prefix)
         levels = _folder_levels(spec)[1:]
         if insert_no:
-            values.append(f"bigint(zeroifnull(`{insert_no}`)) AS {INSERT_NO}")
+            rows = rows.withColumn(INSERT_NO, F.zeroifnull(insert_no).cast("bigint"))
         sorted_write(
-            rows.selectExpr(values),
+            spec.conform(rows, keep=[INSERT_NO] if insert_no else []),
             write,
             spec.order_by,
             partition_by=levels if insert_no else levels[1:],
@@ -177,7 +176,7 @@ class Table:
         name = write.rpartition("/")[2]
         return [
             Folder(f"{name}/{path}", volume, *self._storage.measure(f"{write}/{path}"))
-            for path in self._storage.find(write, _folder_glob(levels))
+            for path in self._storage.find(write, "/".join(f"{level}=*" for level in levels))
         ]
 
     def has_applied(self, ticket: Ticket | None) -> bool:
@@ -198,7 +197,7 @@ class Table:
         if not (add or dropped or ticket):
             return
         kept = [folder for folder in current.folders if folder not in dropped]
-        applied = {**current.applied, **dict([ticket] if ticket else [])}
+        applied = {**current.applied, ticket.writer: ticket.sequence} if ticket else current.applied
         self._publish(
             current,
             replace(current, number=current.number + 1, folders=(*kept, *add), applied=applied),
@@ -258,12 +257,20 @@ class Table:
 
         Ask only while nothing is writing: a write in progress is uncommitted too.
         """
-        current = self._current()
-        pattern = _folder_glob(_folder_levels(current.spec))
-        roots = {self._root(None), *map(self._storage.qualify, volumes)}
-        roots.update(self._root(folder.volume) for folder in current.folders)
-        present = {f"{root}/{path}" for root in roots for path in self._storage.find(root, pattern)}
-        return sorted(present.difference(map(self.location_of, current.folders)))
+        folders = self.folders
+        levels = [self._write_prefix + "*", f"{INSERT_NO}=*", "*=*"]
+        roots = {self._root(volume) for volume in (None, *by_volume(folders))}
+        in_use = roots.union(map(self._storage.qualify, volumes))
+        present = {
+            f"{root}/{path}"
+            for root in in_use
+            for pattern in accumulate(levels, posixpath.join)
+            for path in self._storage.find(root, pattern)
+        }
+        for folder in folders:
+            parts = folder.path.split("/")
+            in_use.update(accumulate(parts, posixpath.join, initial=self._root(folder.volume)))
+        return sorted(path for path in present - in_use if posixpath.dirname(path) in in_use)
 
 
 def append_together(

@@ -78,6 +78,7 @@ class Version:
     """One state of a table. `applied` holds each writer's last committed sequence number."""
 
     number: int
+    table_id: str
     spec: TableSpec
     folders: tuple[Folder, ...] = ()
     applied: Mapping[str, int] = field(default_factory=dict)
@@ -107,6 +108,7 @@ class VersionLog:
             stored = json.loads(self._storage.read_text(self._file(number)))
             self._latest = Version(
                 number,
+                stored["table_id"],
                 TableSpec.from_json(stored["spec"]),
                 tuple(Folder(*folder) for folder in stored["folders"]),
                 stored["applied"],
@@ -116,6 +118,7 @@ class VersionLog:
     def publish(self, version: Version) -> None:
         """Make a version current. Raises FileExistsError if its number is taken."""
         stored = {
+            "table_id": version.table_id,
             "spec": version.spec.to_json(),
             "folders": version.folders,
             "applied": version.applied,

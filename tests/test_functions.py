@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.functions import calendar, collections, readable, text
+from logweir.functions import nested, readable, text, utc
 from tests.support import assert_rows, at, frame
 
 VALUE = "value"
@@ -57,10 +57,10 @@ def test_duration_text(spark):
 def test_calendar_is_utc_and_floors_before_1970(spark):
     late, early = at("2024-05-31 23:59:59.9"), at("1969-12-31 23:59:59.9")
     hours = {late: at("2024-05-31 23:00"), early: at("1969-12-31 23:00"), None: None}
-    assert_maps(spark, "timestamp", calendar.start_of(VALUE, calendar.HOUR), hours)
+    assert_maps(spark, "timestamp", utc.start_of(VALUE, utc.HOUR), hours)
     months = {late: date(2024, 5, 1), early: date(1969, 12, 1)}
-    assert_maps(spark, "timestamp", calendar.utc_month_start(VALUE), months)
-    month_key = F.expr(calendar.month_key_sql(VALUE))
+    assert_maps(spark, "timestamp", utc.utc_month_start(VALUE), months)
+    month_key = F.expr(utc.month_key_sql(VALUE))
     assert_maps(spark, "timestamp", month_key, {late: 202405, early: 196912})
 
 
@@ -106,6 +106,6 @@ def test_missing_counters_and_list_elements(spark):
         "counters map<string,bigint>, items array<bigint>",
         [({"a": 5}, [1, None, 2]), ({"a": None}, [None]), (None, None)],
     )
-    spelled = collections.list_text("items"), collections.list_text("items", "null")
-    result = rows.select(collections.counter("counters", "a"), *spelled)
+    spelled = nested.list_text("items"), nested.list_text("items", "null")
+    result = rows.select(nested.counter("counters", "a"), *spelled)
     assert_rows(result, [(5, "1,2", "1,null,2"), (0, "", "null"), (0, "", "")])

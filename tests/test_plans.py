@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.jobs.exports import scan_document_lines
+from logweir.operators.joins import join_unique
 from logweir.plans.concurrency import run_together
 from logweir.plans.ranges import sort_evenly
 from logweir.plans.scratch import cached, materialize, scratch_folder
@@ -62,6 +63,14 @@ def test_a_small_summary_of_a_large_table_becomes_broadcastable(spark, configure
     assert not fits_broadcast(with_known_size(many, "test"))
 
 
+def test_a_small_file_of_many_rows_is_not_broadcast(spark):
+    names = spark.range(1_000_000).withColumn("name", F.repeat(F.lit("x"), 100))
+    stored = materialize(names, "test")
+    assert fits_broadcast(stored.select("id")) and not fits_broadcast(stored)
+    found = join_unique(spark.range(999_998, 1_000_002), stored, "id").select("id")
+    assert sorted(tuples(found)) == [(999_998,), (999_999,)]
+
+
 def test_lineage_is_cut_in_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,11 +1,10 @@
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from logweir.functions.calendar import utc_date_sql
+from logweir.functions.utc import utc_date_sql
 from logweir.maintenance.compaction import compact
 from logweir.operators.reducers import LatestWins, Totals
 from logweir.storage import OwnFolders, Storage
@@ -138,11 +137,33 @@ def test_purge_deletes_only_what_the_same_run_wrote_and_dropped(spark, location)
     table = Table.open(spark, location)
     table.append(spark.range(1))
     earlier, own = (table.location_of(folder) for folder in table.folders)
+    exists = Storage(spark).exists
     table.truncate()
     table.purge(grace_seconds=3600)
-    assert table.unused_folders() == sorted([earlier, own])
+    assert exists(earlier) and exists(own)
     table.purge()
-    assert table.unused_folders() == [earlier]
+    assert exists(earlier) and not exists(own)
+
+
+def test_unused_folders_leave_out_live_ones_and_those_of_other_tables(spark, tmp_path):
+    spec, volume = TableSpec("id bigint, part int", partition_by="part"), f"{tmp_path}/shared"
+    table, other = (Table.create(spark, f"{tmp_path}/{name}", spec) for name in ("one", "other"))
+    for owner in (table, other):
+        owner.commit(add=owner.stage(spark.range(2).selectExpr("id", "id AS part"), volume=volume))
+    (dropped,) = table.partition_folders([0])
+    table.commit(drop=[dropped])
+    assert table.unused_folders() == [table.location_of(dropped)]
+    table.truncate()
+    (whole_write,) = table.unused_folders([volume])
+    assert table.location_of(dropped) == f"{whole_write}/insert_no=0/part=0"
+
+
+@pytest.mark.parametrize(("value", "broken"), [(None, "IS NOT NULL"), (-1, "id >= 0")])
+def test_a_row_that_breaks_a_constraint_fails_the_insert(spark, location, value, broken):
+    table = Table.create(spark, location, TableSpec("id int NOT NULL", checks={"id": "id >= 0"}))
+    with pytest.raises(Exception, match=broken):
+        table.append(frame(spark, "id int", ids(1, value)))
+    assert table.read().isEmpty()
 
 
 def test_given_paths_are_never_removed(spark, tmp_path):
@@ -151,7 +172,7 @@ def test_given_paths_are_never_removed(spark, tmp_path):
     for path in (str(tmp_path), f"{own}/..", f"{own}x"):
         with pytest.raises(PermissionError):
             folders.remove(path)
-    assert Path(tmp_path).exists()
+    assert tmp_path.exists()
 
 
 def test_accepted_and_rejected_rows_add_up(spark, tmp_path):
@@ -182,6 +203,9 @@ def test_a_merge_rewrites_only_touched_buckets_and_is_read_without_a_shuffle(spa
     expected = [(key, 6 if key < 3 else 5) for key in range(40)]
     assert_rows(keyed.table.read().drop("bucket"), expected)
     assert "Exchange" not in physical_plan(keyed.read())
+    for key in range(3):
+        keyed.append(frame(spark, "id int, seq int", [(key, 2)]))
+        assert_rows(keyed.read(), expected)
 
 
 def test_a_keyed_read_is_the_same_however_the_table_was_compacted(spark, tmp_path):
