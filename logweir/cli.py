@@ -28,7 +28,15 @@ from logweir.jobs import (
     students,
     visits,
 )
-from logweir.maintenance import backup, compaction, inventory, retention, tiering
+from logweir.maintenance import (
+    backup,
+    compaction,
+    inventory,
+    retention,
+    skipping,
+    sorted_copy,
+    tiering,
+)
 from logweir.queries import catalog
 from logweir.reports import duration_model, fleet, load, statements, storage, topics
 from logweir.session import build_session
@@ -55,6 +63,7 @@ COMMANDS: list[Callable] = [
     page_hits.buffer_hits,
     page_hits.upsert_hits,
     page_hits.count_live,
+    page_hits.track_insert_pace,
     messages.count_messages,
     domain_views.roll_up_views,
     log_summaries.summarize_log,
@@ -71,6 +80,9 @@ COMMANDS: list[Callable] = [
     tiering.move_aged_rows,
     backup.back_up_partition,
     backup.restore_partition,
+    skipping.find_values,
+    skipping.find_token,
+    sorted_copy.find_in_copy,
     inventory.take_inventory,
     inventory.list_unused_folders,
     load.hourly_load,
@@ -177,6 +189,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of COMMANDS."""
     parser = argparse.ArgumentParser("logweir", description="Log and event analytics on Spark.")
     parser.add_argument("--output", help="write a report to this new Parquet folder")
     parser.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
@@ -211,6 +224,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command: wait for a stream to end, or show or write a report."""
     options = build_parser().parse_args(argv)
     spark = build_session()
     command = options.command

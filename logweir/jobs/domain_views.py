@@ -37,10 +37,12 @@ PER_YEAR = Totals(YEARLY.order_by, ("sum_count_views",), drop_zeros=True)
 
 
 def monthly_table(spark: SparkSession, target: str) -> KeyedTable:
+    """Views per domain and month, zero totals included; created if it is missing."""
     return KeyedTable(Table.create(spark, f"{target}/monthly", MONTHLY, "keep"), PER_MONTH)
 
 
 def yearly_table(spark: SparkSession, target: str) -> KeyedTable:
+    """Views per domain and year, without zero totals; created if it is missing."""
     return KeyedTable(Table.create(spark, f"{target}/yearly", YEARLY, "keep"), PER_YEAR)
 
 

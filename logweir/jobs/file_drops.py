@@ -68,10 +68,12 @@ ACCESS_LINE = (
 
 
 def parse_trades(lines: DataFrame) -> DataFrame:
+    """A good line is a UTC time and a 32-bit volume."""
     return parse_typed_csv(lines, "line_text", "trade_time timestamp, volume int")
 
 
 def parse_parameters(lines: DataFrame) -> DataFrame:
+    """A good line has exactly the PARAMETER_FIELDS, all of which stay text."""
     return parse_text_csv(lines, "line_text", PARAMETER_FIELDS)
 
 

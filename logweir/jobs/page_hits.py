@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.utc import instant
-from logweir.operators.reducers import LatestWins
+from logweir.functions.utc import MINUTE, instant, start_of
+from logweir.operators.reducers import LatestWins, Totals
 from logweir.sources import schemas
 from logweir.sources.feeds import WHOLE_BACKLOG, follow_parquet
 from logweir.streaming.consumer import consume
+from logweir.streaming.inserts import start_table_views
 from logweir.streaming.upserts import start_upserts
 from logweir.streaming.views import View, feed_views, start_views
 from logweir.tables.keyed import DEFAULT_BUCKETS, KeyedTable
@@ -29,6 +30,12 @@ HITS_BY_PAGE = TableSpec(
 
 ROW_COUNTS = TableSpec("row_total bigint, emitted_at timestamp", order_by=("emitted_at",))
 
+INSERT_PACE = TableSpec(
+    "minute_start timestamp, row_total bigint, first_seq bigint, last_seq bigint",
+    order_by=("minute_start",),
+)
+PER_MINUTE = Totals(("minute_start",), ("row_total",), ("first_seq",), ("last_seq",))
+
 # The sequence number decides. Senders' clocks tie and lag, so `inserted_at` cannot.
 LAST_INSERT = LatestWins(("page_id",), ("insert_seq",), ("url", "visits", "inserted_at"))
 PAGE_TOTAL = LatestWins(("page_id",), ("insert_seq",), ("url", "visits"), count_as="version_count")
@@ -110,3 +117,25 @@ def last_count(counts: Table) -> DataFrame:
         F.zeroifnull(F.max("row_total")).alias("row_total"),
         F.coalesce(F.max("emitted_at"), F.current_timestamp()).alias("emitted_at"),
     )
+
+
+def insert_pace_table(spark: SparkSession, target: str) -> KeyedTable:
+    """Per minute, the rows that were inserted and their first and last sequence number."""
+    return KeyedTable(Table.create(spark, target, INSERT_PACE, if_exists="keep"), PER_MINUTE)
+
+
+def _by_minute(hits: DataFrame) -> DataFrame:
+    return hits.select(
+        start_of("inserted_at", MINUTE).alias("minute_start"),
+        F.lit(1).alias("row_total"),
+        F.col("insert_seq").alias("first_seq"),
+        F.col("insert_seq").alias("last_seq"),
+    )
+
+
+def track_insert_pace(
+    hits: Table, target: str, progress: str, follow: bool = False
+) -> StreamingQuery:
+    """Count the rows per minute of a stored hits table while it is loaded and compacted."""
+    pace = View(insert_pace_table(hits.spark, target).table, _by_minute, PER_MINUTE)
+    return start_table_views(hits, [pace], progress, follow)

@@ -50,6 +50,7 @@ class Companion(ABC):
         """The side table's rows for scanned rows of the main table, keeping SOURCE_FOLDER."""
 
     def coverage(self) -> Coverage:
+        """Compare the two tables' folder lists. No data is read."""
         main, side = self.table.folders, self.side.folders
         present = {folder.key for folder in main}
         described = {folder.partition for folder in side}

@@ -29,6 +29,8 @@ COLUMN_LISTING = TableSpec(
 
 @dataclass(frozen=True)
 class Inventory:
+    """One row per data file, and one per partition and column."""
+
     files: Table
     columns: Table
 

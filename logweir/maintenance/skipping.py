@@ -129,3 +129,17 @@ class TokenIndex(_FileIndex):
     def search_substring(self, text: str) -> DataFrame:
         """The rows that contain a text. It may be part of any token, so every file is read."""
         return self.table.read().where(self._text.contains(text))
+
+
+def find_values(table: Table, index: str, column: str, values: Sequence[str]) -> DataFrame:
+    """Bring the value sets at `index` up to date and find the rows with one of the values."""
+    value_sets = ValueSetIndex(table, index, column)
+    value_sets.refresh()
+    return value_sets.lookup([F.lit(value).cast(table.spec.types[column]) for value in values])
+
+
+def find_token(table: Table, index: str, column: str, token: str) -> DataFrame:
+    """Bring the token filters at `index` up to date and find the rows with the token."""
+    filters = TokenIndex(table, index, column)
+    filters.refresh()
+    return filters.lookup(token)

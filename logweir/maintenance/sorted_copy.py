@@ -36,3 +36,10 @@ class SortedCopy(Companion):
         """The rows with a value, from the copy if it is sorted by that column, else the table."""
         rows = self.read() if column == self.side.spec.order_by[0] else self.table.read()
         return rows.where(F.col(column) == F.lit(value))
+
+
+def find_in_copy(table: Table, copy: str, column: str, value: str) -> DataFrame:
+    """Bring the copy that is sorted by a column up to date and find the rows with the value."""
+    by_column = SortedCopy(table, copy, [column])
+    by_column.refresh()
+    return by_column.lookup(column, F.lit(value).cast(table.spec.types[column]))

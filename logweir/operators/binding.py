@@ -22,10 +22,12 @@ def first_problem(checks: Iterable[tuple[Column, str]]) -> Column:
 
 
 def accepted(rows: DataFrame) -> DataFrame:
+    """The parsed or bound rows that have no ERROR."""
     return rows.where(F.col(ERROR).isNull())
 
 
 def rejected(rows: DataFrame) -> DataFrame:
+    """The parsed or bound rows that have an ERROR."""
     return rows.where(F.col(ERROR).isNotNull())
 
 
@@ -96,14 +98,9 @@ def bind_by_position(rows: DataFrame, spec: TableSpec) -> DataFrame:
         given = F.col(SOURCE_ROW)[column.name]
         converted = given.try_cast(column.dataType)
         values.append(_with_default(converted, column))
-        problems.append(
-            (
-                given.isNotNull() & converted.isNull(),
-                f"{column.name} does not fit {column.dataType.simpleString()}",
-            )
-        )
+        is_lost = given.isNotNull() & converted.isNull()
+        problems.append((is_lost, f"{column.name} does not fit {spec.types[column.name]}"))
         if check := spec.checks.get(column.name):
             problems.append((~F.expr(check), f"{column.name} fails the check {check}"))
-    return offered.select(*values, SOURCE_ROW).select(
-        *schema.names, first_problem(problems).alias(ERROR), SOURCE_ROW
-    ).withColumn(SOURCE_ROW, F.when(F.col(ERROR).isNotNull(), F.to_json(SOURCE_ROW)))
+    checked = offered.select(*values, SOURCE_ROW).withColumn(ERROR, first_problem(problems))
+    return checked.withColumn(SOURCE_ROW, F.when(F.col(ERROR).isNotNull(), F.to_json(SOURCE_ROW)))

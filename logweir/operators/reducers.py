@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Reducer(ABC):
+    """A rule for the rows that agree in `keys`: lift them to states, fold those, then finish."""
+
     keys: tuple[str, ...]
 
     def lift(self, rows: DataFrame) -> DataFrame:

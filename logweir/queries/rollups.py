@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.jobs import domain_views, log_summaries
+from logweir.jobs import domain_views, log_summaries, page_hits
+from logweir.maintenance.compaction import compact
 from logweir.plans.scratch import scratch_folder
 from logweir.queries.common import drain
 from logweir.sources.feeds import read_feed
+from logweir.tables.table import Table
 
 _VIEWS = """
 WITH views AS (
@@ -88,3 +90,20 @@ def distinct_statements_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_feed(spark, data_dir, "query_log")
     sketches = log_summaries.sketch_statements(log, scratch_folder(spark, "statement-states"))
     return log_summaries.distinct_statements(sketches)
+
+
+def hits_table_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per minute from a view on the stored hits, which a compaction does not feed again."""
+    folder = scratch_folder(spark, "table-view")
+    hits = Table.create(spark, f"{folder}/hits", page_hits.HITS_BY_TIME)
+    hits.append_each(read_feed(spark, data_dir, "page_hits"), "batch_no")
+    compact(hits)
+    page_hits.track_insert_pace(hits, f"{folder}/pace", f"{folder}/progress").awaitTermination()
+    return page_hits.insert_pace_table(spark, f"{folder}/pace").read()
+
+
+HITS_TABLE_VIEW_SQL = """
+SELECT date_trunc('minute', inserted_at) AS minute_start, count(*) AS row_total,
+       min(insert_seq) AS first_seq, max(insert_seq) AS last_seq
+FROM page_hits GROUP BY ALL
+"""

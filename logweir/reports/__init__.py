@@ -2,4 +2,7 @@
 
 A report that looks back from the present takes it as `as_of`, so it can be repeated for any time.
 Unless a report says otherwise, a row that was collected twice counts twice.
+
+Time spans are pushed down to Parquet's statistics. If your log is partitioned by a day that always
+agrees with `event_time`, filter on that day as well before passing the log in.
 """

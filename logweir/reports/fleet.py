@@ -197,14 +197,18 @@ def failures_around_starts(
     )
 
 
-def ingested_files(telemetry: DataFrame) -> DataFrame:
-    """Rows, status and seconds of each file that the hosts' queues handled, newest first."""
+def file_timings(files: DataFrame) -> DataFrame:
+    """The entries of any file queue's log with the seconds that each took, newest first."""
     started, ended = F.col("processing_start_time"), F.col("processing_end_time")
-    files = rows_of_kind(telemetry, "ingest_log").drop("event_time")
     timed = files.withColumn("duration_s", F.unix_seconds(ended) - F.unix_seconds(started))
     return sort_evenly(timed, started.desc_nulls_last())
 
 
+def ingested_files(telemetry: DataFrame) -> DataFrame:
+    """Rows, status and seconds of each file that the hosts' queues handled, newest first."""
+    return file_timings(rows_of_kind(telemetry, "ingest_log").drop("event_time"))
+
+
 def downtimes(telemetry: DataFrame) -> DataFrame:
     """For each start of a host, how its previous run ended and how long it was down.
 

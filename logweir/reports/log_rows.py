@@ -21,6 +21,7 @@ BYTES_FROM_STORAGE = "CachedReadBufferReadFromSourceBytes"
 
 
 def is_end() -> Column:
+    """The row that ends a run, whether it finished or failed."""
     return F.col("log_type") != "QueryStart"
 
 
@@ -33,6 +34,7 @@ def is_finished_select() -> Column:
 
 
 def is_failure() -> Column:
+    """A row with an exception text, whatever its type and code."""
     return F.col("exception_text") != ""
 
 

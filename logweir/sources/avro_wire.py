@@ -31,6 +31,7 @@ class _Cursors:
         self.broken = np.zeros(len(records), bool)
 
     def require(self, rows: np.ndarray, condition: np.ndarray) -> None:
+        """Mark the rows that fail the condition as broken."""
         self.broken[rows[~condition]] = True
 
     def read_long(self, rows: np.ndarray) -> np.ndarray:
@@ -50,6 +51,7 @@ class _Cursors:
         return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
 
     def skip(self, rows: np.ndarray, lengths: np.ndarray) -> None:
+        """Move each row on by its length, which must lie within the record."""
         fits = (lengths >= 0) & (lengths <= self.end[rows] - self.at[rows])
         self.require(rows, fits)
         self.at[rows[fits]] += lengths[fits]

@@ -41,6 +41,7 @@ class View:
     forward: Callable[[DataFrame], None] | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """What the view appends for these new rows."""
         selected = self.select(rows) if self.select else rows
         return self.reducer.fold(self.reducer.lift(selected)) if self.reducer else selected
 

@@ -198,10 +198,14 @@ class Table:
             return
         kept = [folder for folder in current.folders if folder not in dropped]
         applied = {**current.applied, ticket.writer: ticket.sequence} if ticket else current.applied
-        self._publish(
+        following = replace(
             current,
-            replace(current, number=current.number + 1, folders=(*kept, *add), applied=applied),
+            number=current.number + 1,
+            folders=(*kept, *add),
+            applied=applied,
+            inserted=() if dropped else tuple(add),
         )
+        self._publish(current, following)
 
     def _publish(self, current: Version, following: Version) -> None:
         self._log.publish(following)

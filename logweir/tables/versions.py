@@ -14,6 +14,8 @@ from urllib.parse import unquote
 from logweir.storage import Storage
 from logweir.tables.spec import TableSpec
 
+VERSIONS_FOLDER = "_versions"
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -75,13 +77,18 @@ class Ticket(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `applied` holds each writer's last committed sequence number."""
+    """One state of a table.
+
+    `applied` holds each writer's last committed sequence number, and `inserted` the folders that
+    this version added without replacing any.
+    """
 
     number: int
     table_id: str
     spec: TableSpec
     folders: tuple[Folder, ...] = ()
     applied: Mapping[str, int] = field(default_factory=dict)
+    inserted: tuple[Folder, ...] = ()
 
 
 class VersionLog:
@@ -93,7 +100,7 @@ class VersionLog:
         self._latest: Version | None = None
 
     def _file(self, number: int) -> str:
-        return f"{self._location}/_versions/{number:012d}.json"
+        return f"{self._location}/{VERSIONS_FOLDER}/{number:012d}.json"
 
     def latest(self) -> Version | None:
         """The current version, found in a logarithmic number of probes and with no listing."""
@@ -112,6 +119,7 @@ class VersionLog:
                 TableSpec.from_json(stored["spec"]),
                 tuple(Folder(*folder) for folder in stored["folders"]),
                 stored["applied"],
+                tuple(Folder(**folder) for folder in stored["inserted"]),
             )
         return self._latest
 
@@ -122,6 +130,7 @@ class VersionLog:
             "spec": version.spec.to_json(),
             "folders": version.folders,
             "applied": version.applied,
+            "inserted": [folder._asdict() for folder in version.inserted],
         }
         self._storage.publish_text(self._file(version.number), json.dumps(stored))
         self._latest = version

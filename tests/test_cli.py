@@ -4,8 +4,9 @@ import pytest
 
 from logweir import cli
 from logweir.sources import schemas
+from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table
-from tests.support import assert_rows, at, deliver
+from tests.support import assert_rows, at, deliver, frame
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS, ids=lambda command: command.__name__)
@@ -41,3 +42,19 @@ def test_a_report_is_shown_or_written(spark, sample_dir, tmp_path, capsys):
     assert_rows(spark.read.parquet(f"{tmp_path}/report").select("place"), [(1,), (2,), (3,)])
     cli.main(["run-query", "--name", "errors_hourly", "--data-dir", sample_dir])
     assert "error_count" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "search",
+    [
+        "find-values --column code --values 7 8 --index",
+        "find-token --column text --token needle --index",
+        "find-in-copy --column code --value 7 --copy",
+    ],
+)
+def test_lookups_build_their_aid_and_answer(spark, tmp_path, search):
+    columns = "code int, text string"
+    table = Table.create(spark, f"{tmp_path}/table", TableSpec(columns))
+    table.append(frame(spark, columns, [(7, "a needle"), (1, "needles")]))
+    cli.main(f"--output {tmp_path}/found {search} {tmp_path}/aid --table {table.location}".split())
+    assert_rows(spark.read.parquet(f"{tmp_path}/found"), [(7, "a needle")])

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logweir.jobs import exports, file_drops, property_prices
+from logweir.reports.fleet import file_timings
 from logweir.sources import schemas
 from tests.support import arrow_table, assert_files_sorted, assert_rows, at, stop_before_commit
 
@@ -53,6 +54,7 @@ def test_stock_files_load_once_in_any_order(spark, bucket):
     assert_rows(tables.rows.read(), [("stock/m +%.csv", time, 7)] * 2 + [("stock/a.csv", time, 3)])
     assert tables.rejects.read().count() == 3
     log = tables.log.read().where("processing_start_time <= processing_end_time")
+    assert [entry["poll_no"] for entry in file_timings(log).collect()] == [2, 2, 1]
     assert_rows(
         log.select(log.columns[:5]),
         [

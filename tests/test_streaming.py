@@ -17,6 +17,7 @@ from logweir.jobs import (
     readings,
     visits,
 )
+from logweir.maintenance.compaction import compact
 from logweir.sources import schemas
 from logweir.sources.feeds import follow_parquet
 from logweir.streaming import views
@@ -279,3 +280,18 @@ def test_a_dictionary_reloads_only_after_its_lifetime(spark, tmp_path):
     names.release()
     enriched = Table.open(spark, target).read().select("batch_no", "full_name")
     assert_rows(enriched, [(0, "first"), (9, "first"), (10, "third")])
+
+
+def test_a_view_on_a_table_sees_each_committed_insert_once(spark, tmp_path):
+    hits = Table.create(spark, f"{tmp_path}/hits", page_hits.HITS_BY_TIME)
+    locations = f"{tmp_path}/pace", f"{tmp_path}/progress"
+    hits.append(frame(spark, schemas.PAGE_HITS, [hit(1), hit(2)]))
+    page_hits.track_insert_pace(hits, *locations).awaitTermination()
+    with stop_before_commit():
+        hits.append(frame(spark, schemas.PAGE_HITS, [hit(9)]))
+    hits.append(frame(spark, schemas.PAGE_HITS, [hit(3)]))
+    compact(hits)
+    hits.truncate()
+    page_hits.track_insert_pace(hits, *locations).awaitTermination()
+    pace = page_hits.insert_pace_table(spark, locations[0])
+    assert_rows(pace.read(), [(at("2024-06-01 10:00"), 3, 1, 3)])
