@@ -41,8 +41,11 @@ def _measure_files(table: Table) -> DataFrame:
     if not folders:
         return no_rows(table.spark, footers.FOOTER_COLUMNS)
     files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    # On other file systems Spark has to fetch each file whole.
+    content = [] if table.location.split(":")[0] in footers.ARROW_SCHEMES else ["content"]
     ship_with_tasks(footers)
-    return files.select("path", "length").mapInArrow(footers.read_footers, footers.FOOTER_COLUMNS)
+    listed = files.select("path", "length", *content)
+    return listed.mapInArrow(footers.read_footers, footers.FOOTER_COLUMNS)
 
 
 def take_inventory(table: Table, destination: str, host: str = "local") -> Inventory:

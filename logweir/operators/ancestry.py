@@ -1,4 +1,8 @@
-"""Following parent links to the top, at any depth."""
+"""Following parent links to the top, at any depth.
+
+A walk has come from `node` to `root` in `hops` links and is about to enter `next`. Its `status`
+is null while it is open.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,27 +14,26 @@ ROOTED = "rooted"
 ORPHANED = "orphaned"
 LOOPED = "looped"
 
+_WALK = ["node", "root", "next", "hops", "status"]
 
-def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each open walk by the whole walk of the node it is about to enter."""
-    ahead = known.select(
-        F.col("node").alias("next"), F.struct("root", "next", "hops", "status").alias("ahead")
-    )
-    missing = F.col("ahead").isNull()
-    return join_unique(walking, ahead, "next", "left").select(
+
+def _jump(walking: DataFrame, reachable: DataFrame) -> DataFrame:
+    """Extend each open walk by the walk of its next node, kept as `last_leg` if that had ended."""
+    ahead = reachable.select(F.col("node").alias("next"), F.struct(_WALK).alias("ahead"))
+    return join_unique(walking.select(_WALK), ahead, "next", "left").selectExpr(
         "node",
-        F.coalesce("ahead.root", "root").alias("root"),
-        F.col("ahead.next").alias("next"),
-        (F.col("hops") + F.zeroifnull(F.col("ahead.hops") + 1)).alias("hops"),
-        F.when(missing, ORPHANED).otherwise(F.col("ahead.status")).alias("status"),
+        "coalesce(ahead.root, root) AS root",
+        "ahead.next",
+        "hops + zeroifnull(ahead.hops + 1) AS hops",
+        f"if(ahead IS NULL, '{ORPHANED}', ahead.status) AS status",
+        "if(ahead.status IS NULL, NULL, ahead) AS last_leg",
     )
 
 
-def _settle(walks: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Write a step's walks. Return the ended ones, the open ones and the number of those."""
-    stored = materialize(walks, "walks")
-    walking = stored.where("status IS NULL")
-    return stored.where("status IS NOT NULL"), walking, walking.count()
+def _still_reachable(step: DataFrame) -> DataFrame:
+    """The walks that an open one can run into: those of this step, and the last legs they took."""
+    last_legs = step.where("last_leg IS NOT NULL").select("last_leg.*").distinct()
+    return step.select(_WALK).union(last_legs)
 
 
 def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
@@ -39,9 +42,9 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     A walk is 'rooted' if it ends at a node without a parent, and 'orphaned' if it ends at one
     whose parent is unknown. It is 'looped', with null root and hops, if it never ends.
 
-    Every step doubles the length of the open walks, so depth d takes about log2(d) joins, and only
-    open walks are rewritten. While any walk can still end, each step ends at least one; so once
-    a step ends none, the rest lead into loops.
+    Every step doubles the length of the open walks, so depth d takes about log2(d) joins, each in
+    proportion to the walks that are left. While any walk can still end, each step ends at least
+    one; so once a step ends none, the rest lead into loops.
     """
     start = links.select(
         F.col(node).alias("node"),
@@ -50,12 +53,14 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
         F.lit(0).cast("bigint").alias("hops"),
         F.when(F.col(parent).isNull(), ROOTED).alias("status"),
     )
-    ended, walking, open_now = _settle(start)
+    is_open = F.col("status").isNull()
+    reachable = materialize(start, "walks")
+    ended, walking = reachable.where(~is_open), reachable.where(is_open)
     open_before = None
-    while open_now not in (0, open_before):
-        open_before = open_now
-        newly_ended, walking, open_now = _settle(_jump(walking, ended.union(walking)))
-        ended = ended.union(newly_ended)
+    while (open_now := walking.count()) not in (0, open_before):
+        step = materialize(_jump(walking, reachable), "walks")
+        ended = ended.union(step.where(~is_open).select(_WALK))
+        walking, reachable, open_before = step.where(is_open), _still_reachable(step), open_now
 
     looped = walking.select("node", F.lit(LOOPED).alias("status"))
     walks = ended.drop("next").unionByName(looped, allowMissingColumns=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.arithmetic import int_div
+from logweir.plans.sizing import materialize_if_large
 
 
 def counts_around(
@@ -25,6 +26,7 @@ def counts_around(
 
     lane = [key, "slot", category]
     counts = events.groupBy(key, slot.alias("slot"), category, offset.alias("offset")).count()
+    counts = materialize_if_large(counts, "event-counts")
     lanes = counts.groupBy(*lane).agg(F.sum("count").alias("in_slot"))
     shifts = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
     probes = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logweir.functions.arithmetic import int_div
+from logweir.plans.sizing import materialize_if_large
 
 
 def over_earlier_rows(
@@ -28,6 +29,7 @@ def over_earlier_rows(
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return frame.withColumns({name: aggregate(name).over(earlier) for name in values})
 
+    rows = materialize_if_large(rows, "running-input")
     blocked = rows.withColumns({"_block": int_div(F.col(order), block_span), **values})
     blocks = blocked.groupBy(*keys, "_block").agg(*(aggregate(name).alias(name) for name in values))
     leaders = over_earlier(blocks, Window.partitionBy(*keys).orderBy("_block"))

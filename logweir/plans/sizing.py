@@ -49,11 +49,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _is_negligible(rows) or _unpacked_bytes(rows) <= threshold * UNPACKED_ALLOWANCE
 
 
-def with_known_size(summary: DataFrame, label: str) -> DataFrame:
-    """Prepare a small summary of a large table for a join back to that table.
+def materialize_if_large(summary: DataFrame, label: str) -> DataFrame:
+    """Write out a summary of a large table before it is used twice or joined back to that table.
 
-    Spark estimates an aggregate from its input, so it would start to shuffle the large side
-    before it learns that the summary is tiny. Once written, the summary is broadcast if it
-    really is small and shuffled if it is not.
+    Spark would compute it again for each use. It also estimates an aggregate from its input, and
+    so would shuffle the large side of a join before it learns that the summary is tiny.
     """
     return summary if _is_negligible(summary) else materialize(summary, label)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import join_unique
-from logweir.plans.sizing import with_known_size
+from logweir.plans.sizing import materialize_if_large
 from logweir.reports.log_rows import is_finished
 
 # A shape's own runs are weighed against this many imagined runs that lie exactly on the line.
@@ -57,7 +57,7 @@ class DurationModel:
         intercept = mean_label - slope * mean_work
         offset = F.sum(label - intercept - slope * work) / (F.count("*") + PRIOR_RUNS)
         offsets = runs.groupBy(_SHAPE).agg(offset.alias("offset"))
-        return cls(intercept, slope, with_known_size(offsets, "shape-offsets"))
+        return cls(intercept, slope, materialize_if_large(offsets, "shape-offsets"))
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """The runs with their `predicted_log_ms`. Their own labels play no part."""

@@ -13,6 +13,7 @@ from logweir.operators.nearby import counts_around
 from logweir.operators.ranking import rows_at_greatest
 from logweir.operators.running import over_earlier_rows
 from logweir.plans.ranges import sort_evenly
+from logweir.plans.sizing import materialize_if_large
 from logweir.reports.log_rows import ago, is_failure
 
 # The advised size of an insert. Smaller ones create files faster than a host can merge them.
@@ -184,7 +185,7 @@ def failures_around_starts(
     """For each start of a host, its failed statements just before and after, and their top code."""
     start = ["host", "event_time"]
     starting = _server_messages(telemetry).where(F.col("message").contains(START_WORD))
-    starts = starting.select(start).distinct()
+    starts = materialize_if_large(starting.select(start).distinct(), "host-starts")
     failed = log.where(is_failure())
     per_code = counts_around(starts, failed, *start, "exception_code", span_seconds)
     failures = F.col("before") + F.col("after")

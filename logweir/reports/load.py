@@ -13,7 +13,7 @@ from logweir.operators.running import over_earlier_rows
 from logweir.operators.sketches import approx_distinct_count
 from logweir.operators.sparkbar import sparkbars
 from logweir.operators.totals import with_total_group
-from logweir.plans.sizing import with_known_size
+from logweir.plans.sizing import materialize_if_large
 from logweir.reports.log_rows import (
     BYTES_FROM_CACHE,
     BYTES_FROM_STORAGE,
@@ -137,7 +137,7 @@ def latency_trends(
     )
     slotted = taken.withColumn("slot", F.unix_seconds(start_of("event_time", 10 * MINUTE)))
     slots = timing_quantile(slotted, [_SHAPE, "slot"], "query_duration_ms", 0.9)
-    slots = with_known_size(slots, "latency-slots")
+    slots = materialize_if_large(slots, "latency-slots")
     # A shape has at most 144 slots a day, so its median is taken over a bounded set.
     shapes = slots.groupBy(_SHAPE).agg(
         F.sum("row_total").alias("log_rows"),

@@ -116,7 +116,8 @@ def file_lines(draws: Draws) -> list[dict]:
         uploads = draws.rows(16, path=[*paths, paths[-1] + ".tmp"], poll=[0, 2, 10])
         for path, poll_no in sorted({tuple(upload.values()) for upload in uploads}):
             upload = {"file_path": [path], "poll_no": [poll_no]}
-            rows = draws.rows(6, **upload, line_text=[*texts, *texts, "", texts[0] + "\r"])
+            strays = ["", texts[0] + "\r", "\ufeff" + texts[0], "~" + texts[0]]
+            rows = draws.rows(8, **upload, line_text=[*texts, *texts, *strays])
             lines += draws.numbered("line_no", rows)
     return lines
 

@@ -3,7 +3,7 @@ from unittest.mock import patch
 
 import pytest
 
-from logweir.maintenance import backup, skipping
+from logweir.maintenance import backup, footers, skipping
 from logweir.maintenance.compaction import compact
 from logweir.maintenance.inventory import take_inventory
 from logweir.maintenance.retention import expire
@@ -201,7 +201,9 @@ def test_token_filters_skip_files_for_tokens_but_not_for_substrings(spark, fille
     assert_rows(index.lookup("late"), [(-1, "late")])
 
 
-def test_inventory_feeds_the_storage_reports(filled, tmp_path):
+@pytest.mark.parametrize("arrow_schemes", [footers.ARROW_SCHEMES, ()])
+def test_inventory_feeds_the_storage_reports(filled, tmp_path, monkeypatch, arrow_schemes):
+    monkeypatch.setattr(footers, "ARROW_SCHEMES", arrow_schemes)
     long_text = "z" * 100_000
     table = filled(NESTED, [(1, long_text, "", None), (1, None, "", [])], [(2, None, "", None)])
     inventory = take_inventory(table, str(tmp_path / "listings"))

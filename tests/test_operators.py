@@ -153,6 +153,23 @@ def test_roots_of_chains_orphans_and_loops(spark):
     )
 
 
+def test_roots_of_random_links_equal_a_walk_link_by_link(spark, rng):
+    def some_parent(node):
+        return rng.choices([node - rng.randint(1, 3), rng.randrange(1100), None], [60, 2, 1])[0]
+
+    parents = {node: some_parent(node) for node in range(1000)}
+
+    def walk(node):
+        for hops in range(len(parents)):
+            if parents[node] not in parents:
+                return node, hops, "rooted" if parents[node] is None else "orphaned"
+            node = parents[node]
+        return None, None, "looped"
+
+    links = frame(spark, "id bigint, parent bigint", parents.items())
+    assert_rows(trace_roots(links, "id", "parent"), [(node, *walk(node)) for node in parents])
+
+
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
 def test_lookup_defaults_only_unknown_keys(spark, configure, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -12,7 +12,7 @@ from logweir.operators.joins import join_unique
 from logweir.plans.concurrency import run_together
 from logweir.plans.ranges import sort_evenly
 from logweir.plans.scratch import cached, materialize, scratch_folder
-from logweir.plans.sizing import fits_broadcast, with_known_size
+from logweir.plans.sizing import fits_broadcast, materialize_if_large
 from logweir.queries import fleet, query_log, storage
 from logweir.queries.catalog import QUERIES, queries_in
 from logweir.sources.feeds import read_feed
@@ -59,8 +59,8 @@ def test_a_small_summary_of_a_large_table_becomes_broadcastable(spark, configure
     configure("spark.sql.autoBroadcastJoinThreshold", "100KB")
     numbers = spark.range(500_000)
     few, many = (numbers.selectExpr(f"xxhash64(id % {n})").distinct() for n in (3, 500_000))
-    assert not fits_broadcast(few) and fits_broadcast(with_known_size(few, "test"))
-    assert not fits_broadcast(with_known_size(many, "test"))
+    assert not fits_broadcast(few) and fits_broadcast(materialize_if_large(few, "test"))
+    assert not fits_broadcast(materialize_if_large(many, "test"))
 
 
 def test_a_small_file_of_many_rows_is_not_broadcast(spark):
