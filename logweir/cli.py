@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -226,6 +227,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command: wait for a stream to end, or show or write a report."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("logweir").setLevel(logging.INFO)
     spark = build_session()
     command = options.command
     result = command(*(_argument(spark, parameter, options) for parameter in _parameters(command)))

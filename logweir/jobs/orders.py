@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.operators.reducers import LatestWins
 from logweir.sources import schemas
 from logweir.sources.feeds import WHOLE_BACKLOG, follow_parquet, read_parquet
-from logweir.streaming.upserts import start_upserts
+from logweir.streaming.upserts import MERGE_UP_TO_BYTES, start_upserts
 from logweir.tables.keyed import DEFAULT_BUCKETS, KeyedTable
 from logweir.tables.versions import Ticket
 
@@ -56,13 +56,13 @@ def mirror_orders(
     progress: str,
     follow: bool = False,
     buckets: int = DEFAULT_BUCKETS,
-    merge_on_read: bool = False,
+    merge_up_to_bytes: int = MERGE_UP_TO_BYTES,
 ) -> StreamingQuery:
     """Load the snapshot, then apply inserts, updates and deletes as they arrive in any order."""
     orders = orders_table(spark, target, buckets)
     load_snapshot(orders, read_parquet(spark, source, schemas.ORDER_CHANGES))
     feed = follow_parquet(spark, source, schemas.ORDER_CHANGES, WHOLE_BACKLOG)
-    return start_upserts(_as_states(feed, *CHANGE_OPS), orders, progress, follow, merge_on_read)
+    return start_upserts(_as_states(feed, *CHANGE_OPS), orders, progress, follow, merge_up_to_bytes)
 
 
 def merge_backlog(

@@ -12,7 +12,7 @@ from logweir.sources import schemas
 from logweir.sources.feeds import WHOLE_BACKLOG, follow_parquet
 from logweir.streaming.consumer import consume
 from logweir.streaming.inserts import start_table_views
-from logweir.streaming.upserts import start_upserts
+from logweir.streaming.upserts import MERGE_UP_TO_BYTES, start_upserts
 from logweir.streaming.views import View, feed_views, start_views
 from logweir.tables.keyed import DEFAULT_BUCKETS, KeyedTable
 from logweir.tables.spec import Spread, TableSpec
@@ -61,12 +61,12 @@ def upsert_hits(
     progress: str,
     follow: bool = False,
     buckets: int = DEFAULT_BUCKETS,
-    merge_on_read: bool = False,
+    merge_up_to_bytes: int = MERGE_UP_TO_BYTES,
 ) -> StreamingQuery:
     """Keep one row per page up to date from upserts that arrive out of order."""
     hits = follow_parquet(spark, source, schemas.PAGE_HITS, WHOLE_BACKLOG)
     totals = page_totals_table(spark, target, buckets)
-    return start_upserts(hits, totals, progress, follow, merge_on_read)
+    return start_upserts(hits, totals, progress, follow, merge_up_to_bytes)
 
 
 def buffer_hits(

@@ -21,9 +21,16 @@ _ADDRESS = ["addr1", "addr2", "street", "locality", "town", "district", "county"
 
 # The fields of a line, in the order in which they are written.
 FIELDS = [
-    *("deal_id", "price_text", "time_text", "postcode", "type_code", "new_code", "duration_code"),
+    "deal_id",
+    "price_text",
+    "time_text",
+    "postcode",
+    "type_code",
+    "new_code",
+    "duration_code",
     *_ADDRESS,
-    *("category_code", "record_code"),
+    "category_code",
+    "record_code",
 ]
 
 # The meanings of the one-letter codes.

@@ -4,7 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.storage import escape_glob
+from logweir.sources.feeds import read_parquet
+
+DEFAULT_CONNECTIONS = 16
 
 
 def read_database_table(
@@ -12,7 +14,7 @@ def read_database_table(
     url: str,
     table: str,
     split_on: str,
-    connections: int = 16,
+    connections: int = DEFAULT_CONNECTIONS,
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a table over several connections, each taking one range of a whole-number column.
@@ -36,9 +38,14 @@ def read_database_table(
 
 
 def read_snapshot(
-    spark: SparkSession, source: str, table: str, split_on: str, export_columns: str
+    spark: SparkSession,
+    source: str,
+    table: str,
+    split_on: str,
+    export_columns: str,
+    connections: int = DEFAULT_CONNECTIONS,
 ) -> DataFrame:
     """A table from a 'jdbc:' URL or, for any other source, from its Parquet export there."""
     if source.startswith("jdbc:"):
-        return read_database_table(spark, source, table, split_on)
-    return spark.read.schema(export_columns).parquet(escape_glob(source))
+        return read_database_table(spark, source, table, split_on, connections)
+    return read_parquet(spark, source, export_columns)

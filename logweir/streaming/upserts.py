@@ -16,24 +16,38 @@ from logweir.tables.keyed import KeyedTable
 from logweir.tables.table import append_together
 from logweir.tables.versions import Ticket
 
+# The largest table that is still rewritten for every batch.
+MERGE_UP_TO_BYTES = 8 * 2**30
+
+# A partition that takes appended states is folded once they add this share to its size.
+FOLD_AT_GROWTH = 0.25
+
+
+def _settle(keyed: KeyedTable) -> None:
+    keyed.compact(FOLD_AT_GROWTH)
+    keep_tidy(keyed.table, keyed.reducer)
+
 
 def start_upserts(
     stream: DataFrame,
     target: KeyedTable,
     progress: str,
     follow: bool = False,
-    merge_on_read: bool = False,
+    merge_up_to_bytes: int = MERGE_UP_TO_BYTES,
 ) -> StreamingQuery:
     """Fold each batch into a keyed table, in any order of arrival.
 
-    By default a batch rewrites the partitions it touches, which leaves one stored row per key.
-    Where batches are small beside the table, `merge_on_read` only appends their states.
+    A batch rewrites the partitions it touches, which leaves one stored row per key. Once the table
+    has outgrown `merge_up_to_bytes`, batches append their states instead and are folded in several
+    at a time. A read shows one row per key either way.
     """
-    write = target.append if merge_on_read else target.merge
 
     def apply_batch(batch: DataFrame, ticket: Ticket) -> None:
-        write(batch, ticket)
-        keep_tidy(target.table, target.reducer)
+        if sum(folder.size_bytes for folder in target.table.folders) <= merge_up_to_bytes:
+            target.merge(batch, ticket)
+        else:
+            target.append(batch, ticket)
+        _settle(target)
 
     return consume(stream, apply_batch, progress, follow)
 
@@ -56,7 +70,7 @@ def start_live_totals(
 
     `contribution` maps current rows to what they add to `totals`, whose reducer holds only sums.
     A batch looks up the states of its own keys, takes back what those contributed and adds what
-    they contribute now. Both tables are only appended to, and the totals are committed first: as
+    they contribute now. It appends to both tables, and the totals are committed first: as
     long as the states lack a batch, repeating it finds the same difference.
     """
     reducer = states.reducer
@@ -67,13 +81,14 @@ def start_live_totals(
     def apply_batch(batch: DataFrame, ticket: Ticket) -> None:
         if states.table.has_applied(ticket):
             return
-        with cached(reducer.fold(reducer.lift(batch))) as arrived:
-            stored = states.stored(states.folders_touched_by(arrived))
-            with cached(stored.join(arrived, list(reducer.keys), "left_semi")) as old:
-                before, after = contribution_of(old), contribution_of(arrived.unionByName(old))
-                change = _difference(after, before, totals.reducer)
-                append_together([(totals.table, change), (states.table, arrived)], ticket)
-        for keyed in (totals, states):
-            keep_tidy(keyed.table, keyed.reducer)
+        with (
+            cached(reducer.fold(reducer.lift(batch))) as arrived,
+            cached(states.partial_states_of(arrived)) as old,
+        ):
+            before, after = contribution_of(old), contribution_of(arrived.unionByName(old))
+            change = _difference(after, before, totals.reducer)
+            append_together([(totals.table, change), (states.table, arrived)], ticket)
+        _settle(states)
+        keep_tidy(totals.table, totals.reducer)
 
     return consume(stream, apply_batch, progress, follow)

@@ -14,6 +14,10 @@ from logweir.tables.versions import Folder, Ticket
 DEFAULT_BUCKETS = 8
 
 
+def _is_folded(partition: Sequence[Folder]) -> bool:
+    return len(partition) == 1 and partition[0].folded
+
+
 class KeyedTable:
     """A table of a reducer's states.
 
@@ -51,11 +55,11 @@ class KeyedTable:
         states = self.reducer.fold(self.reducer.lift(rows), within=[insert_no])
         self.table.append_each(states, insert_no)
 
-    def stored(self, folders: Sequence[Folder]) -> DataFrame:
+    def _stored(self, folders: Sequence[Folder]) -> DataFrame:
         """The states in some folders as they lie there, perhaps several for one key."""
         return self.table.read(folders=folders).select(self.table.spec.input_schema.names)
 
-    def folders_touched_by(self, rows: DataFrame) -> Sequence[Folder]:
+    def _folders_touched_by(self, rows: DataFrame) -> Sequence[Folder]:
         """The stored folders that can hold a key of the given rows."""
         spec, folders = self.table.spec, self.table.folders
         if spec.partition_by is None or not folders:
@@ -69,8 +73,8 @@ class KeyedTable:
         """Fold rows into the stored states. With a ticket, repeating the call changes nothing."""
         if self.table.has_applied(ticket):
             return
-        touched = self.folders_touched_by(rows)
-        stored = self.stored(touched)
+        touched = self._folders_touched_by(rows)
+        stored = self._stored(touched)
         states = self.reducer.lift(rows).select(stored.columns).union(stored)
         self._fold_into(touched, states, ticket)
 
@@ -81,23 +85,38 @@ class KeyedTable:
         staged = self.table.stage(self.reducer.fold(states))
         self.table.commit([folder._replace(folded=True) for folder in staged], replaced, ticket)
 
-    def _split_folders(self) -> tuple[list[Folder], list[Folder]]:
-        """The folders of the partitions that hold each key once, and those of the others."""
-        folded, unfolded = [], []
-        for folders in self.table.partitions.values():
-            (folded if len(folders) == 1 and folders[0].folded else unfolded).extend(folders)
-        return folded, unfolded
+    def compact(self, min_growth: float = 0) -> None:
+        """Fold the stored states to one row per key. Cancelled and deleted keys stay.
 
-    def compact(self) -> None:
-        """Fold the stored states to one row per key. Cancelled and deleted keys stay."""
-        _, unfolded = self._split_folders()
-        if unfolded:
-            self._fold_into(unfolded, self.stored(unfolded))
+        With `min_growth`, a partition waits until its other folders have reached that share of its
+        largest one, which keeps the total of all rewrites in proportion to what was appended.
+        """
+        due = []
+        for folders in self.table.partitions.values():
+            *others, largest = sorted(folder.size_bytes for folder in folders)
+            if not _is_folded(folders) and sum(others) >= min_growth * largest:
+                due += folders
+        if due:
+            self._fold_into(due, self._stored(due))
 
     def states(self) -> DataFrame:
         """One state per key. Partitions that are folded already are read without a shuffle."""
-        folded, unfolded = self._split_folders()
-        return self.stored(folded).unionByName(self.reducer.fold(self.stored(unfolded)))
+        folded, unfolded = [], []
+        for folders in self.table.partitions.values():
+            (folded if _is_folded(folders) else unfolded).extend(folders)
+        return self._stored(folded).unionByName(self.reducer.fold(self._stored(unfolded)))
+
+    def partial_states_of(self, rows: DataFrame) -> DataFrame:
+        """The stored states, not yet folded, of the non-null keys of some rows.
+
+        Files are sorted by key, so the scan skips what lies outside the range of those keys.
+        """
+        folders, keys = self._folders_touched_by(rows), list(self.reducer.keys)
+        if not folders:
+            return self._stored(folders)
+        low, high = (rows.agg(extreme(keys[0])).scalar() for extreme in (F.min, F.max))
+        in_range = self._stored(folders).where(F.col(keys[0]).between(low, high))
+        return in_range.join(rows, keys, "left_semi")
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -1,5 +1,6 @@
 """A stored table: create it, append to it, swap folders in it and read it back."""
 
+import logging
 import posixpath
 import time
 import uuid
@@ -19,6 +20,8 @@ from logweir.tables.spec import Spread, TableSpec, no_rows
 from logweir.tables.versions import Folder, Ticket, Version, VersionLog, by_partition, by_volume
 from logweir.tables.writer import sorted_write
 
+log = logging.getLogger(__name__)
+
 # Folder levels above the partition. A table cannot have columns of these names.
 WRITE_ID = "write_id"
 INSERT_NO = "insert_no"
@@ -41,7 +44,7 @@ class Table:
         self.spark = spark
         self._storage = Storage(spark)
         self.location = self._storage.qualify(location)
-        self._log = VersionLog(self._storage, self.location)
+        self._versions = VersionLog(self._storage, self.location)
         self._own = OwnFolders(self._storage)
         self._dropped_at: dict[str, float] = {}
 
@@ -54,9 +57,9 @@ class Table:
         if reserved := {WRITE_ID, INSERT_NO, FOLDER_KEY, DATA_FILE}.intersection(spec.schema.names):
             raise ValueError(f"column names {sorted(reserved)} are reserved")
         table = cls(spark, location)
-        existing = table._log.latest()
+        existing = table._versions.latest()
         if existing is None:
-            table._log.publish(Version(1, uuid.uuid4().hex[:12], spec))
+            table._versions.publish(Version(1, uuid.uuid4().hex[:12], spec))
         elif if_exists == "replace":
             table._publish(existing, Version(existing.number + 1, existing.table_id, spec))
         elif if_exists != "keep":
@@ -71,7 +74,7 @@ class Table:
         return table
 
     def _current(self) -> Version:
-        version = self._log.latest()
+        version = self._versions.latest()
         if version is None:
             raise FileNotFoundError(f"there is no table at {self.location}")
         return version
@@ -208,8 +211,16 @@ class Table:
         self._publish(current, following)
 
     def _publish(self, current: Version, following: Version) -> None:
-        self._log.publish(following)
-        for folder in set(current.folders).difference(following.folders):
+        self._versions.publish(following)
+        before, after = set(current.folders), set(following.folders)
+        log.info(
+            "%s is at version %d: %d folders added, %d dropped",
+            self.location,
+            following.number,
+            len(after - before),
+            len(before - after),
+        )
+        for folder in before - after:
             if self._own.owns(location := self.location_of(folder)):
                 self._dropped_at[location] = time.monotonic()
 

@@ -165,15 +165,15 @@ def change(lsn, op, order_id, item=None):
     return lsn, op, order_id, None, item, None, None
 
 
-@pytest.mark.parametrize("merge_on_read", [False, True])
-def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path, merge_on_read):
+@pytest.mark.parametrize("size_limit", [2**30, 0])
+def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path, size_limit):
     feed = Feed(spark, tmp_path, schemas.ORDER_CHANGES)
     snapshot = [change(100 + key, "snapshot", key, "old") for key in (1, 2, 3)]
     feed.send(*snapshot, change(20, "update", 1), change(21, "delete", 2), change(22, "delete", 4))
-    feed.run(orders.mirror_orders, merge_on_read=merge_on_read)
+    feed.run(orders.mirror_orders, merge_up_to_bytes=size_limit)
     late = [change(10, "update", 1, "late"), change(11, "update", 2, "late")]
     feed.send(*late, change(23, "insert", 4, "back"), change(24, "DELETE", 3))
-    feed.run(orders.mirror_orders, merge_on_read=merge_on_read)
+    feed.run(orders.mirror_orders, merge_up_to_bytes=size_limit)
     current = orders.current_orders(orders.orders_table(spark, feed.target))
     expected = [(1, 20, None), (3, 103, "old"), (4, 23, "back")]
     assert_rows(current.select("order_id", "lsn", "item"), expected)

@@ -220,3 +220,13 @@ def test_a_keyed_read_is_the_same_however_the_table_was_compacted(spark, tmp_pat
     assert_rows(keyed.table.read(), [(1, 3), (2, 1)])
     keyed.append(rows)
     assert_rows(keyed.read(), [(1, 6), (2, 2)])
+
+
+def test_a_large_partition_is_folded_only_once_enough_has_been_appended(spark, tmp_path):
+    spec = TableSpec("key bigint, amount bigint", order_by=("key",))
+    keyed = KeyedTable(Table.create(spark, str(tmp_path), spec), Totals(("key",), ("amount",)))
+    for keys, folders_left in [(50_000, 1), (10, 2), (20_000, 1)]:
+        keyed.append(spark.range(keys).selectExpr("xxhash64(id) AS key", "1 AS amount"))
+        keyed.compact(min_growth=0.25)
+        assert len(keyed.table.folders) == folders_left
+    assert_rows(keyed.table.read().groupBy("amount").count(), [(1, 30_000), (2, 19_990), (3, 10)])
