@@ -190,11 +190,18 @@ class Table:
         return last is not None and last >= ticket.sequence
 
     def commit(
-        self, add: Sequence[Folder] = (), drop: Iterable[Folder] = (), ticket: Ticket | None = None
+        self,
+        add: Sequence[Folder] = (),
+        drop: Iterable[Folder] | None = None,
+        ticket: Ticket | None = None,
     ) -> None:
-        """Add staged folders and drop current ones in a single step."""
+        """Add staged folders and drop current ones in a single step.
+
+        Without `drop` this is an insert, which views on the table get to see. With it, even if it
+        is empty, the folders stand in for earlier rows.
+        """
         current = self._current()
-        dropped = set(drop)
+        dropped = set(drop or ())
         if not dropped.issubset(current.folders):
             raise RuntimeError(f"another writer changed the table at {self.location}")
         if not (add or dropped or ticket):
@@ -206,7 +213,7 @@ class Table:
             number=current.number + 1,
             folders=(*kept, *add),
             applied=applied,
-            inserted=() if dropped else tuple(add),
+            inserted=tuple(add) if drop is None else (),
         )
         self._publish(current, following)
 

@@ -79,8 +79,8 @@ class Ticket(NamedTuple):
 class Version:
     """One state of a table.
 
-    `applied` holds each writer's last committed sequence number, and `inserted` the folders that
-    this version added without replacing any.
+    `applied` holds each writer's last committed sequence number, and `inserted` the folders of
+    new rows that this version brought.
     """
 
     number: int

@@ -291,7 +291,9 @@ def test_a_view_on_a_table_sees_each_committed_insert_once(spark, tmp_path):
         hits.append(frame(spark, schemas.PAGE_HITS, [hit(9)]))
     hits.append(frame(spark, schemas.PAGE_HITS, [hit(3)]))
     compact(hits)
+    compacted = hits.folders
     hits.truncate()
+    hits.commit(add=compacted, drop=[])
     page_hits.track_insert_pace(hits, *locations).awaitTermination()
     pace = page_hits.insert_pace_table(spark, locations[0])
     assert_rows(pace.read(), [(at("2024-06-01 10:00"), 3, 1, 3)])
