@@ -100,11 +100,16 @@ def rows_of(matrix: np.ndarray) -> pa.ListArray:
     return lists_from(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def slices_of(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Slices of items whose lengths add up to about `size`. A longer item is never cut."""
+    numbers = offsets_of(lengths)[:-1] // size
+    return (slice(*bounds) for bounds in pairwise(run_offsets(numbers).tolist()))
+
+
 def chunks(items: pa.Array, size: int) -> Iterator[slice]:
-    """Slices of about `size` bytes of text, or values of lists. A longer item is never cut."""
+    """Slices of about `size` bytes of text, or values of lists."""
     length = pc.list_value_length if pa.types.is_list(items.type) else pc.binary_length
-    starts = offsets_of(length(items).fill_null(0).to_numpy())[:-1]
-    return (slice(*bounds) for bounds in pairwise(run_offsets(starts // size).tolist()))
+    return slices_of(length(items).fill_null(0).to_numpy(), size)
 
 
 def map_chunks(function: Callable[[pa.Array], pa.Array], items: pa.Array, size: int) -> pa.Array:

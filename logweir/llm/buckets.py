@@ -2,9 +2,12 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.llm.arrays import run_offsets
 from logweir.llm.frames import save_step
 
 
@@ -18,10 +21,23 @@ def tables_needed(collision_chance: float, miss_rate: float) -> int:
 def shared_buckets(rows: DataFrame) -> DataFrame:
     """`bucket`, `id`, `table_no` and bucket `size`, for rows with an `id` and their `buckets`.
 
-    Most rows are alone in a bucket, and those memberships are left out. Only ids and bucket keys
-    are shuffled to find that out, and a hot bucket is counted before the shuffle.
+    Most rows are alone in a bucket, and close rows meet in many tables. So buckets with one member
+    are left out, like those with the same members as one in an earlier table. Only ids and bucket
+    keys are shuffled to find that out, and a hot bucket is summed up before the shuffle.
     """
     members = rows.select("id", F.posexplode("buckets").alias("table_no", "bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = members.join(save_step(sizes, "bucket-sizes").hint("shuffle_hash"), "bucket")
-    return save_step(shared, "bucket-members")
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("id")).alias("members"),
+        F.min("table_no").alias("table_no"),
+    )
+    alike = buckets.where("size > 1").groupBy("size", "members")
+    firsts = alike.agg(F.min_by("bucket", "table_no").alias("bucket")).drop("members")
+    return members.join(save_step(firsts, "buckets").hint("shuffle_hash"), "bucket")
+
+
+def sorted_tiles(rows: pa.Table, then_by: str) -> tuple[pa.Table, np.ndarray]:
+    """Rows in the order of `bucket`, `tile` and one more column, and the offsets of the tiles."""
+    rows = rows.sort_by([(name, "ascending") for name in ("bucket", "tile", then_by)])
+    edges = (run_offsets(rows[name].to_numpy()) for name in ("bucket", "tile"))
+    return rows, np.union1d(*edges)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
-from logweir.llm.buckets import shared_buckets, tables_needed
+from logweir.llm.buckets import shared_buckets, sorted_tiles, tables_needed
 from logweir.llm.components import connected_components, smallest_reachable, with_components
 from logweir.llm.frames import each_of, group_count, hashed_to, in_groups, named, save_step
 from logweir.llm.vectors import is_finite
@@ -102,14 +102,13 @@ def _with_buckets(vectors: DataFrame, hashing: StableHashing) -> DataFrame:
 
 def _compare_tiles(rows: pa.Table, hashing: StableHashing, min_cosine: float) -> pa.Table:
     """Per linked vector of some tiles: its links there, and the smallest id that they lead to."""
-    rows = rows.sort_by([(name, "ascending") for name in ("bucket", "tile", "block")])
+    rows, tiles = sorted_tiles(rows, "block")
     ids, first, vector_of = np.unique(rows["id"], return_index=True, return_inverse=True)
     vectors = rows.take(first).combine_chunks()
     units, copies = _normalized(arrays.matrix_of(vectors["vector"])), vectors["copies"].to_numpy()
     labels = pc.dictionary_encode(arrays.whole(vectors["label"])).indices.to_numpy()
     keys = hashing.keys(units)
     blocks, tables = rows["block"].to_numpy(), rows["table_no"].to_numpy()
-    tiles = np.union1d(*(arrays.run_offsets(rows[name].to_numpy()) for name in ("bucket", "tile")))
 
     links, edges = np.zeros(len(ids), np.int64), [np.empty((2, 0), np.int64)]
     for start, end in pairwise(tiles.tolist()):
@@ -138,7 +137,7 @@ def _compare_tiles(rows: pa.Table, hashing: StableHashing, min_cosine: float) ->
 def _find_links(
     distinct: DataFrame, hashing: StableHashing, min_cosine: float, block_rows: int
 ) -> DataFrame:
-    members = shared_buckets(_with_buckets(distinct, hashing))
+    members = save_step(shared_buckets(_with_buckets(distinct, hashing)), "members")
     blocks = F.ceil(F.col("size") / block_rows)
     tile_rows = members.agg(F.zeroifnull(F.sum(blocks))).first()[0]
     length = distinct.agg(F.zeroifnull(F.avg(F.size("vector")))).first()[0]

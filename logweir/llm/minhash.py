@@ -1,236 +1,171 @@
-"""Near-duplicate documents by b-bit MinHash (Li and König, 2010).
+"""Near-duplicate documents by b-bit MinHash.
 
 One pass over the texts gives each document its band keys and a signature that packs the low bits
 of its minima. Documents with the same shingle set are then represented by one of them. Two
 documents that share a band are candidates; a bit count over their signatures estimates their
-similarity, and only the plausible ones are compared on their full sets.
+similarity, and only for the plausible ones are the full sets fetched and compared.
 
-A bucket's pairs are never listed. Its members are first compared with its most central one, which
-joins a group of copies with linear work. Only members that are still in different components after
-that are compared with each other, in tiles of bounded size.
+The members of a bucket are first compared with its most central one, which joins a group of copies
+with linear work. Only those that are still outside the bucket's largest component after that are
+compared with all others. That happens in tiles of bounded size, spread over many tasks, and a tile
+returns one edge per document, never its pairs.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from statistics import NormalDist
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
-from logweir.llm.buckets import shared_buckets
-from logweir.llm.components import connected_components, with_components
-from logweir.llm.frames import each_of, hashed_to, named, save_step, spare_name
-from logweir.llm.words import Words
-
-# Text per round of hashing, small enough for its shingles to stay in the processor's cache.
-_CHUNK_BYTES = 2**18
-
-
-@dataclass(frozen=True)
-class MinHash:
-    """What counts as a near duplicate, and how hard to look for one.
-
-    Documents are linked if the Jaccard similarity of their sets of `shingle_words` consecutive
-    words, with A-Z in lower case, is at least `percent`. The bands, and then the estimate, each
-    miss a pair right at that similarity with a chance of about `miss_rate` at most.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    permutations: int = 256
-    bits: int = 2
-    miss_rate: float = 1e-5
-    tile_rows: int = 2048
-    seed: int = 1
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
-        if self.bits not in (1, 2, 4, 8) or self.permutations * self.bits % 64:
-            raise ValueError("keep 1, 2, 4 or 8 bits of enough minima to fill 64-bit words")
-
-    @property
-    def band_rows(self) -> int:
-        """The most selective band size that keeps the miss rate."""
-
-        def miss_rate(rows: int) -> float:
-            return (1 - (self.percent / 100) ** rows) ** (self.permutations // rows)
-
-        sizes = range(1, self.permutations + 1)
-        return max((rows for rows in sizes if miss_rate(rows) <= self.miss_rate), default=1)
-
-    @property
-    def lowest_estimate(self) -> float:
-        """Estimates below this are too many standard errors from the wanted similarity."""
-        chance = 2.0**-self.bits
-        agreement = chance + (1 - chance) * self.percent / 100
-        error = math.sqrt(agreement * (1 - agreement) / self.permutations) / (1 - chance)
-        # One more standard error covers the skew of the binomial distribution.
-        return self.percent / 100 + (NormalDist().inv_cdf(self.miss_rate) - 1) * error
-
-    def estimate(self, one: Column, other: Column) -> Column:
-        """Jaccard similarity from two signatures, less the bits that agree by chance."""
-        lowest_bits = int(np.int64(np.uint64((2**64 - 1) // (2**self.bits - 1))))
-        differing = F.lit(0)
-        for word in range(self.permutations * self.bits // 64):
-            marks = one[word].bitwiseXOR(other[word])
-            for shift in (1, 2, 4)[: int(math.log2(self.bits))]:
-                marks = marks.bitwiseOR(F.shiftrightunsigned(marks, shift))
-            differing += F.bit_count(marks.bitwiseAND(F.lit(lowest_bits).cast("bigint")))
-        chance = 2.0**-self.bits
-        return (1 - differing / self.permutations - chance) / (1 - chance)
-
-    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(*arrays.flat_bytes(pc.ascii_lower(texts)))
-        return arrays.distinct_per_item(*words.shingles(self.shingle_words))[:2]
-
-    def _minima(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Each set's smallest 32-bit value under every multiply-shift hash function."""
-        factors = np.random.default_rng(self.seed).bit_generator.random_raw(self.permutations) | 1
-        filled = np.flatnonzero(np.diff(offsets))
-        starts, hashed = offsets[filled], np.empty_like(shingles)
-        smallest = np.empty((self.permutations, len(filled)), np.uint64)
-        for factor, row in zip(factors, smallest, strict=True):
-            np.minimum.reduceat(np.multiply(shingles, factor, out=hashed), starts, out=row)
-        minima = np.zeros((len(offsets) - 1, self.permutations), np.uint64)
-        minima[filled] = smallest.T >> 32
-        return minima
-
-    def _band_keys(self, minima: np.ndarray) -> np.ndarray:
-        rows = self.band_rows
-        used = self.permutations // rows * rows
-        numbered = minima[:, :used] | np.arange(used, dtype=np.uint64) << 32
-        return arrays.mix(numbered).reshape(len(minima), -1, rows).sum(axis=2)
-
-    def _signatures(self, minima: np.ndarray) -> np.ndarray:
-        shifts = np.arange(0, 64, self.bits, dtype=np.uint64)
-        low_bits = (minima & (2**self.bits - 1)).reshape(len(minima), -1, len(shifts))
-        return (low_bits << shifts).sum(axis=2)
-
-    def sketches(self, texts: DataFrame) -> DataFrame:
-        """Per `id` and `text`: the set's size and 128-bit digest, its signature and band keys."""
-
-        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _in_chunks(batches):
-                shingles, offsets = self._sets(rows["text"])
-                minima = self._minima(shingles, offsets)
-                halves = shingles, arrays.mix(shingles)
-                digest = np.stack([arrays.segment_sums(x, offsets, np.uint64) for x in halves], 1)
-                yield pa.record_batch(
-                    {
-                        "id": rows["id"],
-                        "n_shingles": np.diff(offsets),
-                        "digest": arrays.rows_of(digest.view(np.int64)),
-                        "signature": arrays.rows_of(self._signatures(minima).view(np.int64)),
-                        "buckets": arrays.rows_of(self._band_keys(minima).view(np.int64)),
-                    }
-                )
-
-        lists = ", ".join(f"{name} array<bigint>" for name in ("digest", "signature", "buckets"))
-        return texts.mapInArrow(sketch, f"id bigint, n_shingles bigint, {lists}")
-
-    def shingle_sets(self, texts: DataFrame) -> DataFrame:
-        """Per `id` and `text`: the 64-bit hashes of all its distinct shingles."""
-
-        def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _in_chunks(batches):
-                shingles, offsets = self._sets(rows["text"])
-                sets = arrays.lists_from(shingles.view(np.int64), offsets)
-                yield pa.record_batch({"id": rows["id"], "shingles": sets})
-
-        return texts.mapInArrow(list_sets, "id bigint, shingles array<bigint>")
-
-
-def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch[part] for part in arrays.chunks(batch["text"], _CHUNK_BYTES))
-
-
-def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
-
-
-def _is_plausible(method: MinHash) -> Column:
-    """Whether the set sizes and the signatures of a pair leave room for a link."""
-    sizes = "n_shingles", "other_n_shingles"
-    estimate = method.estimate(F.col("signature"), F.col("other_signature"))
-    sizes_fit = 100 * F.least(*sizes) >= method.percent * F.greatest(*sizes)
-    return sizes_fit & (estimate >= method.lowest_estimate)
-
-
-def _pairs_with_centres(members: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
-    """Pair each member of a bucket with the one that has the most company over all its bands."""
-    company = F.sum("size").over(Window.partitionBy("id"))
-    ranked = members.withColumn("rank", F.struct(company, F.bitwise_not("id")))
-    centres = ranked.groupBy("bucket").agg(F.max_by("id", "rank").alias("other_id"))
-    pairs = members.join(save_step(centres, "bucket-centres"), "bucket").where("id != other_id")
-    pairs = pairs.select("id", "other_id").distinct()
-    pairs = pairs.join(sketches, "id").join(_as_other(sketches), "other_id")
-    return pairs.where(_is_plausible(method)).select("id", "other_id")
-
-
-def _pairs_across_components(
-    members: DataFrame, sketches: DataFrame, components: DataFrame, method: MinHash
+from logweir.llm.buckets import shared_buckets, sorted_tiles
+from logweir.llm.components import connected_components, smallest_reachable, with_components
+from logweir.llm.frames import (
+    each_of,
+    group_count,
+    hashed_to,
+    in_groups,
+    named,
+    save_step,
+    spare_name,
+)
+from logweir.llm.signatures import MinHash
+
+# Besides its own shingles a document weighs this many, which bounds the rows of a block.
+_ROW_WEIGHT = 1024
+_WEIGHT_PER_TASK = 2**23
+
+_PAIRS_AT_ONCE = 2**15
+_SHINGLES_AT_ONCE = 2**12
+
+_TILE_ROW = "group int, bucket bigint, tile bigint, is_probe boolean, id bigint"
+
+
+def _screen(rows: pa.Table, method: MinHash) -> pa.Table:
+    """The rows of some tiles that have a plausible partner there, and in no earlier band."""
+    rows, tiles = sorted_tiles(rows, "is_probe")
+    is_probe, components = rows["is_probe"].to_numpy(), rows["component_id"].to_numpy()
+    sizes, band_no = rows["n_shingles"].to_numpy(), rows["table_no"].to_numpy()
+    signatures, bands = arrays.matrix_of(rows["signature"]), arrays.matrix_of(rows["buckets"])
+    firsts = np.repeat(tiles[:-1], np.diff(tiles))
+    partners = is_probe * np.repeat(arrays.segment_sums(~is_probe, tiles), np.diff(tiles))
+
+    needed = np.zeros(len(rows), bool)
+    for part in arrays.slices_of(partners, _PAIRS_AT_ONCE):
+        one = np.repeat(np.arange(part.start, part.stop), partners[part])
+        other = arrays.ranges(firsts[part], partners[part])
+        smaller, larger = np.minimum(sizes[one], sizes[other]), np.maximum(sizes[one], sizes[other])
+        plausible = method.estimate(signatures[one], signatures[other]) >= method.lowest_estimate
+        plausible &= 100 * smaller >= method.percent * larger
+        plausible &= components[one] != components[other]
+        one, other = one[plausible], other[plausible]
+        meet_here = (bands[one] == bands[other]).argmax(axis=1) == band_no[one]
+        needed[one[meet_here]] = needed[other[meet_here]] = True
+    return rows.select(["group", "bucket", "tile", "is_probe", "id"]).filter(needed)
+
+
+def _overlaps(shingles: np.ndarray, offsets: np.ndarray, split: int) -> np.ndarray:
+    """The size of the intersection of each set before `split` with each one from there on."""
+    order = np.argsort(shingles)
+    runs, holders = arrays.run_offsets(shingles[order]), arrays.owners(offsets)[order]
+    counts, before = np.diff(runs), arrays.segment_sums(holders < split, runs)
+    on_both_sides = (before > 0) & (before < counts)
+    holders, counts = holders[np.repeat(on_both_sides, counts)], counts[on_both_sides]
+
+    overlaps, runs = np.zeros((split, len(offsets) - 1 - split)), arrays.offsets_of(counts)
+    for first in range(0, len(counts), _SHINGLES_AT_ONCE):
+        bounds = runs[first : first + _SHINGLES_AT_ONCE + 1]
+        holds = np.zeros((len(offsets) - 1, len(bounds) - 1), np.float32)
+        holds[holders[bounds[0] : bounds[-1]], arrays.owners(bounds)] = 1
+        overlaps += holds[:split] @ holds[split:].T
+    return overlaps
+
+
+def _confirm(rows: pa.Table, method: MinHash) -> pa.Table:
+    """Edges that connect the same documents as the links between the full sets of each tile."""
+    rows, tiles = sorted_tiles(rows, "is_probe")
+    ids, is_probe = rows["id"].to_numpy(), rows["is_probe"].to_numpy()
+    shingles, offsets = arrays.flat_lists(rows["shingles"])
+    shingles, edges = shingles.to_numpy(), []
+    for start, end in pairwise(tiles.tolist()):
+        split, bounds = np.count_nonzero(~is_probe[start:end]), offsets[start : end + 1]
+        common = _overlaps(shingles[bounds[0] : bounds[-1]], bounds - bounds[0], split)
+        union = np.add.outer(*np.split(np.diff(bounds), [split])) - common
+        one, other = np.nonzero(100 * common >= method.percent * union)
+        roots = start + smallest_reachable(end - start, one, split + other)
+        edges.append(np.stack([ids[start:end], ids[roots]]))
+    return pa.table(list(np.hstack(edges)), ["id", "root"])
+
+
+def _links(
+    members: DataFrame, plans: DataFrame, is_probe: Column, sets: DataFrame, method: MinHash
 ) -> DataFrame:
-    """The plausible pairs that share a bucket but no component yet, each in its first band.
+    """Compare the probes of some buckets with all their members, block against block.
 
-    One end of such a pair is a stray, outside the bucket's largest component. Blocks of strays are
-    joined to blocks of all members, so a large bucket is spread over many tasks.
+    `plans` names the buckets, with the `weight` of their members and the `probe_weight`.
     """
-    members = with_components(members, components)
-    parts = members.groupBy("bucket", "component_id").count()
-    mixed = parts.groupBy("bucket").agg(
-        F.max_by("component_id", F.struct("count", "component_id")).alias("largest"),
-        (F.sum("count") - F.max("count")).alias("strays"),
+    plans = save_step(plans, "bucket-plans")
+    blocks, probe_blocks = (
+        F.ceil(F.col(name) / method.block_shingles) for name in ("weight", "probe_weight")
     )
-    mixed = save_step(mixed.where("strays > 0"), "mixed-buckets")
-    members = save_step(members.join(mixed, "bucket").join(sketches, "id"), "mixed-members")
-
-    stray_blocks, blocks = (F.ceil(F.col(name) / method.tile_rows) for name in ("strays", "size"))
-    strays = members.where("component_id != largest").withColumn("block", each_of(blocks))
-    strays = strays.withColumn("stray_block", hashed_to(stray_blocks, "id"))
-    others = members.withColumn("stray_block", each_of(stray_blocks))
-    others = others.withColumn("block", hashed_to(blocks, "id"))
-    tile = ["bucket", "stray_block", "block"]
-    earlier = (F.slice(name, 1, F.col("table_no")) for name in ("buckets", "other_buckets"))
-    return (
-        strays.join(_as_other(others, *tile).hint("shuffle_hash"), tile)
-        .where("other_component_id = largest OR other_component_id < component_id")
-        .where(_is_plausible(method) & ~F.arrays_overlap(*earlier))
-        .select("id", "other_id")
+    weight = F.col("weight") * probe_blocks + F.col("probe_weight") * blocks
+    groups = group_count(plans.sparkSession, plans.agg(F.sum(weight)).first()[0], _WEIGHT_PER_TASK)
+
+    roles = F.array_distinct(F.array(F.lit(False), is_probe))
+    rows = members.join(plans, "bucket").withColumn("is_probe", F.explode(roles))
+    opposite_blocks = F.when(F.col("is_probe"), blocks).otherwise(probe_blocks)
+    rows = rows.withColumn("opposite", each_of(opposite_blocks))
+    as_probe = hashed_to(probe_blocks, "id") * blocks + F.col("opposite")
+    as_member = F.col("opposite") * blocks + hashed_to(blocks, "id")
+    rows = rows.withColumn("tile", F.when(F.col("is_probe"), as_probe).otherwise(as_member))
+    rows = rows.withColumn("group", hashed_to(groups, "bucket", "tile"))
+
+    needed = in_groups(rows, "group", groups).applyInArrow(lambda x: _screen(x, method), _TILE_ROW)
+    with_sets = in_groups(needed.join(sets, "id"), "group", groups)
+    return with_sets.applyInArrow(lambda tiles: _confirm(tiles, method), "id bigint, root bigint")
+
+
+def _links_to_centres(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Probe each bucket with the member that has the most company over all its bands."""
+    weight, rank = F.col("n_shingles") + _ROW_WEIGHT, F.struct("company", F.bitwise_not("id"))
+    plans = members.groupBy("bucket").agg(
+        F.max_by("id", rank).alias("centre"),
+        F.max(weight).alias("probe_weight"),
+        F.sum(weight).alias("weight"),
     )
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    pairs = pairs.join(sets, "id").join(_as_other(sets), "other_id")
-    common = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
-    both = F.size("shingles").cast("bigint") + F.size("other_shingles")
-    # The same as 100 * common >= percent * (both - common), with one intersection.
-    is_similar = (100 + method.percent) * common >= method.percent * both
-    return pairs.where(is_similar).select("id", "other_id")
+    members = members.withColumn("component_id", F.col("id"))
+    return _links(members, plans, F.col("id") == F.col("centre"), sets, method)
+
+
+def _links_of_strays(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Probe each bucket with all members that are outside its largest component."""
+    weight = F.sum(F.col("n_shingles") + _ROW_WEIGHT).alias("part")
+    parts = members.groupBy("bucket", "component_id").agg(weight)
+    plans = parts.groupBy("bucket").agg(
+        F.max_by("component_id", F.struct("part", "component_id")).alias("largest"),
+        (F.sum("part") - F.max("part")).alias("probe_weight"),
+        F.sum("part").alias("weight"),
+    )
+    is_stray = F.col("component_id") != F.col("largest")
+    return _links(members, plans.where("probe_weight > 0"), is_stray, sets, method)
 
 
 def _components(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     shared = (F.any_value(name).alias(name) for name in ("n_shingles", "signature", "buckets"))
     distinct = save_step(linkable.groupBy("digest").agg(F.min("id").alias("id"), *shared), "sets")
-    copies = linkable.join(_as_other(distinct, "digest"), "digest").select("id", "other_id")
-    distinct = distinct.drop("digest")
+    copies = linkable.join(distinct.withColumnRenamed("id", "root"), "digest").select("id", "root")
 
-    members = shared_buckets(distinct)
+    members = shared_buckets(distinct).join(distinct.drop("digest"), "id")
+    company = F.sum("size").over(Window.partitionBy("id"))
+    members = save_step(members.withColumn("company", company), "members")
     candidates = texts.join(members.select("id").distinct().hint("shuffle_hash"), "id", "semi")
     sets = save_step(method.shingle_sets(candidates.distinct()), "shingles")
 
-    central = _pairs_with_centres(members, distinct, method)
-    components = connected_components(_confirm(central, sets, method))
-    remaining = _pairs_across_components(members, distinct, components, method)
-    return connected_components(components.union(copies).union(_confirm(remaining, sets, method)))
+    components = connected_components(_links_to_centres(members, sets, method))
+    further = _links_of_strays(with_components(members, components), sets, method)
+    return connected_components(components.union(copies).union(further))
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

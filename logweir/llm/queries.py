@@ -11,10 +11,11 @@ from logweir.llm.frames import save_step
 from logweir.llm.language import fit_language_model, identify_languages
 from logweir.llm.licenses import scan_licenses
 from logweir.llm.main_text import extract_main_text
-from logweir.llm.minhash import MinHash, near_duplicate_classes
+from logweir.llm.minhash import near_duplicate_classes
 from logweir.llm.mtree import MTreeIndex
 from logweir.llm.packing import SEQUENCE_LENGTHS, plan_sequences, training_costs
 from logweir.llm.quality import MIN_QUALITY, fit_quality_model
+from logweir.llm.signatures import MinHash
 from logweir.llm.substrings import remove_repeated_passages
 from logweir.llm.tables import read_table
 from logweir.llm.text_statistics import text_statistics

@@ -4,9 +4,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
+from logweir.llm.arrays import matrix_of
+from logweir.llm.minhash import drop_near_duplicates, near_duplicate_classes
+from logweir.llm.signatures import MinHash
 from tests.llm.corpus import DOCS, made_up_words, smallest_linked, words_of
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -30,7 +32,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     return [f"x{rng.random()}" if at in changed else word for at, word in enumerate(words)]
 
 
-@pytest.mark.parametrize("method", [MinHash(3, 85, tile_rows=4), MinHash(5, 80, bits=1)])
+@pytest.mark.parametrize("method", [MinHash(3, 85, block_shingles=4000), MinHash(5, 80, bits=1)])
 def test_groups_and_chains_around_the_threshold_match_brute_force(spark, method):
     rng, texts = random.Random(3), []
     for _ in range(6):
@@ -56,10 +58,9 @@ def test_the_estimate_is_corrected_for_chance_agreement(spark, bits):
     method, words = MinHash(1, permutations=4096, bits=bits), [f"w{n}" for n in range(2000)]
     docs = [(shift, " ".join(words[shift : shift + 1000])) for shift in (0, 100, 500, 1000)]
     sketches = method.sketches(frame(spark, "id bigint, text string", docs))
-    first = sketches.where("id = 0").select(F.col("signature").alias("first"))
-    estimate = method.estimate(F.col("first"), F.col("signature"))
-    for shift, value in tuples(sketches.join(first).select("id", estimate.alias("estimate"))):
-        assert value == pytest.approx((1000 - shift) / (1000 + shift), abs=0.05)
+    signatures = matrix_of(sketches.toArrow().sort_by("id")["signature"])
+    expected = [(1000 - shift) / (1000 + shift) for shift, _ in docs]
+    assert method.estimate(signatures[0], signatures) == pytest.approx(expected, abs=0.05)
 
 
 def test_odd_rows(spark):
