@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from logweir.llm.frames import save_step, spare_name
 from logweir.llm.language import fit_language_model
-from logweir.llm.minhash import MinHash, drop_near_duplicates
+from logweir.llm.minhash import drop_near_duplicates
 from logweir.llm.packing import SEQUENCE_LENGTHS, plan_sequences, training_costs
 from logweir.llm.quality import MIN_QUALITY, fit_quality_model
+from logweir.llm.signatures import MinHash
 from logweir.llm.substrings import remove_repeated_passages
 from logweir.llm.tables import read_table
 from logweir.llm.text_statistics import text_statistics
