@@ -285,9 +285,13 @@ WITH runs AS (
     SELECT host, memory_usage, event_time_microseconds AS ended,
            ended - to_milliseconds(query_duration_ms) AS started
     FROM (SELECT DISTINCT * FROM query_log WHERE log_type <> 'QueryStart' AND query_duration_ms > 0)
+), moments AS (
+    SELECT host, started, 1 AS is_start FROM runs
+    UNION ALL
+    SELECT host, unnest(range(date_trunc('hour', started), ended, INTERVAL 1 HOUR)), 0 FROM runs
 ), levels AS (
     SELECT s.host, s.started, starts, count(*) AS in_flight, sum(memory_usage) AS memory
-    FROM (SELECT host, started, count(*) AS starts FROM runs GROUP BY ALL) s
+    FROM (SELECT host, started, sum(is_start) AS starts FROM moments GROUP BY ALL) s
     JOIN runs r ON r.host = s.host AND r.started <= s.started AND s.started < r.ended
     GROUP BY ALL
 )
@@ -323,3 +327,26 @@ FROM query_log ANTI JOIN (FROM query_log WHERE log_type <> 'QueryStart')
     USING (query_id, host, initial_query_start_time)
 GROUP BY ALL HAVING started_at <= TIMESTAMP '2024-06-03 17:00:00'
 """
+
+
+def latency_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower each statement shape ran in the last day than in the week before it."""
+    return load.latency_changes(_log(spark, data_dir), AS_OF)
+
+
+LATENCY_REGRESSIONS_SQL = """
+WITH runs AS (
+    SELECT DISTINCT *, event_time >= TIMESTAMP '2024-06-02 18:00:00' AS is_recent FROM query_log
+    WHERE log_type = 'QueryFinish' AND user_name NOT IN ('monitoring-internal', 'operator-internal')
+      AND event_time BETWEEN TIMESTAMP '2024-05-26 18:00:00' AND TIMESTAMP '2024-06-03 18:00:00'
+), periods AS (
+    SELECT normalized_query_hash, is_recent, count(*) AS n, avg(read_rows) AS mean_read,
+           list_sort(list(query_duration_ms)) AS times, times[(9 * n + 9) // 10] AS p90
+    FROM runs GROUP BY normalized_query_hash, is_recent
+)
+SELECT normalized_query_hash, b.n AS baseline_runs, r.n AS recent_runs, b.p90 AS baseline_p90,
+       r.p90 AS recent_p90, if(b.p90 > 0, r.p90 / b.p90, NULL) AS slowdown,
+       len(list_filter(r.times, lambda t: t > b.p90)) AS slow_runs,
+       if(b.mean_read > 0, r.mean_read / b.mean_read, NULL) AS read_growth
+FROM periods b JOIN periods r USING (normalized_query_hash) WHERE r.is_recent AND NOT b.is_recent
+"""

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.text import collapse_whitespace, contains_any_case
@@ -13,6 +15,7 @@ from logweir.operators.running import over_earlier_rows
 from logweir.operators.sketches import approx_distinct_count
 from logweir.operators.sparkbar import sparkbars
 from logweir.operators.totals import with_total_group
+from logweir.plans.scratch import materialize
 from logweir.plans.sizing import materialize_if_large
 from logweir.reports.log_rows import (
     BYTES_FROM_CACHE,
@@ -52,15 +55,16 @@ QUANTILE_ACCURACY = 1_000
 
 SAMPLE_CHARACTERS = 100
 
+_SLOT = 10 * MINUTE
 _HOUR = ["is_total", "hour_start"]
 _SHAPE = "normalized_query_hash"
 
 
 def _user_selects(log: DataFrame, as_of: datetime, lookback: timedelta) -> DataFrame:
-    """The period's finished selects of real users, each in its hour and in the total."""
+    """The period's finished selects of real users, in the few columns that the load needs."""
     in_period = F.col("event_time").between(ago(as_of, lookback), instant(as_of))
     by_user = ~contains_any_case(F.col("user_name"), "internal")
-    selects = log.where(is_finished_select() & in_period & by_user).select(
+    return log.where(is_finished_select() & in_period & by_user).select(
         hour_start(),
         _SHAPE,
         F.col("query_duration_ms").alias("duration"),
@@ -68,7 +72,6 @@ def _user_selects(log: DataFrame, as_of: datetime, lookback: timedelta) -> DataF
         profile_counter("OSCPUVirtualTimeMicroseconds").alias("cpu"),
         profile_counter("OSCPUWaitMicroseconds").alias("cpu_wait"),
     )
-    return with_total_group(selects, "hour_start")
 
 
 def hourly_load(
@@ -77,9 +80,11 @@ def hourly_load(
     """Volume, variety and the exact spread of duration, memory, CPU and CPU wait of user selects.
 
     Hours come in order, followed by a total over all their rows. Its `qps` is also per 3,600
-    seconds, so it is the sum of the hourly rates and not a rate itself.
+    seconds, so it is the sum of the hourly rates and not a rate itself. The log is read once, and
+    the search for the quantiles works on a copy of six columns.
     """
-    selects = _user_selects(log, as_of, lookback)
+    narrow = materialize(_user_selects(log, as_of, lookback), "user-selects")
+    selects = with_total_group(narrow, "hour_start")
     measures = ["duration", "mem", "cpu", "cpu_wait"]
     volume = selects.groupBy(_HOUR).agg(
         F.count_distinct(_SHAPE).alias("unique_queries"),
@@ -109,7 +114,7 @@ def hourly_load_approx(
         for measure in ("duration", "mem")
         for index, level in enumerate(LEVELS)
     ]
-    hours = _user_selects(log, as_of, lookback).groupBy(_HOUR)
+    hours = with_total_group(_user_selects(log, as_of, lookback), "hour_start").groupBy(_HOUR)
     return hours.agg(
         F.count("*").alias("query_count"),
         approx_distinct_count(F.col(_SHAPE)).alias("unique_queries"),
@@ -117,6 +122,13 @@ def hourly_load_approx(
     ).orderBy(_HOUR)
 
 
+def _in_slots(starts: set[int]) -> Column:
+    """Time ranges in a form that reaches the scan, so that it skips all other rows."""
+    time, at = F.col("event_time"), lambda seconds: F.timestamp_seconds(F.lit(seconds))
+    ranges = ((time >= at(start)) & (time < at(start + _SLOT)) for start in sorted(starts))
+    return reduce(or_, ranges, F.lit(False))
+
+
 def latency_trends(
     log: DataFrame,
     as_of: datetime,
@@ -135,7 +147,7 @@ def latency_trends(
     taken = log.where(
         (F.col("event_date") >= F.lit(first_day)) & ~F.col("user_name").isin(list(excluded_users))
     )
-    slotted = taken.withColumn("slot", F.unix_seconds(start_of("event_time", 10 * MINUTE)))
+    slotted = taken.withColumn("slot", F.unix_seconds(start_of("event_time", _SLOT)))
     slots = timing_quantile(slotted, [_SHAPE, "slot"], "query_duration_ms", 0.9)
     slots = materialize_if_large(slots, "latency-slots")
     # A shape has at most 144 slots a day, so its median is taken over a bounded set.
@@ -146,11 +158,13 @@ def latency_trends(
     )
     ranking = [F.desc("log_rows"), F.asc(_SHAPE)]
     non_trivial = shapes.where(F.col("median_p90") > trivial_ms)
-    busiest = F.broadcast(non_trivial.orderBy(ranking).limit(count))
+    winners = non_trivial.orderBy(ranking).limit(count).toArrow()
+    busiest = F.broadcast(log.sparkSession.createDataFrame(winners, shapes.schema))
 
     bars = {"latency_bar": "quantile", "count_bar": "row_total"}
     charts = sparkbars(slots.join(busiest, _SHAPE), [_SHAPE], "slot", bars, width)
-    last_runs = slotted.join(busiest, _SHAPE).where(F.col("slot") >= F.col("last_slot"))
+    last_slots = slotted.where(_in_slots(set(winners["last_slot"].to_pylist())))
+    last_runs = last_slots.join(busiest, _SHAPE).where(F.col("slot") >= F.col("last_slot"))
     samples = last_runs.groupBy(busiest.columns).agg(
         collapse_whitespace(F.min("query_text")).substr(1, SAMPLE_CHARACTERS).alias("sample_text")
     )
@@ -158,6 +172,49 @@ def latency_trends(
     return trends.select(_SHAPE, "log_rows", "median_p90", *bars, "sample_text")
 
 
+def latency_changes(
+    log: DataFrame,
+    as_of: datetime,
+    recent: timedelta = timedelta(days=1),
+    baseline: timedelta = timedelta(days=7),
+    excluded_users: Sequence[str] = SERVICE_ACCOUNTS,
+) -> DataFrame:
+    """Each statement shape's p90 and rows read in the recent period, against the one before it.
+
+    Copies of a row count once. Runs are counted per duration first, so the task of a hot shape
+    sees only its distinct durations.
+    """
+    time, duration = F.col("event_time"), F.col("query_duration_ms")
+    in_periods = time.between(ago(as_of, recent + baseline), instant(as_of))
+    runs = log.where(is_finished() & in_periods & ~F.col("user_name").isin(list(excluded_users)))
+    runs = runs.select(*ROW_IDENTITY, _SHAPE, time, duration, "read_rows").distinct()
+    periods = {"baseline": time < ago(as_of, recent), "recent": time >= ago(as_of, recent)}
+    read = F.col("read_rows").cast("decimal(28,0)")
+    counts = runs.groupBy(_SHAPE, duration).agg(
+        *(F.count_if(within).alias(name) for name, within in periods.items()),
+        *(F.sum(F.when(within, read)).alias(f"{name}_read") for name, within in periods.items()),
+    )
+    shape = Window.partitionBy(_SHAPE)
+
+    def p90(period: str) -> Column:
+        reached = 10 * F.sum(period).over(shape.orderBy(duration)) >= 9 * F.sum(period).over(shape)
+        return F.min(F.when(reached & (F.col(period) > 0), duration)).over(shape)
+
+    def ratio(value: Column, base: Column) -> Column:
+        return F.when(base > 0, value / base)
+
+    ranked = counts.withColumns({f"{name}_p90": p90(name) for name in periods})
+    in_both = ranked.dropna(subset=["baseline_p90", "recent_p90"])
+    means = {name: F.sum(f"{name}_read").cast("double") / F.sum(name) for name in periods}
+    return in_both.groupBy(_SHAPE).agg(
+        *(F.sum(name).alias(f"{name}_runs") for name in periods),
+        *(F.max(f"{name}_p90").alias(f"{name}_p90") for name in periods),
+        ratio(F.max("recent_p90"), F.max("baseline_p90")).alias("slowdown"),
+        F.sum((duration > F.col("baseline_p90")).cast("int") * F.col("recent")).alias("slow_runs"),
+        ratio(means["recent"], means["baseline"]).alias("read_growth"),
+    )
+
+
 def kinds_per_hour(
     log: DataFrame, as_of: datetime, lookback: timedelta = timedelta(days=1)
 ) -> DataFrame:
@@ -200,7 +257,7 @@ def insert_batch_sizes(
 
 
 def concurrency_peaks(log: DataFrame) -> DataFrame:
-    """Per host and hour, the most statements that were running when one started, and their memory.
+    """Per host and hour, the most statements that were running at once, and the most memory.
 
     Polls of the running statements miss short peaks, so this rebuilds them from each run's end and
     duration. Copies of a row count once. The memory adds up the runs' own peaks, so it is an upper
@@ -210,17 +267,25 @@ def concurrency_peaks(log: DataFrame) -> DataFrame:
     distinct = runs.select(*ROW_IDENTITY, "query_duration_ms", "memory_usage").distinct()
     sign = F.col("sign")
     lead_time = F.when(sign == 1, F.col("query_duration_ms") * 1000).otherwise(0)
-    moment = (F.unix_micros("event_time_microseconds") - lead_time).alias("micros")
     edges = distinct.withColumn("sign", F.explode(F.lit([1, -1])))
-    changes = edges.groupBy("host", moment).agg(
+    # A point without change at each full hour that a run spans shows it in that hour too.
+    hour, end = HOUR * 10**6, F.unix_micros("event_time_microseconds")
+    start = end - F.col("query_duration_ms") * 1000
+    next_hour = start - F.pmod(start, hour) + hour
+    spanned = F.when((sign == 1) & (next_hour < end), F.sequence(next_hour, end - 1, F.lit(hour)))
+    moments = F.array_prepend(F.coalesce(spanned, F.array()), end - lead_time)
+    points = edges.select("*", F.posexplode(moments).alias("place", "micros"))
+    points = points.withColumn("sign", F.when(F.col("place") == 0, sign).otherwise(0))
+    changes = points.groupBy("host", "micros").agg(
         F.count_if(sign == 1).alias("starts"),
         F.sum(sign).alias("runs"),
         F.sum(sign * F.col("memory_usage")).alias("memory"),
     )
     before = {"runs_before": F.col("runs"), "memory_before": F.col("memory")}
     levels = over_earlier_rows(changes, ["host"], "micros", MINUTE * 10**6, F.sum, **before)
-    at_starts = levels.where("starts > 0").withColumn("event_time", F.timestamp_micros("micros"))
-    return at_starts.groupBy("host", hour_start()).agg(
+    busy = levels.where(F.zeroifnull("runs_before") + F.col("runs") > 0)
+    busy = busy.withColumn("event_time", F.timestamp_micros("micros"))
+    return busy.groupBy("host", hour_start()).agg(
         F.sum("starts").alias("started_runs"),
         F.max(F.zeroifnull("runs_before") + F.col("runs")).alias("peak_runs"),
         F.max(F.zeroifnull("memory_before") + F.col("memory")).alias("peak_memory"),

@@ -2,7 +2,7 @@
 
 import re
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,12 +28,12 @@ def test_reports_stay_in_the_jvm_and_pair_up_nothing(spark, sample_dir, name):
 @pytest.mark.parametrize(
     ("name", "pushed", "unread"),
     [
-        ("load_analysis", "GreaterThanOrEqual(event_time", "query_text"),
+        ("load_analysis_approx", "GreaterThanOrEqual(event_time", "query_text"),
         ("errors_hourly", "GreaterThan(event_time", "profile_events"),
         ("slow_query_drilldown", "EqualTo(normalized_query_hash", "query_text"),
         ("parts_per_partition", "EqualTo(table_name,trips)", "part_name"),
         ("new_parts_per_minute", "EqualTo(part_log.event_type,NewPart)", "db_name"),
-        ("normalize_timestamps", "StringStartsWith(file_path,stock/)", "no other column"),
+        ("document_collection_scan", "StringStartsWith(file_path,docs/)", "line_no"),
     ],
 )
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir, name, pushed, unread):
@@ -42,6 +42,31 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir, name, pushe
     assert not any(unread in line for line in re.findall("ReadSchema.*", plan))
 
 
+def test_a_path_prefix_reaches_the_scan(spark, sample_dir):
+    plan = physical_plan(QUERIES["normalize_timestamps"](spark, sample_dir))
+    assert re.search(r"PushedFilters.*StringStartsWith\(file_path,stock/\)", plan)
+
+
+def test_the_load_report_reads_the_log_once(spark, sample_dir):
+    with patch("logweir.reports.load.materialize", wraps=materialize) as copy:
+        report = query_log.load_analysis(spark, sample_dir)
+    first_pass = physical_plan(copy.call_args.args[0])
+    assert first_pass.count("ReadSchema") == 1 and "query_text" not in first_pass
+    assert "GreaterThanOrEqual(event_time" in first_pass
+    assert not any("query_log" in file for file in report.inputFiles())
+
+
+def test_sample_texts_are_read_from_the_last_slots_only(spark, sample_dir):
+    plan = physical_plan(query_log.latency_trend(spark, sample_dir))
+    scans = re.findall("PushedFilters(.*)\nReadSchema.*query_text", plan)
+    assert scans and all("LessThan(event_time" in pushed for pushed in scans)
+
+
+def test_a_join_without_a_hot_key_is_not_split(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "Union" not in physical_plan(join_unique(spark.range(9000), spark.range(9000), "id"))
+
+
 def test_a_filtered_parser_runs_once_per_row(spark, sample_dir):
     documents = scan_document_lines(read_feed(spark, sample_dir, "file_lines")).where("id > 0")
     assert physical_plan(documents).count("from_json") == 1
