@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.jobs import (
     audience,
+    configured_topics,
     domain_views,
     events,
     exports,
@@ -25,6 +26,7 @@ from logweir.jobs import (
     orders,
     page_hits,
     property_prices,
+    quarantine,
     readings,
     students,
     visits,
@@ -33,6 +35,7 @@ from logweir.maintenance import (
     backup,
     compaction,
     inventory,
+    mutations,
     retention,
     skipping,
     sorted_copy,
@@ -51,7 +54,9 @@ COMMANDS: list[Callable] = [
     readings.replay_readings,
     audience.ingest_users,
     audience.route_topics,
+    configured_topics.load_configured_topics,
     file_drops.ingest_stock,
+    quarantine.recover_trades,
     file_drops.ingest_news,
     file_drops.ingest_parameters,
     file_drops.ingest_access_logs,
@@ -72,11 +77,16 @@ COMMANDS: list[Callable] = [
     log_summaries.sketch_statements,
     log_summaries.distinct_statements,
     visits.enrich_visits,
+    visits.summarize_cohorts,
+    fills.fill_samples,
     fills.fill_visits,
     fills.fill_routes,
     news.count_mentions,
     news.thread_roots,
     compaction.compact,
+    mutations.submit_mutation,
+    mutations.apply_mutations,
+    mutations.list_mutations,
     retention.expire,
     tiering.move_aged_rows,
     backup.back_up_partition,
@@ -89,6 +99,7 @@ COMMANDS: list[Callable] = [
     load.hourly_load,
     load.hourly_load_approx,
     load.latency_trends,
+    load.latency_changes,
     load.kinds_per_hour,
     load.errors_per_hour,
     load.insert_batch_sizes,
@@ -135,6 +146,7 @@ _FEED_COLUMNS = {
     "log": schemas.QUERY_LOG,
     "parts": schemas.STORAGE_PARTS,
     "telemetry": schemas.NODE_TELEMETRY,
+    "hits": schemas.PAGE_HITS,
     "items": schemas.NEWS_ITEMS,
     "messages": schemas.TOPIC_MESSAGES,
 }
@@ -207,10 +219,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _read_input(spark: SparkSession, name: str, location: str) -> DataFrame:
-    try:
-        return Table.open(spark, location).read()
-    except FileNotFoundError:
-        return read_parquet(spark, location, _FEED_COLUMNS[name])
+    table = Table.find(spark, location)
+    return table.read() if table else read_parquet(spark, location, _FEED_COLUMNS[name])
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):

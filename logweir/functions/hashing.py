@@ -1,5 +1,7 @@
 """Hashes and repeatable random draws."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,16 @@ def draw(row_id: Column, seed: int, purpose: str, choices: int) -> Column:
     on another cluster draw the same values.
     """
     return F.pmod(F.xxhash64(F.lit(f"{seed}:{purpose}"), row_id), F.lit(choices))
+
+
+def draw_normal(row_id: Column, seed: int, purpose: str, mean: float, deviation: float) -> Column:
+    """A normally distributed number, made of two uniform draws by the Box-Muller transform."""
+    radius, angle = ((draw(row_id, seed, f"{purpose}:{n}", 2**52) + 0.5) / 2**52 for n in (1, 2))
+    return mean + deviation * F.sqrt(-2 * F.ln(radius)) * F.cos(2 * F.pi() * angle)
+
+
+def draw_text(row_id: Column, seed: int, purpose: str, length: int) -> Column:
+    """A text of independent, uniform ASCII letters and digits."""
+    alphabet = string.ascii_letters + string.digits
+    places = (draw(row_id, seed, f"{purpose}:{at}", len(alphabet)) + 1 for at in range(length))
+    return F.concat(*(F.substring(F.lit(alphabet), place.cast("int"), 1) for place in places))

@@ -133,10 +133,15 @@ def ingest_users(
     *,
     schemas: Mapping[int, Mapping] = SCHEMAS,
 ) -> StreamingQuery:
-    """Load the topic of user records alone. A user who is sent again keeps every record."""
-    return route_topics(
-        spark, source, target, progress, [USERS_TOPIC], follow=follow, schemas=schemas
-    )
+    """Load the topic of user records alone, in any schema that has a user's fields.
+
+    A user who is sent again keeps every record.
+    """
+    fields = {key: {field["name"] for field in schema["fields"]} for key, schema in schemas.items()}
+    needed = {field["name"] for field in _USER_FIELDS}
+    route = Route(ROUTES[USERS_TOPIC].spec, tuple(key for key in schemas if needed <= fields[key]))
+    options = {"follow": follow, "routes": {USERS_TOPIC: route}, "schemas": schemas}
+    return route_topics(spark, source, target, progress, [USERS_TOPIC], **options)
 
 
 def _records(messages: DataFrame, topic: str) -> DataFrame:

@@ -12,7 +12,7 @@ from logweir.operators.binding import ERROR, bind_by_name
 from logweir.plans.barriers import compute_once
 from logweir.sources import schemas
 from logweir.sources.csv_records import parse_text_csv, parse_typed_csv
-from logweir.sources.folders import watch_lines, watch_parquet
+from logweir.sources.folders import ParquetFolder, TextFolder
 from logweir.streaming.file_queue import FileQueue, QueueRules
 from logweir.tables.spec import TableSpec
 
@@ -118,7 +118,7 @@ def ingest_stock(
     follow: bool = False,
 ) -> StreamingQuery:
     """Load each new CSV file of trades once, in any order, and set bad lines aside."""
-    lines = watch_lines(spark, source, pattern)
+    lines = TextFolder(spark, source)
     return FileQueue(STOCK_QUEUE.matching(pattern), lines, target).start(progress, follow)
 
 
@@ -131,7 +131,7 @@ def ingest_news(
     follow: bool = False,
 ) -> StreamingQuery:
     """Load each new Parquet drop of news items once, in any order."""
-    drops = watch_parquet(spark, source, schemas.NEWS_DROP, pattern)
+    drops = ParquetFolder(spark, source, schemas.NEWS_DROP)
     return FileQueue(NEWS_QUEUE.matching(pattern), drops, target).start(progress, follow)
 
 
@@ -144,7 +144,7 @@ def ingest_parameters(
     follow: bool = False,
 ) -> StreamingQuery:
     """Load CSV files of financial parameters in name order, and set bad lines aside."""
-    lines = watch_lines(spark, source, pattern)
+    lines = TextFolder(spark, source)
     return FileQueue(PARAMETER_QUEUE.matching(pattern), lines, target).start(progress, follow)
 
 
@@ -157,7 +157,7 @@ def ingest_access_logs(
     follow: bool = False,
 ) -> StreamingQuery:
     """Load web access logs in name order into a typed table of requests."""
-    lines = watch_lines(spark, source, pattern)
+    lines = TextFolder(spark, source)
     return FileQueue(ACCESS_LOG_QUEUE.matching(pattern), lines, target).start(progress, follow)
 
 

@@ -1,9 +1,10 @@
-"""Large tables computed from a number range, for trying out a layout before real data exists."""
+"""Large tables of generated rows, for trying out a layout before real data exists."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.hashing import draw, hash32
+from logweir.functions.hashing import draw, draw_normal, draw_text, hash32
+from logweir.functions.utc import SECOND, start_of
 from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table
 
@@ -23,6 +24,11 @@ ROUTES = TableSpec(
     aliases={"token_count": "size(split(route, ','))"},
 )
 
+SAMPLES = TableSpec(
+    "insert_seq bigint, test_time timestamp, test_number int, test_text string",
+    order_by=("test_time",),
+)
+
 
 def fill_visits(
     spark: SparkSession, target: str, count: int, start: int = 0, seed: int = 0
@@ -54,3 +60,27 @@ def fill_routes(spark: SparkSession, target: str, count: int, year: str = "2020"
     table = Table.create(spark, target, ROUTES, if_exists="keep")
     table.append(routes)
     return table
+
+
+def fill_samples(
+    hits: DataFrame,
+    target: str,
+    seed: int = 0,
+    mean: float = 1000,
+    deviation: float = 5,
+    text_length: int = 4,
+) -> Table:
+    """Append, for each page hit, a normal number rounded down and a random text.
+
+    The same seed gives the same rows, however the hits are ordered or split.
+    """
+    row_id = F.col("insert_seq")
+    samples = hits.select(
+        row_id,
+        start_of("inserted_at", SECOND).alias("test_time"),
+        F.floor(draw_normal(row_id, seed, "number", mean, deviation)).alias("test_number"),
+        draw_text(row_id, seed, "text", text_length).alias("test_text"),
+    )
+    table = Table.create(hits.sparkSession, target, SAMPLES, if_exists="keep")
+    table.append(samples)
+    return table

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.operators.reducers import LatestWins
 from logweir.sources import schemas
 from logweir.sources.feeds import WHOLE_BACKLOG, follow_parquet, read_parquet
-from logweir.streaming.upserts import MERGE_UP_TO_BYTES, start_upserts
-from logweir.tables.keyed import DEFAULT_BUCKETS, KeyedTable
+from logweir.streaming.upserts import start_upserts
+from logweir.tables.keyed import KeyedTable
 from logweir.tables.versions import Ticket
 
 SNAPSHOT_OP = "snapshot"
@@ -34,9 +34,9 @@ def _as_states(feed: DataFrame, *ops: str) -> DataFrame:
     return feed.where(op.isin(*ops)).withColumns(flags)
 
 
-def orders_table(spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def orders_table(spark: SparkSession, target: str) -> KeyedTable:
     """The stored copy, created if it is missing."""
-    return KeyedTable.bucketed(spark, target, _STATE, NEWEST_STATE, buckets)
+    return KeyedTable.by_key_range(spark, target, _STATE, NEWEST_STATE)
 
 
 def current_orders(orders: KeyedTable) -> DataFrame:
@@ -50,24 +50,18 @@ def load_snapshot(orders: KeyedTable, feed: DataFrame) -> None:
 
 
 def mirror_orders(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    progress: str,
-    follow: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
-    merge_up_to_bytes: int = MERGE_UP_TO_BYTES,
+    spark: SparkSession, source: str, target: str, progress: str, follow: bool = False
 ) -> StreamingQuery:
-    """Load the snapshot, then apply inserts, updates and deletes as they arrive in any order."""
-    orders = orders_table(spark, target, buckets)
-    load_snapshot(orders, read_parquet(spark, source, schemas.ORDER_CHANGES))
+    """Merge the snapshot and its inserts, updates and deletes as they arrive, in any order.
+
+    Snapshot rows rank below every change, so a part of the snapshot may come late too.
+    """
     feed = follow_parquet(spark, source, schemas.ORDER_CHANGES, WHOLE_BACKLOG)
-    return start_upserts(_as_states(feed, *CHANGE_OPS), orders, progress, follow, merge_up_to_bytes)
+    states = _as_states(feed, SNAPSHOT_OP, *CHANGE_OPS)
+    return start_upserts(states, orders_table(spark, target), progress, follow)
 
 
-def merge_backlog(
-    spark: SparkSession, source: str, target: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_backlog(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Apply all captured changes to the stored snapshot in one merge, and report on each order.
 
     The outcome is 'unchanged', 'updated', 'inserted', 'deleted', or 'transient' for an order that
@@ -75,7 +69,7 @@ def merge_backlog(
     """
     feed = read_parquet(spark, source, schemas.ORDER_CHANGES)
     changes = _as_states(feed, *CHANGE_OPS)
-    orders = orders_table(spark, target, buckets)
+    orders = orders_table(spark, target)
     load_snapshot(orders, feed)
     before = orders.read()
     orders.merge(changes)

@@ -1,20 +1,22 @@
 """Page hits: a flood of single-row inserts is buffered, counted and upserted."""
 
-from datetime import UTC, datetime
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.utc import MINUTE, instant, start_of
+from logweir.functions.utc import MINUTE, start_of
 from logweir.operators.reducers import LatestWins, Totals
 from logweir.sources import schemas
 from logweir.sources.feeds import WHOLE_BACKLOG, follow_parquet
-from logweir.streaming.consumer import consume
-from logweir.streaming.inserts import start_table_views
-from logweir.streaming.upserts import MERGE_UP_TO_BYTES, start_upserts
-from logweir.streaming.views import View, feed_views, start_views
-from logweir.tables.keyed import DEFAULT_BUCKETS, KeyedTable
+from logweir.storage import Storage
+from logweir.streaming.consumer import HOLD_SECONDS, consume
+from logweir.streaming.counts import EMIT_SECONDS, running_count
+from logweir.streaming.inserts import follow_inserts, start_table_views
+from logweir.streaming.upserts import start_upserts
+from logweir.streaming.views import View, feed_views
+from logweir.tables.keyed import KeyedTable
 from logweir.tables.spec import Spread, TableSpec
 from logweir.tables.table import Table
 from logweir.tables.versions import Ticket
@@ -28,8 +30,6 @@ HITS_BY_PAGE = TableSpec(
     order_by=("page_id",),
 )
 
-ROW_COUNTS = TableSpec("row_total bigint, emitted_at timestamp", order_by=("emitted_at",))
-
 INSERT_PACE = TableSpec(
     "minute_start timestamp, row_total bigint, first_seq bigint, last_seq bigint",
     order_by=("minute_start",),
@@ -46,27 +46,36 @@ def replacing_table(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(Table.create(spark, target, HITS_BY_PAGE, if_exists="keep"), LAST_INSERT)
 
 
-def page_totals_table(
-    spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS
-) -> KeyedTable:
+def page_totals_table(spark: SparkSession, target: str) -> KeyedTable:
     """Each page's current totals and its number of versions."""
     columns = "page_id bigint, insert_seq bigint, url string, visits bigint, version_count bigint"
-    return KeyedTable.bucketed(spark, target, columns, PAGE_TOTAL, buckets)
+    return KeyedTable.by_key_range(spark, target, columns, PAGE_TOTAL)
 
 
 def upsert_hits(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    progress: str,
-    follow: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
-    merge_up_to_bytes: int = MERGE_UP_TO_BYTES,
+    spark: SparkSession, source: str, target: str, progress: str, follow: bool = False
 ) -> StreamingQuery:
     """Keep one row per page up to date from upserts that arrive out of order."""
     hits = follow_parquet(spark, source, schemas.PAGE_HITS, WHOLE_BACKLOG)
-    totals = page_totals_table(spark, target, buckets)
-    return start_upserts(hits, totals, progress, follow, merge_up_to_bytes)
+    return start_upserts(hits, page_totals_table(spark, target), progress, follow)
+
+
+class _Buffer:
+    """What has arrived in a folder since the last write began, against the limits for a flush."""
+
+    def __init__(self, storage: Storage, source: str, max_seconds: float, max_bytes: int):
+        self._storage, self._source = storage, source
+        self._max_seconds, self._max_bytes = max_seconds, max_bytes
+        self._taken, self._due_at = set(), 0.0
+
+    def reset(self) -> None:
+        self._due_at = time.monotonic() + self._max_seconds
+        self._taken = set(self._storage.list_files(self._source))
+
+    def has_room(self) -> bool:
+        files = self._storage.list_files(self._source).items()
+        waiting = sum(size for path, size in files if path not in self._taken)
+        return waiting < self._max_bytes and time.monotonic() + HOLD_SECONDS < self._due_at
 
 
 def buffer_hits(
@@ -80,12 +89,20 @@ def buffer_hits(
 ) -> StreamingQuery:
     """Gather tiny inserts into a few large files, sorted by time.
 
-    Whatever has arrived is written every `flush_seconds`. No write takes more than `flush_bytes`
-    of input, so a larger backlog goes out in several.
+    What has arrived is written after `flush_seconds` at the latest, and as soon as it amounts to
+    `flush_bytes`. Without `follow`, the backlog is written in steps of that size.
     """
-    hits = follow_parquet(spark, source, schemas.PAGE_HITS, flush_bytes)
+    hits = follow_parquet(
+        spark, source, schemas.PAGE_HITS, WHOLE_BACKLOG if follow else flush_bytes
+    )
     table = Table.create(spark, target, HITS_BY_TIME, if_exists="keep")
-    return start_views(hits, [View(table)], progress, follow, flush_seconds)
+    buffer = _Buffer(Storage(spark), source, flush_seconds, flush_bytes)
+
+    def flush(batch: DataFrame, ticket: Ticket) -> None:
+        buffer.reset()
+        feed_views(batch, [View(table)], ticket)
+
+    return consume(hits, flush, progress, follow, HOLD_SECONDS, hold=buffer.has_room)
 
 
 def count_live(
@@ -94,29 +111,22 @@ def count_live(
     target: str,
     progress: str,
     follow: bool = False,
-    every_seconds: float = 3,
+    every_seconds: float = EMIT_SECONDS,
 ) -> StreamingQuery:
-    """While a Parquet table grows, keep appending its row count and the time to `target`.
+    """While a stored table or a Parquet folder grows, keep appending its row count to `target`.
 
-    The count is Spark's own checkpointed state, so each new file is counted once and no column
-    is ever read.
+    Of a stored table the committed inserts are counted, each once, however it is compacted
+    meanwhile. The count never falls, and no column is ever read.
     """
-    counts = Table.create(spark, target, ROW_COUNTS, if_exists="keep")
-
-    def emit(total: DataFrame, ticket: Ticket) -> None:
-        stamped = total.withColumn("emitted_at", instant(datetime.now(UTC)))
-        feed_views(stamped, [View(counts)], ticket)
+    count = running_count(spark, target)
 
-    total = follow_parquet(spark, source, schemas.PAGE_HITS).agg(F.count("*").alias("row_total"))
-    return consume(total, emit, progress, follow, every_seconds, output_mode="complete")
+    def emit(rows: DataFrame, ticket: Ticket) -> None:
+        feed_views(rows, [count], ticket)
 
-
-def last_count(counts: Table) -> DataFrame:
-    """The last emission of `count_live`, or a count of 0 as of now if there has been none."""
-    return counts.read().agg(
-        F.zeroifnull(F.max("row_total")).alias("row_total"),
-        F.coalesce(F.max("emitted_at"), F.current_timestamp()).alias("emitted_at"),
-    )
+    if table := Table.find(spark, source):
+        return follow_inserts(table, emit, progress, follow, every_seconds)
+    files = follow_parquet(spark, source, schemas.PAGE_HITS)
+    return consume(files, emit, progress, follow, every_seconds)
 
 
 def insert_pace_table(spark: SparkSession, target: str) -> KeyedTable:

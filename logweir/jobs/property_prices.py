@@ -1,6 +1,7 @@
 """Property sales: raw CSV is bulk-loaded into a typed, sharded and sorted table."""
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 
 from logweir.functions.timestamps import parse_us_date
 from logweir.operators.binding import ERROR, accepted, first_problem, rejected
-from logweir.plans.scratch import cached
+from logweir.plans.concurrency import run_together
+from logweir.plans.scratch import materialize
+from logweir.plans.settings import prunable_timestamps
 from logweir.sources.csv_records import parse_text_csv
 from logweir.sources.folders import read_lines
 from logweir.tables.loading import REJECTED_LINES
 from logweir.tables.sharded import ShardedTable
 from logweir.tables.spec import TableSpec
-from logweir.tables.table import Table, append_together
+from logweir.tables.table import Table
 from logweir.tables.versions import Ticket
 
 _ADDRESS = ["addr1", "addr2", "street", "locality", "town", "district", "county"]
@@ -84,9 +87,10 @@ def load_sale_lines(
     spark = lines.sparkSession
     sales = ShardedTable.create(spark, target, SALES, shards, if_exists="keep")
     rejects = Table.create(spark, f"{target}/rejects", REJECTED_LINES, if_exists="keep")
-    with cached(parse_sales(lines)) as parsed:
-        inserts = [*sales.route(accepted(parsed)), (rejects, rejected(parsed))]
-        append_together(inserts, Ticket("sales load", load_no))
+    parsed, ticket = materialize(parse_sales(lines), "sales"), Ticket("sales load", load_no)
+    writes = [(sales, accepted(parsed)), (rejects, rejected(parsed))]
+    with prunable_timestamps(spark):
+        run_together(spark, [partial(table.append, rows, ticket) for table, rows in writes])
     return sales
 
 

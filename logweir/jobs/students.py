@@ -1,11 +1,14 @@
 """Students: a relational table is copied into a daily partitioned analytics table."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.utc import SECOND, start_of, utc_date_sql
 from logweir.operators.binding import unsigned
 from logweir.sources import schemas
 from logweir.sources.relational import DEFAULT_CONNECTIONS, read_snapshot
+from logweir.storage import Storage
 from logweir.tables.loading import REJECTED_ROWS, insert_by_position
 from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table
@@ -33,13 +36,18 @@ def copy_students(
     source_table: str = "students",
     split_on: str = "student_id",
     connections: int = DEFAULT_CONNECTIONS,
+    properties_file: str | None = None,
 ) -> Table:
     """Copy the table at a JDBC URL, or its Parquet export, to the table 'students' below `target`.
 
     Columns are matched by position, and rows that do not fit go to 'rejects'. A target holds one
-    snapshot: running the job on it again only completes an interrupted copy.
+    snapshot: running the job on it again only completes an interrupted copy. Credentials and
+    other connection properties may come from a JSON object in `properties_file`.
     """
-    snapshot = read_snapshot(spark, source, source_table, split_on, schemas.STUDENTS, connections)
+    properties = properties_file and json.loads(Storage(spark).read_text(properties_file))
+    snapshot = read_snapshot(
+        spark, source, source_table, split_on, schemas.STUDENTS, connections, properties
+    )
     students = Table.create(spark, f"{target}/students", STUDENTS, if_exists="keep")
     rejects = Table.create(spark, f"{target}/rejects", REJECTED_ROWS, if_exists="keep")
     insert_by_position(students, _in_whole_seconds(snapshot), rejects, Ticket("snapshot", 1))

@@ -1,20 +1,30 @@
 """Visits: enrichment from the dictionary of students."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.functions.utc import utc_date
 from logweir.operators.joins import join_unique, lookup
+from logweir.operators.reducers import Totals
 from logweir.sources import schemas
 from logweir.sources.feeds import follow_parquet
 from logweir.sources.relational import read_snapshot
+from logweir.streaming.counts import EMIT_SECONDS, running_count
 from logweir.streaming.dictionary import RefreshingDictionary
-from logweir.streaming.views import View, start_views
+from logweir.streaming.inserts import follow_inserts
+from logweir.streaming.views import View, feed_views, start_views
+from logweir.tables.keyed import KeyedTable
 from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table
+from logweir.tables.versions import Ticket
 
 # What the dictionary answers for a key that it does not know.
 UNKNOWN_NAME = "qqq"
 UNKNOWN_AGE = 0
+UNKNOWN_SIGNUP = date(1970, 1, 1)
 
 VISITS = TableSpec(schemas.USER_VISITS, order_by=("user_agent",))
 
@@ -23,6 +33,12 @@ ENRICHED_VISITS = TableSpec(
     order_by=("user_id",),
 )
 
+COHORTS = TableSpec(
+    "is_known boolean, signup_date date, user_agent string, visit_count bigint",
+    order_by=("signup_date", "user_agent"),
+)
+PER_COHORT = Totals(("is_known", "signup_date", "user_agent"), ("visit_count",))
+
 
 def _by_user_id(students: DataFrame) -> DataFrame:
     return students.withColumnRenamed("student_id", "user_id").select("user_id", "full_name", "age")
@@ -42,7 +58,7 @@ def join_students(visits: DataFrame, students: DataFrame) -> DataFrame:
 def student_names(
     spark: SparkSession, source: str, lifetime_seconds: float
 ) -> RefreshingDictionary:
-    """A dictionary of names that reloads from a JDBC URL or a Parquet export."""
+    """A dictionary of names that reloads from a JDBC URL, a stored table or a Parquet export."""
 
     def load() -> DataFrame:
         return _by_user_id(read_snapshot(spark, source, "students", "student_id", schemas.STUDENTS))
@@ -71,3 +87,41 @@ def enrich_visits(
     visits = follow_parquet(spark, source, schemas.USER_VISITS)
     names = student_names(spark, students, lifetime_seconds)
     return start_enrichment(visits, names, target, progress, follow)
+
+
+def cohorts_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The visits per signup date and user agent; created if it is missing."""
+    return KeyedTable(Table.create(spark, f"{target}/cohorts", COHORTS, "keep"), PER_COHORT)
+
+
+def summarize_cohorts(
+    visits: Table,
+    students: Table,
+    target: str,
+    progress: str,
+    follow: bool = False,
+    lifetime_seconds: float = 10,
+) -> StreamingQuery:
+    """While a stored table of visits fills, count them by their student's signup date and agent.
+
+    The dates are reloaded from the stored students after their lifetime. The table 'counts' below
+    `target` gets the running number of visits. Compacting either source changes nothing.
+    """
+
+    def load() -> DataFrame:
+        signups = students.read().select("student_id", utc_date("created_at"))
+        return signups.toDF("user_id", "signup_date")
+
+    dates = RefreshingDictionary(load, "user_id", {"signup_date": UNKNOWN_SIGNUP}, lifetime_seconds)
+
+    def as_counts(rows: DataFrame) -> DataFrame:
+        per_user = rows.groupBy("user_id", "user_agent").agg(F.count("*").alias("visit_count"))
+        return dates.enrich(per_user)
+
+    cohorts = View(cohorts_table(visits.spark, target).table, as_counts, PER_COHORT)
+    views = [cohorts, running_count(visits.spark, f"{target}/counts")]
+
+    def apply_rows(rows: DataFrame, ticket: Ticket) -> None:
+        feed_views(rows, views, ticket)
+
+    return follow_inserts(visits, apply_rows, progress, follow, EMIT_SECONDS)

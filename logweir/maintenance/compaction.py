@@ -1,37 +1,51 @@
-"""Rewriting many small files into a few sorted ones."""
+"""Rewriting many small files into a few that cover separate ranges of the sort key."""
 
+from itertools import accumulate
+
+from logweir.maintenance.mutations import apply_mutations
 from logweir.operators.reducers import Reducer
-from logweir.tables.table import Table
-from logweir.tables.versions import Folder
+from logweir.tables.table import FILE_BYTES, Table
+from logweir.tables.versions import Folder, by_volume
+
+
+def _stored_together(table: Table) -> list[list[Folder]]:
+    """The folders of each partition on each volume."""
+    return [part for folders in table.partitions.values() for part in by_volume(folders).values()]
+
 
-SMALL_FILE_BYTES = 16 * 2**20
+def _is_compact(folders: list[Folder]) -> bool:
+    is_one_rewrite = len({folder.write_id for folder in folders}) == 1 and folders[0].compacted
+    return is_one_rewrite or sum(folder.file_total for folder in folders) == 1
+
+
+def compact(table: Table, file_bytes: int = FILE_BYTES, *, reducer: Reducer | None = None) -> None:
+    """Rewrite every partition that is not compact already into files of about `file_bytes`.
+
+    With a reducer the rows are also folded by key.
+    """
+    apply_mutations(table)
+    due = [folder for part in _stored_together(table) if not _is_compact(part) for folder in part]
+    table.rewrite(due, reducer and reducer.fold, file_bytes)
 
 
-def _worth_rewriting(
-    folders: list[Folder], small_file_bytes: int, min_inserts: int
-) -> list[Folder]:
-    small = [
-        folder for folder in folders if folder.size_bytes < folder.file_total * small_file_bytes
-    ]
-    enough = len(small) >= min_inserts and sum(folder.file_total for folder in small) > 1
-    return small if enough else []
+def _of_like_size(folders: list[Folder]) -> list[Folder]:
+    """The smallest folders, up to the last that is no larger than all smaller ones together."""
+    ascending = sorted(folders, key=lambda folder: folder.size_bytes)
+    totals = accumulate(folder.size_bytes for folder in ascending)
+    fitting = [at for at, total in enumerate(totals) if 2 * ascending[at].size_bytes <= total]
+    return ascending[: fitting[-1] + 1] if fitting else []
 
 
-def compact(
-    table: Table,
-    small_file_bytes: int = SMALL_FILE_BYTES,
-    min_inserts: int = 1,
-    *,
-    reducer: Reducer | None = None,
-) -> None:
-    """Merge the small files of each partition that has them from at least `min_inserts` inserts.
+def compact_recent(table: Table, min_folders: int, reducer: Reducer | None = None) -> None:
+    """The compaction that a stream can afford between batches.
 
-    Large files and tidy partitions are not read, so the cost follows the new data and not the
-    size of the table. With a reducer the merged rows are also folded by key.
+    A partition's folders are merged once there are `min_folders` of them, leaving out those that
+    outweigh the rest or are full single files. A row is so rewritten only when its folder doubles.
     """
-    chosen = [
-        folder
-        for folders in table.partitions.values()
-        for folder in _worth_rewriting(folders, small_file_bytes, min_inserts)
-    ]
-    table.rewrite(chosen, reducer.fold if reducer else None)
+    apply_mutations(table)
+    due = []
+    for folders in _stored_together(table):
+        unfilled = [x for x in folders if x.file_total > 1 or 2 * x.size_bytes < FILE_BYTES]
+        if len(alike := _of_like_size(unfilled)) >= min_folders:
+            due += alike
+    table.rewrite(due, reducer and reducer.fold)

@@ -1,14 +1,11 @@
 """Reads the sizes and counts that Parquet files keep in their footers. Runs inside tasks."""
 
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 
-# The file systems on which Arrow can fetch a footer by itself.
-ARROW_SCHEMES = ("file", "s3", "s3a", "gs")
+from logweir.sources.direct_reads import locate
 
 FOOTER_COLUMNS = """
     path string, length bigint, row_total bigint, marks bigint, col_name string, null_total bigint,
@@ -23,15 +20,9 @@ def _null_total(parquet: pq.ParquetFile, name: str, chunks: Sequence) -> int:
     return sum(batch[0].null_count for batch in parquet.iter_batches(columns=[name]))
 
 
-def _open(path: str, content: bytes | None) -> pq.ParquetFile:
-    if content is not None:
-        return pq.ParquetFile(pa.BufferReader(content))
-    system, inner_path = FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://"))
-    return pq.ParquetFile(inner_path, filesystem=system)
-
-
-def _measure(path: str, length: int, content: bytes | None = None) -> Iterator[dict]:
-    with _open(path, content) as parquet:
+def _measure(path: str, length: int) -> Iterator[dict]:
+    system, inner_path = locate(path)
+    with pq.ParquetFile(inner_path, filesystem=system) as parquet:
         footer = parquet.metadata
         groups = [footer.row_group(at) for at in range(footer.num_row_groups)]
         stored = [group.column(at) for group in groups for at in range(group.num_columns)]
@@ -50,7 +41,7 @@ def _measure(path: str, length: int, content: bytes | None = None) -> Iterator[d
 
 
 def read_footers(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of FOOTER_COLUMNS per file and column, from `path`, `length` and any `content`."""
+    """One row of FOOTER_COLUMNS per file and column, fetched by range from `path` and `length`."""
     for batch in files:
         if rows := [row for file in batch.to_pylist() for row in _measure(**file)]:
             yield pa.RecordBatch.from_pylist(rows)

@@ -10,7 +10,7 @@ from logweir.functions.text import percent_decoded
 from logweir.maintenance import footers
 from logweir.plans.scratch import cached
 from logweir.plans.shipping import ship_with_tasks
-from logweir.sources import schemas
+from logweir.sources import direct_reads, schemas
 from logweir.storage import escape_glob
 from logweir.tables.spec import Spread, TableSpec, no_rows
 from logweir.tables.table import Table, append_together
@@ -41,11 +41,9 @@ def _measure_files(table: Table) -> DataFrame:
     if not folders:
         return no_rows(table.spark, footers.FOOTER_COLUMNS)
     files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-    # On other file systems Spark has to fetch each file whole.
-    content = [] if table.location.split(":")[0] in footers.ARROW_SCHEMES else ["content"]
     ship_with_tasks(footers)
-    listed = files.select("path", "length", *content)
-    return listed.mapInArrow(footers.read_footers, footers.FOOTER_COLUMNS)
+    ship_with_tasks(direct_reads)
+    return files.select("path", "length").mapInArrow(footers.read_footers, footers.FOOTER_COLUMNS)
 
 
 def take_inventory(table: Table, destination: str, host: str = "local") -> Inventory:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from logweir.functions.utc import as_utc
+from logweir.maintenance.mutations import apply_mutations
 from logweir.tables.table import Table
 
 
@@ -16,6 +17,7 @@ def expire(table: Table, column: str, retention: timedelta, as_of: datetime) ->
     by that date, whole partitions are dropped and no data is read. Otherwise only the folders
     that hold an expired row are rewritten. `Table.unused_folders` lists the files left behind.
     """
+    apply_mutations(table)
     cutoff = as_utc(as_of) - retention
     is_date = isinstance(table.spec.schema[column].dataType, DateType)
     if is_date and column == table.spec.partition_by:

@@ -18,9 +18,6 @@ from logweir.tables.table import DATA_FILE, Table
 
 _FILE = (SOURCE_FOLDER, DATA_FILE)
 
-# Beyond this many admitted files, a lookup names their folders and reads those whole.
-MAX_LISTED_FILES = 100_000
-
 
 class _FileIndex(Companion):
     def _read_admitted(self, admits: Column) -> DataFrame:
@@ -28,12 +25,9 @@ class _FileIndex(Companion):
         coverage = self.coverage()
         folder_of = {folder.key: folder for folder in coverage.covered}
         admitted = self.side.read(folders=coverage.current).where(admits)
-        files = admitted.select(SOURCE_FOLDER, "source_file").take(MAX_LISTED_FILES + 1)
-        if len(files) <= MAX_LISTED_FILES:
-            candidates = self.table.read_files((folder_of[key], name) for key, name in files)
-        else:
-            keys = admitted.agg(F.collect_set(SOURCE_FOLDER)).first()[0]
-            candidates = self.table.read(folders=[folder_of[key] for key in keys])
+        # Spark holds the name of every file that a scan reads, so these are never too many.
+        files = admitted.select(SOURCE_FOLDER, "source_file").collect()
+        candidates = self.table.read_files((folder_of[key], name) for key, name in files)
         return candidates.union(self.table.read(folders=coverage.uncovered))
 
 

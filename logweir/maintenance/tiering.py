@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.utc import instant
+from logweir.maintenance.mutations import apply_mutations
 from logweir.plans.concurrency import run_together
 from logweir.plans.settings import prunable_timestamps
 from logweir.storage import Storage
@@ -70,6 +71,7 @@ class TieredTable:
 
     def apply_rules(self, as_of: datetime) -> None:
         """Move the rows that lie in the wrong tier, because they aged or the rules changed."""
+        apply_mutations(self.table)
         belonging = self._belonging(as_of)
         searches = [
             partial(self.table.folders_with, ~belonging.get(location, F.lit(False)), folders)

@@ -17,9 +17,10 @@ def _with_tie_breaker(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_TIE_BREAKER, F.xxhash64(F.spark_partition_id(), *scalars))
 
 
-def partition_evenly(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """`repartitionByRange` that splits hot keys."""
-    return _with_tie_breaker(rows).repartitionByRange(*keys, _TIE_BREAKER).drop(_TIE_BREAKER)
+def partition_evenly(rows: DataFrame, *keys: Column | str, count: int | None = None) -> DataFrame:
+    """`repartitionByRange` that splits hot keys. Without a `count`, Spark sizes the partitions."""
+    arguments = [count, *keys] if count else keys
+    return _with_tie_breaker(rows).repartitionByRange(*arguments, _TIE_BREAKER).drop(_TIE_BREAKER)
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:

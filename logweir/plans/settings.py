@@ -23,3 +23,9 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 def prunable_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
     """Write timestamps as integers. Spark's default format has no statistics to skip files by."""
     return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would otherwise start a task for each of the many paths that a read names."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)

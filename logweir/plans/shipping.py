@@ -8,6 +8,6 @@ from pyspark import cloudpickle
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install of it.
 
-    The module must not import anything else from this library.
+    Whatever else its task-side code uses from this library must be shipped too.
     """
     cloudpickle.register_pickle_by_value(module)

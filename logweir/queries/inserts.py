@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from logweir.functions.arithmetic import finite
 from logweir.jobs import events, fills, messages, page_hits, students
+from logweir.maintenance.compaction import compact
 from logweir.operators.binding import unsigned
 from logweir.plans.scratch import scratch_folder
 from logweir.queries.common import drain
 from logweir.sources.feeds import feed_location, read_feed
 from logweir.sources.hosts import read_hosts, write_per_host
+from logweir.streaming.counts import last_count
 from logweir.tables.loading import REJECTED_ROWS, insert_by_name, insert_by_position
 from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table, append_together
@@ -105,9 +107,20 @@ BUFFERED_SMALL_INSERTS_SQL = "SELECT insert_seq, page_id, url, visits, inserted_
 
 
 def live_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last running total that was emitted while the page hits arrived."""
-    target = drain(page_hits.count_live, spark, data_dir, "page_hits")
-    return page_hits.last_count(Table.open(spark, target))
+    """The last running total of a stored table that was filled with page hits and compacted."""
+    folder = scratch_folder(spark, "live-count")
+    hits = Table.create(spark, f"{folder}/hits", page_hits.HITS_BY_TIME)
+    hits.append_each(read_feed(spark, data_dir, "page_hits"), "batch_no")
+    compact(hits)
+    target = f"{folder}/counts"
+    page_hits.count_live(spark, hits.location, target, f"{folder}/progress").awaitTermination()
+    return last_count(Table.open(spark, target))
+
+
+def random_samples_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A test table with a normally distributed number and a random text for each page hit."""
+    hits = read_feed(spark, data_dir, "page_hits")
+    return fills.fill_samples(hits, scratch_folder(spark, "samples")).read()
 
 
 def students_snapshot_copy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Totals that are kept as mergeable partial states."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logweir.jobs import domain_views, log_summaries, page_hits
+from logweir.jobs import domain_views, log_summaries, page_hits, visits
 from logweir.maintenance.compaction import compact
 from logweir.plans.scratch import scratch_folder
 from logweir.queries.common import drain
+from logweir.sources import schemas
 from logweir.sources.feeds import read_feed
+from logweir.streaming.counts import last_count
+from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table
 
 _VIEWS = """
@@ -107,3 +111,35 @@ SELECT date_trunc('minute', inserted_at) AS minute_start, count(*) AS row_total,
        min(insert_seq) AS first_seq, max(insert_seq) AS last_seq
 FROM page_hits GROUP BY ALL
 """
+
+
+def visits_cohort_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per signup date and agent, counted while their table was filled and compacted."""
+    folder = scratch_folder(spark, "cohorts")
+    students = Table.create(
+        spark, f"{folder}/students", TableSpec(schemas.STUDENTS, ("student_id",))
+    )
+    enrolled = read_feed(spark, data_dir, "students")
+    students.append_each(enrolled.withColumn("weekday", F.weekday("created_at")), "weekday")
+    compact(students)
+
+    stored = Table.create(spark, f"{folder}/visits", visits.VISITS)
+    feed, target = read_feed(spark, data_dir, "user_visits"), f"{folder}/target"
+
+    def insert_and_catch_up(rows: DataFrame) -> None:
+        stored.append_each(rows, "batch_no")
+        visits.summarize_cohorts(stored, students, target, f"{folder}/progress").awaitTermination()
+
+    insert_and_catch_up(feed.where("batch_no <= 2"))
+    compact(stored)
+    insert_and_catch_up(feed.where("batch_no > 2"))
+    total = last_count(Table.open(spark, f"{target}/counts")).select("row_total").scalar()
+    return visits.cohorts_table(spark, target).read().withColumn("live_total", total)
+
+
+VISITS_COHORT_LIVE_SUMMARY_SQL = """
+SELECT student_id IS NOT NULL AS is_known,
+       coalesce(created_at::DATE, DATE '1970-01-01') AS signup_date, user_agent,
+       count(*) AS visit_count, (SELECT count(*) FROM user_visits) AS live_total
+FROM user_visits LEFT JOIN students ON user_id = student_id GROUP BY 1, 2, 3
+"""

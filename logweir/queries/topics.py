@@ -1,11 +1,12 @@
 """Loading message topics."""
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.jobs import audience, readings
+from logweir.jobs import audience, configured_topics, readings
 from logweir.jobs.visits import UNKNOWN_NAME
 from logweir.plans.scratch import scratch_folder
 from logweir.queries.common import drain
@@ -13,6 +14,7 @@ from logweir.queries.sql_parts import INTEGER_PATTERN, UTC_TIME_PATTERN, loose_f
 from logweir.reports.topics import delivery_gaps
 from logweir.sources.feeds import feed_location, read_feed
 from logweir.sources.topics import POSITION
+from logweir.storage import Storage
 from logweir.tables.table import Table
 
 _READING_PATTERN = ",".join(
@@ -124,3 +126,39 @@ SELECT topic, partition_no, count(DISTINCT msg_offset) AS message_count,
        greatest(max(step) - 1, 0) AS longest_gap
 FROM steps GROUP BY topic, partition_no
 """
+
+
+_RATING_FIELDS = [{"name": "rated_at", "type": "long"}, {"name": "stars", "type": "long"}]
+
+PROFILES_AND_RATINGS = {
+    "schemas": audience.SCHEMAS | {4: {"type": "record", "name": "vote", "fields": _RATING_FIELDS}},
+    "tables": {
+        "profiles": {
+            "topics": ["datagen_users", "old_datagen_users"],
+            "columns": "userid string NOT NULL, regionid string NOT NULL, tier string",
+            "order_by": ["userid"],
+        },
+        "ratings": {
+            "topics": ["datagen_ratings"],
+            "columns": "stars bigint NOT NULL, rated_at bigint NOT NULL",
+            "order_by": ["rated_at"],
+        },
+    },
+}
+
+
+def configured_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each message that a configuration file routes to profiles or ratings."""
+    folder = scratch_folder(spark, "configured-topics")
+    config, source = f"{folder}/routes.json", feed_location(data_dir, "topic_messages")
+    Storage(spark).publish_text(config, json.dumps(PROFILES_AND_RATINGS))
+    locations = config, source, f"{folder}/target", f"{folder}/progress"
+    configured_topics.load_configured_topics(spark, *locations).awaitTermination()
+
+    messages = Table.open(spark, f"{folder}/target/{configured_topics.QUARANTINE}").read()
+    for name in PROFILES_AND_RATINGS["tables"]:
+        stored = Table.open(spark, f"{folder}/target/{name}").read()
+        stored = stored.withColumns({"target_name": F.lit(name), "outcome": F.lit("stored")})
+        messages = messages.unionByName(stored, allowMissingColumns=True)
+    values = "userid", "regionid", "tier", "rated_at", "stars"
+    return messages.select(*POSITION, "target_name", "outcome", *values)

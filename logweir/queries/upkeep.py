@@ -10,9 +10,10 @@ from logweir.jobs.page_hits import HITS_BY_TIME
 from logweir.maintenance.backup import back_up_partition, restore_partition
 from logweir.maintenance.compaction import compact
 from logweir.maintenance.inventory import take_inventory
+from logweir.maintenance.mutations import apply_mutations, submit_mutation
 from logweir.maintenance.retention import expire
 from logweir.maintenance.tiering import Tier, TieredTable
-from logweir.plans.scratch import scratch_folder
+from logweir.plans.scratch import materialize, scratch_folder
 from logweir.queries.common import AS_OF
 from logweir.queries.lookups import QUERY_LOG_BY_DAY
 from logweir.reports.fleet import rows_of_kind
@@ -115,8 +116,10 @@ def retier_after_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
     old_rules = TieredTable(table, "inserted_at", _hit_tiers(folder, cold=20))
     old_rules.append(read_feed(spark, data_dir, "page_hits"), AS_OF)
     before = old_rules.read().select("insert_seq", F.col("tier").alias("old_tier"))
+    before = materialize(before, "old-tiers")
     new_rules = TieredTable(table, "inserted_at", _hit_tiers(folder, warm=10, cold=20))
     new_rules.apply_rules(AS_OF)
+    table.purge()
     moves = new_rules.read().join(before, "insert_seq")
     return moves.select("insert_seq", "page_id", "inserted_at", "old_tier", "tier")
 
@@ -187,3 +190,26 @@ def restore_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESTORE_FROM_BACKUP_SQL = "SELECT *, inserted_at::DATE AS partition_date FROM page_hits"
+
+
+def hits_apply_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page hits after a correction and a delete that were submitted before the later batches."""
+    hits = read_feed(spark, data_dir, "page_hits")
+    table = Table.create(spark, scratch_folder(spark, "mutations"), HITS_BY_DAY)
+    table.append(hits.where("batch_no <= 2"))
+    submit_mutation(table, "url IS NULL", ["url = ''", "visits = 0"])
+    outdated = "visits = 0 AND inserted_at < TIMESTAMP '2024-06-01 00:00:00Z'"
+    submit_mutation(table, outdated, delete=True)
+    table.append(hits.where("batch_no > 2"))
+    apply_mutations(table)
+    return table.read().drop("partition_date")
+
+
+HITS_APPLY_MUTATIONS_SQL = """
+FROM (
+    SELECT * REPLACE (if(batch_no <= 2, coalesce(url, ''), url) AS url,
+                      if(batch_no <= 2 AND url IS NULL, 0, visits) AS visits)
+    FROM page_hits
+)
+WHERE (batch_no <= 2 AND visits = 0 AND inserted_at < TIMESTAMP '2024-06-01') IS NOT TRUE
+"""

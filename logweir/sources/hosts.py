@@ -1,6 +1,7 @@
 """Tables that every host keeps for itself, read together as one."""
 
 import logging
+import posixpath
 from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote_plus
@@ -9,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.text import percent_decoded
 from logweir.operators.joins import join_unique
+from logweir.plans.settings import listing_in_one_wave
 from logweir.storage import Storage, escape_glob
 from logweir.tables.spec import no_rows
 from logweir.tables.writer import sorted_write
@@ -35,25 +38,31 @@ def read_hosts(
     """The Parquet rows below every host's location, tagged with their `host`.
 
     A host whose location does not exist is an error unless `skip_unavailable` is set. Locations
-    of the same depth share one scan, so the plan does not grow with the size of the fleet.
+    of the same depth share one scan, so the plan does not grow with the size of the fleet. Hosts
+    are found by listing each parent folder once.
     """
     storage = Storage(spark)
+    places = {host: posixpath.split(location.rstrip("/")) for host, location in locations.items()}
+    parents = {parent for parent, _ in places.values()}
+    absolute = {parent: storage.qualify(parent or ".") for parent in parents}
+    present = {entry.location for entry in storage.children(absolute.values())}
     by_depth: dict[int, dict[str, str]] = {}
-    for host, location in locations.items():
-        if storage.exists(location):
-            folder = storage.qualify(location)
-            by_depth.setdefault(folder.count("/") + 1, {})[host] = folder
+    for host, (parent, name) in places.items():
+        if (location := posixpath.join(absolute[parent], name)) in present:
+            by_depth.setdefault(location.count("/") + 1, {})[host] = location
         elif skip_unavailable:
             log.warning("skipping host %s: %s does not exist", host, location)
         else:
             raise FileNotFoundError(f"host {host} is unavailable: {location} does not exist")
 
     def scan(depth: int, folders: dict[str, str]) -> DataFrame:
-        uris = [storage.file_uri(folder) for folder in folders.values()]
-        hosts = spark.createDataFrame(pa.table({"host": list(folders), "_folder": uris}))
+        names = {"host": list(folders), "_folder": list(folders.values())}
+        hosts = spark.createDataFrame(pa.table(names))
         paths = map(escape_glob, set(folders.values()))
-        rows = spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
-        located = rows.withColumn("_folder", F.substring_index("_metadata.file_path", "/", depth))
+        with listing_in_one_wave(spark):
+            rows = spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
+        folder = percent_decoded(F.substring_index("_metadata.file_path", "/", depth))
+        located = rows.withColumn("_folder", folder)
         return join_unique(located, hosts, "_folder").drop("_folder")
 
     scans = [scan(depth, folders) for depth, folders in by_depth.items()]

@@ -5,9 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.sources.feeds import read_parquet
+from logweir.tables.table import Table
 
 DEFAULT_CONNECTIONS = 16
 
+# Some connectors would otherwise hold a whole range of rows in memory.
+_DEFAULT_PROPERTIES = {"fetchsize": "10000"}
+
 
 def read_database_table(
     spark: SparkSession,
@@ -21,7 +25,7 @@ def read_database_table(
 
     The first and last ranges are open-ended, so rows outside the bounds are read too.
     """
-    properties = dict(properties or {})
+    properties = {**_DEFAULT_PROPERTIES, **(properties or {})}
     extremes = f"(SELECT MIN({split_on}) AS low, MAX({split_on}) AS high FROM {table}) extremes"
     low, high = spark.read.jdbc(url, extremes, properties=properties).first()
     if low is None:
@@ -44,8 +48,11 @@ def read_snapshot(
     split_on: str,
     export_columns: str,
     connections: int = DEFAULT_CONNECTIONS,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A table from a 'jdbc:' URL or, for any other source, from its Parquet export there."""
+    """A table from a 'jdbc:' URL with its connection `properties`, a stored table or an export."""
     if source.startswith("jdbc:"):
-        return read_database_table(spark, source, table, split_on, connections)
+        return read_database_table(spark, source, table, split_on, connections, properties)
+    if stored := Table.find(spark, source):
+        return stored.read()
     return read_parquet(spark, source, export_columns)

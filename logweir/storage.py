@@ -1,20 +1,36 @@
 """Folder listings and small metadata files on any file system that Spark can reach."""
 
+import json
 import re
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_COLLECTIONS = "org.apache.commons.collections4"
+_LISTERS = ThreadPoolExecutor(16, "logweir-listing")
+
 
 def escape_glob(location: str) -> str:
     """Quote the characters that Spark's readers would take for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+class Entry(NamedTuple):
+    """A file or folder, by its absolute location."""
+
+    location: str
+    is_folder: bool
+    size: int
+
+
 class Storage:
     """Hadoop's file system API with the session's credentials and settings."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -50,11 +66,39 @@ class Storage:
         matches = [status.getPath().toString() for status in system.globStatus(path) or ()]
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
-    def measure(self, folder: str) -> tuple[int, int]:
-        """The number of files in a folder and their total bytes."""
-        system, path = self._resolve(folder)
-        summary = system.getContentSummary(path)
-        return summary.getFileCount(), summary.getLength()
+    def _texts(self, objects, getter: str) -> list[str]:
+        """One property of many Java objects, fetched at once. A call for each would be slow."""
+        call = getattr(self._jvm, f"{_COLLECTIONS}.TransformerUtils").invokerTransformer(getter)
+        values = getattr(self._jvm, f"{_COLLECTIONS}.CollectionUtils").collect(objects, call)
+        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(values, "\0\0")
+        return joined.split("\0\0") if joined else []
+
+    def children(self, folders: Iterable[str]) -> list[Entry]:
+        """What lies directly in some folders, which are listed side by side. Any may be missing."""
+
+        def list_folder(folder: str):
+            system, path = self._resolve(folder)
+            return system.listStatus(path) if system.exists(path) else None
+
+        found = getattr(self._jvm, "java.util.ArrayList")()
+        add_all = getattr(self._jvm, f"{_COLLECTIONS}.CollectionUtils").addAll
+        iterate = getattr(self._jvm, f"{_COLLECTIONS}.iterators.ArrayIterator")
+        for statuses in _LISTERS.map(list_folder, folders):
+            if statuses is not None:
+                add_all(found, iterate(statuses))
+        columns = (self._texts(found, getter) for getter in ("getPath", "isDirectory", "getLen"))
+        listed = zip(*columns, strict=True)
+        return [Entry(path, is_folder == "true", int(size)) for path, is_folder, size in listed]
+
+    def list_files(self, folder: str) -> dict[str, int]:
+        """The size of every file below a folder, empty and hidden ones too, by relative path."""
+        root = self.qualify(folder).rstrip("/")
+        sizes, folders = {}, [root]
+        while entries := folders and self.children(folders):
+            files = (entry for entry in entries if not entry.is_folder)
+            sizes |= {file.location[len(root) + 1 :]: file.size for file in files}
+            folders = [entry.location for entry in entries if entry.is_folder]
+        return sizes
 
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
@@ -84,6 +128,37 @@ class Storage:
             raise OSError(f"could not rename {source} to {destination}")
 
 
+class Journal:
+    """Small JSON notes in a folder, numbered from 1, each written once and whole."""
+
+    def __init__(self, storage: Storage, folder: str):
+        self._storage, self._folder, self._known = storage, folder, 0
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
+
+    def count(self) -> int:
+        """The number of the last note, found in a logarithmic number of probes and no listing."""
+        number, stride = self._known, 1
+        while stride:
+            if self._storage.exists(self._file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._known = number
+        return number
+
+    def read(self, number: int):
+        return json.loads(self._storage.read_text(self._file(number)))
+
+    def add(self, note: object, number: int | None = None) -> int:
+        """Write the next note, or the one of the given number. FileExistsError if that is taken."""
+        number = number or self.count() + 1
+        self._storage.publish_text(self._file(number), json.dumps(note))
+        self._known = number
+        return number
+
+
 class OwnFolders:
     """Hands out fresh folders and is the only way the library deletes anything.
 

@@ -1,6 +1,7 @@
 """Running a stream batch by batch, and keeping or forgetting its progress."""
 
 import json
+import time
 from collections.abc import Callable
 from functools import cache
 
@@ -12,6 +13,9 @@ from logweir.tables.versions import Ticket
 
 DEFAULT_PACE_SECONDS = 10
 
+# How often a held stream asks whether it may go on.
+HOLD_SECONDS = 0.5
+
 _START = "start-"
 
 
@@ -25,22 +29,28 @@ def _query_name(storage: Storage, progress: str) -> str:
     return f"logweir {storage.qualify(progress)}"
 
 
+def _running(spark: SparkSession, name: str) -> list[StreamingQuery]:
+    return [query for query in spark.streams.active if query.name == name and query.isActive]
+
+
 def consume(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, Ticket], None],
     progress: str,
     follow: bool = False,
     every_seconds: float = DEFAULT_PACE_SECONDS,
-    output_mode: str = "append",
+    hold: Callable[[], bool] | None = None,
 ) -> StreamingQuery:
     """Start handing micro-batches to `apply_batch`, resuming from the `progress` location.
 
     The query ends when the input that is there now has been worked off, or with `follow` goes on
     at the given pace. Spark repeats a batch after a failure. It then comes with the same ticket,
-    by which tables that already hold it skip it.
+    by which tables that already hold it skip it. While it follows, the next batch waits for as long
+    as `hold` returns true.
     """
     storage = Storage(stream.sparkSession)
     checkpoint = f"{progress}/{_START}{_starts(storage, progress)}"
+    name = _query_name(storage, progress)
 
     @cache
     def stream_id() -> str:
@@ -48,12 +58,13 @@ def consume(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, Ticket(stream_id(), batch_id))
+        while follow and hold and _running(stream.sparkSession, name) and hold():
+            time.sleep(HOLD_SECONDS)
 
     pace = {"processingTime": f"{every_seconds} seconds"} if follow else {"availableNow": True}
     return (
-        stream.writeStream.queryName(_query_name(storage, progress))
+        stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .outputMode(output_mode)
         .trigger(**pace)
         .foreachBatch(on_batch)
         .start()
@@ -62,10 +73,8 @@ def consume(
 
 def stop_consumer(spark: SparkSession, progress: str) -> None:
     """Stop this session's query on a progress location, if it has one."""
-    name = _query_name(Storage(spark), progress)
-    for query in spark.streams.active:
-        if query.name == name:
-            query.stop()
+    for query in _running(spark, _query_name(Storage(spark), progress)):
+        query.stop()
 
 
 def rewind(spark: SparkSession, progress: str) -> None:

@@ -3,17 +3,18 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from itertools import accumulate, groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.text import matches_glob
 from logweir.functions.utc import instant
 from logweir.operators.binding import ERROR, accepted, rejected
-from logweir.operators.joins import join_unique
 from logweir.plans.scratch import cached
-from logweir.plans.sizing import fits_broadcast
+from logweir.sources.folders import DropFolder
+from logweir.storage import Journal, Storage
 from logweir.streaming.consumer import consume
 from logweir.streaming.views import keep_tidy
 from logweir.tables.loading import REJECTED_LINES
@@ -21,7 +22,12 @@ from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table, append_together
 from logweir.tables.versions import Ticket
 
-# The two times enclose the reading and parsing of the poll's files.
+# How much of a backlog is parsed, and cached for its three writes, at a time.
+LOAD_BYTES = 64 * 2**30
+
+_WRITER = "file queue"
+
+# The two times enclose the reading and parsing of the files that were loaded together.
 FILE_LOG = TableSpec(
     """file_path string, poll_no int, rows_processed bigint, rows_rejected bigint, status string,
     processing_start_time timestamp, processing_end_time timestamp""",
@@ -71,64 +77,93 @@ class QueueRules:
         return QueueTables(table("rows", self.spec), table("log", FILE_LOG), rejects)
 
 
+def _in_loads(sizes: dict[str, int], load_bytes: int) -> list[list[str]]:
+    """The paths in order, cut into runs of about `load_bytes`."""
+    paths = sorted(sizes)
+    before = dict(zip(paths, accumulate(map(sizes.get, paths), initial=0), strict=False))
+    return [list(load) for _, load in groupby(paths, lambda path: before[path] // load_bytes)]
+
+
 class FileQueue:
-    """Loads a stream of rows that carry their `file_path`. One micro-batch is one poll.
+    """Watches a folder, and loads what each poll admits in steps of about `load_bytes`.
 
-    The log decides what is new, so even a lost checkpoint loads no file twice. It is committed
-    last, so a batch that is repeated after a stop admits the same files again.
+    The log decides what is new, so even a lost checkpoint loads no file twice. A poll notes the
+    files that it admits before it loads any, so after a stop exactly those loads are completed.
     """
 
-    def __init__(self, rules: QueueRules, files: DataFrame, target: str):
-        self.tables = rules.tables(files.sparkSession, target)
-        self._ordered = rules.ordered
-        columns = list(dict.fromkeys(["file_path", *rules.spec.input_schema.names, ERROR]))
-        if rules.quarantine:
-            columns.append(F.when(F.col(ERROR).isNotNull(), F.col("line_text")).alias("line_text"))
-        matching = files.where(matches_glob("file_path", rules.pattern))
-        self._parsed = rules.parse(matching).select(columns)
+    def __init__(
+        self, rules: QueueRules, folder: DropFolder, target: str, load_bytes: int = LOAD_BYTES
+    ):
+        self.tables = rules.tables(folder.spark, target)
+        self._rules, self._folder, self._load_bytes = rules, folder, load_bytes
+        self._polls = Journal(Storage(folder.spark), f"{target}/_polls")
 
     def start(
         self, progress: str, follow: bool = False, poll_no: int | None = None
     ) -> StreamingQuery:
-        """Start polling. The log counts polls from 1, unless a scheduler gives its `poll_no`."""
-
-        def apply_batch(batch: DataFrame, ticket: Ticket) -> None:
-            if not self.tables.log.has_applied(ticket):
-                self._load(batch, ticket, ticket.sequence + 1 if poll_no is None else poll_no)
+        """Poll once, or with `follow` at every tick of a stream.
+
+        The log counts the polls that found something from 1, unless a scheduler gives `poll_no`.
+        """
+        clock = self._folder.spark.readStream.format("rate-micro-batch")
+        ticks = clock.load(rowsPerBatch=1, numPartitions=1)
+        return consume(ticks, lambda *_: self._poll(poll_no), progress, follow)
+
+    def _poll(self, poll_no: int | None) -> None:
+        if last := self._polls.count():
+            self._work_off(self._polls.read(last))
+        sizes = self._folder.list_files(self._rules.pattern)
+        if admitted := {path: sizes[path] for path in self._admit(list(sizes))}:
+            poll = {
+                "poll_no": last + 1 if poll_no is None else poll_no,
+                "first_load": self.tables.log.last_applied(_WRITER) + 1,
+                "loads": _in_loads(admitted, self._load_bytes),
+            }
+            self._polls.add(poll)
+            self._work_off(poll)
+
+    def _names(self, paths: list[str]) -> DataFrame:
+        return self._folder.spark.createDataFrame(pa.table({"file_path": paths}))
+
+    def _admit(self, paths: list[str]) -> list[str]:
+        if not paths or not self.tables.log.folders:
+            return paths
+        loaded = self.tables.log.read().select("file_path")
+        if self._rules.ordered:
+            high_mark = loaded.agg(F.max("file_path")).first()[0]
+            return [path for path in paths if path > high_mark]
+        return self._names(paths).join(loaded, "file_path", "left_anti").toArrow()[0].to_pylist()
 
-        return consume(self._parsed, apply_batch, progress, follow)
+    def _work_off(self, poll: dict) -> None:
+        for number, paths in enumerate(poll["loads"], poll["first_load"]):
+            if not self.tables.log.has_applied(ticket := Ticket(_WRITER, number)):
+                self._load(paths, poll["poll_no"], ticket)
 
-    def _admit(self, batch: DataFrame) -> DataFrame:
-        if not self.tables.log.folders:
-            return batch
-        loaded = self.tables.log.read().select("file_path")
-        if self._ordered:
-            return batch.where(F.col("file_path") > loaded.agg(F.max("file_path")).first()[0])
-        if not fits_broadcast(loaded):
-            # Known paths seldom come again, so comparing names first spares the rows a shuffle.
-            names = batch.select("file_path").distinct()
-            if loaded.join(names, "file_path", "left_semi").isEmpty():
-                return batch
-        return join_unique(batch, loaded, "file_path", "left_anti")
-
-    def _load(self, batch: DataFrame, ticket: Ticket, poll_no: int) -> None:
+    def _load(self, paths: list[str], poll_no: int, ticket: Ticket) -> None:
         tables, started = self.tables, datetime.now(UTC)
-        with cached(batch):
+        columns = list(dict.fromkeys(["file_path", *self._rules.spec.input_schema.names, ERROR]))
+        if tables.rejects:
+            columns.append(F.when(F.col(ERROR).isNotNull(), F.col("line_text")).alias("line_text"))
+        with cached(self._rules.parse(self._folder.read(paths)).select(columns)) as rows:
             ended = max(started, datetime.now(UTC))
-            rows = self._admit(batch)
             inserts = [(tables.rows, accepted(rows))]
             if tables.rejects:
                 inserts.append((tables.rejects, rejected(rows)))
-            inserts.append((tables.log, _log_entries(rows, poll_no, started, ended)))
-            append_together(inserts, ticket)
-        for table, _ in inserts:
+            entries = _log_entries(self._names(paths), rows, poll_no, started, ended)
+            append_together([*inserts, (tables.log, entries)], ticket)
+        for table in filter(None, (tables.rows, tables.rejects, tables.log)):
             keep_tidy(table)
 
 
-def _log_entries(rows: DataFrame, poll_no: int, started: datetime, ended: datetime) -> DataFrame:
-    counts = rows.groupBy("file_path").agg(
-        F.count_if(F.col(ERROR).isNull()).alias("rows_processed"),
-        F.count(ERROR).alias("rows_rejected"),
+def _log_entries(
+    files: DataFrame, rows: DataFrame, poll_no: int, started: datetime, ended: datetime
+) -> DataFrame:
+    """One entry for each of the files, whether or not it had any rows."""
+    outcomes = rows.select("file_path", F.col(ERROR).isNull().alias("is_good"))
+    per_file = outcomes.unionByName(files, allowMissingColumns=True).groupBy("file_path")
+    counts = per_file.agg(
+        F.count_if("is_good").alias("rows_processed"),
+        F.count_if(~F.col("is_good")).alias("rows_rejected"),
     )
     return counts.withColumns(
         {

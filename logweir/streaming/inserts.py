@@ -4,7 +4,7 @@ Watching the table's data folder would also pick up uncommitted writes, and woul
 again after a compaction. So the stream is one of version files, which name what was inserted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,23 +23,34 @@ _VERSION_FILE = """
     inserted array<struct<path: string, volume: string, file_total: bigint, size_bytes: bigint>>"""
 
 
-def start_table_views(
+def follow_inserts(
     table: Table,
-    views: Sequence[View],
+    apply_rows: Callable[[DataFrame, Ticket], None],
     progress: str,
     follow: bool = False,
     every_seconds: float = DEFAULT_PACE_SECONDS,
 ) -> StreamingQuery:
-    """Feed the views with every row that is inserted into a table, from its first insert on.
+    """Hand `apply_rows` every row that is inserted into a table, from its first insert on.
 
-    Rewrites and deletions of stored rows do not reach them. An insert's folder must not be cleaned
-    up before the views have seen it.
+    Rewrites and deletions of stored rows do not reach it. An insert's folder must not be cleaned
+    up before it has been seen.
     """
     reader = file_stream_reader(table.spark).option("maxFilesPerTrigger", VERSIONS_PER_BATCH)
     versions = reader.json(f"{escape_glob(table.location)}/{VERSIONS_FOLDER}/*.json", _VERSION_FILE)
 
     def apply_batch(batch: DataFrame, ticket: Ticket) -> None:
         inserted = [Folder(*row) for row in batch.select(F.inline("inserted")).collect()]
-        feed_views(table.read(folders=inserted), views, ticket)
+        apply_rows(table.read(folders=inserted), ticket)
 
     return consume(versions, apply_batch, progress, follow, every_seconds)
+
+
+def start_table_views(
+    table: Table, views: Sequence[View], progress: str, follow: bool = False
+) -> StreamingQuery:
+    """Feed the views with the rows that are inserted into a table."""
+
+    def apply_rows(rows: DataFrame, ticket: Ticket) -> None:
+        feed_views(rows, views, ticket)
+
+    return follow_inserts(table, apply_rows, progress, follow)

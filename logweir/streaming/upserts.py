@@ -16,38 +16,18 @@ from logweir.tables.keyed import KeyedTable
 from logweir.tables.table import append_together
 from logweir.tables.versions import Ticket
 
-# The largest table that is still rewritten for every batch.
-MERGE_UP_TO_BYTES = 8 * 2**30
-
 # A partition that takes appended states is folded once they add this share to its size.
 FOLD_AT_GROWTH = 0.25
 
 
-def _settle(keyed: KeyedTable) -> None:
-    keyed.compact(FOLD_AT_GROWTH)
-    keep_tidy(keyed.table, keyed.reducer)
-
-
 def start_upserts(
-    stream: DataFrame,
-    target: KeyedTable,
-    progress: str,
-    follow: bool = False,
-    merge_up_to_bytes: int = MERGE_UP_TO_BYTES,
+    stream: DataFrame, target: KeyedTable, progress: str, follow: bool = False
 ) -> StreamingQuery:
-    """Fold each batch into a keyed table, in any order of arrival.
-
-    A batch rewrites the partitions it touches, which leaves one stored row per key. Once the table
-    has outgrown `merge_up_to_bytes`, batches append their states instead and are folded in several
-    at a time. A read shows one row per key either way.
-    """
+    """Merge each batch into a keyed table, in any order of arrival, leaving one row per key."""
 
     def apply_batch(batch: DataFrame, ticket: Ticket) -> None:
-        if sum(folder.size_bytes for folder in target.table.folders) <= merge_up_to_bytes:
-            target.merge(batch, ticket)
-        else:
-            target.append(batch, ticket)
-        _settle(target)
+        target.merge(batch, ticket)
+        keep_tidy(target.table, target.reducer)
 
     return consume(stream, apply_batch, progress, follow)
 
@@ -88,7 +68,8 @@ def start_live_totals(
             before, after = contribution_of(old), contribution_of(arrived.unionByName(old))
             change = _difference(after, before, totals.reducer)
             append_together([(totals.table, change), (states.table, arrived)], ticket)
-        _settle(states)
+        states.compact(FOLD_AT_GROWTH)
+        keep_tidy(states.table, reducer)
         keep_tidy(totals.table, totals.reducer)
 
     return consume(stream, apply_batch, progress, follow)

@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.maintenance.compaction import compact
+from logweir.maintenance.compaction import compact_recent
 from logweir.operators.reducers import Reducer
 from logweir.plans.scratch import cached
 from logweir.streaming.consumer import DEFAULT_PACE_SECONDS, consume
 from logweir.tables.table import Table, append_together
 from logweir.tables.versions import Ticket
 
-# A stream compacts a partition once this many of its inserts there consist of small files.
+# A stream compacts a partition once it has this many folders of like size there.
 COMPACT_AFTER_INSERTS = 32
 
 # How long a stream keeps the folders it has replaced, for readers that are still at work on them.
@@ -59,7 +59,7 @@ def _outputs(
 
 def keep_tidy(table: Table, reducer: Reducer | None = None) -> None:
     """The upkeep between batches that stops a long-running stream from piling up small files."""
-    compact(table, min_inserts=COMPACT_AFTER_INSERTS, reducer=reducer)
+    compact_recent(table, COMPACT_AFTER_INSERTS, reducer)
     table.purge(READER_GRACE_SECONDS)
 
 

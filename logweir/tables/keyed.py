@@ -7,23 +7,20 @@ from pyspark.sql import functions as F
 
 from logweir.operators.reducers import Reducer
 from logweir.tables.spec import Spread, TableSpec
-from logweir.tables.table import Table
+from logweir.tables.table import FOLDER_KEY, Table
 from logweir.tables.versions import Folder, Ticket
 
-# Buckets bound what a merge rewrites, not its parallelism: a large bucket has many files.
-DEFAULT_BUCKETS = 8
-
 
 def _is_folded(partition: Sequence[Folder]) -> bool:
-    return len(partition) == 1 and partition[0].folded
+    return all(folder.folded for folder in partition)
 
 
 class KeyedTable:
     """A table of a reducer's states.
 
     Appending costs only the size of the new rows and leaves the folding to readers or to a later
-    compaction. Merging folds at once and rewrites the partitions that the new rows touch. The
-    table may be partitioned by anything that follows from the key, such as a hash bucket.
+    compaction. Merging folds at once, and rewrites just the folders that hold one of the new rows'
+    keys. The table may be partitioned by anything that follows from the key.
     """
 
     def __init__(self, table: Table, reducer: Reducer):
@@ -31,19 +28,11 @@ class KeyedTable:
         self.reducer = reducer
 
     @classmethod
-    def bucketed(
-        cls, spark: SparkSession, location: str, columns: str, reducer: Reducer, buckets: int
+    def by_key_range(
+        cls, spark: SparkSession, location: str, columns: str, reducer: Reducer
     ) -> "KeyedTable":
-        """A table partitioned by a hash of the key. One that exists keeps its own buckets."""
-        # The bucket uses the hash by which Spark shuffles the fold, so with few buckets the folded
-        # rows are written from where they are.
-        spec = TableSpec(
-            f"{columns}, bucket int",
-            order_by=reducer.keys,
-            partition_by="bucket",
-            derived={"bucket": f"pmod(hash({', '.join(reducer.keys)}), {buckets})"},
-            spread=Spread.AS_IS if buckets <= DEFAULT_BUCKETS else Spread.BY_SIZE,
-        )
+        """A table laid out for merges: each file holds a range of keys and is replaced alone."""
+        spec = TableSpec(columns, order_by=reducer.keys, spread=Spread.FOLDER_PER_RANGE)
         return cls(Table.create(spark, location, spec, if_exists="keep"), reducer)
 
     def append(self, rows: DataFrame, ticket: Ticket | None = None) -> None:
@@ -59,24 +48,31 @@ class KeyedTable:
         """The states in some folders as they lie there, perhaps several for one key."""
         return self.table.read(folders=folders).select(self.table.spec.input_schema.names)
 
-    def _folders_touched_by(self, rows: DataFrame) -> Sequence[Folder]:
-        """The stored folders that can hold a key of the given rows."""
-        spec, folders = self.table.spec, self.table.folders
-        if spec.partition_by is None or not folders:
-            return folders
-        partition = F.expr(spec.derived.get(spec.partition_by, spec.partition_by))
-        keys = rows.select([F.col(key).cast(spec.types[key]) for key in self.reducer.keys])
-        touched = keys.agg(F.collect_set(F.struct(partition.cast("string")))).first()[0]
-        return self.table.partition_folders(value for (value,) in touched)
+    def _scan_keys_of(self, rows: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+        """The stored rows that have a key of `rows`.
+
+        Files are sorted by key, so the scan skips what lies outside the range of those keys.
+        """
+        keys, stored = rows.select(*self.reducer.keys), self.table.scan(folders)
+        first = F.col(self.reducer.keys[0])
+        low, high = (keys.agg(extreme(first)).scalar() for extreme in (F.min, F.max))
+        in_range = stored.where(first.between(low, high) | first.isNull()).alias("stored")
+        same_key = [F.expr(f"stored.`{key}` <=> new.`{key}`") for key in self.reducer.keys]
+        return in_range.join(keys.distinct().alias("new"), same_key, "left_semi")
 
     def merge(self, rows: DataFrame, ticket: Ticket | None = None) -> None:
-        """Fold rows into the stored states. With a ticket, repeating the call changes nothing."""
+        """Fold rows in, leaving one stored row per key. With a ticket, a repeat changes nothing."""
         if self.table.has_applied(ticket):
             return
-        touched = self._folders_touched_by(rows)
-        stored = self._stored(touched)
-        states = self.reducer.lift(rows).select(stored.columns).union(stored)
-        self._fold_into(touched, states, ticket)
+        replaced = [folder for folder in self.table.folders if not folder.folded]
+        appended = self._stored(replaced)
+        states = self.reducer.lift(rows).select(appended.columns).union(appended)
+        if folded := [folder for folder in self.table.folders if folder.folded]:
+            holders = self._scan_keys_of(states, folded).select(FOLDER_KEY).distinct()
+            keys = {row[FOLDER_KEY] for row in holders.collect()}
+            touched = [folder for folder in folded if folder.key in keys]
+            states, replaced = states.union(self._stored(touched)), replaced + touched
+        self._fold_into(replaced, states, ticket)
 
     def _fold_into(
         self, replaced: Sequence[Folder], states: DataFrame, ticket: Ticket | None = None
@@ -107,16 +103,8 @@ class KeyedTable:
         return self._stored(folded).unionByName(self.reducer.fold(self._stored(unfolded)))
 
     def partial_states_of(self, rows: DataFrame) -> DataFrame:
-        """The stored states, not yet folded, of the non-null keys of some rows.
-
-        Files are sorted by key, so the scan skips what lies outside the range of those keys.
-        """
-        folders, keys = self._folders_touched_by(rows), list(self.reducer.keys)
-        if not folders:
-            return self._stored(folders)
-        low, high = (rows.agg(extreme(keys[0])).scalar() for extreme in (F.min, F.max))
-        in_range = self._stored(folders).where(F.col(keys[0]).between(low, high))
-        return in_range.join(rows, keys, "left_semi")
+        """The stored states, not yet folded, of the keys of some rows."""
+        return self._scan_keys_of(rows, self.table.folders).select(self._stored([]).columns)
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -1,5 +1,6 @@
 """One logical table over several shard tables."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -7,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.tables.spec import TableSpec
-from logweir.tables.table import IfExists, Table, append_together
+from logweir.tables.table import IfExists, Table
 from logweir.tables.versions import Ticket
 
+log = logging.getLogger(__name__)
+
 
 class ShardedTable:
     """Shards with one definition. A row's hash picks its shard, so a retry picks the same one."""
@@ -36,14 +39,18 @@ class ShardedTable:
         ]
         return cls(shards, key)
 
-    def route(self, rows: DataFrame) -> list[tuple[Table, DataFrame]]:
-        """Each shard with its share of the rows."""
-        shard_index = F.pmod(F.xxhash64(*self._key), F.lit(len(self.shards)))
-        return [(shard, rows.where(shard_index == at)) for at, shard in enumerate(self.shards)]
-
     def append(self, rows: DataFrame, ticket: Ticket | None = None) -> None:
-        """Insert each row into exactly one shard. With a ticket, a retry doubles nothing."""
-        append_together(self.route(rows), ticket)
+        """Insert each row into one shard, in one pass. With a ticket, a retry doubles nothing."""
+        pending = {at: x for at, x in enumerate(self.shards) if not x.has_applied(ticket)}
+        if not pending:
+            log.warning("nothing is loaded: all shards already hold %s number %d", *ticket)
+            return
+        routed = rows.withColumn("_shard", F.pmod(F.xxhash64(*self._key), F.lit(len(self.shards))))
+        writer = next(iter(pending.values()))
+        staged = writer.stage(routed.where(F.col("_shard").isin(*pending)), "_shard")
+        for at, shard in pending.items():
+            own = [folder for folder in staged if folder.insert_no == at]
+            shard.commit(own if shard is writer else shard.take_over(writer, own), ticket=ticket)
 
     def read(self) -> DataFrame:
         """All shards, each read once, with the `shard_no` in which a row was found."""

@@ -34,6 +34,9 @@ class Spread(StrEnum):
     BY_KEY_RANGE = "by_key_range"
     """Each file covers its own range of the sort key, so a lookup touches few of them."""
 
+    FOLDER_PER_RANGE = "folder_per_range"
+    """By key range, with each file in a folder of its own, so that it can be replaced alone."""
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -46,8 +49,8 @@ class TableSpec:
         derived: columns that are computed from the others when a row is written.
         aliases: columns that are computed on read, when asked for, and never stored.
         checks: per column, a condition that its converted value must meet.
-        spread: how an insert is distributed over files. By default that is by size if the table
-            is partitioned, and as is if not.
+        spread: how an insert is distributed over files. By default that is by key range if the
+            table is partitioned, and as is if not.
         codec: the Parquet compression codec.
     """
 

@@ -1,6 +1,7 @@
 """A stored table: create it, append to it, swap folders in it and read it back."""
 
 import logging
+import math
 import posixpath
 import time
 import uuid
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.plans.concurrency import run_together
-from logweir.plans.settings import prunable_timestamps
-from logweir.storage import OwnFolders, Storage, escape_glob
+from logweir.plans.settings import listing_in_one_wave, prunable_timestamps
+from logweir.storage import Journal, OwnFolders, Storage, escape_glob
 from logweir.tables.spec import Spread, TableSpec, no_rows
 from logweir.tables.versions import Folder, Ticket, Version, VersionLog, by_partition, by_volume
 from logweir.tables.writer import sorted_write
@@ -30,6 +31,13 @@ INSERT_NO = "insert_no"
 FOLDER_KEY = "folder_key"
 DATA_FILE = "data_file"
 
+# The size that rewrites give to data files.
+FILE_BYTES = 256 * 2**20
+
+# The writer whose tickets count the mutations that have been carried out.
+MUTATIONS = "mutations"
+
+Change = Callable[[DataFrame], DataFrame]
 IfExists = Literal["fail", "keep", "replace"]
 
 
@@ -45,6 +53,7 @@ class Table:
         self._storage = Storage(spark)
         self.location = self._storage.qualify(location)
         self._versions = VersionLog(self._storage, self.location)
+        self.mutations = Journal(self._storage, f"{self.location}/_mutations")
         self._own = OwnFolders(self._storage)
         self._dropped_at: dict[str, float] = {}
 
@@ -61,7 +70,9 @@ class Table:
         if existing is None:
             table._versions.publish(Version(1, uuid.uuid4().hex[:12], spec))
         elif if_exists == "replace":
-            table._publish(existing, Version(existing.number + 1, existing.table_id, spec))
+            settled = {MUTATIONS: table.mutations.count()}
+            empty = Version(existing.number + 1, existing.table_id, spec, applied=settled)
+            table._publish(existing, empty)
         elif if_exists != "keep":
             raise FileExistsError(f"there already is a table at {location}")
         return table
@@ -73,6 +84,12 @@ class Table:
         table._current()
         return table
 
+    @classmethod
+    def find(cls, spark: SparkSession, location: str) -> "Table | None":
+        """The table at a location, if there is one."""
+        table = cls(spark, location)
+        return table if not table._storage.is_file(location) and table._versions.latest() else None
+
     def _current(self) -> Version:
         version = self._versions.latest()
         if version is None:
@@ -133,10 +150,11 @@ class Table:
             F.col("_metadata.file_name").alias(DATA_FILE),
         ]
         stored = f"{spec.columns}, {WRITE_ID} string, {INSERT_NO} bigint"
-        scans = [
-            self.spark.read.schema(stored).option("basePath", self._root(volume)).parquet(*found)
-            for volume, found in paths.items()
-        ]
+        with listing_in_one_wave(self.spark):
+            scans = [
+                self.spark.read.schema(stored).option("basePath", self._root(volume)).parquet(*at)
+                for volume, at in paths.items()
+            ]
         return reduce(DataFrame.union, [rows.select(*spec.schema.names, *origin) for rows in scans])
 
     def read(self, *aliases: str, folders: Iterable[Folder] | None = None) -> DataFrame:
@@ -157,10 +175,13 @@ class Table:
         insert_no: str | None = None,
         volume: str | None = None,
         spread: Spread | None = None,
+        tasks: int | None = None,
     ) -> list[Folder]:
         """Write rows, bound by column name, to new folders that do not count until committed."""
         spec = self.spec
-        usual_spread = Spread.BY_SIZE if spec.partition_by else Spread.AS_IS
+        usual_spread = Spread.BY_KEY_RANGE if spec.partition_by else Spread.AS_IS
+        spread = spread or spec.spread or usual_spread
+        folder_no = F.spark_partition_id() if spread is Spread.FOLDER_PER_RANGE else F.lit(0)
         volume = volume and self._storage.qualify(volume)
         write = self._own.new(self._root(volume), self._write_prefix)
         levels = _folder_levels(spec)[1:]
@@ -171,16 +192,33 @@ class Table:
             write,
             spec.order_by,
             partition_by=levels if insert_no else levels[1:],
-            spread=spread or spec.spread or usual_spread,
+            spread=spread,
             codec=spec.codec,
-            static_partitions=None if insert_no else {INSERT_NO: 0},
+            static_partitions=None if insert_no else {INSERT_NO: folder_no},
+            tasks=tasks,
         )
 
-        name = write.rpartition("/")[2]
-        return [
-            Folder(f"{name}/{path}", volume, *self._storage.measure(f"{write}/{path}"))
-            for path in self._storage.find(write, "/".join(f"{level}=*" for level in levels))
-        ]
+        sizes: dict[str, list[int]] = {}
+        for path, size in sorted(self._storage.list_files(write).items()):
+            if path.startswith(f"{INSERT_NO}="):
+                sizes.setdefault(posixpath.dirname(path), []).append(size)
+        name = posixpath.basename(write)
+        return [Folder(f"{name}/{path}", volume, len(x), sum(x)) for path, x in sizes.items()]
+
+    def take_over(self, other: "Table", staged: Sequence[Folder]) -> list[Folder]:
+        """Move one insert that a table of the same definition has staged to this one, as staged."""
+        if not staged:
+            return []
+        write, insert = staged[0].path.split("/")[:2]
+        own = self._own.new(self._root(None), self._write_prefix)
+        self._storage.make_folder(own)
+        self._storage.rename(f"{other._root(None)}/{write}/{insert}", f"{own}/{insert}")
+        name = posixpath.basename(own)
+        return [folder._replace(path=name + folder.path.removeprefix(write)) for folder in staged]
+
+    def last_applied(self, writer: str) -> int:
+        """The sequence number of a writer's last committed ticket, or 0."""
+        return self._current().applied.get(writer, 0)
 
     def has_applied(self, ticket: Ticket | None) -> bool:
         """Whether the write with this ticket has been committed before."""
@@ -206,6 +244,9 @@ class Table:
             raise RuntimeError(f"another writer changed the table at {self.location}")
         if not (add or dropped or ticket):
             return
+        is_plain_rewrite = add and dropped and not (ticket and ticket.writer == MUTATIONS)
+        if is_plain_rewrite and self.mutations.count() > self.last_applied(MUTATIONS):
+            raise RuntimeError(f"first apply the pending mutations of the table at {self.location}")
         kept = [folder for folder in current.folders if folder not in dropped]
         applied = {**current.applied, ticket.writer: ticket.sequence} if ticket else current.applied
         following = replace(
@@ -245,19 +286,26 @@ class Table:
         for _, insert in groupby(in_order, key=lambda folder: folder.insert_no):
             self.commit(add=list(insert))
 
-    def rewrite(
-        self, folders: Sequence[Folder], change: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Write the rows of some folders anew as few files, each on the volume it came from.
-
-        The table switches to the new files only after the complete write.
-        """
-        spread = Spread.BY_KEY_RANGE if self.spec.spread is Spread.BY_KEY_RANGE else Spread.BY_SIZE
+    def stage_rewrite(
+        self, folders: Sequence[Folder], change: Change | None = None, file_bytes: int = FILE_BYTES
+    ) -> list[Folder]:
+        """Stage the rows of some folders as full files by key range, each on its old volume."""
+        separate = self.spec.spread is Spread.FOLDER_PER_RANGE
+        spread = Spread.FOLDER_PER_RANGE if separate else Spread.BY_KEY_RANGE
         staged = []
         for volume, stored in by_volume(folders).items():
             rows = self.read(folders=stored)
-            staged += self.stage(change(rows) if change else rows, volume=volume, spread=spread)
-        self.commit(add=staged, drop=folders)
+            tasks = math.ceil(sum(folder.size_bytes for folder in stored) / file_bytes)
+            staged += self.stage(change(rows) if change else rows, None, volume, spread, tasks)
+        return [folder._replace(compacted=True) for folder in staged]
+
+    def rewrite(
+        self, folders: Sequence[Folder], change: Change | None = None, file_bytes: int = FILE_BYTES
+    ) -> None:
+        """Write some folders anew, and then switch. `change` may drop or fold rows, but no more."""
+        folded = all(folder.folded for folder in folders)
+        staged = self.stage_rewrite(folders, change, file_bytes)
+        self.commit(add=[folder._replace(folded=folded) for folder in staged], drop=folders)
 
     def truncate(self) -> None:
         """Empty the table and keep its definition."""

@@ -5,13 +5,12 @@ numbered JSON file then names the folders that count. Readers see a write whole
 and a job that stops half way leaves the table as it was.
 """
 
-import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from logweir.storage import Storage
+from logweir.storage import Journal, Storage
 from logweir.tables.spec import TableSpec
 
 VERSIONS_FOLDER = "_versions"
@@ -24,7 +23,8 @@ class Folder(NamedTuple):
     """The files that one insert wrote to one partition.
 
     `path` reads 'write_id=…/insert_no=…[/column=value]' and lies below `volume`, or below the
-    table's own data folder if that is None. `folded` says that it is known to hold each key once.
+    table's own data folder if that is None. `folded` says that it holds each key once and shares
+    none with another folded folder, and `compacted` that a rewrite gave its files their full size.
     """
 
     path: str
@@ -32,6 +32,7 @@ class Folder(NamedTuple):
     file_total: int
     size_bytes: int
     folded: bool = False
+    compacted: bool = False
 
     @property
     def _values(self) -> list[str]:
@@ -43,6 +44,10 @@ class Folder(NamedTuple):
         """The identity by which rows refer to the folder they were read from."""
         return "_".join(self._values)
 
+    @property
+    def write_id(self) -> str:
+        return self._values[0]
+
     @property
     def insert_no(self) -> int:
         return int(self._values[1])
@@ -95,24 +100,14 @@ class VersionLog:
     """The numbered version files of one table."""
 
     def __init__(self, storage: Storage, location: str):
-        self._storage = storage
-        self._location = location
+        self._journal = Journal(storage, f"{location}/{VERSIONS_FOLDER}")
         self._latest: Version | None = None
 
-    def _file(self, number: int) -> str:
-        return f"{self._location}/{VERSIONS_FOLDER}/{number:012d}.json"
-
     def latest(self) -> Version | None:
-        """The current version, found in a logarithmic number of probes and with no listing."""
-        known = self._latest.number if self._latest else 0
-        number, stride = known, 1
-        while stride:
-            if self._storage.exists(self._file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number > known:
-            stored = json.loads(self._storage.read_text(self._file(number)))
+        """The current version, if the table has one."""
+        number = self._journal.count()
+        if number > (self._latest.number if self._latest else 0):
+            stored = self._journal.read(number)
             self._latest = Version(
                 number,
                 stored["table_id"],
@@ -132,5 +127,5 @@ class VersionLog:
             "applied": version.applied,
             "inserted": [folder._asdict() for folder in version.inserted],
         }
-        self._storage.publish_text(self._file(version.number), json.dumps(stored))
+        self._journal.add(stored, version.number)
         self._latest = version

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from logweir.plans.ranges import partition_evenly
 from logweir.plans.settings import prunable_timestamps
@@ -11,12 +10,16 @@ from logweir.tables.spec import Spread
 
 
 def _distribute(
-    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], spread: Spread
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    spread: Spread,
+    tasks: int | None,
 ) -> DataFrame:
     if spread is Spread.AS_IS:
         return rows
-    if spread is Spread.BY_KEY_RANGE and order_by:
-        return partition_evenly(rows, *partition_by, *order_by)
+    if tasks or (order_by and spread is not Spread.BY_SIZE):
+        return partition_evenly(rows, *partition_by, *order_by, count=tasks)
     return rows.hint("rebalance", *partition_by)
 
 
@@ -27,15 +30,18 @@ def sorted_write(
     partition_by: Sequence[str] = (),
     spread: Spread = Spread.BY_SIZE,
     codec: str = "zstd",
-    static_partitions: Mapping[str, int] | None = None,
+    static_partitions: Mapping[str, Column] | None = None,
+    tasks: int | None = None,
 ) -> None:
     """Write rows to a location that does not exist yet, each file sorted by `order_by`.
 
-    `static_partitions` are folder levels above `partition_by` that all rows share.
+    `static_partitions` are folder levels above `partition_by` that all rows of a task share.
+    `tasks` fixes the number of key ranges, where the size of the rows is known beforehand.
     """
-    static = {name: F.lit(value) for name, value in (static_partitions or {}).items()}
-    arranged = _distribute(rows, partition_by, order_by, spread).withColumns(static)
+    static = dict(static_partitions or {})
+    arranged = _distribute(rows, partition_by, order_by, spread, tasks).withColumns(static)
     if order_by:
-        arranged = arranged.sortWithinPartitions(*partition_by, *order_by)
+        varying = static if spread is Spread.FOLDER_PER_RANGE else ()
+        arranged = arranged.sortWithinPartitions(*varying, *partition_by, *order_by)
     with prunable_timestamps(rows.sparkSession):
         arranged.write.parquet(location, partitionBy=[*static, *partition_by], compression=codec)

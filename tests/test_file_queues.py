@@ -1,14 +1,17 @@
 """The file queues on real folders. All file contents are made up."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from logweir.jobs import exports, file_drops, property_prices
+from logweir.jobs import exports, file_drops, property_prices, quarantine
 from logweir.reports.fleet import file_timings
 from logweir.sources import schemas
+from logweir.sources.folders import TextFolder
+from logweir.streaming.file_queue import FileQueue
 from tests.support import arrow_table, assert_files_sorted, assert_rows, at, stop_before_commit
 
 
@@ -65,6 +68,36 @@ def test_stock_files_load_once_in_any_order(spark, bucket):
     )
 
 
+def test_hidden_long_and_empty_files_are_taken_once_in_bounded_loads(spark, bucket, tmp_path):
+    names = ["stock/_b.csv", "stock/.c.csv", "stock/_d/e.csv", f"stock/{'x' * 150}/{'y' * 150}.csv"]
+    for volume, name in enumerate(names):
+        bucket.drop(name, trade(volume))
+    bucket.drop("stock/z.csv")
+    rules = replace(file_drops.STOCK_QUEUE, ordered=True)
+    queue = FileQueue(rules, TextFolder(spark, str(bucket.source)), bucket.target, load_bytes=60)
+    with stop_before_commit("log"):
+        queue.start(f"{tmp_path}/progress").awaitTermination()
+    bucket.drop("stock/y.csv", trade(9))
+    queue.start(f"{tmp_path}/progress").awaitTermination()
+
+    assert_rows(queue.tables.rows.read().select("volume", "file_path"), enumerate(names))
+    statuses = [*((name, "Processed") for name in names), ("stock/z.csv", "Failed")]
+    assert_rows(queue.tables.log.read().select("file_path", "status"), statuses)
+    assert len(queue.tables.log.folders) == 2
+
+
+def test_a_stopped_recovery_moves_each_quarantined_line_once(spark, bucket):
+    bucket.drop("stock/a.csv", trade(1), "2001-02-03T04:05:06Z;2", "2001-02-03 04:05:06|3", "a;b")
+    bucket.poll(file_drops.ingest_stock)
+    tables = file_drops.STOCK_QUEUE.tables(spark, bucket.target)
+    with stop_before_commit("rejects"):
+        quarantine.recover_trades(tables.rows, tables.rejects)
+    for _ in range(2):
+        quarantine.recover_trades(tables.rows, tables.rejects, [*quarantine.LENIENT_RULE, "[|]=>,"])
+        assert_rows(tables.rows.read().select("volume"), [(1,), (2,), (3,)])
+        assert_rows(tables.rejects.read().select("line_text"), [("a;b",)])
+
+
 def test_an_ordered_queue_passes_over_late_names(spark, bucket):
     def drop(name):
         bucket.drop(f"params/meta_1_std_{name}.csv", name + "," * 20, "too,short")
@@ -100,8 +133,10 @@ def test_news_drops_keep_their_lists(spark, bucket):
         items = arrow_table(schemas.NEWS_DROP, [{"update_time": int(day), "kids": kids}])
         pq.write_table(items, bucket.drop(f"news_2024{day}.parquet"))
         bucket.poll(file_drops.ingest_news)
+    pq.write_table(items.select(["update_time"]), bucket.drop("news_20240503/_late.parquet"))
+    bucket.poll(file_drops.ingest_news)
     stored = file_drops.NEWS_QUEUE.tables(spark, bucket.target).rows.read()
-    assert_rows(stored.select("update_time", "kids"), [(502, [1, None]), (501, [])])
+    assert_rows(stored.select("update_time", "kids"), [(502, [1, None]), (501, []), (501, [])])
 
 
 def test_bulk_loads_read_plain_folders(spark, bucket):

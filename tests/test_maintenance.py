@@ -3,9 +3,10 @@ from unittest.mock import patch
 
 import pytest
 
-from logweir.maintenance import backup, footers, skipping
-from logweir.maintenance.compaction import compact
+from logweir.maintenance import backup
+from logweir.maintenance.compaction import compact, compact_recent
 from logweir.maintenance.inventory import take_inventory
+from logweir.maintenance.mutations import apply_mutations, list_mutations, submit_mutation
 from logweir.maintenance.retention import expire
 from logweir.maintenance.skipping import TokenIndex, ValueSetIndex
 from logweir.maintenance.sorted_copy import SortedCopy
@@ -49,11 +50,36 @@ def test_compaction_merges_only_fragmented_partitions_and_can_be_repeated(filled
     assert table.folders == compacted
 
 
-def test_compaction_leaves_large_files_alone(filled):
-    table = filled(TableSpec("key int"), [(1,)], [(2,)])
-    before = table.folders
-    compact(table, small_file_bytes=10)
-    assert table.folders == before
+def test_compaction_takes_any_file_size_while_streams_spare_the_large_folder(spark, filled):
+    table = filled(TableSpec("key bigint", ("key",)), [(1,)], [(2,)], [(3,)])
+    table.append(spark.range(0, 40_000, 1, 2).selectExpr("xxhash64(id) AS key"))
+    large = table.folders[-1]
+    compact_recent(table, min_folders=3)
+    assert len(table.folders) == 2 and large in table.folders
+    before = table.read().inputFiles()
+    compact(table, file_bytes=large.size_bytes // 4)
+    after = table.read().inputFiles()
+    assert len(after) == 5 and not set(after) & set(before) and table.read().count() == 40_003
+
+
+def test_mutations_apply_in_order_to_the_rows_stored_before_them(spark, filled):
+    table = filled(TableSpec("day int, n int", partition_by="day"), [(1, 1), (1, None), (2, 9)])
+    untouched = table.partitions["2"]
+    submit_mutation(table, "n = 1", ["n = n + 1"])
+    table.append(frame(spark, table.spec.columns, [(1, 1), (1, 2), (1, 4)]))
+    submit_mutation(table, "n = 2", delete=True)
+    submit_mutation(table, "n = 4", ["day = n", "n = day"])
+    table.append(frame(spark, table.spec.columns, [(1, 2)]))
+    with pytest.raises(RuntimeError, match="pending mutations"):
+        table.rewrite(table.folders)
+    with stop_before_commit():
+        apply_mutations(table)
+    assert_rows(list_mutations(table).select("is_done"), [(False,)] * 3)
+    for _ in range(2):
+        apply_mutations(Table.open(spark, table.location))
+        assert_rows(table.read(), [(1, None), (2, 9), (1, 1), (4, 1), (1, 2)])
+    assert table.partitions["2"] == untouched
+    assert_rows(list_mutations(table).select("is_done"), [(True,)] * 3)
 
 
 def test_retention_drops_whole_days_from_storage(filled, tmp_path):
@@ -176,8 +202,7 @@ def test_value_sets_skip_files_but_never_full_or_new_ones(spark, filled, tmp_pat
     expected = [(-1, 12), *((n, n // 25) for n in range(1000) if n // 25 in (12, 39))]
     assert_rows(found, expected)
     assert len(found.inputFiles()) == 4
-    with patch.object(skipping, "MAX_LISTED_FILES", 1):
-        assert_rows(index.lookup([12, 39]), expected)
+    assert len(index.lookup(range(8, 40)).inputFiles()) == len(table.read().inputFiles()) - 1
     with pytest.raises(FileExistsError):
         ValueSetIndex(table, str(tmp_path / "index"), "id")
 
@@ -201,9 +226,7 @@ def test_token_filters_skip_files_for_tokens_but_not_for_substrings(spark, fille
     assert_rows(index.lookup("late"), [(-1, "late")])
 
 
-@pytest.mark.parametrize("arrow_schemes", [footers.ARROW_SCHEMES, ()])
-def test_inventory_feeds_the_storage_reports(filled, tmp_path, monkeypatch, arrow_schemes):
-    monkeypatch.setattr(footers, "ARROW_SCHEMES", arrow_schemes)
+def test_inventory_feeds_the_storage_reports(filled, tmp_path):
     long_text = "z" * 100_000
     table = filled(NESTED, [(1, long_text, "", None), (1, None, "", [])], [(2, None, "", None)])
     inventory = take_inventory(table, str(tmp_path / "listings"))

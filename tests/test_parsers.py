@@ -1,5 +1,5 @@
-"""Record parsers against plain Python versions. All records here are made up for the tests, and
-the damaged ones are damaged on purpose."""
+"""Record parsers against plain Python versions. No record here is real data, and the
+damaged ones are damaged on purpose."""
 
 import random
 from collections.abc import Sequence

@@ -269,3 +269,29 @@ def test_duration_model_beats_the_line_on_held_out_days(spark, data_dir, log):
     actual, predicted = (result[name].to_numpy() for name in ("actual_log_ms", "predicted_log_ms"))
     assert np.allclose(np.sort(actual), np.sort(label[held_out]))
     assert np.mean((predicted - actual) ** 2) < 0.9 * line_error
+
+
+def test_configured_topic_load(spark, data_dir, messages):
+    config, expected = topics.PROFILES_AND_RATINGS, []
+    columns = {"profiles": ("userid", "regionid", "tier"), "ratings": ("rated_at", "stars")}
+    routes = {topic: name for name, table in config["tables"].items() for topic in table["topics"]}
+    for message in messages:
+        if name := routes.get(message["topic"]):
+            record = models.avro_record(message["msg_value"], config["schemas"])
+            fits = record and set(columns[name][:2]) <= record.keys()
+            stored = {column: record.get(column) for column in columns[name]} if fits else {}
+            outcome = "stored" if fits else "incompatible" if record else "malformed"
+            place = (message[column] for column in ("topic", "partition_no", "msg_offset"))
+            values = map(stored.get, columns["profiles"] + columns["ratings"])
+            expected.append((*place, name, outcome, *values))
+    assert_rows(topics.configured_topic_load(spark, data_dir), expected)
+
+
+def test_random_samples_are_normal_varied_and_repeatable(spark, sample_dir):
+    rows = tuples(inserts.random_samples_fill(spark, sample_dir))
+    _, _, numbers, texts = zip(*rows, strict=True)
+    assert abs(np.mean(numbers) - 999.5) < 20 / math.sqrt(len(rows))
+    assert np.mean([995 <= number < 1005 for number in numbers]) == pytest.approx(0.683, abs=0.04)
+    assert all(re.fullmatch("[A-Za-z0-9]{4}", text) for text in texts)
+    assert len(set(texts)) > 0.99 * len(rows) and len(set("".join(texts))) == 62
+    assert_rows(inserts.random_samples_fill(spark, sample_dir), rows)

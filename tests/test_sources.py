@@ -57,6 +57,7 @@ def test_a_database_table_is_read_in_key_ranges(spark):
         assert read_snapshot(spark, "jdbc:demo://db.example/school", "pupils", "id", "") is table
     ranges = {"column": "id", "lowerBound": 3, "upperBound": 900, "numPartitions": 16}
     assert ranges.items() <= jdbc.call_args.kwargs.items()
+    assert "fetchsize" in jdbc.call_args.kwargs["properties"]
 
 
 def test_hosts_are_tagged_by_location_and_skipped_only_on_request(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streaming jobs across batches, stops and restarts. All messages and rows are made up."""
 
+import json
 import time
 from datetime import date
 from decimal import Decimal
@@ -9,6 +10,7 @@ import pytest
 
 from logweir.jobs import (
     audience,
+    configured_topics,
     domain_views,
     log_summaries,
     messages,
@@ -21,7 +23,9 @@ from logweir.maintenance.compaction import compact
 from logweir.sources import schemas
 from logweir.sources.feeds import follow_parquet
 from logweir.streaming import views
+from logweir.streaming.counts import last_count
 from logweir.streaming.dictionary import RefreshingDictionary
+from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table
 from tests.models import avro_message
 from tests.support import (
@@ -165,17 +169,17 @@ def change(lsn, op, order_id, item=None):
     return lsn, op, order_id, None, item, None, None
 
 
-@pytest.mark.parametrize("size_limit", [2**30, 0])
-def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path, size_limit):
+def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.ORDER_CHANGES)
     snapshot = [change(100 + key, "snapshot", key, "old") for key in (1, 2, 3)]
     feed.send(*snapshot, change(20, "update", 1), change(21, "delete", 2), change(22, "delete", 4))
-    feed.run(orders.mirror_orders, merge_up_to_bytes=size_limit)
+    feed.run(orders.mirror_orders)
     late = [change(10, "update", 1, "late"), change(11, "update", 2, "late")]
     feed.send(*late, change(23, "insert", 4, "back"), change(24, "DELETE", 3))
-    feed.run(orders.mirror_orders, merge_up_to_bytes=size_limit)
+    feed.send(change(105, "snapshot", 5, "late part"), change(106, "snapshot", 2, "late part"))
+    feed.run(orders.mirror_orders)
     current = orders.current_orders(orders.orders_table(spark, feed.target))
-    expected = [(1, 20, None), (3, 103, "old"), (4, 23, "back")]
+    expected = [(1, 20, None), (3, 103, "old"), (4, 23, "back"), (5, 105, "late part")]
     assert_rows(current.select("order_id", "lsn", "item"), expected)
 
 
@@ -207,7 +211,7 @@ def test_an_upsert_batch_that_is_applied_again_counts_once(spark, tmp_path):
         feed.run(page_hits.upsert_hits)
     feed.send(hit(4, url="/late"))
     feed.run(page_hits.upsert_hits)
-    stored = page_hits.page_totals_table(spark, feed.target).table.read().drop("bucket")
+    stored = page_hits.page_totals_table(spark, feed.target).table.read()
     assert_rows(stored, [(1, 5, None, None, 3), (2, 3, "/b", None, 1)])
 
 
@@ -248,19 +252,91 @@ def test_tiny_inserts_become_one_file_or_one_write_per_size_limit(spark, tmp_pat
     assert_files_sorted(table)
 
 
-def test_the_live_count_follows_a_growing_table_across_a_restart(spark, tmp_path):
-    feed = Feed(spark, tmp_path, schemas.PAGE_HITS)
-    feed.send(hit(1), hit(2))
-    feed.run(page_hits.count_live)
-    counts = Table.open(spark, feed.target)
-    query = page_hits.count_live(spark, *feed.locations, follow=True)
-    feed.send(hit(3))
+def wait_for_folders(table, count):
     deadline = time.monotonic() + 60
-    while len(counts.folders) < 2 and time.monotonic() < deadline:
+    while len(table.folders) < count and time.monotonic() < deadline:
         time.sleep(0.2)
+
+
+def test_inserts_are_held_until_they_reach_the_size_limit(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.PAGE_HITS)
+    feed.send(hit(0))
+    limit = int(2.5 * next((tmp_path / "source").iterdir()).stat().st_size)
+    query = page_hits.buffer_hits(spark, *feed.locations, True, 3600, limit)
+    table = Table.open(spark, feed.target)
+    wait_for_folders(table, 1)
+    feed.send(hit(1))
+    feed.send(hit(2))
+    time.sleep(2)
+    held = table.read().count()
+    feed.send(hit(3))
+    wait_for_folders(table, 2)
+    query.stop()
+    assert (held, table.read().count(), len(table.folders)) == (1, 4, 2)
+
+
+def test_the_live_count_follows_a_stored_table_through_compaction_and_restart(spark, tmp_path):
+    hits = Table.create(spark, f"{tmp_path}/hits", page_hits.HITS_BY_TIME)
+    locations = hits.location, f"{tmp_path}/counts", f"{tmp_path}/progress"
+    for seq in (1, 2):
+        hits.append(frame(spark, schemas.PAGE_HITS, [hit(seq)]))
+    with stop_before_commit("counts"):
+        page_hits.count_live(spark, *locations).awaitTermination()
+    page_hits.count_live(spark, *locations).awaitTermination()
+    compact(hits)
+    hits.append(frame(spark, schemas.PAGE_HITS, [hit(3)]))
+    query = page_hits.count_live(spark, *locations, follow=True)
+    wait_for_folders(counts := Table.open(spark, locations[1]), 2)
     query.stop()
     assert_rows(counts.read().select("row_total"), [(2,), (3,)])
-    assert page_hits.last_count(counts).first()["row_total"] == 3
+
+
+def test_the_live_count_follows_a_plain_folder(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.PAGE_HITS)
+    for seq in (1, 3):
+        feed.send(hit(seq), hit(seq + 1))
+        feed.run(page_hits.count_live)
+    assert last_count(Table.open(spark, feed.target)).first()["row_total"] == 4
+
+
+def test_a_dictionary_loads_from_a_compacted_table(spark, tmp_path):
+    students = Table.create(spark, str(tmp_path), TableSpec(schemas.STUDENTS))
+    students.append(frame(spark, schemas.STUDENTS, [{"student_id": n} for n in range(9)]))
+    compact(students)
+    names = visits.student_names(spark, students.location, 10)
+    assert_rows(names.enrich(frame(spark, "user_id bigint", [(1,)])), [(1, True, None)])
+    names.release()
+
+
+def test_a_configuration_file_may_use_any_ids_and_tables(spark, tmp_path):
+    name, size = {"name": "name", "type": "string"}, {"name": "size", "type": "long"}
+    table = {"topics": ["a", "b"], "columns": "name string NOT NULL, colour string"}
+    known = {70: {"fields": [size, name]}, 900: {"fields": [name]}, 8: {"fields": [size]}}
+    config = tmp_path / "routes.json"
+    config.write_text(json.dumps({"schemas": known, "tables": {"things": table}}))
+    feed = Feed(spark, tmp_path, schemas.TOPIC_MESSAGES)
+    first = message(1, avro_message(70, 5, "x"), "a")
+    feed.send(first, message(2, avro_message(8, 5), "a"), message(3, None, "b"), message(4, b""))
+
+    def load():
+        query = configured_topics.load_configured_topics(spark, str(config), *feed.locations)
+        query.awaitTermination()
+
+    with stop_before_commit("positions"):
+        load()
+    feed.send(first, message(1, avro_message(900, "y"), "b"))
+    load()
+    things, quarantine = (Table.open(spark, f"{feed.target}/{x}") for x in ("things", "quarantine"))
+    assert_rows(things.read(), [("a", 0, 1, "x", None), ("b", 0, 1, "y", None)])
+    outcomes = quarantine.read().select("msg_offset", "outcome")
+    assert_rows(outcomes, [(2, "incompatible"), (3, "malformed")])
+
+
+def test_users_load_under_other_schema_ids(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.TOPIC_MESSAGES)
+    feed.send(message(1, avro_message(41, 5, "u", "r", "g"), "datagen_users"))
+    feed.run(audience.ingest_users, schemas={41: audience.SCHEMAS[1]})
+    assert Table.open(spark, f"{feed.target}/datagen_users").read().count() == 1
 
 
 def test_a_dictionary_reloads_only_after_its_lifetime(spark, tmp_path):

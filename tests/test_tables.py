@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -192,20 +193,41 @@ def test_a_sharded_insert_that_stopped_between_shards_is_completed(spark, tmp_pa
     assert_rows(sharded.read().drop("shard_no"), ids(*range(100)))
 
 
-def test_a_merge_rewrites_only_touched_buckets_and_is_read_without_a_shuffle(spark, tmp_path):
-    columns = "id bigint, seq bigint"
-    keyed = KeyedTable.bucketed(spark, str(tmp_path), columns, LatestWins(("id",), ("seq",), ()), 4)
-    keyed.merge(frame(spark, columns, [(key, 5) for key in range(40)]))
-    for key in range(3):
-        before = set(keyed.table.folders)
-        keyed.merge(frame(spark, "id int, seq int", [(key, 6), (key, 1)]))
-        assert len(before - set(keyed.table.folders)) == 1
-    expected = [(key, 6 if key < 3 else 5) for key in range(40)]
-    assert_rows(keyed.table.read().drop("bucket"), expected)
+def key_ranges(files):
+    keys = [pq.read_table(file, columns=["id"], partitioning=None)[0].to_pylist() for file in files]
+    return sorted((min(values), max(values)) for values in keys)
+
+
+def test_many_input_tasks_give_few_files_of_separate_key_ranges(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Table.create(spark, str(tmp_path), TableSpec("id bigint, day int", ("id",), "day"))
+    table.append(spark.range(0, 9000, 1, 40).selectExpr("xxhash64(id) AS id", "id % 3 AS day"))
+    assert 8 <= len(table.read().inputFiles()) <= 10
+    for folders in table.partitions.values():
+        ranges = key_ranges(table.read(folders=folders).inputFiles())
+        assert all(one[1] < other[0] for one, other in pairwise(ranges))
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, configure):
+    columns, latest = "id bigint, seq bigint", LatestWins(("id",), ("seq",), ())
+    keyed = KeyedTable.by_key_range(spark, str(tmp_path), columns, latest)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    expected = dict.fromkeys([None, *range(400)], 5)
+    keyed.merge(frame(spark, columns, expected.items()))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(keyed.table.folders) == 8
+    for keys, rewritten in [([None], 1), ([0, 399, 1000], 2), ([2000], 0)]:
+        before = set(keyed.table.read().inputFiles())
+        keyed.merge(frame(spark, "id int, seq int", [(key, seq) for key in keys for seq in (6, 1)]))
+        assert len(before - set(keyed.table.read().inputFiles())) == rewritten
+        expected |= dict.fromkeys(keys, 6)
+        assert_rows(keyed.table.read(), expected.items())
+    assert_files_sorted(keyed.table)
     assert "Exchange" not in physical_plan(keyed.read())
-    for key in range(3):
-        keyed.append(frame(spark, "id int, seq int", [(key, 2)]))
-        assert_rows(keyed.read(), expected)
+    keyed.append(frame(spark, columns, [(200, 2)]))
+    assert_rows(keyed.read(), expected.items())
+    keyed.merge(frame(spark, columns, []))
+    assert_rows(keyed.table.read(), expected.items())
 
 
 def test_a_keyed_read_is_the_same_however_the_table_was_compacted(spark, tmp_path):
