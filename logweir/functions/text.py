@@ -14,7 +14,7 @@ TOKEN = r"[\p{Alnum}\P{ASCII}]++"
 
 # The literals of an SQL statement, and what a list of them has become once they are masked.
 STRING_LITERAL = r"(?s)(?:'(?:[^'\\]++|\\.)*+')++"
-NUMBER_LITERAL = r"(?<![A-Za-z0-9_])[0-9]++(?:\.[0-9]++)?(?![A-Za-z0-9_])"
+NUMBER_LITERAL = r"(?=\d)(?<!\w)(?<![A-Za-z_]\d{1,40}\.)\d++(?:\.\d++)?+(?!\w)"
 PLACEHOLDER_LIST = r"\?(?: ?, ?\?)++"
 
 
@@ -69,7 +69,10 @@ def collapse_whitespace(text: Column) -> Column:
 
 
 def statement_shape(statement: Column) -> Column:
-    """A statement with each literal, and each list of literals, replaced by one `?`."""
+    """A statement with each literal, and each list of literals, replaced by one `?`.
+
+    A number is read with its fraction, and stays whole if it touches a word, as in `v1.5`.
+    """
     masked = F.regexp_replace(F.regexp_replace(statement, STRING_LITERAL, "?"), NUMBER_LITERAL, "?")
     return F.regexp_replace(F.trim(collapse_whitespace(masked)), PLACEHOLDER_LIST, "?")
 

@@ -243,7 +243,8 @@ FINGERPRINT_QUERIES_SQL = r"""
 WITH shaped AS (
     SELECT query_text, query_text
         .regexp_replace($$(?s)(?:'(?:[^'\\]|\\.)*')+$$, '?', 'g')
-        .regexp_replace('\b\d+(?:\.\d+)?\b', '?', 'g')
+        .regexp_replace('(\d+)\.(\d+)', '\1__point__\2', 'g')
+        .regexp_replace('\b\d+(?:__point__\d+)?\b', '?', 'g').replace('__point__', '.')
         .regexp_replace('[ \t\n\v\f\r]+', ' ', 'g').trim(' ')
         .regexp_replace('\?(?: ?, ?\?)+', '?', 'g') AS normalized_text
     FROM query_log

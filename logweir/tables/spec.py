@@ -19,7 +19,7 @@ def parse_columns(ddl: str) -> StructType:
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     """An empty DataFrame with the given columns, which the optimizer knows to be empty."""
     blank = F.lit(None).cast(parse_columns(ddl).toNullable()).alias("blank")
-    return spark.range(0).select(blank).select("blank.*").limit(0)
+    return spark.range(0).select(blank).select("blank.*").where(F.lit(False))
 
 
 class Spread(StrEnum):

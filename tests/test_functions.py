@@ -70,6 +70,7 @@ def test_statement_shape(spark):
         " IN (1,2 ,\n 'a' , 4)\t": "IN (?)",
         r"'it''s' 'a\'b' '\\'": "? ? ?",
         "'closed''open 5": "?'open ?",
+        "1.5e3 v1.5 1.5.6 t.1": "1.5e3 v1.5 ?.? t.?",
         "é1 ٣": "é? ٣",
         "(" + "'a\\n', 1," * 20_000 + "2)": "(?)",
         "'" + "x\\'" * 50_000 + "'": "?",

@@ -4,7 +4,8 @@ from datetime import timedelta
 from unittest.mock import patch
 
 from logweir.queries import upkeep
-from logweir.reports import load
+from logweir.reports import fleet, load, statements, storage, topics
+from logweir.reports.log_rows import BYTES_FROM_CACHE, BYTES_FROM_STORAGE
 from logweir.sources import schemas
 from tests.support import assert_rows, at, frame
 
@@ -52,6 +53,60 @@ def test_latency_is_set_against_the_week_before(spark):
     assert_rows(found, [(1, 10, 2, 9, 18, 2.0, 1, 2.5)])
 
 
+def test_cache_use_adds_up_finished_runs(spark):
+    rows = [
+        run("a", NOW, 1, profile_events=[(BYTES_FROM_CACHE, 30), (BYTES_FROM_STORAGE, 4)]),
+        run("b", NOW, 1, profile_events=[(BYTES_FROM_STORAGE, 6)]),
+        run("c", NOW, 1, profile_events=[(BYTES_FROM_CACHE, 99)], log_type="QueryStart"),
+        run("d", NOW, 1, host="idle"),
+    ]
+    found = load.cache_use(frame(spark, schemas.QUERY_LOG, rows)).drop("event_date")
+    assert_rows(found, [("h", 30, 10, 0.75), ("idle", 0, 0, None)])
+
+
+def test_a_run_is_lost_after_an_hour_without_an_end_on_its_own_host(spark):
+    starts = {"ended": "10:00", "elsewhere": "10:00", "due": "17:00", "recent": "17:00:01"}
+    rows = [run(name, today(time), 0, log_type="QueryStart") for name, time in starts.items()]
+    rows += [run("ended", NOW, 1), run("elsewhere", NOW, 1, host="other")]
+    found = statements.lost_runs(frame(spark, schemas.QUERY_LOG, rows), NOW)
+    assert_rows(found.select("query_id"), [("elsewhere",), ("due",)])
+
+
+def test_replicas_share_their_shards_selects(spark):
+    rows = [run("q", NOW, 1, host=host, query_kind="Select", read_rows=2) for host in "aaab"]
+    parts = frame(spark, schemas.STORAGE_PARTS, [{"shard_name": "s", "host": x} for x in "aabc"])
+    found = storage.replica_balance(frame(spark, schemas.QUERY_LOG, rows), parts).drop("shard_name")
+    assert_rows(found, [("a", 3, 3, 6, 0.75), ("b", 3, 1, 2, 0.25), ("c", 3, 0, 0, 0.0)])
+
+
+def test_gaps_lie_between_the_offsets_that_arrived(spark):
+    rows = [{"topic": "t", "partition_no": 0, "msg_offset": n} for n in (5, 5, 5, 6, 9, 10**9)]
+    found = topics.delivery_gaps(frame(spark, schemas.TOPIC_MESSAGES, rows))
+    assert_rows(found, [("t", 0, 4, 2, 2, 10**9 - 8, 10**9 - 10)])
+
+
+def test_a_start_follows_a_shutdown_or_a_crash(spark):
+    def logged(time: str, message: str) -> dict:
+        entry = {"logger_name": "Application", "message": message}
+        return {"host": "h", "kind": "text_log", "event_time": today(time), "text_log": entry}
+
+    rows = [logged(time, fleet.START_WORD) for time in ("01:00", "03:01", "09:00")]
+    rows.append(logged("02:59", fleet.SHUTDOWN_WORD))
+    found = fleet.downtimes(frame(spark, schemas.NODE_TELEMETRY, rows)).drop("host")
+    expected = [("01:00", "unknown", None), ("03:01", "shutdown", 120), ("09:00", "crash", None)]
+    assert_rows(found, [(today(time), *rest) for time, *rest in expected])
+
+
+def test_amplification_is_all_written_bytes_over_the_inserted_ones(spark):
+    events = [("NewPart", 6), ("NewPart", 4), ("MergeParts", 25), ("RemovePart", 99)]
+    rows = [
+        {"kind": "part_log", "part_log": {"event_type": event, "size_in_bytes": size}}
+        for event, size in events
+    ]
+    found = fleet.write_amplification(frame(spark, schemas.NODE_TELEMETRY, rows))
+    assert_rows(found.select("inserted_bytes", "amplification"), [(10, 3.5)])
+
+
 def test_a_dropped_day_is_missing_until_it_is_restored(spark, sample_dir):
     def rows_of_the_day() -> int:
         table = upkeep.restore_from_backup(spark, sample_dir)
