@@ -133,13 +133,9 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    tokenizer = load_tokenizer()
-    return tokenize(read_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        "token_ids",
-        F.zeroifnull(F.array_size("token_ids")).cast("bigint").alias("n_tokens"),
-        tokenizer.decode(F.col("token_ids")).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    docs = tokenize(read_table(spark, data_dir, "documents"), load_tokenizer())
+    n_tokens = F.zeroifnull(F.array_size("token_ids")).cast("bigint")
+    return docs.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), "round_trip")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

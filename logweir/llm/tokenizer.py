@@ -92,6 +92,20 @@ class Tokenizer:
 
         return encode(F.make_valid_utf8(text.cast("string")))
 
+    def encode_and_verify(self, text: Column) -> Column:
+        """A struct of `token_ids` and `round_trip`, which is whether they decode to the text."""
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            same = pc.equal(self._decode(ids), texts.cast(pa.binary())).fill_null(True)
+            return pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trip"])
+
+        @F.arrow_udf("token_ids array<int>, round_trip boolean")
+        def encode_and_verify(texts: pa.Array) -> pa.Array:
+            return arrays.map_chunks(both_ways, texts, _CHUNK_BYTES)
+
+        return encode_and_verify(F.make_valid_utf8(text.cast("string")))
+
     def count(self, text: Column) -> Column:
         """How many ids `encode` gives, and 0 for null."""
 
@@ -171,5 +185,5 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
-    """Every row, repeated or not, with its `token_ids`, which replace a column of that name."""
-    return with_fields(docs, F.struct(tokenizer.encode(named(text_column)).alias("token_ids")))
+    """Every row, repeated or not, with `token_ids` and `round_trip`, replacing columns so named."""
+    return with_fields(docs, tokenizer.encode_and_verify(named(text_column)))

@@ -86,6 +86,13 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
     assert_rows(found, [(None, 0, None), *expected])
 
 
+def test_a_literal_space_mark_is_reported_as_lost(spark, tokenizer):
+    rows = tokenize(frame(spark, "text string", [("a b",), ("a▁b",), (None,)]), tokenizer)
+    same_ids = F.col("token_ids").eqNullSafe(tokenizer.encode(F.col("text")))
+    found = rows.where(same_ids).select("text", "round_trip")
+    assert_rows(found, [("a b", True), ("a▁b", False), (None, True)])
+
+
 def test_ids_that_no_text_encodes_to(spark, tokenizer, library):
     word, lone_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xE6>")
     lists = [([1, word, 2],), ([word, lone_byte],), ([word, None, -1, 99_999],)]
