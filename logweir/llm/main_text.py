@@ -139,10 +139,10 @@ def _pass_points_up(page: Page, tallies: list[_Tally], is_paragraph: list[bool])
 
 def _best_container(page: Page, tallies: list[_Tally], words: list[set[str]]) -> int:
     def score(place: int) -> float:
-        tally = tallies[place]
+        tag, tally = page.elements[place].tag, tallies[place]
         points = tally.points * (_TITLE_FACTOR if tally.has_title else 1)
-        if page.elements[place].tag in _ARTICLE_TAGS or words[place] & _ARTICLE_WORDS:
-            points += _ARTICLE_BONUS
+        if tag in _ARTICLE_TAGS or words[place] & _ARTICLE_WORDS:
+            points += _ARTICLE_BONUS * (2 if tag == "article" and tally.has_title else 1)
         return points * (1 - tally.link_density)
 
     return max((place for place, tally in enumerate(tallies) if tally.points), key=score, default=0)

@@ -35,6 +35,7 @@ LAYOUTS = {
     f'<div class="c"><p>{SECOND}</div><p>Ends.',
     "line breaks": f"<div><h1>Flood</h1>{FIRST}<br><br>{SECOND}<br/>Ends.</div><div>Imprint</div>",
     "div paragraphs": f"<div><div>Flood</div><div>{FIRST}</div><div>{SECOND}</div><div>Ends.</div>",
+    "unnamed remarks": f"<main><article>{BODY}</article><div>{REMARKS * 8}</div></main>",
     "bare": BODY,
 }
 
