@@ -115,4 +115,6 @@ def chunks(items: pa.Array, size: int) -> Iterator[slice]:
 def map_chunks(function: Callable[[pa.Array], pa.Array], items: pa.Array, size: int) -> pa.Array:
     """Apply `function` chunk by chunk, so its memory does not depend on Spark's batch size."""
     parts = [function(items[part]) for part in chunks(items, size)]
+    # A worker outlives its task, and Arrow would keep the freed memory from later ones.
+    pa.default_memory_pool().release_unused()
     return pa.concat_arrays(parts) if parts else function(items)

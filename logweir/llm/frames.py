@@ -12,6 +12,9 @@ from logweir.plans.settings import session_setting
 # A stage has at most this many tasks. Beyond that, a task works through several groups in turn.
 MAX_TASKS = 200_000
 
+# What goes to Python at once. Both sides hold a batch outside the JVM's heap.
+_BATCH_SIZE = "15m"
+
 
 def save_step(rows: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result to shared storage and free the shuffle files that led to it.
@@ -19,8 +22,11 @@ def save_step(rows: DataFrame, label: str) -> DataFrame:
     Later steps then survive lost executors without redoing this one. And since a stored table has
     no partitioning to preserve, adaptive execution is free to split the hot keys of a join to it.
     """
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    with session_setting(rows.sparkSession, cleanup, "true"):
+    spark = rows.sparkSession
+    with (
+        session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_SIZE),
+    ):
         return materialize(rows, label)
 
 

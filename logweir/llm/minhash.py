@@ -156,6 +156,7 @@ def _components(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataF
     shared = (F.any_value(name).alias(name) for name in ("n_shingles", "signature", "buckets"))
     distinct = save_step(linkable.groupBy("digest").agg(F.min("id").alias("id"), *shared), "sets")
     copies = linkable.join(distinct.withColumnRenamed("id", "root"), "digest").select("id", "root")
+    copies = save_step(copies.where("id != root"), "copies")
 
     members = shared_buckets(distinct).join(distinct.drop("digest"), "id")
     company = F.sum("size").over(Window.partitionBy("id"))
