@@ -87,7 +87,7 @@ def test_gaps_lie_between_the_offsets_that_arrived(spark):
 
 def test_a_start_follows_a_shutdown_or_a_crash(spark):
     def logged(time: str, message: str) -> dict:
-        entry = {"logger_name": "Application", "message": message}
+        entry = {"thread_name": "server-main", "logger_name": "Application", "message": message}
         return {"host": "h", "kind": "text_log", "event_time": today(time), "text_log": entry}
 
     rows = [logged(time, fleet.START_WORD) for time in ("01:00", "03:01", "09:00")]
