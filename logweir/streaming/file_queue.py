@@ -97,6 +97,8 @@ class FileQueue:
         self.tables = rules.tables(folder.spark, target)
         self._rules, self._folder, self._load_bytes = rules, folder, load_bytes
         self._polls = Journal(Storage(folder.spark), f"{target}/_polls")
+        # The previous listing is settled, so a poll that finds nothing new starts no Spark job.
+        self._settled: set[str] = set()
 
     def start(
         self, progress: str, follow: bool = False, poll_no: int | None = None
@@ -113,7 +115,8 @@ class FileQueue:
         if last := self._polls.count():
             self._work_off(self._polls.read(last))
         sizes = self._folder.list_files(self._rules.pattern)
-        if admitted := {path: sizes[path] for path in self._admit(list(sizes))}:
+        arrived = sorted(sizes.keys() - self._settled)
+        if admitted := {path: sizes[path] for path in self._admit(arrived)}:
             poll = {
                 "poll_no": last + 1 if poll_no is None else poll_no,
                 "first_load": self.tables.log.last_applied(_WRITER) + 1,
@@ -121,6 +124,7 @@ class FileQueue:
             }
             self._polls.add(poll)
             self._work_off(poll)
+        self._settled = set(sizes)
 
     def _names(self, paths: list[str]) -> DataFrame:
         return self._folder.spark.createDataFrame(pa.table({"file_path": paths}))
