@@ -10,12 +10,19 @@ from logweir.maintenance.mutations import apply_mutations
 from logweir.tables.table import Table
 
 
-def expire(table: Table, column: str, retention: timedelta, as_of: datetime) -> None:
+def expire(
+    table: Table,
+    column: str,
+    retention: timedelta,
+    as_of: datetime,
+    grace: timedelta = timedelta(0),
+) -> None:
     """Remove the rows whose time in `column`, plus the retention, is at or before `as_of`.
 
     A date counts from its midnight in UTC, and a null never expires. If the table is partitioned
     by that date, whole partitions are dropped and no data is read. Otherwise only the folders
-    that hold an expired row are rewritten. `Table.unused_folders` lists the files left behind.
+    that hold an expired row are rewritten. Files that this run wrote are deleted if they have been
+    out of use for `grace`; `Table.unused_folders` lists those left behind.
     """
     apply_mutations(table)
     cutoff = as_utc(as_of) - retention
@@ -27,4 +34,4 @@ def expire(table: Table, column: str, retention: timedelta, as_of: datetime) ->
         expired = F.col(column) <= F.lit(cutoff.date() if is_date else cutoff)
         survives = ~expired | F.col(column).isNull()
         table.rewrite(table.folders_with(expired, table.folders), lambda rows: rows.where(survives))
-    table.purge()
+    table.purge(grace.total_seconds())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logweir.functions.utc import month_key_sql, utc_date_sql
 from logweir.jobs.page_hits import HITS_BY_TIME
 from logweir.maintenance.backup import back_up_partition, restore_partition
+from logweir.maintenance.cleanup import reclaim_space
 from logweir.maintenance.compaction import compact
 from logweir.maintenance.inventory import take_inventory
 from logweir.maintenance.mutations import apply_mutations, submit_mutation
@@ -19,6 +20,7 @@ from logweir.queries.lookups import QUERY_LOG_BY_DAY
 from logweir.reports.fleet import rows_of_kind
 from logweir.sources import schemas
 from logweir.sources.feeds import read_feed
+from logweir.storage import escape_glob
 from logweir.tables.spec import TableSpec
 from logweir.tables.table import Table
 
@@ -86,7 +88,7 @@ FROM node_telemetry WHERE kind = 'text_log' AND event_time::DATE > DATE '2024-05
 """
 
 
-def _hit_tiers(folder: str, **seconds: int) -> list[Tier]:
+def _age_tiers(folder: str, **seconds: int) -> list[Tier]:
     aged = (Tier(name, timedelta(seconds=age), f"{folder}/{name}") for name, age in seconds.items())
     return [Tier("default"), *aged]
 
@@ -96,7 +98,7 @@ def tier_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tiers")
     table = Table.create(spark, f"{folder}/default", HITS_BY_TIME)
     table.append(read_feed(spark, data_dir, "page_hits"))
-    tiered = TieredTable(table, "inserted_at", _hit_tiers(folder, cold=20))
+    tiered = TieredTable(table, "inserted_at", _age_tiers(folder, cold=20))
     tiered.apply_rules(AS_OF)
     table.purge()
     return tiered.read()
@@ -113,11 +115,11 @@ def retier_after_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each page hit lay before and after a warm tier was added to the rules."""
     folder = scratch_folder(spark, "tiers")
     table = Table.create(spark, f"{folder}/default", HITS_BY_TIME)
-    old_rules = TieredTable(table, "inserted_at", _hit_tiers(folder, cold=20))
+    old_rules = TieredTable(table, "inserted_at", _age_tiers(folder, cold=20))
     old_rules.append(read_feed(spark, data_dir, "page_hits"), AS_OF)
     before = old_rules.read().select("insert_seq", F.col("tier").alias("old_tier"))
     before = materialize(before, "old-tiers")
-    new_rules = TieredTable(table, "inserted_at", _hit_tiers(folder, warm=10, cold=20))
+    new_rules = TieredTable(table, "inserted_at", _age_tiers(folder, warm=10, cold=20))
     new_rules.apply_rules(AS_OF)
     table.purge()
     moves = new_rules.read().join(before, "insert_seq")
@@ -134,6 +136,47 @@ FROM page_hits
 """
 
 
+def _on_disk_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the rows and bytes of all data files below a folder, whether in use or not."""
+    files = spark.read.schema("event_time timestamp").parquet(
+        escape_glob(folder), recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    )
+    day = F.expr(utc_date_sql("event_time")).alias("event_date")
+    files = files.groupBy(day, "_metadata.file_path", "_metadata.file_size").count()
+    days = files.groupBy("event_date").agg(
+        F.sum("count").alias("disk_rows"), F.sum("file_size").alias("disk_bytes")
+    )
+    return materialize(days, "on-disk")
+
+
+def reclaim_table_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the server log, what a cleanup frees after compaction, expiry and tiering."""
+    folder, one_day = scratch_folder(spark, "reclaim"), timedelta(days=1)
+    table = Table.create(spark, f"{folder}/default", TEXT_LOG_BY_DAY)
+    lines = rows_of_kind(read_feed(spark, data_dir, "node_telemetry"), "text_log")
+    table.append_each(lines.withColumn("sender", F.pmod(F.xxhash64("host"), 3)), "sender")
+    stored = _on_disk_by_day(spark, folder).selectExpr("event_date", "disk_rows AS stored_rows")
+
+    compact(table)
+    expire(table, "event_date", timedelta(days=30), AS_OF, grace=one_day)
+    tiered = TieredTable(table, "event_time", _age_tiers(folder, cold=20))
+    tiered.apply_rules(AS_OF)
+    reclaim_space(spark, table.location, one_day)
+    before = _on_disk_by_day(spark, folder).selectExpr("event_date", "disk_bytes AS bytes_before")
+    reclaim_space(spark, table.location, timedelta(0))
+
+    in_use = tiered.read().groupBy("event_date").pivot("tier", ["default", "cold"]).count()
+    days = stored.join(before, "event_date").join(in_use, "event_date", "left")
+    return days.join(_on_disk_by_day(spark, folder), "event_date", "left").select(
+        "event_date",
+        "stored_rows",
+        F.zeroifnull("default").alias("default_rows"),
+        F.zeroifnull("cold").alias("cold_rows"),
+        F.zeroifnull("disk_rows").alias("disk_rows"),
+        (F.col("bytes_before") - F.zeroifnull("disk_bytes")).alias("freed_bytes"),
+    )
+
+
 def backup_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a verified backup of the query log's partition 2024-06-01."""
     folder = scratch_folder(spark, "backup")

@@ -1,6 +1,7 @@
 """Folder listings and small metadata files on any file system that Spark can reach."""
 
 import json
+import posixpath
 import re
 import uuid
 from collections.abc import Iterable
@@ -10,7 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 _COLLECTIONS = "org.apache.commons.collections4"
-_LISTERS = ThreadPoolExecutor(16, "logweir-listing")
+_WORKERS = ThreadPoolExecutor(16, "logweir-storage")
+
+# The empty file with which Spark ends a write.
+_WRITE_MARKER = "_SUCCESS"
 
 
 def escape_glob(location: str) -> str:
@@ -83,7 +87,7 @@ class Storage:
         found = getattr(self._jvm, "java.util.ArrayList")()
         add_all = getattr(self._jvm, f"{_COLLECTIONS}.CollectionUtils").addAll
         iterate = getattr(self._jvm, f"{_COLLECTIONS}.iterators.ArrayIterator")
-        for statuses in _LISTERS.map(list_folder, folders):
+        for statuses in _WORKERS.map(list_folder, folders):
             if statuses is not None:
                 add_all(found, iterate(statuses))
         columns = (self._texts(found, getter) for getter in ("getPath", "isDirectory", "getLen"))
@@ -162,13 +166,14 @@ class Journal:
 class OwnFolders:
     """Hands out fresh folders and is the only way the library deletes anything.
 
-    A path can be removed only if it lies in a folder that this very object handed out, so a
-    location that came from an argument, a setting or the data is never deleted.
+    A path can be removed only if it lies in a folder that was handed out in this run, by this
+    object or one that shares its set `made`. So a location that came from an argument, a setting
+    or the data is never deleted.
     """
 
-    def __init__(self, storage: Storage):
+    def __init__(self, storage: Storage, made: set[str] | None = None):
         self._storage = storage
-        self._made: set[str] = set()
+        self._made = set() if made is None else made
 
     def new(self, parent: str, prefix: str) -> str:
         """The location of a folder in `parent` that nobody has used before."""
@@ -181,12 +186,25 @@ class OwnFolders:
         ancestors = ("/".join(parts[: end + 1]) for end in range(len(parts)))
         return ".." not in parts and not self._made.isdisjoint(ancestors)
 
-    def remove(self, location: str, at_exit: bool = False) -> None:
-        """Delete an own folder, now or when the application ends."""
+    def _resolve(self, location: str):
         if not self.owns(location):
             raise PermissionError(f"{location} was not made by this run")
-        system, path = self._storage._resolve(location)
+        return self._storage._resolve(location)
+
+    def remove(self, location: str, at_exit: bool = False) -> None:
+        """Delete an own folder, now or when the application ends."""
+        system, path = self._resolve(location)
         if at_exit:
             system.deleteOnExit(path)
         else:
             system.delete(path, True)
+
+    def remove_files(self, folder: str, names: Iterable[str]) -> None:
+        """Delete some files of an own folder, and then the own folders that this leaves empty."""
+        list(_WORKERS.map(self.remove, (f"{folder}/{name}" for name in names)))
+        while self.owns(folder):
+            left = {posixpath.basename(x.location) for x in self._storage.children([folder])}
+            if left - {_WRITE_MARKER}:
+                return
+            self.remove(folder)
+            folder = posixpath.dirname(folder)

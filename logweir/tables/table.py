@@ -3,7 +3,6 @@
 import logging
 import math
 import posixpath
-import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
@@ -16,10 +15,11 @@ from pyspark.sql import functions as F
 
 from logweir.plans.concurrency import run_together
 from logweir.plans.settings import listing_in_one_wave, prunable_timestamps
-from logweir.storage import Journal, OwnFolders, Storage, escape_glob
+from logweir.storage import Journal, Storage, escape_glob
 from logweir.tables.spec import Spread, TableSpec, no_rows
 from logweir.tables.versions import Folder, Ticket, Version, VersionLog, by_partition, by_volume
 from logweir.tables.writer import sorted_write
+from logweir.tables.written import WrittenFiles
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +54,7 @@ class Table:
         self.location = self._storage.qualify(location)
         self._versions = VersionLog(self._storage, self.location)
         self.mutations = Journal(self._storage, f"{self.location}/_mutations")
-        self._own = OwnFolders(self._storage)
-        self._dropped_at: dict[str, float] = {}
+        self._written = WrittenFiles(self._storage, self.location)
 
     @classmethod
     def create(
@@ -183,7 +182,7 @@ class Table:
         spread = spread or spec.spread or usual_spread
         folder_no = F.spark_partition_id() if spread is Spread.FOLDER_PER_RANGE else F.lit(0)
         volume = volume and self._storage.qualify(volume)
-        write = self._own.new(self._root(volume), self._write_prefix)
+        write = self._written.new_write(self._root(volume), self._write_prefix)
         levels = _folder_levels(spec)[1:]
         if insert_no:
             rows = rows.withColumn(INSERT_NO, F.zeroifnull(insert_no).cast("bigint"))
@@ -197,24 +196,29 @@ class Table:
             static_partitions=None if insert_no else {INSERT_NO: folder_no},
             tasks=tasks,
         )
+        return self._folders_of(write, volume)
 
-        sizes: dict[str, list[int]] = {}
+    def _folders_of(self, write: str, volume: str | None) -> list[Folder]:
+        """Measure a finished write in one listing, and record its files as this run's own."""
+        found: dict[str, dict[str, int]] = {}
         for path, size in sorted(self._storage.list_files(write).items()):
             if path.startswith(f"{INSERT_NO}="):
-                sizes.setdefault(posixpath.dirname(path), []).append(size)
-        name = posixpath.basename(write)
-        return [Folder(f"{name}/{path}", volume, len(x), sum(x)) for path, x in sizes.items()]
+                found.setdefault(posixpath.dirname(path), {})[posixpath.basename(path)] = size
+        folders, name = [], posixpath.basename(write)
+        for path, sizes in found.items():
+            self._written.note(f"{write}/{path}", sizes)
+            folders.append(Folder(f"{name}/{path}", volume, len(sizes), sum(sizes.values())))
+        return folders
 
     def take_over(self, other: "Table", staged: Sequence[Folder]) -> list[Folder]:
         """Move one insert that a table of the same definition has staged to this one, as staged."""
         if not staged:
             return []
         write, insert = staged[0].path.split("/")[:2]
-        own = self._own.new(self._root(None), self._write_prefix)
+        own = self._written.new_write(self._root(None), self._write_prefix)
         self._storage.make_folder(own)
         self._storage.rename(f"{other._root(None)}/{write}/{insert}", f"{own}/{insert}")
-        name = posixpath.basename(own)
-        return [folder._replace(path=name + folder.path.removeprefix(write)) for folder in staged]
+        return self._folders_of(own, None)
 
     def last_applied(self, writer: str) -> int:
         """The sequence number of a writer's last committed ticket, or 0."""
@@ -261,16 +265,15 @@ class Table:
     def _publish(self, current: Version, following: Version) -> None:
         self._versions.publish(following)
         before, after = set(current.folders), set(following.folders)
+        added, dropped = after - before, before - after
+        self._written.switch(map(self.location_of, added), map(self.location_of, dropped))
         log.info(
             "%s is at version %d: %d folders added, %d dropped",
             self.location,
             following.number,
-            len(after - before),
-            len(before - after),
+            len(added),
+            len(dropped),
         )
-        for folder in before - after:
-            if self._own.owns(location := self.location_of(folder)):
-                self._dropped_at[location] = time.monotonic()
 
     def append(self, rows: DataFrame, ticket: Ticket | None = None) -> None:
         """Insert rows. With a ticket, repeating the call inserts nothing."""
@@ -311,25 +314,22 @@ class Table:
         """Empty the table and keep its definition."""
         self.commit(drop=self.folders)
 
-    def purge(self, grace_seconds: float = 0) -> None:
-        """Delete the folders that this object wrote and dropped at least so long ago.
+    def purge(self, grace_seconds: float = 0) -> int:
+        """Delete the files that this run wrote and dropped at least so long ago; count their bytes.
 
-        A reader that still works on an older version fails once its folders are gone.
+        A reader that still works on an older version fails once its files are gone.
         """
-        deadline = time.monotonic() - grace_seconds
-        for location, dropped_at in list(self._dropped_at.items()):
-            if dropped_at <= deadline:
-                self._own.remove(location)
-                del self._dropped_at[location]
+        return self._written.delete_unused(grace_seconds)
 
     def unused_folders(self, volumes: Sequence[str] = ()) -> list[str]:
-        """Locations that earlier runs dropped or never committed, for storage cleanup to remove.
+        """Locations that were dropped or never committed, for storage cleanup to remove.
 
+        Every volume that the table has ever committed to is searched, and any further `volumes`.
         Ask only while nothing is writing: a write in progress is uncommitted too.
         """
         folders = self.folders
         levels = [self._write_prefix + "*", f"{INSERT_NO}=*", "*=*"]
-        roots = {self._root(volume) for volume in (None, *by_volume(folders))}
+        roots = set(map(self._root, (None, *self._current().volumes, *by_volume(folders))))
         in_use = roots.union(map(self._storage.qualify, volumes))
         present = {
             f"{root}/{path}"

@@ -1,12 +1,14 @@
 """The list of folders that make up a table.
 
 Parquet has no atomic append or rewrite. So every write goes to a new folder, and a small
-numbered JSON file then names the folders that count. Readers see a write whole or not at all,
-and a job that stops half way leaves the table as it was.
+numbered JSON file then names the folders that come and go. Readers see a write whole or not at
+all, and a job that stops half way leaves the table as it was.
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -15,6 +17,9 @@ from logweir.tables.spec import TableSpec
 
 VERSIONS_FOLDER = "_versions"
 
+# One version file in this many lists all folders, so opening a table never reads more than that.
+FULL_LIST_EVERY = 32
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -84,8 +89,8 @@ class Ticket(NamedTuple):
 class Version:
     """One state of a table.
 
-    `applied` holds each writer's last committed sequence number, and `inserted` the folders of
-    new rows that this version brought.
+    `applied` holds each writer's last committed sequence number, `inserted` the folders of new
+    rows that this version brought, and `volumes` all those that the table has ever used.
     """
 
     number: int
@@ -94,6 +99,18 @@ class Version:
     folders: tuple[Folder, ...] = ()
     applied: Mapping[str, int] = field(default_factory=dict)
     inserted: tuple[Folder, ...] = ()
+    volumes: tuple[str, ...] = ()
+
+
+def _without(folders: Iterable[Folder], others: Iterable[Folder]) -> tuple[Folder, ...]:
+    unwanted = set(others)
+    return tuple(folder for folder in folders if folder not in unwanted)
+
+
+def _folders_after(before: tuple[Folder, ...], note: Mapping) -> tuple[Folder, ...]:
+    if "folders" in note:
+        return tuple(starmap(Folder, note["folders"]))
+    return (*_without(before, starmap(Folder, note["dropped"])), *starmap(Folder, note["added"]))
 
 
 class VersionLog:
@@ -103,29 +120,46 @@ class VersionLog:
         self._journal = Journal(storage, f"{location}/{VERSIONS_FOLDER}")
         self._latest: Version | None = None
 
+    def _notes_up_to(self, number: int, known: int) -> list[dict]:
+        """The version files after the known one, or from the last that lists all folders."""
+        notes = []
+        while number > known and not (notes and "folders" in notes[-1]):
+            notes.append(self._journal.read(number))
+            number -= 1
+        return notes[::-1]
+
     def latest(self) -> Version | None:
         """The current version, if the table has one."""
-        number = self._journal.count()
-        if number > (self._latest.number if self._latest else 0):
-            stored = self._journal.read(number)
+        number, known = self._journal.count(), self._latest
+        if notes := self._notes_up_to(number, known.number if known else 0):
+            stored = notes[-1]
             self._latest = Version(
                 number,
                 stored["table_id"],
                 TableSpec.from_json(stored["spec"]),
-                tuple(Folder(*folder) for folder in stored["folders"]),
+                reduce(_folders_after, notes, known.folders if known else ()),
                 stored["applied"],
                 tuple(Folder(**folder) for folder in stored["inserted"]),
+                tuple(stored.get("volumes", ())),
             )
         return self._latest
 
     def publish(self, version: Version) -> None:
-        """Make a version current. Raises FileExistsError if its number is taken."""
+        """Make the version after the latest current. FileExistsError if its number is taken."""
+        previous = self._latest or version
+        volumes = {*previous.volumes, *by_volume(version.folders)} - {None}
+        version = replace(version, volumes=tuple(sorted(volumes)))
         stored = {
             "table_id": version.table_id,
             "spec": version.spec.to_json(),
-            "folders": version.folders,
             "applied": version.applied,
             "inserted": [folder._asdict() for folder in version.inserted],
+            "volumes": version.volumes,
         }
+        if version.number % FULL_LIST_EVERY == 1:
+            stored["folders"] = version.folders
+        else:
+            stored["added"] = _without(version.folders, previous.folders)
+            stored["dropped"] = _without(previous.folders, version.folders)
         self._journal.add(stored, version.number)
         self._latest = version

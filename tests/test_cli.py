@@ -24,7 +24,7 @@ def test_load_tier_and_expire_a_table(spark, tmp_path, capsys):
     for line in [
         f"buffer-hits --source {source} --target {table} --progress {tmp_path}/progress",
         f"move-aged-rows {upkeep} --tiers hot cold,2d,{tmp_path}/cold",
-        f"expire {upkeep} --retention 30d",
+        f"expire {upkeep} --retention 30d --grace 1h",
         f"list-unused-folders --table {table}",
     ]:
         cli.main(line.split())

@@ -295,3 +295,18 @@ def test_random_samples_are_normal_varied_and_repeatable(spark, sample_dir):
     assert all(re.fullmatch("[A-Za-z0-9]{4}", text) for text in texts)
     assert len(set(texts)) > 0.99 * len(rows) and len(set("".join(texts))) == 62
     assert_rows(inserts.random_samples_fill(spark, sample_dir), rows)
+
+
+def test_reclaim_table_space(spark, data_dir):
+    telemetry, days = feed_records(data_dir, "node_telemetry"), defaultdict(Counter)
+    for time in (row["event_time"] for row in telemetry if row["kind"] == "text_log"):
+        tier = "cold" if time <= at("2024-06-03 17:59:40") else "default"
+        days[time.date()]["expired" if time.date() <= date(2024, 5, 4) else tier] += 1
+    result = upkeep.reclaim_table_space(spark, data_dir).toArrow()
+    expected = [
+        (day, rows.total(), rows["default"], rows["cold"], rows["default"] + rows["cold"])
+        for day, rows in days.items()
+    ]
+    assert_rows(result.drop_columns("freed_bytes"), expected)
+    for day in records(result):
+        assert day["freed_bytes"] > 0 or day["stored_rows"] == day["default_rows"]

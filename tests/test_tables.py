@@ -1,3 +1,5 @@
+import json
+import shutil
 from dataclasses import replace
 from datetime import date
 from itertools import pairwise
@@ -14,7 +16,7 @@ from logweir.tables.loading import REJECTED_ROWS, insert_by_position
 from logweir.tables.sharded import ShardedTable
 from logweir.tables.spec import Spread, TableSpec
 from logweir.tables.table import Table
-from logweir.tables.versions import Ticket
+from logweir.tables.versions import FULL_LIST_EVERY, Folder, Ticket
 from tests.support import (
     assert_files_sorted,
     assert_rows,
@@ -133,8 +135,24 @@ def test_a_rewrite_of_folders_that_are_gone_is_refused(spark, location):
         table.rewrite(folders)
 
 
-def test_purge_deletes_only_what_the_same_run_wrote_and_dropped(spark, location):
-    Table.create(spark, location, NUMBERS).append(spark.range(1))
+def test_a_commit_records_its_change_and_readers_rebuild_every_version(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), NUMBERS)
+    lagging = Table.open(spark, str(tmp_path))
+    for step in range(2 * FULL_LIST_EVERY + 5):
+        drop = table.folders[:1] if step % 3 == 2 else None
+        table.commit([Folder(f"write_id={step}/insert_no=0", None, 1, step)], drop)
+        assert Table.open(spark, str(tmp_path)).folders == table.folders
+        assert step % 7 or lagging.folders == table.folders
+    notes = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("_versions/*.json"))]
+    assert sum("folders" in note for note in notes) == 3
+    assert max(len(note.get("added", [])) + len(note.get("dropped", [])) for note in notes) == 2
+
+
+def test_purge_deletes_only_what_the_same_run_wrote_and_dropped(spark, location, tmp_path_factory):
+    # A copied table stands for one that an earlier run wrote.
+    original = tmp_path_factory.mktemp("original")
+    Table.create(spark, str(original), NUMBERS).append(spark.range(1))
+    shutil.copytree(original, location, dirs_exist_ok=True)
     table = Table.open(spark, location)
     table.append(spark.range(1))
     earlier, own = (table.location_of(folder) for folder in table.folders)
@@ -155,7 +173,7 @@ def test_unused_folders_leave_out_live_ones_and_those_of_other_tables(spark, tmp
     table.commit(drop=[dropped])
     assert table.unused_folders() == [table.location_of(dropped)]
     table.truncate()
-    (whole_write,) = table.unused_folders([volume])
+    (whole_write,) = table.unused_folders()
     assert table.location_of(dropped) == f"{whole_write}/insert_no=0/part=0"
 
 
