@@ -3,12 +3,15 @@
 An inner product is no metric, so each vector gets one more component that lifts it onto a sphere.
 The higher its product with a query, the shorter is then the Euclidean distance between the two.
 
-The index is a table of pages. Vectors are hashed to trees of bounded size and queries to blocks of
-bounded size, and a task searches one tree for one block. Only k rows per query leave that task.
+The index is a small root page above a table of pages that form subtrees of bounded size. A query
+first searches its most promising subtree. The k-th score found there is its floor, and the root
+sends it on only to the subtrees that can reach that floor. A task searches one subtree for one
+block of queries, and returns at most k rows for each.
 """
 
 from collections import deque
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,18 +22,22 @@ from pyspark.sql.types import IntegralType
 
 from logweir.llm import arrays
 from logweir.llm.frames import each_of, group_count, hashed_to, in_groups, named, save_step
+from logweir.llm.mtree_root import (
+    SLACK,
+    RootPage,
+    choose_centres,
+    split_among_pivots,
+    squares,
+    with_regions,
+)
 from logweir.llm.vectors import is_finite
 
-# Bounds are loosened by this share of the vectors' length, which is far more than rounding costs.
-_SLACK = 1e-6
-
-
-def _squares(points: np.ndarray) -> np.ndarray:
-    return np.square(points, dtype=np.float64).sum(axis=1)
+# Cells are numbered in strides of this prime, so neither trees nor blocks crowd into few tasks.
+_CELL_STRIDE = 2**31 - 1
 
 
 def _distances(points: np.ndarray, origin: np.ndarray) -> np.ndarray:
-    return np.sqrt(_squares(points - origin))
+    return np.sqrt(squares(points - origin))
 
 
 def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
@@ -41,24 +48,17 @@ def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
 def _clusters(points: np.ndarray, capacity: int) -> list[np.ndarray]:
     """Split points among far-apart pivots. Points that cannot be told apart are dealt evenly."""
     count = min(capacity, -(-2 * len(points) // capacity))
-    squares = _squares(points)
-    nearest, gap = np.zeros(len(points), np.int64), np.full(len(points), np.inf)
-    for cluster in range(count):
-        pivot = gap.argmax()
-        to_pivot = squares + squares[pivot] - 2 * (points @ points[pivot])
-        nearest[to_pivot < gap] = cluster
-        gap = np.minimum(gap, to_pivot)
-    order = np.argsort(nearest, kind="stable")
-    clusters = np.split(order, arrays.run_offsets(nearest[order])[1:-1])
-    return np.array_split(order, count) if max(map(len, clusters)) > 0.9 * len(order) else clusters
+    clusters = split_among_pivots(points, count)
+    is_lopsided = max(map(len, clusters)) > 0.9 * len(points)
+    return np.array_split(np.concatenate(clusters), count) if is_lopsided else clusters
 
 
 def _load_tree(rows: pa.Table, capacity: int) -> pa.Table:
     """Bulk-load the vectors of one length from the top down. Page 0 is the root."""
     rows = rows.sort_by("id")
     ids, vectors = rows["id"].to_numpy(), arrays.matrix_of(rows["vector"])
-    sphere = (squares := _squares(vectors)).max()
-    points = np.column_stack([vectors, np.sqrt(sphere - squares)])
+    sphere = (lengths := squares(vectors)).max()
+    points = np.column_stack([vectors, np.sqrt(sphere - lengths)])
 
     pages, waiting = [], deque([(0, np.arange(len(ids)))])
     while waiting:
@@ -89,12 +89,15 @@ def _load_tree(rows: pa.Table, capacity: int) -> pa.Table:
 
 
 class _BestFirstSearch:
-    """Searches one tree for a block of queries, each of which has its own queue of pages."""
+    """Searches one tree for a block of queries, each of which has its own queue of pages.
+
+    Vectors that score below a query's `floor` are of no interest to it.
+    """
 
     def __init__(self, pages: pa.Table, queries: pa.Table, k: int, skip_own_id: bool):
         self.pages, self.k, self.skip_own_id = pages.sort_by("page"), k, skip_own_id
         self.query_ids, self.queries = queries["id"].to_numpy(), arrays.matrix_of(queries["vector"])
-        self.square_sums = _squares(self.queries) + pages["sphere"][0].as_py()
+        self.square_sums = squares(self.queries) + pages["sphere"][0].as_py()
         self.score_type, count = self.queries.dtype, len(queries)
         if self.square_sums.max() < 2**53:
             # Doubles multiply much faster, and hold integer scores of this size exactly.
@@ -103,8 +106,10 @@ class _BestFirstSearch:
         self.no_score = -np.inf if self.score_type == np.float64 else -np.iinfo(np.int64).max
         self.scores = np.full((count, k), self.no_score, self.score_type)
         self.ids = np.zeros((count, k), np.int64)
+        self.floors = queries["floor"].to_numpy()[:, None]
         # Per query, the distance within which a vector can still be among its best.
         self.reach = np.full(count, np.finfo(np.float64).max)
+        self._narrow(np.arange(count), self.floors)
         # Per query and queued page, the least distance to anything below it, and to its parent.
         self.queue = np.full((count, len(pages)), np.inf)
         self.to_parent = np.full((count, len(pages)), np.nan)
@@ -120,13 +125,18 @@ class _BestFirstSearch:
             for start, end in pairwise(arrays.run_offsets(pages)):
                 self._visit(pages[start], queries[start:end])
             wave = min(2 * wave, len(self.pages))
-        query, place = np.nonzero(self.scores != self.no_score)
+        query, place = np.nonzero((self.scores != self.no_score) & (self.scores >= self.floors))
         found = {"id": self.ids[query, place], "score": self.scores[query, place]}
         return pa.table({"query_id": self.query_ids[query], **found})
 
     def _distance(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(self.square_sums[queries, None] - 2.0 * scores, 0))
 
+    def _narrow(self, queries: np.ndarray, lowest_scores: np.ndarray) -> None:
+        reach = self._distance(queries, lowest_scores)[:, 0]
+        reach += SLACK * np.sqrt(self.square_sums[queries])
+        self.reach[queries] = np.minimum(self.reach[queries], reach)
+
     def _visit(self, page: int, queries: np.ndarray) -> None:
         stored = ("targets", "radii", "parent_distances", "components")
         targets, radii, parent_distances, components = (
@@ -160,8 +170,7 @@ class _BestFirstSearch:
         self.ids[queries] = np.take_along_axis(ids, best, axis=1)
 
         queries = queries[self.scores[queries, -1] != self.no_score]
-        to_last = self._distance(queries, self.scores[queries, -1:])[:, 0]
-        self.reach[queries] = to_last + _SLACK * np.sqrt(self.square_sums[queries])
+        self._narrow(queries, self.scores[queries, -1:])
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str, score_type: str) -> DataFrame:
@@ -174,9 +183,14 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str, score_type: str
     return rows.distinct().withColumn("length", F.size("vector"))
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+
+
 @dataclass(frozen=True)
 class MTreeIndex:
-    """M-trees over all usable vectors of a table. `pages` can be stored and searched again.
+    """An M-tree over all usable vectors of a table, which can be searched any number of times.
 
     A page holds, per entry, its vector, its distance to the page's parent entry and its covering
     radius, with a target: the vector's id on a leaf, and otherwise the page below.
@@ -187,7 +201,7 @@ class MTreeIndex:
     """
 
     pages: DataFrame
-    trees: int
+    root: RootPage
 
     @classmethod
     def build(
@@ -197,15 +211,23 @@ class MTreeIndex:
         vector_column: str = "embedding",
         page_capacity: int = 128,
         tree_rows: int = 16_384,
+        sample_rows: int = 8192,
     ) -> "MTreeIndex":
-        """Integer vectors get exact long scores, and all others doubles."""
+        """Integer vectors get exact long scores, and all others doubles.
+
+        The root's centres come from at most `sample_rows` vectors, one for every eight, and are all
+        that is sent to every task. Their radii cover all vectors, so the sample changes no result.
+        """
         if page_capacity < 2:
             raise ValueError("a page holds at least two entries")
         element = rows.select(named(vector_column)).schema[0].dataType.elementType
         score_type = "bigint" if isinstance(element, IntegralType) else "double"
-        trees = group_count(rows.sparkSession, rows.count(), tree_rows)
-        vectors = _usable(rows, id_column, vector_column, score_type)
-        vectors = vectors.withColumn("tree", hashed_to(trees, "id", "vector"))
+        vectors, row_count = _usable(rows, id_column, vector_column, score_type), rows.count()
+        trees = group_count(rows.sparkSession, row_count, tree_rows)
+        centres = choose_centres(vectors, row_count, sample_rows)
+        vectors = save_step(with_regions(vectors, centres), "regions")
+        root = RootPage.measure(vectors, centres, trees)
+        vectors = vectors.select("id", "vector", "length", root.tree_in_region().alias("tree"))
 
         def load(tree: pa.Table) -> pa.Table:
             return pa.concat_tables(_load_tree(x, page_capacity) for x in _by_length(tree).values())
@@ -216,7 +238,11 @@ class MTreeIndex:
             "targets array<bigint>, radii array<double>, parent_distances array<double>,"
             f"components array<{score_type}>",
         )
-        return cls(save_step(pages, "m-tree"), trees)
+        return cls(save_step(pages, "m-tree"), root)
+
+    @property
+    def _score_type(self) -> str:
+        return self.pages.schema["components"].dataType.elementType.simpleString()
 
     def search(
         self,
@@ -234,30 +260,43 @@ class MTreeIndex:
         """
         if k < 1:
             raise ValueError("k is at least 1")
-        score_type = self.pages.schema["components"].dataType.elementType.simpleString()
-        queries = save_step(_usable(queries, id_column, vector_column, score_type), "queries")
-        blocks = max(1, -(-queries.count() // block_queries))
-        cell = (F.col("tree").cast("bigint") * blocks + F.col("block")).alias("cell")
-        pages = self.pages.withColumn("block", each_of(blocks))
-        queries = queries.withColumn("block", hashed_to(blocks, "id", "vector"))
-        queries = queries.withColumn("tree", each_of(self.trees))
-        pages, queries = (
-            in_groups(side.select("*", cell), "cell", self.trees * blocks)
-            for side in (pages, queries)
+        queries = _usable(queries, id_column, vector_column, self._score_type)
+        queries = save_step(self.root.with_homes(queries), "queries")
+        visit = partial(self._visit, k=k, skip_own_id=skip_own_id, block_queries=block_queries)
+
+        at_home = queries.withColumns({"floor": F.lit(-np.inf), "trees": F.array("home")})
+        first = save_step(_ranked(visit(at_home), k), "first-results")
+        floors = first.where(F.col("rank") == k).select(
+            F.col("query_id").alias("id"), F.col("score").cast("double").alias("floor")
+        )
+        queries = queries.join(floors, "id", "left").fillna({"floor": -np.inf})
+        further = visit(save_step(self.root.with_trees_in_reach(queries), "routes"))
+        return _ranked(first.drop("rank").union(further), k)
+
+    def _visit(self, routes: DataFrame, k: int, skip_own_id: bool, block_queries: int) -> DataFrame:
+        """Search each query's `trees`. A tree goes to one task for each block of its queries."""
+        asked = routes.select("id", "vector", "length", "floor", F.explode("trees").alias("tree"))
+        blocks = asked.groupBy("tree").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+        blocks = save_step(blocks, "blocks")
+        cells = blocks.agg(F.sum("blocks")).first()[0] or 1
+        pages = self.pages.join(blocks, "tree").withColumn("block", each_of(F.col("blocks")))
+        asked = asked.join(blocks, "tree")
+        asked = asked.withColumn("block", hashed_to(F.col("blocks"), "vector", "id"))
+        cell = (F.col("tree").cast("bigint") * _CELL_STRIDE + F.col("block")).alias("cell")
+        pages, asked = (
+            in_groups(side.select("*", cell).drop("blocks"), "cell", cells)
+            for side in (pages, asked)
         )
 
         def search_cell(tree: pa.Table, block: pa.Table) -> pa.Table:
             score = tree.schema.field("components").type.value_type
             none = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": score})
-            trees, asked = _by_length(tree), _by_length(block)
+            trees, queries = _by_length(tree), _by_length(block)
             results = [
-                _BestFirstSearch(trees[length], asked[length], k, skip_own_id).run()
-                for length in trees.keys() & asked.keys()
+                _BestFirstSearch(trees[length], queries[length], k, skip_own_id).run()
+                for length in trees.keys() & queries.keys()
             ]
             return pa.concat_tables([none.empty_table(), *results])
 
-        found = pages.cogroup(queries).applyInArrow(
-            search_cell, f"query_id bigint, id bigint, score {score_type}"
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+        columns = f"query_id bigint, id bigint, score {self._score_type}"
+        return pages.cogroup(asked).applyInArrow(search_cell, columns)

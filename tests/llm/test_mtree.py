@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -56,7 +58,8 @@ def test_stored_distances_spare_most_computations_on_clustered_vectors():
     assert max(map(len, pages["targets"].to_pylist())) <= 32
 
     def computed(tree: pa.Table) -> int:
-        search = _BestFirstSearch(tree, rows[:4], k=5, skip_own_id=True)
+        queries = rows[:4].append_column("floor", [[-np.inf] * 4])
+        search = _BestFirstSearch(tree, queries, k=5, skip_own_id=True)
         assert len(search.run()) == 20
         return search.distances_computed
 
@@ -65,6 +68,22 @@ def test_stored_distances_spare_most_computations_on_clustered_vectors():
     assert computed(pages) < computed(radii_only) < 0.15 * 4 * len(matrix)
 
 
+def test_the_root_spreads_a_crowd_and_sends_other_queries_to_few_trees(spark):
+    matrix = clustered(np.random.default_rng(3), 1800)
+    matrix[1::3] = matrix[1]
+    vectors = list(enumerate(matrix.tolist()))
+    rows = frame(spark, INTEGERS, vectors)
+    index = MTreeIndex.build(rows, page_capacity=8, tree_rows=100, sample_rows=900)
+    leaves = index.pages.where("is_leaf").groupBy("tree").agg(F.sum(F.size("targets")))
+    assert index.root.trees == 18 and max(size for _, size in leaves.collect()) < 150
+
+    with patch.object(MTreeIndex, "_visit", autospec=True, side_effect=MTreeIndex._visit) as visit:
+        found = index.search(rows.where("vec_id % 20 = 0"), k=5)
+    assert_rows(found, brute_force(vectors, vectors[::20], 5))
+    routes = visit.call_args.args[1].where("id % 3 != 1")
+    assert routes.agg(F.avg(F.size("trees"))).first()[0] < index.root.trees / 6
+
+
 def test_odd_rows(spark):
     usable = [(0, [0.5, -0.001]), (1, [0.0, 0.0]), (2, [-1.0, 2.0]), (3, [1.0]), (4, []), (5, [])]
     unusable = [None, [None, 1.0], [float("nan"), 1.0], [1.0, float("-inf")], [1e30, 1.0]]
