@@ -3,9 +3,14 @@
 Each paragraph earns points for its length and its commas, and passes them to the containers above
 it, less at each level. A container's points are discounted by the share of its text that is in
 links. The best container is kept, together with the siblings that continue it.
+
+Remarks and teasers are prose too, and often outweigh the article. Where no name gives them away
+their shape does: a list of alike entries, which together earn only what one of them would.
 """
 
 import re
+import sys
+from collections import defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,24 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.frames import named, with_fields
-from logweir.llm.page_tree import HEADINGS, PARAGRAPHS, Element, Page, read_page
-
-# Tags, and words in class names, ids and roles, that mark page furniture or the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion foot footer gdpr header hidden login masthead menu "
-    "menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond responses search share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+from logweir.llm.page_names import (
+    ARTICLE_TAGS,
+    ARTICLE_WORDS,
+    CONTENT_WORDS,
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    LAYOUT_WORDS,
+    name_words,
 )
-_ARTICLE_TAGS = frozenset(("article", "main"))
-_ARTICLE_WORDS = frozenset("article blog body content entry main post story text".split())
+from logweir.llm.page_tree import HEADINGS, PARAGRAPHS, Block, Page, read_page
 
-# Names such as `has-sidebar` or `tag-social` describe the page, not the element that bears them.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Headings that announce reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
+    r"|\d+ (repl(y|ies)|responses?)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+_LINK_SEPARATOR = re.compile(r" [|·•›»] ")
 
 # Elements that are part of a container's flow of text, and so are never the container themselves.
 _FLOW = PARAGRAPHS | {"blockquote", "dl", "figure", "header", "hgroup", "ol", "ul"}
@@ -44,14 +49,19 @@ _ARTICLE_BONUS = 25
 _TITLE_FACTOR = 1.5
 _SIBLING_SHARE = 0.2
 _MIN_SIBLING_POINTS = 10
+_MIN_ENTRIES = 3
+# A titled child with this share of a wrapper's text is the article, and the rest mere siblings.
+_CORE_SHARE = 2 / 3
 
 
 @dataclass
 class _Tally:
-    """What an element holds, in itself and below."""
+    """What an element holds, in itself and below, and of how many alike `entries` it is in one."""
 
     characters: int = 0
     link_characters: int = 0
+    first_block: int = sys.maxsize
+    entries: int = 1
     has_title: bool = False
     has_main: bool = False
     points: float = 0
@@ -66,45 +76,101 @@ class _Tally:
         return self.characters - self.link_characters < min(self.link_characters, _MAX_CAPTION)
 
 
-def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", element.names))}
-
-
 def _tally(page: Page) -> list[_Tally]:
     tallies = [_Tally(has_main=element.tag == "main") for element in page.elements]
-    for block in page.blocks:
+    for place, block in enumerate(page.blocks):
         tally = tallies[block.element]
-        tally.characters += len(block.text)
-        tally.link_characters += block.link_characters
         tally.has_title = page.elements[block.element].tag == "h1"
+        tally.characters += len(block.text)
+        # A title often links to its own page.
+        tally.link_characters += 0 if tally.has_title else block.link_characters
+        tally.first_block = min(tally.first_block, place)
     for element, tally in zip(page.elements[:0:-1], tallies[:0:-1], strict=True):
         above = tallies[element.parent]
         above.characters += tally.characters
         above.link_characters += tally.link_characters
+        above.first_block = min(above.first_block, tally.first_block)
         above.has_title |= tally.has_title
         above.has_main |= tally.has_main
     return tallies
 
 
-def _without_furniture(page: Page, words: list[set[str]]) -> Page:
+def _is_link(block: Block) -> bool:
+    return 2 * block.link_characters > len(block.text)
+
+
+def _around_lead_article(page: Page) -> set[int]:
+    """The `article` around the first title that is no link, if there is one, and its ancestors."""
+    titles = (block for block in page.blocks if page.elements[block.element].tag == "h1")
+    place, around = next((title.element for title in titles if not _is_link(title)), 0), set()
+    while place:
+        if around or page.elements[place].tag == "article":
+            around.add(place)
+        place = page.elements[place].parent
+    return around
+
+
+def _comment_sections(page: Page, tallies: list[_Tally]) -> set[int]:
+    """The elements without a title that open with a heading such as "3 comments"."""
+    sections = set()
+    for place, block in enumerate(page.blocks):
+        heading = page.elements[block.element]
+        if heading.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            section = tallies[heading.parent]
+            if section.first_block == place and not section.has_title:
+                sections.add(heading.parent)
+    return sections
+
+
+def _without_furniture(page: Page, words: list[frozenset[str]]) -> Page:
     """Drop the text of menus, notices and the like, unless such an element wraps the article."""
     tallies = _tally(page)
+    lead, comments = _around_lead_article(page), _comment_sections(page, tallies)
+
+    def wraps_article(place: int, marks: frozenset[str]) -> bool:
+        tally = tallies[place]
+        is_layout = marks <= LAYOUT_WORDS and bool(words[place] & CONTENT_WORDS)
+        holds_most = 2 * tally.characters > tallies[0].characters and "header" not in marks
+        return tally.has_main or place in lead or (holds_most and (tally.has_title or is_layout))
+
     dropped, in_article, in_article_header = [False], [False], [False]
-    for element, names, tally in zip(page.elements[1:], words[1:], tallies[1:], strict=True):
-        marks = (names & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-        holds_most = tally.has_title and 2 * tally.characters > tallies[0].characters
-        wraps_article = tally.has_main or (holds_most and "header" not in marks)
-        heads_article = marks == {"header"} and in_article[element.parent]
-        is_furniture = bool(marks) and not wraps_article and not heads_article
-        dropped.append(dropped[element.parent] or is_furniture)
-        in_article.append(in_article[element.parent] or element.tag in _ARTICLE_TAGS)
+    for place, element in enumerate(page.elements[1:], 1):
+        marks = (words[place] & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
+        is_article = element.tag in ARTICLE_TAGS or bool(words[place] & ARTICLE_WORDS)
+        in_article.append(in_article[element.parent] or is_article)
+        heads_article = marks == {"header"} and in_article[place]
+        is_furniture = bool(marks) and not heads_article and not wraps_article(place, marks)
+        dropped.append(dropped[element.parent] or is_furniture or place in comments)
         in_article_header.append(in_article_header[element.parent] or heads_article)
 
-    def stays(place: int) -> bool:
-        is_byline = in_article_header[place] and page.elements[place].tag not in HEADINGS
-        return not dropped[place] and not is_byline
+    def stays(block: Block) -> bool:
+        is_heading = page.elements[block.element].tag in HEADINGS
+        is_byline = in_article_header[block.element] and not is_heading
+        is_link_row = not is_heading and _is_link(block) and _LINK_SEPARATOR.search(block.text)
+        return not (dropped[block.element] or is_byline or is_link_row)
+
+    return Page(page.elements, list(filter(stays, page.blocks)))
+
+
+def _count_entries(page: Page, tallies: list[_Tally]) -> None:
+    """Find the runs of alike siblings that each open with an author or a link and then go on."""
+
+    def is_entry(tally: _Tally) -> bool:
+        opening = page.blocks[tally.first_block]
+        is_label = len(opening.text) < 2 * _FULL_PARAGRAPH and opening.text[-1] not in ".!?"
+        is_author = is_label and page.elements[opening.element].tag not in HEADINGS
+        return tally.characters > len(opening.text) and (is_author or _is_link(opening))
 
-    return Page(page.elements, [block for block in page.blocks if stays(block.element)])
+    runs = defaultdict(list)
+    for element, tally in zip(page.elements, tallies, strict=True):
+        if element.tag in ("article", "div", "li") and tally.characters:
+            runs[element.parent, element.tag, element.css_class].append(tally)
+    for run in runs.values():
+        if len(run) >= _MIN_ENTRIES and all(map(is_entry, run)):
+            for tally in run:
+                tally.entries = len(run)
+    for element, tally in zip(page.elements, tallies, strict=True):
+        tally.entries = max(tally.entries, tallies[element.parent].entries)
 
 
 def _paragraph_elements(page: Page) -> list[bool]:
@@ -127,9 +193,9 @@ def _pass_points_up(page: Page, tallies: list[_Tally], is_paragraph: list[bool])
     for block in page.blocks:
         length, commas = len(block.text), sum(map(block.text.count, _COMMAS))
         points = (1 + commas + min(length // 100, 3)) * min(length / _FULL_PARAGRAPH, 1)
-        points *= 1 - block.link_characters / length
-        place = container[block.element]
-        tallies[place].direct_points += points
+        place, entries = container[block.element], tallies[block.element].entries
+        points *= (1 - block.link_characters / length) / entries
+        tallies[place].direct_points += points if entries == 1 else 0
         for share in _SHARES_BY_LEVEL:
             tallies[place].points += share * points
             if place == 0:
@@ -137,15 +203,24 @@ def _pass_points_up(page: Page, tallies: list[_Tally], is_paragraph: list[bool])
             place = container[page.elements[place].parent]
 
 
-def _best_container(page: Page, tallies: list[_Tally], words: list[set[str]]) -> int:
+def _best_container(page: Page, tallies: list[_Tally], words: list[frozenset[str]]) -> int:
     def score(place: int) -> float:
         tag, tally = page.elements[place].tag, tallies[place]
         points = tally.points * (_TITLE_FACTOR if tally.has_title else 1)
-        if tag in _ARTICLE_TAGS or words[place] & _ARTICLE_WORDS:
+        is_marked = tag in ARTICLE_TAGS or words[place] & CONTENT_WORDS
+        if is_marked and tally.entries == 1 and "header" not in words[place]:
             points += _ARTICLE_BONUS * (2 if tag == "article" and tally.has_title else 1)
         return points * (1 - tally.link_density)
 
-    return max((place for place, tally in enumerate(tallies) if tally.points), key=score, default=0)
+    containers = [place for place, tally in enumerate(tallies) if tally.points]
+    best = max(containers, key=score, default=0)
+    for place in containers:
+        is_wrapper = page.elements[best].tag != "article" and not words[best] & ARTICLE_WORDS
+        is_core = tallies[place].characters >= _CORE_SHARE * tallies[best].characters
+        is_titled_child = page.elements[place].parent == best and tallies[place].has_title
+        if is_wrapper and is_titled_child and is_core:
+            best = place
+    return best
 
 
 def _article_roots(
@@ -161,16 +236,20 @@ def _article_roots(
     is_whole = bool(place) or page.elements[best].tag == "main"
     while best and tallies[page.elements[best].parent].characters == tallies[best].characters:
         best = page.elements[best].parent
-    chosen = page.elements[best]
+    chosen, opening = page.elements[best], page.blocks[tallies[best].first_block]
+    is_headed = page.elements[opening.element].tag in HEADINGS
 
     def continues(place: int) -> bool:
         element, tally = page.elements[place], tallies[place]
         is_alike = (element.tag, element.css_class) == (chosen.tag, chosen.css_class)
-        if tally.link_density >= 0.25:
+        if not tally.characters or tally.link_density >= 0.25:
             return False
         if is_alike and (element.css_class or element.tag == "section"):
             return True
         if element.tag in HEADINGS or tally.has_title:
+            is_logo = not chosen.parent and element.tag not in HEADINGS
+            if is_headed and (is_logo or _is_link(page.blocks[tally.first_block])):
+                return False
             return not tallies[best].has_title and (place < best or not is_whole)
         if is_whole:
             return False
@@ -185,11 +264,12 @@ def _article_roots(
 def article_text(html: str) -> str:
     """The main text of one page."""
     page = read_page(html)
-    words = [_name_words(element) if element.names.strip() else set() for element in page.elements]
+    words = [name_words(element.names) for element in page.elements]
     page = _without_furniture(page, words)
     if not page.blocks:
         return ""
     tallies, is_paragraph = _tally(page), _paragraph_elements(page)
+    _count_entries(page, tallies)
     _pass_points_up(page, tallies, is_paragraph)
     roots = _article_roots(page, tallies, is_paragraph, _best_container(page, tallies, words))
 

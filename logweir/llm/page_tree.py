@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from logweir.llm.page_names import ADVERT_WORDS, FURNITURE_WORDS, name_words
+
 # Groups of HTML tags: those without content, those whose content is never prose, those that hold
 # one paragraph, and those that hold other blocks. Any other tag is markup within a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -69,6 +71,15 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     )
 
 
+def _is_inline_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether markup is hidden, an advert or a custom element such as `cookie-banner`."""
+    if "-" in tag and name_words(tag) & FURNITURE_WORDS:
+        return True
+    if not attributes or tag in ("html", "body"):
+        return False
+    return _is_hidden(attributes) or bool(name_words(attributes.get("class") or "") & ADVERT_WORDS)
+
+
 class _PageReader(HTMLParser):
     CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
 
@@ -122,7 +133,7 @@ class _PageReader(HTMLParser):
             self.page.elements.append(Element(tag, self._open[-1], " ".join(names), names[0]))
             self._open.append(len(self.page.elements) - 1)
             self._open_tags[tag] += 1
-        elif tag not in ("html", "body") and attrs and _is_hidden(attributes):
+        elif _is_inline_furniture(tag, attributes):
             self._unseen.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes

@@ -10,12 +10,14 @@ from tests.support import assert_rows, frame
 FIRST = "The river rose overnight, flooding cellars, roads and, by morning, the old market square."
 SECOND = "Volunteers filled sandbags, carried furniture upstairs, and made soup for the neighbours."
 REMARK = "Well, well, well, I said so, twice, last year, and nobody listened, as usual, again."
-BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p><p>Ends.</p>"
+PROSE = f"<p>{FIRST}</p><p>{SECOND}</p><p>Ends.</p>"
+BODY = f"<h1>Flood</h1>{PROSE}"
 ARTICLE = f"Flood\n{FIRST}\n{SECOND}\nEnds."
 LINKS = "".join(
     f'<li><a href="/{n}">Another long headline, number {n}, to read</a>' for n in range(30)
 )
 REMARKS = f"<div><p>reader</p><p>{REMARK}</p></div>"
+TEASER = f"<article><h2><a href=/other>Other</a></h2><p>{REMARK}</p></article>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>Home</nav><main><article>{BODY}</article>"
@@ -37,6 +39,23 @@ LAYOUTS = {
     "div paragraphs": f"<div><div>Flood</div><div>{FIRST}</div><div>{SECOND}</div><div>Ends.</div>",
     "unnamed remarks": f"<main><article>{BODY}</article><div>{REMARKS * 8}</div></main>",
     "bare": BODY,
+    "named header": f'<div class="entry-header"><h1>Flood</h1>By us</div><div>{PROSE}</div>',
+    "story header": f"<header>Site</header><div class=story><header><h1>Flood</h1></header>{PROSE}",
+    "layout wrapper": f'<div class="content-sidebar-wrap"><div><h2>Flood</h2>{PROSE}</div>'
+    "<div class=sidebar>About us</div></div>",
+    "outweighed wrapper": f'<div class="sidebar-right"><article class="comments-open">{BODY}'
+    f"</article></div><div id=comments>{REMARKS * 20}</div>",
+    "a crowd of remarks": f"<div><div>{BODY}</div><div>{REMARKS * 200}</div></div>",
+    "listed remarks": f"<div>{BODY}</div><div><ol>{f'<li><b>reader</b><p>{REMARK}' * 12}</ol>",
+    "announced remarks": f"<article>{BODY}<section><h2>2 Comments</h2>{REMARKS * 2}</section>",
+    "teasers": f"<div>{BODY}</div><div>{TEASER * 3}</div>",
+    "inline adverts": f'<article>{BODY}<span class="ad">Buy</span><ins class=sponsored>Buy</ins>',
+    "link row": f"<article>{BODY}<p><a href=/a>Share</a> | <a href=/b>Print</a></article>",
+    "linked title": f"<div><h1><a href=/flood>Flood</a></h1><div class=text>{PROSE}</div></div>",
+    "linked header": f"<article><header><h1><a href=/flood>Flood</a></h1></header>{PROSE}",
+    "wide main": f"<div id=main><div>{BODY}</div><div><h3>About</h3><p>We write on rivers.</div>",
+    "custom elements": f"<site-nav>Home</site-nav><cookie-banner>{REMARK}</cookie-banner>{BODY}",
+    "logo as title": f"<div class=top><h1>Site</h1></div><div><h2>Flood</h2>{PROSE}</div>",
 }
 
 
@@ -64,6 +83,12 @@ def test_small_and_broken_pages(html, text):
     assert article_text(html) == text
 
 
+def test_an_article_keeps_its_own_list_of_entries():
+    steps = f"<div><p>Step</p><p>{FIRST}</p></div>" * 4
+    for html in (f"<article>{BODY}<div>{steps}</div></article>", f"<div>{BODY}{steps}</div>"):
+        assert article_text(html) == ARTICLE + f"\nStep\n{FIRST}" * 4
+
+
 def test_very_long_and_very_deep_pages():
     assert article_text("<article>" + f"<p>{FIRST}" * 30_000) == "\n".join([FIRST] * 30_000)
     assert article_text("<div>" * 30_000 + BODY + "</b>" * 30_000) == ARTICLE
