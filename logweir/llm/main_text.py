@@ -198,9 +198,10 @@ def _pass_points_up(page: Page, tallies: list[_Tally], is_paragraph: list[bool])
         tallies[place].direct_points += points if entries == 1 else 0
         for share in _SHARES_BY_LEVEL:
             tallies[place].points += share * points
-            if place == 0:
+            above = container[page.elements[place].parent]
+            if place == 0 or (entries > 1 and tallies[above].has_title):
                 break
-            place = container[page.elements[place].parent]
+            place = above
 
 
 def _best_container(page: Page, tallies: list[_Tally], words: list[frozenset[str]]) -> int:
