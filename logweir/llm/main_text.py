@@ -215,6 +215,9 @@ def _best_container(page: Page, tallies: list[_Tally], words: list[frozenset[str
 
     containers = [place for place, tally in enumerate(tallies) if tally.points]
     best = max(containers, key=score, default=0)
+    # If nothing beats a single entry, the list itself is the article.
+    while tallies[best].entries > 1:
+        best = page.elements[best].parent
     for place in containers:
         is_wrapper = page.elements[best].tag != "article" and not words[best] & ARTICLE_WORDS
         is_core = tallies[place].characters >= _CORE_SHARE * tallies[best].characters

@@ -87,6 +87,9 @@ def test_an_article_keeps_its_own_list_of_entries():
     steps = f"<div><p>Step</p><p>{FIRST}</p></div>" * 4
     for html in (f"<article>{BODY}<div>{steps}</div></article>", f"<div>{BODY}{steps}</div>"):
         assert article_text(html) == ARTICLE + f"\nStep\n{FIRST}" * 4
+    for entries in (steps, f"<div>{steps}</div>"):
+        listed = article_text(f"<div><h1>Flood</h1>{entries}</div><div>Imprint</div>")
+        assert listed == "Flood" + f"\nStep\n{FIRST}" * 4
 
 
 def test_very_long_and_very_deep_pages():
