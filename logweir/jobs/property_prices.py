@@ -12,6 +12,7 @@ from logweir.operators.binding import ERROR, accepted, first_problem, rejected
 from logweir.plans.concurrency import run_together
 from logweir.plans.scratch import materialize
 from logweir.plans.settings import prunable_timestamps
+from logweir.plans.sizing import shuffles_sized_for
 from logweir.sources.csv_records import parse_text_csv
 from logweir.sources.folders import read_lines
 from logweir.tables.loading import REJECTED_LINES
@@ -89,7 +90,7 @@ def load_sale_lines(
     rejects = Table.create(spark, f"{target}/rejects", REJECTED_LINES, if_exists="keep")
     parsed, ticket = materialize(parse_sales(lines), "sales"), Ticket("sales load", load_no)
     writes = [(sales, accepted(parsed)), (rejects, rejected(parsed))]
-    with prunable_timestamps(spark):
+    with prunable_timestamps(spark), shuffles_sized_for(parsed):
         run_together(spark, [partial(table.append, rows, ticket) for table, rows in writes])
     return sales
 

@@ -13,6 +13,7 @@ from logweir.functions.utc import instant
 from logweir.maintenance.mutations import apply_mutations
 from logweir.plans.concurrency import run_together
 from logweir.plans.settings import prunable_timestamps
+from logweir.plans.sizing import shuffles_sized_for
 from logweir.storage import Storage
 from logweir.tables.table import Table
 from logweir.tables.versions import Folder, by_volume
@@ -62,7 +63,7 @@ class TieredTable:
             partial(self.table.stage, rows.where(belongs), volume=location)
             for location, belongs in self._belonging(as_of).items()
         ]
-        with prunable_timestamps(rows.sparkSession):
+        with prunable_timestamps(rows.sparkSession), shuffles_sized_for(rows):
             return list(chain.from_iterable(run_together(rows.sparkSession, writes)))
 
     def append(self, rows: DataFrame, as_of: datetime) -> None:

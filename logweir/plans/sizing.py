@@ -1,10 +1,13 @@
-"""Size checks that decide whether the small side of a join may be broadcast."""
+"""Size checks that decide what may be broadcast, and into how many parts a write is shuffled."""
+
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweir.plans.scratch import materialize
+from logweir.plans.settings import session_setting
 
 # How many times the session's threshold, which Spark applies to compressed files, the rows of a
 # broadcast may take once they are unpacked.
@@ -13,6 +16,9 @@ UNPACKED_ALLOWANCE = 4
 # An estimate under this share of the threshold leaves enough room to go unmeasured.
 _NEGLIGIBLE_SHARE = 1 / 32
 
+# Spark samples at most a million keys to place the bounds of ranges, which is too few for more.
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
@@ -56,3 +62,29 @@ def materialize_if_large(summary: DataFrame, label: str) -> DataFrame:
     so would shuffle the large side of a join before it learns that the summary is tiny.
     """
     return summary if _is_negligible(summary) else materialize(summary, label)
+
+
+def _source_bytes(rows: DataFrame, unknown: int) -> int:
+    """The size of what `rows` is computed from, less the sources that report it as `unknown`."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
+def shuffles_sized_for(*inputs: DataFrame) -> AbstractContextManager[None]:
+    """Let shuffles start with a partition for each scan task of the largest input, if that is more.
+
+    Adaptive execution merges key ranges but never splits one, so a large write would otherwise end
+    in as few files as a small one. If few rows are left of the input, their ranges are merged.
+    Writes that run side by side must be started inside one such block.
+    """
+    spark = inputs[0].sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    # A projection scales the stand-in for an unknown size down, but not this far.
+    unknown = settings.defaultSizeInBytes() // 1024
+    largest = max(_source_bytes(rows, unknown) for rows in inputs)
+    needed = min(largest // settings.filesMaxPartitionBytes(), _MAX_SHUFFLE_PARTITIONS)
+    if needed <= settings.numShufflePartitions():
+        return nullcontext()
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    return session_setting(spark, key, str(needed))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logweir.plans.concurrency import run_together
 from logweir.plans.settings import listing_in_one_wave, prunable_timestamps
+from logweir.plans.sizing import shuffles_sized_for
 from logweir.storage import Journal, Storage, escape_glob
 from logweir.tables.spec import Spread, TableSpec, no_rows
 from logweir.tables.versions import Folder, Ticket, Version, VersionLog, by_partition, by_volume
@@ -355,7 +356,7 @@ def append_together(
     if not pending:
         return
     spark = pending[0][1].sparkSession
-    with prunable_timestamps(spark):
+    with prunable_timestamps(spark), shuffles_sized_for(*(rows for _, rows in pending)):
         staged = run_together(spark, [partial(table.stage, rows) for table, rows in pending])
     for (table, _), folders in zip(pending, staged, strict=True):
         table.commit(add=folders, ticket=ticket)

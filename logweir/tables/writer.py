@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from logweir.plans.ranges import partition_evenly
 from logweir.plans.settings import prunable_timestamps
+from logweir.plans.sizing import shuffles_sized_for
 from logweir.tables.spec import Spread
 
 
@@ -43,5 +44,5 @@ def sorted_write(
     if order_by:
         varying = static if spread is Spread.FOLDER_PER_RANGE else ()
         arranged = arranged.sortWithinPartitions(*varying, *partition_by, *order_by)
-    with prunable_timestamps(rows.sparkSession):
+    with prunable_timestamps(rows.sparkSession), shuffles_sized_for(rows):
         arranged.write.parquet(location, partitionBy=[*static, *partition_by], compression=codec)

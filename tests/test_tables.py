@@ -15,7 +15,7 @@ from logweir.tables.keyed import KeyedTable
 from logweir.tables.loading import REJECTED_ROWS, insert_by_position
 from logweir.tables.sharded import ShardedTable
 from logweir.tables.spec import Spread, TableSpec
-from logweir.tables.table import Table
+from logweir.tables.table import Table, append_together
 from logweir.tables.versions import FULL_LIST_EVERY, Folder, Ticket
 from tests.support import (
     assert_files_sorted,
@@ -226,6 +226,21 @@ def test_many_input_tasks_give_few_files_of_separate_key_ranges(spark, tmp_path,
         assert all(one[1] < other[0] for one, other in pairwise(ranges))
 
 
+def test_the_file_count_follows_the_size_of_an_insert(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "20k")
+    spec = TableSpec("id bigint, day int", ("id",), "day")
+    rows = spark.range(100_000).selectExpr("xxhash64(id) AS id", "1 AS day")
+    large, small = (Table.create(spark, f"{tmp_path}/{name}", spec) for name in ("large", "small"))
+    append_together([(large, rows), (small, rows.where("id % 1000 = 0"))])
+
+    ranges = key_ranges(large.read().inputFiles())
+    assert len(ranges) > 30 and all(one[1] < other[0] for one, other in pairwise(ranges))
+    assert len(small.read().inputFiles()) == 1
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, configure):
     columns, latest = "id bigint, seq bigint", LatestWins(("id",), ("seq",), ())
     keyed = KeyedTable.by_key_range(spark, str(tmp_path), columns, latest)
