@@ -6,8 +6,10 @@ import re
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _COLLECTIONS = "org.apache.commons.collections4"
@@ -16,12 +18,38 @@ _WORKERS = ThreadPoolExecutor(16, "logweir-storage")
 # The empty file with which Spark ends a write.
 _WRITE_MARKER = "_SUCCESS"
 
+# Hadoop's option for an upload that the store refuses if the name is taken.
+_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
+_LOCAL = "file:"
+
 
 def escape_glob(location: str) -> str:
     """Quote the characters that Spark's readers would take for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+def _write_and_close(stream, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def _link_text(draft: Path, file: Path, text: str) -> None:
+    """Write a draft and link it under its final name, or rename it on a disk without links."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes(text.encode())
+    try:
+        file.hardlink_to(draft)
+    except OSError as error:
+        if file.exists():
+            raise FileExistsError(str(file)) from error
+        draft.rename(file)
+    finally:
+        draft.unlink(missing_ok=True)
+
+
 class Entry(NamedTuple):
     """A file or folder, by its absolute location."""
 
@@ -113,15 +141,27 @@ class Storage:
             stream.close()
 
     def publish_text(self, location: str, text: str) -> None:
-        """Create a file that appears whole or not at all; fail if the name is taken."""
+        """Create a file that appears whole or not at all. FileExistsError if the name is taken.
+
+        Of writers that race for a name, one wins. A rename would replace the winner's file on a
+        local disk and on S3, so those get a hard link and a conditional upload instead.
+        """
+        location = self.qualify(location)
         draft = f"{location}.{uuid.uuid4().hex}.draft"
-        system, path = self._resolve(draft)
-        stream = system.create(path, False)
+        if location.startswith(_LOCAL):
+            _link_text(Path(draft.removeprefix(_LOCAL)), Path(location.removeprefix(_LOCAL)), text)
+            return
+        system, path = self._resolve(location)
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.rename(draft, location)
+            if system.hasPathCapability(path, _IF_ABSENT):
+                _write_and_close(system.createFile(path).must(_IF_ABSENT, True).build(), text)
+            else:
+                _write_and_close(system.create(self._path_class(draft), False), text)
+                self.rename(draft, location)
+        except (OSError, Py4JJavaError) as error:
+            if system.exists(path):
+                raise FileExistsError(location) from error
+            raise
 
     def rename(self, source: str, destination: str) -> None:
         """Give a file or folder a name that is not yet taken."""
@@ -164,7 +204,7 @@ class Journal:
 
 
 class OwnFolders:
-    """Hands out fresh folders and is the only way the library deletes anything.
+    """Hands out fresh folders and is the only way the library deletes data.
 
     A path can be removed only if it lies in a folder that was handed out in this run, by this
     object or one that shares its set `made`. So a location that came from an argument, a setting
