@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from types import NoneType, UnionType
-from typing import get_args, get_origin
+from typing import NamedTuple, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -141,7 +141,18 @@ COMMANDS: list[Callable] = [
     topics.delivery_gaps,
 ]
 
-# The columns of the Parquet feed behind each parameter that takes a DataFrame.
+
+class Program(NamedTuple):
+    """Functions that are offered as commands under one name."""
+
+    name: str
+    purpose: str
+    commands: Sequence[Callable]
+
+
+LOGWEIR = Program("logweir", "Log and event analytics on Spark.", COMMANDS)
+
+# The columns of the feed behind a parameter that takes a DataFrame. Any other is read as stored.
 _FEED_COLUMNS = {
     "log": schemas.QUERY_LOG,
     "parts": schemas.STORAGE_PARTS,
@@ -201,13 +212,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each of COMMANDS."""
-    parser = argparse.ArgumentParser("logweir", description="Log and event analytics on Spark.")
-    parser.add_argument("--output", help="write a report to this new Parquet folder")
+def build_parser(program: Program) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of the program's commands."""
+    parser = argparse.ArgumentParser(program.name, description=program.purpose)
+    parser.add_argument("--output", help="write the result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in program.commands:
         about = inspect.getdoc(command).replace("%", "%%")
         name = command.__name__.replace("_", "-")
         options = commands.add_parser(name, help=about.splitlines()[0], description=about)
@@ -220,7 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _read_input(spark: SparkSession, name: str, location: str) -> DataFrame:
     table = Table.find(spark, location)
-    return table.read() if table else read_parquet(spark, location, _FEED_COLUMNS[name])
+    return table.read() if table else read_parquet(spark, location, _FEED_COLUMNS.get(name))
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):
@@ -234,9 +245,9 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     return value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command: wait for a stream to end, or show or write a report."""
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, program: Program = LOGWEIR) -> None:
+    """Run one command: wait for a stream to end, or show or write its result."""
+    options = build_parser(program).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("logweir").setLevel(logging.INFO)
     spark = build_session()

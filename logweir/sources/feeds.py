@@ -18,9 +18,10 @@ def feed_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, location: str, columns: str) -> DataFrame:
-    """The declared columns of a Parquet file or folder."""
-    return spark.read.schema(columns).parquet(escape_glob(location))
+def read_parquet(spark: SparkSession, location: str, columns: str | None = None) -> DataFrame:
+    """The declared columns of a Parquet file or folder, or else all that it has."""
+    reader = spark.read.schema(columns) if columns else spark.read
+    return reader.parquet(escape_glob(location))
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
