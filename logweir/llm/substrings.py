@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from logweir.llm import arrays
 from logweir.llm.frames import group_count, hashed_to, in_groups, named
+from logweir.llm.packets import KeyExchange, answer, unpacked
 from logweir.llm.words import SECOND_BASE, Words
 
 # A probe is a 30-bit key above these two flags. Keys may collide: the extension settles a hit.
@@ -31,9 +32,9 @@ _IS_BLOCK, _IN_SEVERAL_ROWS = 1, 2
 
 _NO_ID = np.iinfo(np.int64).max
 
-_PROBES = "shard int, part int, first int, keys array<int>"
+_PROBES = "keys array<int>"
 _HITS = "shard int, places array<int>"
-_EXTENSIONS = "shard int, part int, first int, keys array<bigint>, holders array<bigint>"
+_EXTENSIONS = "keys array<bigint>, holders array<bigint>"
 _HOLDERS = "shard int, places array<int>, holders array<bigint>"
 _RESULT = (
     "n_words bigint, n_removed bigint, kept_text string,"
@@ -41,22 +42,11 @@ _RESULT = (
 )
 
 
-def _flat(table: pa.Table, column: str) -> np.ndarray:
-    return arrays.whole(table[column]).flatten().to_numpy()
-
-
-def _packets(address: str, addresses: np.ndarray, **values: np.ndarray) -> dict:
-    """One row for each run of equal addresses, with the values of the run as lists."""
-    offsets = arrays.run_offsets(addresses)
-    lists = {name: arrays.lists_from(column, offsets) for name, column in values.items()}
-    return {address: addresses[offsets[:-1]].astype(np.int32), **lists}
-
-
 class _Shard:
     """The documents of one shard, and their windows in an order that depends on content alone."""
 
-    def __init__(self, docs: pa.Table, min_words: int, parts: int):
-        self.number, self.min_words, self.parts = docs["shard"][0].as_py(), min_words, parts
+    def __init__(self, docs: pa.Table, min_words: int, exchange: KeyExchange):
+        self.number, self.min_words, self.exchange = docs["shard"][0].as_py(), min_words, exchange
         self.ids = docs["id"].fill_null(_NO_ID).to_numpy()
         self.data, self.text_offsets = arrays.flat_bytes(docs["text"])
         self.words = words = Words.of(self.data, self.text_offsets)
@@ -66,25 +56,20 @@ class _Shard:
         takes_part = (words.counts >= min_words) & docs["id"].is_valid().to_numpy()
         windows = arrays.ranges(words.offsets[:-1], takes_part * (words.counts - self.block + 1))
         hashes = words.hash_sequences(windows, self.block)
-        keys = (hashes >> 32) * parts >> 32 << 32 | hashes & 0xFFFFFFFC
+        keys = (hashes >> 32) * exchange.count >> 32 << 32 | hashes & 0xFFFFFFFC
         order = np.argsort(keys)
         self.windows, keys = windows[order], keys[order]
         self.key_offsets = arrays.run_offsets(keys)
         self.keys = keys[self.key_offsets[:-1]]
 
-    def _ask(self, parts: np.ndarray, **values: np.ndarray) -> pa.Table:
-        packets = _packets("part", parts, **values)
-        part, firsts = packets.pop("part"), packets["keys"].offsets[:-1]
-        shard = np.full(len(part), self.number, np.int32)
-        return pa.table({"shard": shard, "part": part, "first": firsts, **packets})
-
     def probes(self) -> pa.Table:
         """Each distinct window, marked if it is also a block to index."""
         rows, starts = self.row_of[self.windows], self.key_offsets[:-1]
         is_block = (self.windows - self.words.offsets[rows]) % self.block == 0
         several = np.minimum.reduceat(rows, starts) < np.maximum.reduceat(rows, starts)
         flags = np.logical_or.reduceat(is_block, starts) * _IS_BLOCK | several * _IN_SEVERAL_ROWS
-        return self._ask(self.keys >> 32, keys=self.keys.astype(np.int32) | flags.astype(np.int32))
+        probes = self.keys.astype(np.int32) | flags.astype(np.int32)
+        return self.exchange.ask(self.number, self.keys >> 32, keys=probes)
 
     def _extend(self, hits: np.ndarray) -> tuple[np.ndarray, ...]:
         """First words of the extended hits, grouped by content, with each group's part and key."""
@@ -97,7 +82,7 @@ class _Shard:
         firsts = arrays.ranges(leftmost, rightmost - leftmost + 1)
 
         keys = words.hash_sequences(firsts, self.min_words)
-        parts = words.hash_sequences(firsts, self.min_words, SECOND_BASE) % self.parts
+        parts = words.hash_sequences(firsts, self.min_words, SECOND_BASE) % self.exchange.count
         order = np.lexsort((keys, parts))
         groups = arrays.run_offsets(keys[order])
         return firsts[order], groups, parts[order[groups[:-1]]], keys[order[groups[:-1]]]
@@ -109,13 +94,13 @@ class _Shard:
         """Each distinct extended hit, with the smallest id that holds it in this shard."""
         firsts, groups, parts, keys = self._extend(hits)
         holders = self._first_holders(firsts, groups)
-        return self._ask(parts, keys=keys.view(np.int64), holders=holders)
+        return self.exchange.ask(self.number, parts, keys=keys.view(np.int64), holders=holders)
 
     def repeats(self, hits: np.ndarray, earlier: pa.Table) -> tuple[np.ndarray, ...]:
         """First word, end and earliest source of each maximal run of repeated words."""
         firsts, groups, _, _ = self._extend(hits)
         holders = self._first_holders(firsts, groups)
-        holders[_flat(earlier, "places")] = _flat(earlier, "holders")
+        holders[unpacked(earlier, "places")] = unpacked(earlier, "holders")
         sources = np.repeat(holders, np.diff(groups))
         repeated = np.flatnonzero(sources < self.ids[self.row_of[firsts]])
         repeated = repeated[np.argsort(firsts[repeated])]
@@ -141,39 +126,31 @@ class _Shard:
         return arrays.strings_from(self.data[kept], self.text_offsets - cut_before)
 
 
-def _answer(asked: pa.Table, chosen: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """Tell the shards about some of their keys, given by ascending place among all keys asked."""
-    offsets = arrays.flat_lists(asked["keys"])[1]
-    packet = np.searchsorted(offsets, chosen, side="right") - 1
-    places = (chosen - offsets[packet] + asked["first"].to_numpy()[packet]).astype(np.int32)
-    return pa.table(_packets("shard", asked["shard"].to_numpy()[packet], places=places, **values))
-
-
 def _find_hits(probes: pa.Table) -> pa.Table:
     """In one part of the index, the keys that are a block and occur in more than one document."""
-    keys = _flat(probes, "keys").astype(np.int64)
+    keys = unpacked(probes, "keys").astype(np.int64)
     ordered = np.sort(keys << 32 | np.arange(len(keys)))
     offsets = arrays.run_offsets(ordered >> 34)
     flags, shards = np.bitwise_or.reduceat(ordered >> 32, offsets[:-1]), np.diff(offsets)
     is_hit = (flags & _IS_BLOCK > 0) & ((shards > 1) | (flags & _IN_SEVERAL_ROWS > 0))
-    return _answer(probes, np.sort(ordered[np.repeat(is_hit, shards)] & 0xFFFFFFFF))
+    return answer(probes, np.sort(ordered[np.repeat(is_hit, shards)] & 0xFFFFFFFF))
 
 
 def _find_earlier_holders(extensions: pa.Table) -> pa.Table:
     """In one part of the index, the extensions whose first holder is in another shard."""
-    keys, holders = _flat(extensions, "keys"), _flat(extensions, "holders")
+    keys, holders = unpacked(extensions, "keys"), unpacked(extensions, "holders")
     distinct, group = np.unique(keys, return_inverse=True)
     first = np.full(len(distinct), _NO_ID)
     np.minimum.at(first, group, holders)
     later = np.flatnonzero(first[group] < holders)
-    return _answer(extensions, later, holders=first[group[later]])
+    return answer(extensions, later, holders=first[group[later]])
 
 
 def _cut_repeats(
     open_shard: Callable[[pa.Table], _Shard], docs: pa.Table, answers: pa.Table
 ) -> pa.Table:
     shard, is_hit = open_shard(docs), answers["holders"].is_null()
-    hits = _flat(answers.filter(is_hit), "places")
+    hits = unpacked(answers.filter(is_hit), "places")
     firsts, ends, sources = shard.repeats(hits, answers.drop_null())
     offsets = np.searchsorted(firsts, shard.words.offsets)
     first_words = firsts - shard.words.offsets[shard.row_of[firsts]]
@@ -196,6 +173,7 @@ def remove_repeated_passages(
     text_column: str = "text",
     report_column: str = "removal",
     shard_bytes: int = 8 * 2**20,
+    max_packets: int = 2**15,
 ) -> DataFrame:
     """Cut every run of `min_words` or more words that a document with a smaller id also has.
 
@@ -206,7 +184,8 @@ def remove_repeated_passages(
 
     A null text stays null and has no words. Repeats within a document stay, as do those between
     rows of one id. A row with a null id neither loses words nor counts as earlier. An empty table
-    gives no rows. A task holds about `shard_bytes` of text, or a longer document whole.
+    gives no rows. A task holds about `shard_bytes` of text, or a longer document whole. More than
+    `max_packets` shards reach the index through relays, with the same result.
     """
     if min_words < 1:
         raise ValueError("a passage has at least one word")
@@ -219,15 +198,16 @@ def remove_repeated_passages(
     rows = docs.select(hashed_to(count, doc_id, text), doc_id, text, rest)
     rows = rows.toDF("shard", "id", "text", "rest")
     by_shard = partial(in_groups, number="shard", groups=count)
-    by_part = partial(in_groups, number="part", groups=count)
-    shards, open_shard = by_shard(rows), partial(_Shard, min_words=min_words, parts=count)
+    exchange = KeyExchange.between(count, max_packets)
+    shards, open_shard = by_shard(rows), partial(_Shard, min_words=min_words, exchange=exchange)
 
-    probes = shards.applyInArrow(lambda docs: open_shard(docs).probes(), _PROBES)
-    hits = by_part(probes).applyInArrow(_find_hits, _HITS)
+    probes = shards.applyInArrow(lambda docs: open_shard(docs).probes(), exchange.columns(_PROBES))
+    hits = exchange.answers(probes, _find_hits, _HITS)
     extensions = shards.cogroup(by_shard(hits)).applyInArrow(
-        lambda docs, hits: open_shard(docs).extensions(_flat(hits, "places")), _EXTENSIONS
+        lambda docs, hits: open_shard(docs).extensions(unpacked(hits, "places")),
+        exchange.columns(_EXTENSIONS),
     )
-    holders = by_part(extensions).applyInArrow(_find_earlier_holders, _HOLDERS)
+    holders = exchange.answers(extensions, _find_earlier_holders, _HOLDERS)
     answers = holders.unionByName(hits, allowMissingColumns=True)
     cut = shards.cogroup(by_shard(answers)).applyInArrow(
         lambda docs, answers: _cut_repeats(open_shard, docs, answers),

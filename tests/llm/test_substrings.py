@@ -54,6 +54,12 @@ def test_a_tiny_vocabulary_makes_most_hits_too_short(spark):
     assert_matches_brute_force(spark, docs, 13, shard_bytes=1500)
 
 
+def test_relays_change_no_result(spark):
+    rng = random.Random(6)
+    docs = [(doc_id, " ".join(rng.choices("abc", k=rng.randint(0, 60)))) for doc_id in range(120)]
+    assert_matches_brute_force(spark, docs, 8, shard_bytes=1400, max_packets=4)
+
+
 def test_a_passage_at_the_end_of_a_very_long_text(spark):
     words = made_up_words(random.Random(5), 300_000)
     docs = [(1, " ".join(words[-13:])), (2, " ".join(words)), (3, " ".join(words[:-5] + ["end"]))]
