@@ -203,14 +203,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, with all their columns.
 
-    Of rows that repeat an id, one with the greatest text stays. Rows with a null id all stay.
+    Of rows that repeat an id, one with the greatest text stays; each task picks its own before the
+    shuffle, so an id may have any number of rows. Rows with a null id all stay.
     """
     texts, name = _texts(docs, id_column, text_column), spare_name(docs)
     sketches = save_step(method.sketches(texts), "sketches")
-    dropped = _components(texts, sketches, method).select(F.col("id").alias(name))
+    dropped = _components(texts, sketches, method).select("id")
+    repeated = sketches.groupBy("id").count().where("id IS NOT NULL AND count > 1")
+    repeated = save_step(repeated.select("id"), "repeated-ids")
     doc_id = named(id_column).cast("bigint")
-    kept = docs.where(doc_id.isNotNull())
-    kept = kept.join(dropped.hint("merge"), doc_id == F.col(name), "anti")
+
+    def by_id(ids: DataFrame, how: str) -> DataFrame:
+        identified = docs.where(doc_id.isNotNull())
+        return identified.join(ids.toDF(name).hint("merge"), doc_id == F.col(name), how)
+
+    kept = by_id(dropped.union(repeated), "anti").union(docs.where(doc_id.isNull()))
+    if repeated.isEmpty():
+        return kept
+    versions = by_id(save_step(repeated.subtract(dropped), "kept-ids"), "semi")
     place = F.row_number().over(Window.partitionBy(doc_id).orderBy(named(text_column).desc()))
-    kept = kept.withColumn(name, place).where(F.col(name) == 1).drop(name)
-    return kept.union(docs.where(doc_id.isNull()))
+    versions = save_step(versions, "versions").withColumn(name, place)
+    return kept.union(versions.where(F.col(name) == 1).drop(name))

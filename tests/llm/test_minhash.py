@@ -8,7 +8,7 @@ from logweir.llm.arrays import matrix_of
 from logweir.llm.minhash import drop_near_duplicates, near_duplicate_classes
 from logweir.llm.signatures import MinHash
 from tests.llm.corpus import DOCS, made_up_words, smallest_linked, words_of
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -81,5 +81,12 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     assert_rows(kept, [(*doc, 7) for doc in docs[2:]])
 
 
+def test_a_hot_id_is_reduced_before_it_is_shuffled(spark):
+    docs = [(1, "a"), *[(2, "a"), (2, "b"), (3, "c"), (3, "d"), (3, None)] * 500, (4, "e")]
+    kept = drop_near_duplicates(frame(spark, DOCS, docs))
+    assert "row_number(), 1, Partial" in physical_plan(kept)
+    assert_rows(kept, [(1, "a"), (3, "d"), (4, "e")])
+
+
 def test_an_empty_table(spark):
     assert_rows(near_duplicate_classes(frame(spark, DOCS, [])), [])
