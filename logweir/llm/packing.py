@@ -117,21 +117,9 @@ def plan_sequences(
     return plan.withColumnRenamed("id", id_column)
 
 
-def fill_sequences(
-    plan: DataFrame,
-    docs: DataFrame,
-    padding_id: int,
-    id_column: str = "doc_id",
-    tokens_column: str = "token_ids",
-) -> DataFrame:
-    """Carry out a plan: per `sequence_id` its padded `token_ids`, `doc_ids` and piece `lengths`.
-
-    The plan names documents by id, so `docs` must have exactly one row for each.
-    """
-    tokens = docs.select(named(id_column), named(tokens_column)).toDF("id", "tokens")
+def _fill(pieces: DataFrame, padding_id: int) -> DataFrame:
     piece = F.slice("tokens", F.col("start").cast("int") + 1, F.col("n_tokens")).alias("tokens")
-    pieces = plan.withColumnRenamed(id_column, "id").join(tokens, "id")
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "id", "n_tokens", piece)))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "n_tokens", piece)))
     sequences = pieces.groupBy("sequence_id", "capacity").agg(
         in_order.alias("pieces"), F.sum("n_tokens").cast("int").alias("filled")
     )
@@ -139,6 +127,40 @@ def fill_sequences(
     return sequences.select(
         "sequence_id",
         F.concat(F.flatten("pieces.tokens"), padding).alias("token_ids"),
-        F.col("pieces.id").alias("doc_ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.n_tokens").alias("lengths"),
     )
+
+
+def fill_sequences(
+    plan: DataFrame,
+    docs: DataFrame,
+    padding_id: int,
+    id_column: str = "doc_id",
+    tokens_column: str = "token_ids",
+) -> DataFrame:
+    """Carry out a plan: per `sequence_id` its padded `token_ids`, `doc_ids` and piece `lengths`.
+
+    The plan names documents by id, so `docs` must have exactly one row for each. Where ids may be
+    null or repeated, use `pack_sequences`.
+    """
+    tokens = docs.select(named(id_column), named(tokens_column)).toDF("doc_id", "tokens")
+    return _fill(plan.withColumnRenamed(id_column, "doc_id").join(tokens, "doc_id"), padding_id)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    costs: Mapping[int, float],
+    padding_id: int,
+    id_column: str = "doc_id",
+    tokens_column: str = "token_ids",
+) -> DataFrame:
+    """Plan and fill sequences in one step, with the result of `fill_sequences`.
+
+    Rows are numbered and stored first, so each has its own tokens placed exactly once even if its
+    id is null or repeated. A row without tokens has no piece, and other columns are ignored.
+    """
+    rows = docs.select(F.monotonically_increasing_id(), named(id_column), named(tokens_column))
+    rows = save_step(rows.toDF("id", "doc_id", "tokens"), "tokens")
+    plan = plan_sequences(rows.withColumn("n_tokens", F.array_size("tokens")), costs, "id")
+    return _fill(plan.join(rows, "id"), padding_id)

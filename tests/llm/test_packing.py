@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from logweir.llm.packing import fill_sequences, plan_sequences, training_costs
+from logweir.llm.packing import fill_sequences, pack_sequences, plan_sequences, training_costs
 from tests.support import assert_rows, frame, records, tuples
 
 LENGTHS = "doc_id bigint, n_tokens bigint"
@@ -74,5 +74,15 @@ def test_sequences_are_filled_as_planned(spark):
     )
 
 
+def test_rows_with_null_and_repeated_ids_each_get_their_own_tokens_packed(spark):
+    docs = [(1, [1, 2, 3]), (1, [1, 2, 3]), (1, [4] * 6), (None, [5] * 4), (2, None), (3, [])]
+    rows = frame(spark, "doc_id bigint, token_ids array<int>", docs).withColumn("id", F.lit("x"))
+    assert_rows(
+        pack_sequences(rows, {2: 2, 4: 3}, padding_id=0).drop("sequence_id"),
+        [([1, 2, 3, 0], [1], [3])] * 2
+        + [([4] * 4, [1], [4]), ([4, 4], [1], [2]), ([5] * 4, [None], [4])],
+    )
+
+
 def test_an_empty_table(spark):
     assert pack(spark, [], {8: 1}) == []
