@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from logweir.llm import arrays
+from logweir.llm.character_map import CharacterMap
 from logweir.llm.frames import named, with_fields
 from logweir.llm.transducers import SPACE, Lexicon, MergeOrder, Normalizer, shortest_paths
 
@@ -26,6 +27,7 @@ _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10
 
 _CHUNK_BYTES = 8 * 2**20
+_REWRITE_BYTES = 2**18
 _LATTICE_BYTES = 2**16
 
 
@@ -33,15 +35,27 @@ _LATTICE_BYTES = 2**16
 class Tokenizer:
     """A compiled model. `surfaces` is the lexicon's inverse: the bytes that each id stands for."""
 
+    character_map: CharacterMap | None
     normalizer: Normalizer
     lexicon: Lexicon
     merge_order: MergeOrder | None
     surfaces: pa.Array
     adds_prefix: bool
 
+    def _rewrite(self, texts: pa.Array) -> pa.Array:
+        mapped = self.character_map.apply(texts)
+        output = arrays.strings_from(*self.normalizer.apply(*arrays.flat_bytes(mapped)))
+        is_erased = pc.and_(pc.equal(mapped, ""), pc.not_equal(texts, ""))
+        return pc.if_else(is_erased, self.normalizer.output_if_erased, output)
+
+    def _normalize(self, texts: pa.Array) -> pa.Array:
+        if self.character_map:
+            return arrays.map_chunks(self._rewrite, texts, _REWRITE_BYTES)
+        return arrays.strings_from(*self.normalizer.apply(*arrays.flat_bytes(texts)))
+
     def _word_paths(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of each distinct word, and the texts as lists of those words' numbers."""
-        normalized = arrays.strings_from(*self.normalizer.apply(*arrays.flat_bytes(texts)))
+        normalized = self._normalize(texts)
         data, offsets = arrays.flat_bytes(pc.replace_substring(normalized, _SPACE_MARK, " "))
         is_space = data == SPACE
         starts_word = np.zeros(len(data) + 1, bool)
@@ -134,7 +148,7 @@ def _require_supported(model: ModelProto) -> None:
     unsupported = {
         "a word or character model": model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
         "no byte fallback": sum(piece.type == kinds.BYTE for piece in model.pieces) != 256,
-        "a character map": model.normalizer_spec.precompiled_charsmap,
+        "a character map for decoding": model.denormalizer_spec.precompiled_charsmap,
         "user-defined or unused pieces": any(
             piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces
         ),
@@ -147,7 +161,7 @@ def _require_supported(model: ModelProto) -> None:
 
 
 def compile_tokenizer(model: ModelProto) -> Tokenizer:
-    """Compile a BPE or unigram model that has byte fallback and leaves characters as they are."""
+    """Compile a BPE or unigram model that has byte fallback."""
     _require_supported(model)
     kinds, unknown = ModelProto.SentencePiece, model.trainer_spec.unk_surface.encode()
     texts, fallbacks, surfaces = {}, {}, []
@@ -175,7 +189,8 @@ def compile_tokenizer(model: ModelProto) -> Tokenizer:
     spec = model.normalizer_spec
     normalizer = Normalizer.compile(spec.add_dummy_prefix, spec.remove_extra_whitespaces)
     inverse = pa.array([*surfaces, unknown], pa.binary())
-    return Tokenizer(normalizer, lexicon, order, inverse, spec.add_dummy_prefix)
+    rules = CharacterMap.compile(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
+    return Tokenizer(rules, normalizer, lexicon, order, inverse, spec.add_dummy_prefix)
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:

@@ -44,6 +44,11 @@ class Normalizer:
             spaces[_GAP, 0] = True
         return cls(spaces, copies)
 
+    @property
+    def output_if_erased(self) -> str:
+        """What is left of a text whose characters were all mapped to nothing: at most a prefix."""
+        return " " if self.spaces[_START, 1] else ""
+
     def apply(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The output bytes and offsets for some texts."""
         is_space = (data == SPACE).view(np.uint8)

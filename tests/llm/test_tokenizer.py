@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from logweir.llm.tokenizer import DEFAULT_MODEL, compile_tokenizer, load_tokenizer, tokenize
@@ -66,6 +66,34 @@ def test_small_models_match_the_library(model_type, prefix, squeeze):
         assert found.to_pylist() == library.encode(texts)
 
 
+def model_with_rules(name: str, prefix: bool, squeeze: bool) -> ModelProto:
+    rules = ModelProto.FromString(SentencePieceNormalizer(rule_name=name).serialized_model_proto())
+    model = small_model(random.Random(3), TrainerSpec.BPE, prefix, squeeze)
+    model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    return model
+
+
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_characters_of_all_scripts_are_rewritten_as_by_the_library(rules):
+    model = model_with_rules(rules, prefix=False, squeeze=False)
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)]))
+    texts = [characters[at : at + 7] for at in range(0, len(characters), 7)]
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    assert compile_tokenizer(model)._encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize(("prefix", "squeeze"), list(product([False, True], repeat=2)))
+def test_models_with_a_character_map_match_the_library(prefix, squeeze):
+    rng, model = random.Random(4), model_with_rules("nmt_nfkc_cf", prefix, squeeze)
+    alphabet = "aAeé\u0301\u0323ａ ▁\t\u3000\x01\x00ﬁ¨ｶﾞ\u1100\u1161\u11a8\ufdfa"
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 12))) for _ in range(3000)]
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    tokenizer = compile_tokenizer(model)
+    for batch in (texts, ["\x01", "e", "\u0301"], [""], []):
+        found = tokenizer._encode(pa.array([None, *batch], pa.string()))
+        assert found.to_pylist() == [None, *map(library.encode, batch)]
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
     model = small_model(random.Random(1), TrainerSpec.BPE, True, False)
     model.pieces.add(piece="a▁a")
@@ -93,6 +121,13 @@ def test_a_literal_space_mark_is_reported_as_lost(spark, tokenizer):
     assert_rows(found, [("a b", True), ("a▁b", False), (None, True)])
 
 
+def test_a_text_that_the_rules_change_is_reported_as_lost(spark):
+    tokenizer = compile_tokenizer(model_with_rules("nmt_nfkc", prefix=True, squeeze=True))
+    rows = tokenize(frame(spark, "text string", [("fine",), ("ﬁne",), (None,)]), tokenizer)
+    found = rows.select(tokenizer.decode(F.col("token_ids")), "round_trip")
+    assert_rows(found, [("fine", True), ("fine", False), (None, True)])
+
+
 def test_ids_that_no_text_encodes_to(spark, tokenizer, library):
     word, lone_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xE6>")
     lists = [([1, word, 2],), ([word, lone_byte],), ([word, None, -1, 99_999],)]
