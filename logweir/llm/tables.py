@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.sources.feeds import feed_location
-from logweir.storage import escape_glob
+from logweir.sources.feeds import feed_location, read_parquet
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(escape_glob(feed_location(data_dir, name)))
+    return read_parquet(spark, feed_location(data_dir, name))
