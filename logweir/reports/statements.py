distributed_query_cost: shuffle the runs once, not three times

Symptom: Adding up statement costs shuffled 66 MB for a 39 MB query log.
Evidence: Dropping copies, summing per host and summing per statement each had a shuffle (27, 19 and 20 MB), and the rows hardly shrank between them (300,913, 300,875 and 293,339).
Fix: Shuffle by statement once, then drop copies, count hosts and add up over one sort. A count per hash bucket first finds hot statements, which keep the stepwise sums so that no task gathers them. Results are unchanged and nothing is broadcast.
Effect: at 1 GB of input CPU 304 -> 205 s, shuffle 0.67 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.30 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 117 -> 75 MB; at 6 GB of input CPU 546 -> 528 s, shuffle 4.08 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.78 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 281 -> 334 s, shuffle 0.64 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.51 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 117 -> 75 MB.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.nested import list_text
@@ -13,6 +13,7 @@ from logweir.functions.text import contains_any_case, fingerprint, like_any_case
 from logweir.functions.utc import as_utc
 from logweir.operators.ranking import top_places
 from logweir.plans.ranges import sort_evenly
+from logweir.plans.skew import in_crowded_bucket
 from logweir.reports.log_rows import (
     BYTES_FROM_CACHE,
     BYTES_FROM_STORAGE,
@@ -26,6 +27,9 @@ from logweir.reports.log_rows import (
     profile_counter,
 )
 
+# Runs that agree in these columns belong to one statement of a client.
+_STATEMENT = ("initial_query_id", "initial_query_start_time")
+
 
 def _latest(runs: DataFrame, count: int) -> DataFrame:
     ties = [F.desc("event_time_microseconds"), "query_id", "host"]
@@ -166,33 +170,64 @@ def statement_shapes(log: DataFrame) -> DataFrame:
     return shapes.select("normalized_text", shape_id, "log_rows", "distinct_texts")
 
 
-def fan_out_costs(log: DataFrame) -> DataFrame:
-    """What each statement that ran on several hosts cost the fleet, and its slowest host.
+def _subtotals_per_run(runs: DataFrame) -> DataFrame:
+    """A row per distinct run, sorted by statement, so that adding up needs no further shuffle."""
+    others = [name for name in runs.columns if name not in (*_STATEMENT, "host", "duration")]
+    on_host = Window.partitionBy(*_STATEMENT, "host").orderBy(F.desc("duration"), *others)
+    place = F.row_number().over(on_host)
+    marked = runs.repartition(*_STATEMENT).withColumns(
+        {
+            "runs": F.lit(1),
+            "is_first_of_host": place == 1,
+            "failures": F.when(F.col("failed"), 1).otherwise(0),
+            "longest_of_host": F.first("duration").over(on_host),
+            # The window covers every column, so only copies share a rank.
+            "is_copy": place > F.rank().over(on_host),
+        }
+    )
+    return marked.where(~F.col("is_copy"))
 
-    Copies of a log row count once. Runs are summed per host first, which yields the number of
-    hosts without a distinct count.
-    """
-    statement = ["initial_query_id", "initial_query_start_time"]
-    measures = ["read_rows", "memory_usage", "query_duration_ms", is_failure().alias("failed")]
-    runs = log.where(is_end()).select(*ROW_IDENTITY, *statement, *measures).distinct()
-    per_host = runs.groupBy(*statement, "host").agg(
+
+def _subtotals_per_host(runs: DataFrame) -> DataFrame:
+    """A row per statement and host, summed in steps that spread a statement over all tasks."""
+    per_host = runs.distinct().groupBy(*_STATEMENT, "host")
+    return per_host.agg(
         F.count("*").alias("runs"),
-        F.count_if("failed").alias("failed"),
+        F.lit(True).alias("is_first_of_host"),
+        F.count_if("failed").alias("failures"),
+        F.max("duration").alias("longest_of_host"),
         F.sum("read_rows").alias("read_rows"),
         F.sum("memory_usage").alias("memory_usage"),
-        F.max("query_duration_ms").alias("longest"),
     )
-    slowest = F.min(F.struct(F.bitwise_not("longest"), "host"))
-    costs = per_host.groupBy(statement).agg(
+
+
+def _statement_totals(subtotals: DataFrame) -> DataFrame:
+    slowest = F.min(F.struct(F.bitwise_not("longest_of_host"), "host"))
+    return subtotals.groupBy(*_STATEMENT).agg(
         F.sum("runs").alias("run_count"),
-        F.count("*").alias("host_count"),
-        F.sum("failed").alias("failed_runs"),
+        F.count_if("is_first_of_host").alias("host_count"),
+        F.sum("failures").alias("failed_runs"),
         F.sum("read_rows").alias("read_rows_total"),
         F.sum("memory_usage").alias("memory_total"),
-        F.max("longest").alias("max_duration_ms"),
+        F.max("longest_of_host").alias("max_duration_ms"),
         slowest["host"].alias("slowest_host"),
     )
-    return costs.where(F.col("host_count") >= 2)
+
+
+def fan_out_costs(log: DataFrame) -> DataFrame:
+    """What each statement that ran on several hosts cost the fleet, and its slowest host.
+
+    Copies of a log row count once. Summing in steps hardly shrinks a statement with few runs, so
+    runs are shuffled once, by statement. Only those that would crowd a task, as a pass over the
+    keys finds out, are summed per host first.
+    """
+    duration = F.col("query_duration_ms").alias("duration")
+    measures = ["read_rows", "memory_usage", duration, is_failure().alias("failed")]
+    runs = log.where(is_end()).select(*ROW_IDENTITY, *_STATEMENT, *measures)
+    crowded = in_crowded_bucket(runs, *_STATEMENT)
+    gathered = _statement_totals(_subtotals_per_run(runs.where(~crowded)))
+    spread = _statement_totals(_subtotals_per_host(runs.where(crowded)))
+    return gathered.union(spread).where(F.col("host_count") >= 2)
 
 
 def lost_runs(

@@ -13,10 +13,12 @@ from logweir.plans.concurrency import run_together
 from logweir.plans.ranges import sort_evenly
 from logweir.plans.scratch import cached, materialize, scratch_folder
 from logweir.plans.sizing import fits_broadcast, materialize_if_large
+from logweir.plans.skew import in_crowded_bucket
 from logweir.queries import fleet, query_log, storage
 from logweir.queries.catalog import QUERIES, queries_in
+from logweir.reports import statements
 from logweir.sources.feeds import read_feed
-from tests.support import physical_plan, tuples
+from tests.support import assert_matches_sql, at, physical_plan, tuples
 
 
 @pytest.mark.parametrize("name", queries_in(query_log, storage, fleet))
@@ -62,6 +64,37 @@ def test_sample_texts_are_read_from_the_last_slots_only(spark, sample_dir):
     assert scans and all("LessThan(event_time" in pushed for pushed in scans)
 
 
+def test_statement_costs_take_one_shuffle_and_one_sort(spark, sample_dir):
+    plan = physical_plan(query_log.distributed_query_cost(spark, sample_dir))
+    steps = re.findall(r"^\(\d+\) (Scan|\w*Exchange|Sort|\w*HashAggregate)\b", plan, re.MULTILINE)
+    assert steps == ["Scan", "Exchange", "Sort"]
+
+
+def test_a_hot_statement_is_not_gathered_in_one_task(spark, sample_dir, tmp_path):
+    is_hot = F.pmod(F.xxhash64("query_id"), F.lit(5)) == 0
+    hot = {"initial_query_id": "hot", "initial_query_start_time": at("2024-06-01")}
+    log = read_feed(spark, sample_dir, "query_log").withColumns(
+        {name: F.when(is_hot, value).otherwise(F.col(name)) for name, value in hot.items()}
+    )
+    log.write.parquet(f"{tmp_path}/query_log.parquet")
+    with patch.object(statements, "_subtotals_per_run", wraps=statements._subtotals_per_run) as spy:
+        costs = query_log.distributed_query_cost(spark, str(tmp_path))
+    gathered = spy.call_args.args[0]
+    assert not gathered.isEmpty() and gathered.where("initial_query_id = 'hot'").isEmpty()
+    assert assert_matches_sql(costs, query_log.DISTRIBUTED_QUERY_COST_SQL, str(tmp_path)) > 1
+
+
+@pytest.mark.parametrize("key", ["-1", "null"])
+@pytest.mark.parametrize(("partitions", "is_hot"), [(2, False), (200, True)])
+def test_a_key_is_hot_sooner_among_more_partitions(spark, configure, key, partitions, is_hot):
+    configure("spark.sql.shuffle.partitions", str(partitions))
+    rows = spark.range(100_000).selectExpr(f"if(id < 300, {key}, id) AS key")
+    crowded = in_crowded_bucket(rows, "key")
+    found = rows.where(crowded).count()
+    assert 300 <= found < 400 if is_hot else found == 0
+    assert rows.where(~crowded).count() == 100_000 - found
+
+
 def test_a_join_without_a_hot_key_is_not_split(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "Union" not in physical_plan(join_unique(spark.range(9000), spark.range(9000), "id"))

@@ -3,6 +3,8 @@
 from datetime import timedelta
 from unittest.mock import patch
 
+import pytest
+
 from logweir.queries import upkeep
 from logweir.reports import fleet, load, statements, storage, topics
 from logweir.reports.log_rows import BYTES_FROM_CACHE, BYTES_FROM_STORAGE
@@ -72,6 +74,40 @@ def test_a_run_is_lost_after_an_hour_without_an_end_on_its_own_host(spark):
     assert_rows(found.select("query_id"), [("elsewhere",), ("due",)])
 
 
+@pytest.mark.parametrize("copies", [1, 2, 300], ids=["once", "twice", "crowded"])
+def test_statement_costs_with_nulls_ties_and_reused_ids(spark, configure, copies):
+    def part(statement, host, milliseconds, query_id="q", ended=NOW, **others) -> dict:
+        known = {"initial_query_id": statement, "initial_query_start_time": NOW, "host": host}
+        return run(query_id, ended, milliseconds, **known | others)
+
+    configure("spark.sql.shuffle.partitions", "64")
+    differences = [{}, {"query_id": None}, {"ended": today("17:00")}, {"memory_usage": 5}]
+    differences += [{"read_rows": 7}, {"exception_text": ""}, {"exception_text": "failed"}]
+    differences += [{"log_type": kind} for kind in ("ExceptionBeforeStart", "QueryStart", None)]
+    rows = [part("reused", "a", 1, **difference) for difference in differences]
+    rows += [part("reused", "a", 2), part("reused", "B", 2)]
+    rows += [part("reused", "c", 9, initial_query_start_time=today("12:00"))]
+    rows += [part("one host", "a", 1), part("one host", "a", 2)]
+    rows += [part(None, host, 3, initial_query_start_time=None) for host in (None, "")]
+    rows += [part("partly timed", "a", None), part("partly timed", "a", 1)]
+    rows += [part("partly timed", "b", 2), part("untimed", "a", 4), part("untimed", "b", None)]
+    assert_rows(
+        statements.fan_out_costs(frame(spark, schemas.QUERY_LOG, rows * copies)),
+        [
+            ("reused", NOW, 10, 2, 1, 7, 95, 2, "B"),
+            (None, None, 2, 2, 0, None, 20, 3, None),
+            ("partly timed", NOW, 3, 2, 0, None, 30, 2, "b"),
+            ("untimed", NOW, 2, 2, 0, None, 20, 4, "b"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("hosts", ["", "ab"])
+def test_a_log_without_runs_has_no_statement_costs(spark, hosts):
+    rows = [run("q", NOW, 0, host=host, log_type="QueryStart") for host in hosts]
+    assert_rows(statements.fan_out_costs(frame(spark, schemas.QUERY_LOG, rows)), [])
+
+
 def test_replicas_share_their_shards_selects(spark):
     rows = [run("q", NOW, 1, host=host, query_kind="Select", read_rows=2) for host in "aaab"]
     parts = frame(spark, schemas.STORAGE_PARTS, [{"shard_name": "s", "host": x} for x in "aabc"])
